@@ -33,6 +33,15 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A local disk renames atomically by itself. Spark's default manager would start several processes
+# for each checkpoint file there, unless Hadoop's native library is installed.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 _POLL_SECONDS = 0.5
 
 
@@ -112,14 +121,19 @@ class Job:
             writer = writer.trigger(processingTime=sink.trigger or self.trigger)
         else:
             writer = writer.trigger(availableNow=True)
+        with session_defaults(self.spark, self._defaults()):
+            query = writer.start()
+        log.info("started output %s as query %s", sink.name, query.id)
+        return query
+
+    def _defaults(self) -> dict[str, str]:
         defaults = dict(_STATE_DEFAULTS)
+        if Location(self.spark, self.checkpoint_dir).file_system.getScheme() == "file":
+            defaults |= _LOCAL_DISK_DEFAULTS
         if is_local(self.spark):
             cores = self.spark.sparkContext.defaultParallelism
             defaults["spark.sql.shuffle.partitions"] = str(cores)
-        with session_defaults(self.spark, defaults):
-            query = writer.start()
-        log.info("started output %s as query %s", sink.name, query.id)
-        return query
+        return defaults
 
     def _starting_point(self) -> Position:
         """Where the very first run began, even if that run ended before any message came."""
