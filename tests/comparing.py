@@ -28,6 +28,17 @@ def rows_of(frame: DataFrame) -> list[dict]:
     ]
 
 
+def values_of(frame: DataFrame, *columns: str) -> list:
+    """Some columns of all rows, in ascending order: tuples, or plain values for a single column."""
+    rows = [tuple(row.values()) for row in rows_of(frame.select(*columns))]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    return rows if len(columns) > 1 else [value for (value,) in rows]
+
+
+def without(rows: list[dict], *columns: str) -> list[dict]:
+    return [{name: value for name, value in row.items() if name not in columns} for row in rows]
+
+
 def run_sql(data_dir: str, select: str) -> list[dict]:
     """The rows of a DuckDB query that may use the shared views and snippets."""
     with duckdb.connect() as connection:

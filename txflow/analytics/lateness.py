@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txflow.functions.money import VOLUME, exact_sum, volume
+from txflow.functions.text import has_text
 from txflow.functions.times import MINUTE, SECOND, period_start, seconds_between, shifted
 from txflow.operators.frames import join_groups
 from txflow.operators.ordered import OrderedGroups
 from txflow.operators.transactions import metadata_entry
 from txflow.policy import DEFAULT_POLICY, Policy
+from txflow.schemas import LOG_ORDER
 
 ALLOWANCES_IN_MINUTES = (1, 5, 10, 30, 60, 360)
 
@@ -35,6 +37,26 @@ def delay_percentiles(transactions: DataFrame) -> DataFrame:
     )
 
 
+def account_disorder(transactions: DataFrame) -> DataFrame:
+    """Per sender, the messages that were logged after a later event of the same account."""
+    arrivals = transactions.where(has_text("account_id")).select(
+        "account_id", *LOG_ORDER, "event_ts", metadata_entry("source")
+    )
+    step_back = seconds_between("event_ts", "newest")
+    overtaken = F.count_if(step_back > 0)
+    return (
+        OrderedGroups(arrivals, ["account_id"], LOG_ORDER)
+        .running(maxima={"newest": F.col("event_ts")})
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("message_count"),
+            overtaken.alias("overtaken_count"),
+            (overtaken / F.count("*")).alias("overtaken_share"),
+            F.max(step_back).alias("max_step_back_seconds"),
+        )
+    )
+
+
 def allowance_losses(
     transactions: DataFrame,
     allowances: Sequence[int] = ALLOWANCES_IN_MINUTES,

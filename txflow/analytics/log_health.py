@@ -93,25 +93,19 @@ def heavy_hitters(
     error = 3.5 / _TRACKED_VALUES
     if min_share < 2 * error:
         raise ValueError(f"the sketches can't resolve shares below {2 * error:.4f}")
-    tracked = F.lit(_TRACKED_VALUES)
 
-    def sketches(function: str) -> list[Column]:
-        return [F.call_function(function, name, tracked).alias(name) for name in dimensions]
+    def top_k(step: str, column: str) -> Column:
+        return F.call_function(f"approx_top_k_{step}", column, F.lit(_TRACKED_VALUES))
 
-    def frequent(name: str) -> Column:
-        values = F.call_function("approx_top_k_estimate", name, tracked)
-        return F.struct(F.lit(name).alias("dimension"), values.alias("values"))
-
-    merged = (
-        transactions.withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
-        .groupBy("merger")
-        .agg(F.count("*").alias("rows"), *sketches("approx_top_k_accumulate"))
-        .agg(F.sum("rows").alias("total_count"), *sketches("approx_top_k_combine"))
-    )
     value, estimate = F.col("item"), F.col("count")
     return (
-        merged.select(F.inline(F.array(*map(frequent, dimensions))), "total_count")
-        .select("dimension", F.inline("values"), "total_count")
+        transactions.unpivot([], list(dimensions), "dimension", "value")
+        .withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
+        .groupBy("dimension", "merger")
+        .agg(F.count("*").alias("rows"), top_k("accumulate", "value").alias("sketch"))
+        .groupBy("dimension")
+        .agg(F.sum("rows").alias("total_count"), top_k("combine", "sketch").alias("sketch"))
+        .select("dimension", F.inline(top_k("estimate", "sketch")), "total_count")
         .where(value.isNotNull() & (estimate >= (min_share - error) * F.col("total_count")))
         .toDF("dimension", "key_value", "count_estimate", "total_count")
     )

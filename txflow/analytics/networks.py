@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txflow.functions.money import exact_sum, volume
 from txflow.functions.text import has_text
+from txflow.operators.frames import decimals_as_doubles
 from txflow.operators.graphs import connected_components, spread, temporal_reach
 from txflow.operators.salting import SaltedRows
 from txflow.operators.transactions import metadata_entry
@@ -102,6 +103,35 @@ def trace_funds(transactions: DataFrame) -> DataFrame:
     return reached.toDF("account_id", "first_reached_at", "min_hops")
 
 
+def pass_through(transactions: DataFrame, min_usd: int = 500, percent: int = 80) -> DataFrame:
+    """The days on which an account was paid at least ``min_usd``, and moved about as much out.
+
+    Transfers and withdrawals count as moving out. The smaller of the two sums must be ``percent``
+    of the larger, and some money must have left after some had come.
+    """
+    leaves = F.col("transaction_type").isin("TRANSFER", "WITHDRAWAL")
+    parties = F.array("account_id", F.when(_is_payment(), F.col("counterparty")))
+    legs = transactions.where(leaves).select(
+        "processing_date", "event_ts", "amount_usd", F.posexplode(parties).alias("leg", "party")
+    )
+    incoming = F.col("leg") == 1
+    sums = "received_usd", "sent_usd"
+    days = (
+        legs.where(F.isnotnull("party"))
+        .groupBy(F.col("party").alias("account_id"), "processing_date")
+        .agg(
+            volume(incoming).alias("received_usd"),
+            volume(~incoming).alias("sent_usd"),
+            F.min(F.when(incoming, F.col("event_ts"))).alias("first_received_at"),
+            F.max(F.when(~incoming, F.col("event_ts"))).alias("last_sent_at"),
+        )
+        .where(F.col("received_usd") >= min_usd)
+        .where(F.least(*sums) * 100 >= F.greatest(*sums) * percent)
+        .where(F.col("last_sent_at") > F.col("first_received_at"))
+    )
+    return decimals_as_doubles(days)
+
+
 def _is_payment() -> Column:
     to_another = has_text("counterparty") & (F.col("counterparty") != F.col("account_id"))
     return (F.col("transaction_type") == "TRANSFER") & to_another

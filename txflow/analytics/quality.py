@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from txflow import schemas
-from txflow.functions.money import AMOUNT, volume
+from txflow.functions.money import AMOUNT, exact_usd, volume
 from txflow.functions.payloads import object_shape, shape_members
 from txflow.functions.text import folded
 from txflow.functions.times import HOUR, period_start
@@ -27,6 +29,9 @@ _REASON_COLUMNS = {
     "missing_rejects": validation.MISSING_REQUIRED_FIELD,
 }
 
+# The dollar amounts at which one band of the drift histogram ends and the next begins.
+AMOUNT_BANDS = (3, 10, 30, 100, 300, 1_000, 3_000, 10_000)
+
 
 def hourly_quality(messages: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per hour of log time and sender: messages, rejects by reason, and the reject rate."""
@@ -163,3 +168,43 @@ def dollar_rule_changes(records: DataFrame, policy: Policy = DEFAULT_POLICY) ->
             F.count_distinct("account_id").alias("account_count"),
         )
     )
+
+
+def amount_drift(
+    transactions: DataFrame, days: int = 7, bounds: Sequence[int] = AMOUNT_BANDS
+) -> DataFrame:
+    """Per sender and day, the population stability index of its amounts against the days before.
+
+    Over 0.25 usually means that the distribution has moved. Every band gets half a transaction
+    extra, so that an empty one keeps the index finite. It is null if there is no baseline.
+    """
+    band = sum((exact_usd() >= bound).cast("int") for bound in bounds)
+    bands = [f"band_{number}" for number in range(len(bounds) + 1)]
+    histograms = (
+        transactions.withColumn("band", band)
+        .groupBy(metadata_entry("source"), "processing_date")
+        .agg(
+            F.count("*").alias("tx_count"),
+            *(F.count_if(F.col("band") == number).alias(name) for number, name in enumerate(bands)),
+        )
+    )
+    past = Window.partitionBy("source").orderBy(F.unix_date("processing_date"))
+    baselines = {
+        f"past_{name}": F.sum(name).over(past.rangeBetween(-days, -1))
+        for name in ("tx_count", *bands)
+    }
+
+    def divergence(name: str) -> Column:
+        today, usual = (
+            (F.col(prefix + name) + 0.5) / (F.col(f"{prefix}tx_count") + len(bands) / 2)
+            for prefix in ("", "past_")
+        )
+        return (today - usual) * F.log(today / usual)
+
+    return histograms.withColumns(baselines).select(
+        "source",
+        "processing_date",
+        "tx_count",
+        F.coalesce("past_tx_count", F.lit(0)).alias("baseline_count"),
+        sum(map(divergence, bands)).alias("stability_index"),
+    )

@@ -2,18 +2,34 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txflow.functions.money import exact_sum, exact_usd, volume
 from txflow.functions.text import has_text
+from txflow.functions.times import seconds_between
 from txflow.operators.enrichment import enrich
 from txflow.operators.messages import decode_messages
+from txflow.operators.ordered import OrderedGroups
 from txflow.operators.transactions import metadata_entry, valid_messages, valid_records
 from txflow.operators.validation import CHECKED_FIELDS, keep_valid
 from txflow.policy import DEFAULT_POLICY, Policy
 from txflow.schemas import LOG_ORDER
 
+# What a transaction says. Its metadata, and how its time is spelled, don't make a correction.
+_CONTENT = (
+    "account_id",
+    "merchant",
+    "amount",
+    "currency",
+    "transaction_type",
+    "region",
+    "event_ts",
+    "is_flagged",
+)
+
 
 def ledger_breaks(
     records: DataFrame, messages: DataFrame, sender: str, policy: Policy = DEFAULT_POLICY
@@ -83,3 +99,50 @@ def repeated_deliveries(messages: DataFrame, policy: Policy = DEFAULT_POLICY) ->
         (exact_sum("volume") - first["usd"]).cast("double").alias("excess_usd"),
     )
     return transactions.where(F.col("delivery_count") > 1)
+
+
+def corrections(transactions: DataFrame) -> DataFrame:
+    """The messages that differ from the one before them under the same transaction id, and how."""
+    deliveries = transactions.where(has_text("transaction_id")).select(
+        "transaction_id", *LOG_ORDER, *_CONTENT, exact_usd().alias("usd")
+    )
+    previous = F.col("previous")
+    changed = [F.when(~F.col(name).eqNullSafe(previous[name]), name) for name in _CONTENT]
+    return (
+        OrderedGroups(deliveries, ["transaction_id"], LOG_ORDER)
+        .with_previous("kafka_ts", "usd", *_CONTENT)
+        .where(previous.isNotNull())
+        .select(
+            "transaction_id",
+            *LOG_ORDER,
+            F.concat_ws(",", *changed).alias("changed_fields"),
+            (F.col("usd") - previous["usd"]).cast("double").alias("change_usd"),
+            seconds_between(previous["kafka_ts"], "kafka_ts").alias("seconds_after"),
+        )
+        .where(F.col("changed_fields") != "")
+    )
+
+
+def output_breaks(messages: DataFrame, detail: DataFrame, letters: DataFrame) -> DataFrame:
+    """Per partition, how the stored detail rows and dead letters account for the messages.
+
+    A message is *missing* if neither output has it, and *doubled* if it has two detail rows, or
+    one beside a letter. Letters alone may repeat. An *expired* position is in an output only.
+    """
+    position = ["partition", "offset"]
+    sides = {"topic": messages, "detail": detail, "letters": letters}
+    tagged = (rows.select(*position, F.lit(side).alias("side")) for side, rows in sides.items())
+    positions = (
+        reduce(DataFrame.union, tagged)
+        .groupBy(*position)
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+    )
+    logged, stored, rejected = (F.col(side) > 0 for side in sides)
+    return positions.groupBy("partition").agg(
+        F.count_if(logged).alias("message_count"),
+        F.count_if(logged & stored).alias("stored_count"),
+        F.count_if(logged & rejected).alias("rejected_count"),
+        F.count_if(~stored & ~rejected).alias("missing_count"),
+        F.count_if((F.col("detail") > 1) | (stored & rejected)).alias("doubled_count"),
+        F.count_if(~logged).alias("expired_count"),
+    )

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txflow.functions.money import exact_usd, volume
+from txflow.functions.text import has_text
+from txflow.functions.times import seconds_between
 from txflow.operators.frames import join_groups
 from txflow.operators.ordered import OrderedGroups
 from txflow.operators.transactions import labels, review_status
@@ -52,6 +54,53 @@ def backtest_rules(
     return labelled.agg(F.array(*map(at, policy.scores)).alias("rows")).select(F.inline("rows"))
 
 
+def turnaround(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per region and risk score, the exact wait from a transaction to its first verdict.
+
+    ``disputed_count`` is the number of transactions on which the analysts' verdicts disagree.
+    """
+    verdicts = (
+        reviews.where(F.isnotnull("is_fraud"))
+        .groupBy("transaction_id")
+        .agg(
+            F.min("reviewed_at").alias("decided_at"),
+            (F.min("is_fraud") != F.max("is_fraud")).alias("disputed"),
+        )
+    )
+    queue = ["region", "risk_score"]
+    waits = transactions.join(verdicts, "transaction_id").select(
+        *queue, "transaction_id", "disputed", seconds_between("event_ts", "decided_at").alias("wait")
+    )
+    queues = OrderedGroups(waits, queue, ["wait", "transaction_id"])
+    counts = queues.aggregate(
+        F.count("*").alias("decided_count"), F.count_if("disputed").alias("disputed_count")
+    )
+    percents = {"p50_seconds": 50, "p95_seconds": 95, "max_seconds": 100}
+    return join_groups(counts, queues.percentiles(percents), queue)
+
+
+def fraud_rates(labelled: DataFrame, z: float = 1.96) -> DataFrame:
+    """Per merchant, the share of fraud among its labelled transactions, and a lower bound of it.
+
+    The bound is that of Wilson's score interval, at 95% for the default ``z``. Ranking by it keeps
+    a merchant with one bad review from the top of the list.
+    """
+    count, rate = F.col("labelled_count"), F.col("fraud_rate")
+    margin = z * F.sqrt(rate * (1 - rate) / count + (z / (2 * count)) ** 2)
+    lower_bound = (rate + z**2 / (2 * count) - margin) / (1 + z**2 / count)
+    return (
+        labelled.where(has_text("merchant"))
+        .groupBy("merchant")
+        .agg(
+            F.count("*").alias("labelled_count"),
+            F.count_if("is_fraud").alias("fraud_count"),
+            volume(F.col("is_fraud")).cast("double").alias("fraud_usd"),
+        )
+        .withColumn("fraud_rate", F.col("fraud_count") / count)
+        .withColumn("rate_lower_bound", F.greatest(lower_bound, F.lit(0.0)))
+    )
+
+
 def stratified_sample(transactions: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """Draw up to ``size`` transactions from every region and risk score, with their weights.
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from txflow import schemas
 from txflow.functions.money import VOLUME, exact_sum, exact_usd
@@ -20,21 +19,31 @@ from txflow.sources.deliveries import Delivery
 from txflow.sources.scratch import Scratch
 from txflow.sources.tables import Snapshot, Table
 
+# Up to this many files, it is cheaper to rewrite them all than to search them first.
+FEW_FILES = 32
+
 
 class MergedTable(ABC):
     """A stored table that absorbs each delivery in one atomic step, without rereading older ones.
 
-    A delivery is first reduced to one row per key. Only the files that can hold those keys are
-    then rewritten.
+    A delivery is first reduced to one row per key. Once the table has more than ``few_files``,
+    only the files that can hold those keys are rewritten.
     """
 
     # The record fields that the table needs beyond those of the rules.
     fields: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, path: str, policy: Policy = DEFAULT_POLICY) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        policy: Policy = DEFAULT_POLICY,
+        few_files: int = FEW_FILES,
+    ) -> None:
         self.policy = policy
-        schema: StructType = self._summarise(no_rows(spark, schemas.DETAIL)).schema
+        self._few_files = few_files
+        schema = self._summarise(no_rows(spark, schemas.DETAIL)).schema
         self.table = Table(spark, path, schema, self.partition_by)
 
     def merge(self, transactions: DataFrame, delivery: Delivery | None = None) -> bool:
@@ -42,11 +51,12 @@ class MergedTable(ABC):
         before = self.table.snapshot()
         if before.includes(delivery):
             return False
-        rows, affected = self._summarise(transactions), []
+        rows, affected = self._summarise(transactions), before.files
         with Scratch(self.table.spark) as scratch:
-            if before.files:
+            if len(before.files) > self._few_files:
                 rows = scratch.store(rows)
                 affected = self._affected(before, rows)
+            if affected:
                 rows = self._combine(rows.unionByName(self.table.read_files(affected)))
             self.table.commit(before, self.table.prepare(rows), affected, delivery)
         return True

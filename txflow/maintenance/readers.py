@@ -19,13 +19,13 @@ def commit_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.OFFSET_COMMIT)
 
 
-def resume_groups(messages: DataFrame, commits: DataFrame, store: Table) -> DataFrame:
-    """Read on from each group's latest commit, in ``commits`` or ``store``, to the topic's end.
+def resume_groups(messages: DataFrame, store: Table, history: DataFrame | None = None) -> DataFrame:
+    """Read on from each group's latest commit, in ``store`` or ``history``, to the topic's end.
 
     Returns what was read per group and partition. The new positions are appended to ``store``, so
     another run reads nothing.
     """
-    known = commits.unionByName(store.read())
+    known = store.read() if history is None else history.unionByName(store.read())
     progress = materialize(unread_backlog(messages, known))
     commit(progress.withColumnRenamed("new_next_offset", "next_offset"), known, store)
     return progress

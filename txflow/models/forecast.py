@@ -67,12 +67,12 @@ def forecast_traffic(transactions: DataFrame, cut: datetime) -> DataFrame:
 
 def _votes(past_hours: DataFrame) -> DataFrame:
     """Give each past ``hour`` a ``weight`` for each ``target`` hour of the day that it bears on."""
+    hour = F.col("hour")
+    weekday = F.when(F.pmod(hour, F.lit(_WEEK)) < _DAY, _SAME_WEEKDAY_WEIGHT).otherwise(1.0)
+    recency = F.pow(0.5, F.col("age") / _HALF_LIFE)
 
     def vote(distance: int, weight: float) -> Column:
-        hour = F.col("hour") + distance
-        weekday = F.when(F.pmod(hour, F.lit(_WEEK)) < _DAY, _SAME_WEEKDAY_WEIGHT).otherwise(1.0)
-        recency = F.pow(0.5, F.col("age") / _HALF_LIFE)
-        target = F.pmod(hour, F.lit(_DAY))
+        target = F.pmod(hour + distance, F.lit(_DAY))
         return F.struct(target.alias("target"), (weekday * recency * weight).alias("weight"))
 
     votes = (vote(distance, weight) for distance, weight in _NEIGHBOUR_WEIGHTS.items())

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -12,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txflow.operators.ordered import OrderedGroups
-from txflow.sources.scratch import Scratch
+from txflow.sources.files import Location
+from txflow.sources.scratch import Scratch, materialize
 
 # The model sees these fields of a single record and nothing else, so it can score a stream.
 _INPUTS = (
@@ -84,6 +87,30 @@ class FraudModel:
         return self.pipeline.transform(transactions).select(*transactions.columns, probability)
 
 
+class Trial(NamedTuple):
+    """Labelled transactions with their scores, and each score's ranking quality in the test."""
+
+    scored: DataFrame
+    quality: dict[str, float | None]
+
+
+def train_and_test(labelled: DataFrame, train_before: datetime, path: str) -> Trial:
+    """Fit a model to the earlier transactions, and compare it with the rules on the later ones.
+
+    The model is saved in the new folder ``path``, with the comparison as ``test_quality.json``.
+    """
+    data_split = F.when(F.col("event_ts") < train_before, "train").otherwise("test")
+    shown = ["transaction_id", "data_split", "is_fraud", "risk_score"]
+    stored = materialize(labelled.withColumn("data_split", data_split).select(*shown, *_INPUTS))
+    model = FraudModel.train(stored.where(F.col("data_split") == "train"), path)
+
+    scored = model.score(stored).select(*shown, "fraud_score")
+    held_out = scored.where(F.col("data_split") == "test")
+    quality = dict(sorted(ranking_quality(held_out, "fraud_score", "risk_score").collect()))
+    Location(labelled.sparkSession, f"{path}/test_quality.json").write_json(quality)
+    return Trial(scored, quality)
+
+
 def ranking_quality(labelled: DataFrame, *scores: str) -> DataFrame:
     """For each score column, the chance that a fraud outscores a non-fraud, ties counting half.
 
@@ -96,9 +123,5 @@ def ranking_quality(labelled: DataFrame, *scores: str) -> DataFrame:
     )
     ranked = OrderedGroups(levels, ["score"], ["value"]).running(sums={"up_to": F.col("others")})
     wins = F.sum(F.col("frauds") * (F.col("up_to") - F.col("others") / 2))
-    frauds, others = F.sum("frauds"), F.sum("others")
-    return ranked.groupBy("score").agg(
-        frauds.alias("frauds"),
-        others.alias("others"),
-        F.try_divide(wins, frauds.cast("double") * others).alias("ranking_quality"),
-    )
+    pairs = F.sum("frauds").cast("double") * F.sum("others")
+    return ranked.groupBy("score").agg(F.try_divide(wins, pairs).alias("ranking_quality"))

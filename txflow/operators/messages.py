@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,8 +36,7 @@ def envelope() -> list[Column]:
 
 def record_of(fields: Collection[str] = ALL_FIELDS) -> Column:
     """The chosen record fields of a message's value; null unless it is a complete JSON object."""
-    wanted = StructType([field for field in schemas.RECORD if field.name in fields])
-    return parse_object(F.col("value").cast("string"), wanted)
+    return _parsed_value(StructType([field for field in schemas.RECORD if field.name in fields]))
 
 
 def with_event_time(records: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def decode_rows(messages: DataFrame, schema: StructType, *carried: Column | str)
     instants = [field.name for field in schema if isinstance(field.dataType, TimestampType)]
     types = {field.name: field.dataType for field in schema}
     on_the_wire = schemas.schema_of(**types | dict.fromkeys(instants, StringType()))
-    fields = unpack_once(parse_object(F.col("value").cast("string"), on_the_wire))
+    fields = unpack_once(_parsed_value(on_the_wire))
     rows = messages.select(*carried, utf8_text("key").alias("message_key"), fields)
     return rows.withColumns({name: parse_instant(F.col(name)) for name in instants})
 
@@ -111,3 +111,9 @@ def first_messages(messages: DataFrame, limit: int) -> DataFrame:
         return messages.orderBy(*order).limit(limit).withColumn("message_number", number)
     numbered = OrderedGroups(messages, [], order).running(sums={"message_number": F.lit(1)})
     return numbered.where(F.col("message_number") <= limit) if limit else numbered
+
+
+@cache
+def _parsed_value(schema: StructType) -> Column:
+    """Kept, because building this expression takes some thousand calls into the JVM."""
+    return parse_object(F.col("value").cast("string"), schema)

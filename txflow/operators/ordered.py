@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from txflow.operators.frames import any_of
+from txflow.session import shuffle_partitions
 from txflow.sources.scratch import materialize
 
 # A cut splits at most one group. So the split groups and the summaries of their pieces, which are
@@ -146,8 +147,7 @@ class OrderedGroups:
 
 def _choose_cuts(rows: DataFrame) -> list[dict]:
     """Fewer than ``MAX_SLICES`` positions, evenly spaced in a sample of the rows, as JSON."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(MAX_SLICES, partitions * _SLICES_PER_PARTITION)
+    slices = min(MAX_SLICES, shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION)
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(rows.count(), 1))
     sample = rows.sample(fraction, seed=0).agg(
         F.sort_array(F.collect_list("_position")).alias("sample")

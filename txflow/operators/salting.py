@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txflow.operators.frames import join_groups
+from txflow.session import shuffle_partitions
 
 _LANES_PER_PARTITION = 4
 _SAMPLES_PER_LANE = 50
@@ -24,7 +25,7 @@ class SaltedRows:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         sample_size = partitions * _LANES_PER_PARTITION * _SAMPLES_PER_LANE
         sample = rows.sample(min(1.0, sample_size / max(rows.count(), 1)), seed=0)
         key = F.xxhash64(*keys)

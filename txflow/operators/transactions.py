@@ -83,3 +83,10 @@ def review_status(reviews: DataFrame) -> DataFrame:
 def labels(reviews: DataFrame) -> DataFrame:
     """``transaction_id`` and ``is_fraud`` of the transactions that have a label."""
     return review_status(reviews).where(F.col("is_fraud").isNotNull()).drop("open_reviews")
+
+
+def labelled_transactions(
+    records: DataFrame, reviews: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The distinct transactions that have a label, with it as ``is_fraud``."""
+    return distinct_transactions(records, policy=policy).join(labels(reviews), "transaction_id")

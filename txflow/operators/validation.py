@@ -60,11 +60,16 @@ def rules(policy: Policy = DEFAULT_POLICY) -> list[Rule]:
     ]
 
 
-def with_verdict(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add ``dq_status``, ``dq_reason`` (null if valid) and ``undecided`` to every record.
+def is_undecided(policy: Policy = DEFAULT_POLICY) -> Column:
+    """True for a reject that breaks no rule outright, but lacks a value that a rule needs.
 
-    A reject is undecided if it breaks no rule outright, but lacks a value that a rule needs.
+    A filter on the rules and one on their negation would both lose such a record.
     """
+    return all_of(rule.holds for rule in rules(policy)).isNull()
+
+
+def with_verdict(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Add ``dq_status``, and ``dq_reason`` (null if valid), to every record."""
     checks = rules(policy)
     passes = all_of(rule.holds for rule in checks)
     own_reasons = [F.when(~rule.holds, rule.reason) for rule in checks if rule.reason]
@@ -73,7 +78,6 @@ def with_verdict(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
         {
             "dq_status": F.when(passes, VALID).otherwise(INVALID),
             "dq_reason": F.when(passes, None).otherwise(reason),
-            "undecided": passes.isNull(),
         }
     )
 
@@ -92,9 +96,7 @@ def keep_rejects(
     Without ``include_undecided``, only those that break a rule outright.
     """
     rejects = with_verdict(records, policy).where(F.col("dq_status") == INVALID)
-    if not include_undecided:
-        rejects = rejects.where(~F.col("undecided"))
-    return rejects.drop("undecided")
+    return rejects if include_undecided else rejects.where(~is_undecided(policy))
 
 
 def split(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> Split:

@@ -11,7 +11,7 @@ from txflow.operators.frames import metadata_as_text
 from txflow.operators.messages import decode_messages, with_event_time
 from txflow.operators.statistics import window_statistics
 from txflow.operators.transactions import valid_records
-from txflow.operators.validation import CHECKED_FIELDS, with_verdict
+from txflow.operators.validation import CHECKED_FIELDS, is_undecided, split
 from txflow.plans.runs import archive_job, stream_at_once
 from txflow.sources.inputs import Inputs
 from txflow.sources.scratch import new_folder
@@ -24,12 +24,11 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record with its verdict, and every reject with its one reason.
-
-    This shows both sides in one pass; ``validation.split`` delivers them as two sets.
-    """
-    judged = with_verdict(with_event_time(Inputs(spark, data_dir).records))
-    return judged.select(*CHECKED_FIELDS, "event_ts", "dq_status", "dq_reason", "undecided")
+    """The valid records and the rejects, each with its one reason, stacked in one table."""
+    valid, rejects = split(with_event_time(Inputs(spark, data_dir).records))
+    return valid.unionByName(rejects, allowMissingColumns=True).select(
+        *CHECKED_FIELDS, "event_ts", "dq_status", "dq_reason", is_undecided().alias("undecided")
+    )
 
 
 def record_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

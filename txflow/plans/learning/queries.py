@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from txflow.models.anomalies import anomaly_scores
 from txflow.models.forecast import forecast_traffic
-from txflow.models.fraud import FraudModel, ranking_quality
+from txflow.models.fraud import FraudModel, train_and_test
 from txflow.models.segments import SegmentModel, account_behaviour
-from txflow.operators.transactions import distinct_transactions, labels, valid_records
+from txflow.operators.transactions import (
+    distinct_transactions,
+    labelled_transactions,
+    labels,
+    valid_records,
+)
 from txflow.plans.runs import archive_job
-from txflow.sources.files import Location
 from txflow.sources.inputs import Inputs
 from txflow.sources.scratch import materialize, new_folder
 from txflow.streaming import monitors
@@ -32,17 +36,9 @@ def fraud_model_training(
 
     How well model and rules rank the later transactions is logged and saved beside the model.
     """
-    data_split = F.when(F.col("event_ts") < train_before, "train").otherwise("test")
-    labelled = materialize(_labelled(spark, data_dir).withColumn("data_split", data_split))
-    folder = Location(spark, new_folder(spark, "fraud_model"))
-    model = FraudModel.train(labelled.where(F.col("data_split") == "train"), f"{folder.path}/model")
-
-    scored = model.score(labelled)
-    held_out = scored.where(F.col("data_split") == "test")
-    quality = ranking_quality(held_out, "fraud_score", "risk_score").toArrow().to_pylist()
-    (folder / "test_quality.json").write_json(quality)
-    log.info("ranking quality on the test transactions: %s", quality)
-    return scored.select("transaction_id", "data_split", "is_fraud", "risk_score", "fraud_score")
+    trial = train_and_test(_labelled(spark, data_dir), train_before, new_folder(spark, "model"))
+    log.info("ranking quality on the test transactions: %s", trial.quality)
+    return trial.scored
 
 
 def fraud_model_stream_scoring(
@@ -84,4 +80,4 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return distinct_transactions(inputs.records).join(labels(inputs.reviews), "transaction_id")
+    return labelled_transactions(inputs.records, inputs.reviews)

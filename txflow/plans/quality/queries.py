@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txflow.analytics import dead_letters, quality, reconciliation
 from txflow.maintenance.redrive import Redrive
 from txflow.operators.frames import metadata_as_text
-from txflow.operators.transactions import valid_records
+from txflow.operators.transactions import valid_messages, valid_records
 from txflow.sources.inputs import RAW_TOPIC, Inputs
 from txflow.sources.scratch import new_folder
 from txflow.sources.topics import FolderTopic
@@ -57,6 +57,17 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.repeated_deliveries(Inputs(spark, data_dir).messages)
 
 
+def transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each correction that a sender made to a transaction: which fields, how many dollars, when."""
+    transactions = valid_messages(Inputs(spark, data_dir).messages, ["merchant", "region"])
+    return reconciliation.corrections(transactions)
+
+
+def amount_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sender's amounts are from its past week's, as when it starts to send cents."""
+    return quality.amount_drift(valid_records(Inputs(spark, data_dir).records))
+
+
 def dead_letter_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter topic as a typed table, with a mark on stray and damaged messages."""
     return metadata_as_text(dead_letters.read_letters(Inputs(spark, data_dir).dead_letters))

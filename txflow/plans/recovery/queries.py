@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from txflow import schemas
 from txflow.analytics.lateness import late_arrivals
-from txflow.plans.runs import archive_replay
+from txflow.analytics.reconciliation import output_breaks
+from txflow.plans.runs import archive_job, archive_replay
 from txflow.sources.inputs import Inputs
 from txflow.sources.scratch import new_folder
 from txflow.sources.topics import LATEST
@@ -91,5 +92,13 @@ def clock_guard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.read()
 
 
+def stream_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job, and check by log position that it neither lost nor doubled a message."""
+    job = archive_job(spark, data_dir, "audit")
+    detail, letters = outputs.enriched(job), outputs.dlq(job)
+    job.run(detail, letters)
+    return output_breaks(job.source.read(spark), detail.read(), letters.read())
+
+
 def _interrupted(spark: SparkSession, data_dir: str, stop_at: datetime) -> Replay:
     return Replay.split_at(Inputs(spark, data_dir).messages, stop_at, new_folder(spark, "restart"))

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txflow.analytics import accounts, networks, reviews, signals
-from txflow.operators.transactions import distinct_transactions, valid_records
+from txflow.operators.transactions import (
+    distinct_transactions,
+    labelled_transactions,
+    valid_records,
+)
 from txflow.sources.inputs import Inputs
 
 
@@ -46,6 +50,18 @@ def risk_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.backtest_rules(distinct_transactions(inputs.records), inputs.reviews)
 
 
+def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long transactions wait for a verdict, per region and risk tier, to staff the queues."""
+    inputs = Inputs(spark, data_dir)
+    return reviews.turnaround(distinct_transactions(inputs.records), inputs.reviews)
+
+
+def merchant_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confirmed fraud at each merchant, to find those that are compromised."""
+    inputs = Inputs(spark, data_dir)
+    return reviews.fraud_rates(labelled_transactions(inputs.records, inputs.reviews))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of 20 transactions from every region and risk tier."""
     return reviews.stratified_sample(distinct_transactions(Inputs(spark, data_dir).records))
@@ -66,3 +82,9 @@ def flagged_funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account that money from a flagged transfer could have reached, and when."""
     records = Inputs(spark, data_dir).records
     return networks.trace_funds(distinct_transactions(records, ["counterparty"]))
+
+
+def pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that pass on within the day about as much as they are paid, as money mules do."""
+    records = Inputs(spark, data_dir).records
+    return networks.pass_through(distinct_transactions(records, ["counterparty"]))

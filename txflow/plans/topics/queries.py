@@ -46,7 +46,7 @@ def consumer_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let every reader group catch up, commit its new positions, and return what it read."""
     inputs = Inputs(spark, data_dir)
     store = commit_table(spark, new_folder(spark, "commits"))
-    return resume_groups(inputs.messages, inputs.commits, store)
+    return resume_groups(inputs.messages, store, history=inputs.commits)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +76,11 @@ def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.delay_percentiles(transactions)
 
 
+def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each sender breaks the order of an account's events, on which readers may rely."""
+    return lateness.account_disorder(valid_messages(Inputs(spark, data_dir).messages, ["metadata"]))
+
+
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages and dollars that the statistics would lose under each lateness allowance."""
     return lateness.allowance_losses(valid_messages(Inputs(spark, data_dir).messages, []))

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_COMMAND_LINE_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default encoding, this one lets readers skip row groups by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# Threads share a session's settings, so only one at a time may lend it defaults.
+_LENDING = threading.RLock()
+
 
 def start_session(master: str | None = None) -> SparkSession:
     """A session for the command line. Sizing and connectors are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("txflow").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("txflow").config(map=_COMMAND_LINE_SETTINGS)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -19,14 +29,23 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The width of a shuffle; on a single machine that doesn't set it, the number of cores."""
+    setting = "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``defaults`` that the session doesn't set itself."""
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _LENDING:
+        missing = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in missing:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
@@ -19,6 +20,7 @@ class Settings:
     kafka_topic_enriched: str = ENRICHED_TOPIC
     kafka_topic_dlq: str = DEAD_LETTER_TOPIC
     kafka_consumer_group: str = "txflow"
+    kafka_client_options: str = "{}"
     kafka_min_partitions: str | None = None
     fail_on_data_loss: str = "true"
     max_offsets_per_trigger: str | None = None
@@ -48,7 +50,8 @@ class Settings:
             maxOffsetsPerTrigger=self.max_offsets_per_trigger,
             minPartitions=self.kafka_min_partitions,
         )
-        return KafkaTopic(name, self.kafka_bootstrap_servers, options)
+        client_options = json.loads(self.kafka_client_options)
+        return KafkaTopic(name, self.kafka_bootstrap_servers, options, client_options)
 
 
 def _given(**options: str | None) -> dict[str, str]:

@@ -16,6 +16,11 @@ ENRICHED_TOPIC = "transactions.enriched"
 DEAD_LETTER_TOPIC = "transactions.dlq"
 
 
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file or folder with a fixed schema. Columns that it lacks are null."""
+    return spark.read.schema(schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Reads ``<folder>/<table>.parquet``, a file or a folder, with the table's fixed schema."""
@@ -62,4 +67,4 @@ class Inputs:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(table))
+        return read_table(self.spark, self._path(table), schema)

@@ -3,12 +3,13 @@
 Streams and loads put their files straight into the table's partition folders. A job that changes
 stored rows writes their successors, in the same layout, below ``_revisions``, and then adds a small
 commit file that names the files they replace. Until that file exists readers see the old rows, and
-afterwards the new ones, even while a stream keeps appending. No file is ever changed or deleted.
+afterwards the new ones, even while a stream keeps appending. No file is ever changed or deleted;
+``replaced_files`` lists those that have served their time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -123,6 +124,7 @@ class Table:
             "version": before.version + 1,
             "revised": sorted([*filter(_is_revised, kept), *added]),
             "retired": before.retired + sorted(name for name in removed if not _is_revised(name)),
+            "removed": sorted(removed),
             "feeds": before.feeds | dict([delivery] if delivery else []),
         }
         (self.folder / _COMMITS / f"{commit['version']:09}.json").write_json(commit)
@@ -149,5 +151,13 @@ class Table:
         return writer.partitionBy(list(self.partition_by))
 
 
+def replaced_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files that commits have taken out of a table and that still exist, oldest first."""
+    table = Location(spark, path)
+    for commit in (table / _COMMITS).names():
+        removed = (table / name for name in (table / _COMMITS / commit).read_json()["removed"])
+        yield from (file.path for file in removed if file.exists())
+
+
 def _is_revised(file: str) -> bool:
     return file.startswith(f"{_REVISIONS}/")

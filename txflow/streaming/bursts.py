@@ -34,11 +34,15 @@ from txflow.schemas import schema_of
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _IDENTITY = ["account_id", "transaction_id", "event_ts"]
+_RECENT = pa.schema({"account_id": pa.string(), "instant": pa.int64(), "count": pa.int64()})
+_STATE = "accounts array<string>, instants array<long>, counts array<long>, decided_until long"
+_NO_STATE = ([], [], [], -(2**63))
 _MICROS_PER_MILLI = 1000
 
 
 def burst_alerts(
     transactions: DataFrame,
+    shards: int,
     span: timedelta = 10 * MINUTE,
     threshold: int = 5,
     policy: Policy = DEFAULT_POLICY,
@@ -47,6 +51,10 @@ def burst_alerts(
 
     Messages that agree in account, id and event time are one transaction. Those of the empty
     account move the watermark, but never alert.
+
+    A call into Python costs as much as decoding a hundred messages, so accounts are hashed to
+    ``shards`` state keys and judged together. The number should grow with the cluster, and must
+    stay the same for as long as the checkpoint lives.
     """
     rule = BurstRule(micros(span), threshold)
     messages = transactions.select(*_IDENTITY)
@@ -54,17 +62,17 @@ def burst_alerts(
         messages.mapInArrow(_without_copies, messages.schema)
         .withWatermark("event_ts", interval(policy.lateness))
         .dropDuplicates()
-        .select("account_id", "event_ts")
+        .select("account_id", "event_ts", F.unix_micros("event_ts").alias("instant"))
     )
     # The schema's own `event_ts` field is what carries the watermark past the Python step.
-    counted = schema_of(distinct.schema, instant=LongType(), count=LongType())
     alerts = (
-        distinct.mapInArrow(rule.condense, counted)
-        .groupBy("account_id")
+        distinct.mapInArrow(rule.condense, schema_of(distinct.schema, count=LongType()))
+        .withColumn("shard", F.pmod(F.xxhash64("account_id"), F.lit(shards)))
+        .groupBy("shard")
         .applyInPandasWithState(
             rule.follow,
             outputStructType="account_id string, instant long, tx_count long",
-            stateStructType="instants array<long>, counts array<long>, decided long",
+            stateStructType=_STATE,
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
@@ -81,70 +89,74 @@ class BurstRule:
 
     def condense(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count transactions per account and instant, and pass on the instants that matter."""
-        keys = ["account_id", "event_ts"]
         for batch in batches:
-            counted = pa.table(batch).group_by(keys).aggregate([([], "count_all")])
-            counted = counted.sort_by([(key, "ascending") for key in keys])
-            accounts = counted["account_id"].to_numpy()
-            instants = counted["event_ts"].cast(pa.int64())
-            keep = (accounts != "") & self._matters(instants.to_numpy(), accounts)
-            columns = [*(counted[key] for key in keys), instants, counted["count_all"]]
-            yield from pa.table(columns, [*keys, "instant", "count"]).filter(keep).to_batches()
+            singles = batch.append_column("count", pa.repeat(1, batch.num_rows))
+            yield from self._condensed(pa.table(singles)).to_batches()
 
     def follow(
-        self, key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState
+        self, _shard: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        """Add an account's arrivals to its state, and emit the alerts that have become final."""
-        known_instants, known_counts, decided = state.getOption or ([], [], -(2**63))
-        instants, counts = np.array(known_instants, np.int64), np.array(known_counts, np.int64)
-        for frame in arrivals:
-            if len(frame):
-                instants, counts = self._merge(
-                    np.append(instants, frame["instant"].to_numpy(np.int64)),
-                    np.append(counts, frame["count"].to_numpy(np.int64)),
-                )
+        """Add a shard's arrivals to its state, and emit the alerts that have become final."""
+        *columns, decided_until = state.getOption or _NO_STATE
+        recent = pa.table(columns, schema=_RECENT)
+        for frame in filter(len, arrivals):
+            arrived = pa.Table.from_pandas(frame, _RECENT, preserve_index=False, nthreads=1)
+            recent = self._condensed(pa.concat_tables([recent, arrived]))
+        accounts, instants, counts = (column.to_numpy() for column in recent.columns)
+        sizes, alerting = self._bursts(accounts, instants, counts)
         watermark = state.getCurrentWatermarkMs() * _MICROS_PER_MILLI
-        alerts, sizes = self._alerts(instants, counts)
 
         # An alert depends on two spans: its own, and that of a busy instant just before it.
+        # Older instants are forgotten, and idle accounts with them.
         needed = instants > watermark - 2 * self.span
         if needed.any():
-            state.update((instants[needed].tolist(), counts[needed].tolist(), watermark))
-            wake_at = alerts[alerts > watermark].min(initial=instants[-1] + 2 * self.span)
+            state.update((*recent.filter(needed).to_pydict().values(), watermark))
+            pending = instants[alerting & (instants > watermark)]
+            wake_at = pending.min(initial=instants.max() + 2 * self.span)
             state.setTimeoutTimestamp(int(wake_at - 1) // _MICROS_PER_MILLI)
         else:
             state.remove()
 
-        due = (alerts > decided) & (alerts <= watermark)
+        due = alerting & (instants > decided_until) & (instants <= watermark)
         if due.any():
-            columns = {"account_id": key[0], "instant": alerts[due], "tx_count": sizes[due]}
-            yield pd.DataFrame(columns)
-
-    def _merge(self, instants: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distinct, places = np.unique(instants, return_inverse=True)
-        keep = self._matters(distinct)
-        return distinct[keep], np.bincount(places, counts).astype(np.int64)[keep]
+            yield pd.DataFrame(
+                {"account_id": accounts[due], "instant": instants[due], "tx_count": sizes[due]}
+            )
+
+    def _condensed(self, counts: pa.Table) -> pa.Table:
+        """One row, in order, for the first and last ``threshold`` instants of each block."""
+        *keys, count = counts.column_names
+        summed = counts.group_by(keys, use_threads=False).aggregate([(count, "sum")])
+        summed = summed.rename_columns([*keys, count]).sort_by([(key, "ascending") for key in keys])
+        accounts = summed["account_id"].to_numpy()
+        blocks = summed["instant"].to_numpy() // self.span
 
-    def _matters(self, instants: np.ndarray, *owners: np.ndarray) -> np.ndarray:
-        """Mark the first and last ``threshold`` of each block, among sorted distinct instants."""
         reach = self.threshold
-        keep = np.ones(len(instants), dtype=bool)
-        labels = (instants // self.span, *owners)
-        borders = [label[: -2 * reach] != label[2 * reach :] for label in labels]
-        keep[reach:-reach] = np.logical_or.reduce(borders)
-        return keep
-
-    def _alerts(self, instants: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The alerting instants of one account, and the size of the burst at each."""
+        near_edge = np.ones(len(accounts), dtype=bool)
+        before, after = slice(None, -2 * reach), slice(2 * reach, None)
+        near_edge[reach:-reach] = accounts[before] != accounts[after]
+        near_edge[reach:-reach] |= blocks[before] != blocks[after]
+        return summed.filter(near_edge & (accounts != ""))
+
+    def _bursts(
+        self, accounts: np.ndarray, instants: np.ndarray, counts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For sorted instants: the transactions in the span up to each, and whether it alerts."""
+        # All accounts are laid out on one clock, a whole span apart so that they can't interact.
+        pauses = np.full(len(instants), self.span)
+        same_account = accounts[1:] == accounts[:-1]
+        pauses[1:][same_account] = np.minimum(np.diff(instants), self.span)[same_account]
+        clock = pauses.cumsum()
+
         running = np.append(0, counts.cumsum())
-        sizes = running[1:] - running[instants.searchsorted(instants - self.span, side="right")]
+        sizes = running[1:] - running[clock.searchsorted(clock - self.span, side="right")]
         busy = sizes >= self.threshold
-        instants, sizes = instants[busy], sizes[busy]
-        starts = np.diff(instants, prepend=instants[:1] - self.span) >= self.span
-        return instants[starts], sizes[starts]
+        alerting = busy.copy()
+        alerting[busy] = np.diff(clock[busy], prepend=0) >= self.span
+        return sizes, alerting
 
 
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Thin out a flood of copies in its own task; a stream's deduplication shuffles every row."""
     for batch in batches:
-        yield from pa.table(batch).group_by(_IDENTITY).aggregate([]).to_batches()
+        yield from pa.table(batch).group_by(_IDENTITY, use_threads=False).aggregate([]).to_batches()

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txflow.operators.messages import ALL_FIELDS
 from txflow.operators.transactions import valid_messages
 from txflow.policy import DEFAULT_POLICY, Policy
-from txflow.session import is_local, session_defaults
+from txflow.session import session_defaults, shuffle_partitions
 from txflow.settings import Settings
 from txflow.sources.files import Location
 from txflow.sources.inputs import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
@@ -21,8 +21,6 @@ from txflow.sources.scratch import shared_folder
 from txflow.sources.topics import EARLIEST, FolderTopic, Position, Topic, parse_position
 from txflow.streaming.sinks import Sink
 
-log = logging.getLogger(__name__)
-
 # State grows with accounts and merchants, so it is kept off the heap unless the session objects.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,6 +29,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Merges a busy account's messages into sessions before they are shuffled to its one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Both sides of a join come from the one topic, so a quiet side mustn't hold back the other.
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
 }
 
 # A local disk renames atomically by itself. Spark's default manager would start several processes
@@ -98,12 +98,19 @@ class Job:
         """The folder of an output table."""
         return f"{self.output_dir}/{output}"
 
+    def pinned(self, name: str, choose: Callable[[], Any]) -> Any:
+        """A JSON value that the first run chooses, and that later ones read from the checkpoint."""
+        note = Location(self.spark, f"{self.checkpoint_dir}/{name}.json")
+        if not note.exists():
+            note.write_json(choose())
+        return note.read_json()
+
     def run(self, *sinks: Sink) -> None:
         """Run the sinks side by side. If one fails, stop the others and raise its error."""
         with self.started(*sinks) as queries:
             ended = any if self.trigger else all
             while not ended(_poll(queries)):
-                log.debug("%d queries are active", sum(query.isActive for query in queries))
+                continue
 
     @contextmanager
     def started(self, *sinks: Sink) -> Iterator[list[StreamingQuery]]:
@@ -116,33 +123,26 @@ class Job:
             yield queries
 
     def _start(self, sink: Sink) -> StreamingQuery:
-        writer = sink.writer.option("checkpointLocation", f"{self.checkpoint_dir}/{sink.name}")
+        checkpoint = f"{self.checkpoint_dir}/{sink.name}"
+        writer = sink.writer.option("checkpointLocation", checkpoint).queryName(checkpoint)
         if self.trigger:
             writer = writer.trigger(processingTime=sink.trigger or self.trigger)
         else:
             writer = writer.trigger(availableNow=True)
         with session_defaults(self.spark, self._defaults()):
-            query = writer.start()
-        log.info("started output %s as query %s", sink.name, query.id)
-        return query
+            return writer.start()
 
     def _defaults(self) -> dict[str, str]:
-        defaults = dict(_STATE_DEFAULTS)
-        if Location(self.spark, self.checkpoint_dir).file_system.getScheme() == "file":
-            defaults |= _LOCAL_DISK_DEFAULTS
-        if is_local(self.spark):
-            cores = self.spark.sparkContext.defaultParallelism
-            defaults["spark.sql.shuffle.partitions"] = str(cores)
-        return defaults
+        partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark))}
+        on_local_disk = Location(self.spark, self.checkpoint_dir).file_system.getScheme() == "file"
+        return _STATE_DEFAULTS | partitions | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})
 
     def _starting_point(self) -> Position:
         """Where the very first run began, even if that run ended before any message came."""
-        note = Location(self.spark, f"{self.checkpoint_dir}/start.json")
-        if not note.exists():
-            start = self.source.resolve(self.spark, self.start_at)
-            note.write_json(start if isinstance(start, str) else sorted(start.items()))
-        recorded = note.read_json()
-        return recorded if isinstance(recorded, str) else dict(recorded)
+        start = self.pinned("start", lambda: self.source.resolve(self.spark, self.start_at))
+        if isinstance(start, str):
+            return start
+        return {int(partition): offset for partition, offset in start.items()}
 
 
 def _poll(queries: Sequence[StreamingQuery]) -> list[bool]:

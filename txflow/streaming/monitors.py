@@ -16,12 +16,18 @@ from txflow.maintenance.merges import (
 from txflow.models.fraud import FraudModel
 from txflow.operators.messages import decode_messages
 from txflow.operators.validation import CHECKED_FIELDS, with_verdict
+from txflow.session import shuffle_partitions
 from txflow.sources.deliveries import each_batch
 from txflow.streaming import stateful
 from txflow.streaming.bursts import burst_alerts
 from txflow.streaming.job import Job
 from txflow.streaming.sinks import Sink, batchwise_sink, parquet_sink
 
+_SHARDS_PER_PARTITION = 16
+
+# A merge rewrites the files that it touches, so merged tables take fewer and larger batches.
+_MERGE_TRIGGER = "10 minutes"
+
 
 def deduplicated(job: Job) -> Sink:
     """Each transaction once, although senders retry and resend."""
@@ -51,7 +57,9 @@ def active_accounts(job: Job) -> Sink:
 
 def velocity_alerts(job: Job) -> Sink:
     """An alert whenever an account starts a burst of transactions."""
-    return _table(job, "velocity_alerts", burst_alerts(job.transactions([]), policy=job.policy))
+    shards = job.pinned("shards", lambda: _SHARDS_PER_PARTITION * shuffle_partitions(job.spark))
+    rows = burst_alerts(job.transactions([]), shards, policy=job.policy)
+    return _table(job, "velocity_alerts", rows)
 
 
 def reject_alerts(job: Job) -> Sink:
@@ -106,4 +114,5 @@ def _table(job: Job, name: str, rows: DataFrame) -> Sink:
 
 def _merged(job: Job, name: str, kind: type[MergedTable]) -> Sink:
     table = kind(job.spark, job.path_of(name), job.policy)
-    return Sink(name, each_batch(job.transactions(table.fields), table.merge), table.read)
+    writer = each_batch(job.transactions(table.fields), table.merge)
+    return Sink(name, writer, table.read, trigger=_MERGE_TRIGGER)

@@ -14,6 +14,7 @@ from txflow.operators.frames import no_rows
 from txflow.operators.messages import decode_messages
 from txflow.operators.statistics import STATS_KEYS, window_statistics
 from txflow.operators.validation import keep_rejects
+from txflow.session import shuffle_partitions
 from txflow.streaming.job import Job
 from txflow.streaming.sinks import Sink, parquet_sink, topic_sink
 
@@ -50,9 +51,15 @@ def quarantine(job: Job, max_lead: timedelta = MAX_CLOCK_LEAD) -> Sink:
     return parquet_sink("quarantine", suspect, job.path_of("quarantine"))
 
 
-def dlq(job: Job) -> Sink:
-    """The dead-letter topic: every reject, with its reason and log position."""
-    rejects = keep_rejects(decode_messages(job.messages()), job.policy)
+def dlq(job: Job, keep_payload: bool = False) -> Sink:
+    """The dead-letter topic: every reject, with its reason and log position.
+
+    ``keep_payload`` adds the original bytes, in Base64, as ``payload``. Nothing else is left of a
+    malformed message once the input topic has let it expire.
+    """
+    rejects = keep_rejects(decode_messages(job.messages(), keep_payload=keep_payload), job.policy)
+    if keep_payload:
+        rejects = rejects.withColumn("payload", F.base64("payload"))
     return topic_sink("dlq", rejects, job.dead_letter_topic)
 
 
@@ -93,8 +100,7 @@ def _from_the_future(max_lead: timedelta) -> Column:
 
 def _statistics_sink(job: Job, name: str, transactions: DataFrame) -> Sink:
     """Regroup closed windows, as every state partition would add a tiny file to each folder."""
-    partitions = int(job.spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    files_per_window = math.ceil(partitions / _STATE_PARTITIONS_PER_FILE)
+    files_per_window = math.ceil(shuffle_partitions(job.spark) / _STATE_PARTITIONS_PER_FILE)
     file = F.pmod(F.xxhash64(*STATS_KEYS), F.lit(files_per_window))
     closed = window_statistics(transactions, job.policy).repartition("window_start", file)
     return parquet_sink(name, closed, job.path_of(name), ("window_start",))

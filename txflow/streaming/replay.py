@@ -53,7 +53,8 @@ class Replay:
 
     def run(self, *sinks: Sink) -> None:
         """Keep the sinks running, and deliver each part once they have digested the one before."""
-        with replace(self.job, trigger="0 seconds").started(*sinks) as queries:
+        eager = [sink._replace(trigger=None) for sink in sinks]
+        with replace(self.job, trigger="0 seconds").started(*eager) as queries:
             for part in self.parts:
                 self.deliver(part)
                 # The first wait can be ended by a look at the topic that preceded the delivery.
