@@ -214,8 +214,8 @@ def transaction_anomaly_scores(rows: list[dict], data_dir: str) -> None:
 def ranking_quality(rows: Iterable[dict], score: str) -> float:
     """The chance that a fraud outscores a non-fraud, by comparing all pairs."""
     table = pd.DataFrame([row for row in rows if row["is_fraud"] is not None])
-    frauds, others = (table[score][table["is_fraud"] == label].to_numpy() for label in (True, False))
-    return float(np.sign(frauds[:, None] - others).mean() + 1) / 2
+    scores, is_fraud = table[score].to_numpy(), table["is_fraud"].to_numpy()
+    return float(np.sign(scores[is_fraud, None] - scores[~is_fraud]).mean() + 1) / 2
 
 
 def _grouped(rows: Iterable[dict], value: str, *keys: str) -> dict[tuple, list]:

@@ -12,7 +12,6 @@ from txflow.streaming.bursts import BurstRule
 
 MILLI = 1_000
 RULE = BurstRule(span=20 * MILLI, threshold=3)
-EVENTS = pa.schema({"account_id": pa.string(), "instant": pa.int64()})
 
 
 class State:
@@ -39,9 +38,16 @@ class State:
 def run_batch(state: State, events: list[tuple[str, int]], watermark: int) -> list[tuple]:
     """Call the detector as Spark would: if there are arrivals, or the timeout has passed."""
     state.watermark = watermark
-    rows = [{"account_id": account, "instant": time * MILLI} for account, time in events]
-    chunks = pa.Table.from_pylist(rows, EVENTS).to_batches(max_chunksize=25)
-    arrivals = [chunk.to_pandas() for chunk in RULE.condense(iter(chunks))]
+    rows = [
+        {"account_id": account, "transaction_id": number, "instant": time * MILLI}
+        for number, (account, time) in enumerate(events)
+    ]
+    arrivals = [
+        counted.to_pandas()
+        for task in pa.Table.from_pylist(rows).to_batches(max_chunksize=25)
+        for thinned in RULE.thin(iter([task, task]))
+        for counted in RULE.condense(iter([thinned.drop_columns("transaction_id")]))
+    ]
     if not arrivals and (state.timeout is None or state.timeout >= watermark):
         return []
     frames = RULE.follow((0,), iter(arrivals), state)

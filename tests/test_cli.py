@@ -49,6 +49,7 @@ def test_a_day_of_operations(txflow, table, tmp_path):
     assert "miscased" in "".join(txflow("stream", "--once", "--preview", "--outputs", "enriched"))
     assert field("missing_count", txflow("audit")) == [0]
 
+    assert txflow("compact", "--days", "2025-04-01") == ["the detail table has 0 files fewer"]
     assert txflow("compact") == ["the detail table has 1 files fewer"]
     txflow("rewrite-day", "2025-03-31")
     assert field("stored_count", txflow("audit")) == [2]
@@ -70,6 +71,12 @@ def test_a_topic_can_be_read_in_part_and_by_a_group(txflow, table, tmp_path):
         assert field("messages_read", txflow("resume", commits, "--topic", "other")) == [unread]
 
 
+def test_a_follower_prints_each_message_once(txflow, table):
+    txflow("publish", table)
+    assert field("offset", txflow("follow", "--once")) == [0, 1, 2, 3]
+    assert txflow("follow", "--once") == []
+
+
 def test_a_backfill_reports_both_sides(txflow, table, tmp_path):
     assert txflow("backfill", table, tmp_path / "history") == ["loaded 2 records and quarantined 2"]
 

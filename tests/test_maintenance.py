@@ -150,7 +150,8 @@ def test_an_interrupted_redrive_is_finished_and_nothing_is_published_twice(spark
     with interrupted(FolderTopic, "publish"), pytest.raises(InterruptedError):
         redrive.run(log)
     assert [redrive.run(log), redrive.run(log)] == [1, 0]
-    assert values_of(valid_messages(target.read(spark)), "kafka_key", "currency") == [("ann", "EUR")]
+    replayed = valid_messages(target.read(spark))
+    assert values_of(replayed, "kafka_key", "currency") == [("ann", "EUR")]
     assert values_of(redrive.outcomes.read(), "outcome") == ["PARKED", "REPLAYED"]
     assert values_of(redrive.strays.read(), "value") == [b"probe"]
 

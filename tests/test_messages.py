@@ -89,7 +89,8 @@ STATUSES = {
     None: "NULL_VALUE",
     b"\xc3(": "NOT_UTF8",
     **dict.fromkeys(("{}", ' [1, "a"]\n', "null", '"x"', "-1.5e3", "NaN", "[-Infinity]"), "JSON"),
-    **dict.fromkeys(("", " ", '{"a": 1', "{} x", "1 2", "1, 2", "1]", "{'a': 1}", "01"), "NOT_JSON"),
+    **dict.fromkeys(("", " ", '{"a": 1', "{'a': 1}", "01"), "NOT_JSON"),
+    **dict.fromkeys(("{} x", "1 2", "1, 2", "1]"), "NOT_JSON"),
 }
 
 
@@ -127,7 +128,8 @@ def test_encoding_is_keyed_by_account_omits_nulls_and_keeps_milliseconds(spark):
     value = json.loads(encoded["value"])
     assert encoded["key"] == b"ann"
     assert "merchant" not in value
-    assert (value["event_ts"], value["timestamp"]) == ("2025-03-31T12:00:00.123Z", sent["timestamp"])
+    assert value["event_ts"] == "2025-03-31T12:00:00.123Z"
+    assert value["timestamp"] == sent["timestamp"]
 
 
 _TEXT = st.none() | st.text()

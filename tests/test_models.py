@@ -1,4 +1,4 @@
-"""What the models and the sample may and may not depend on. ``test_queries`` rates their quality."""
+"""What the models and the sample may depend on. ``test_queries`` rates their quality."""
 
 from __future__ import annotations
 
@@ -24,7 +24,8 @@ def test_later_labels_never_reach_the_fraud_model(spark, tmp_path):
         train_and_test(table.withColumn("is_fraud", label), NOON, str(tmp_path / name))
         for name, label in (("honest", large), ("reversed", large == is_early))
     )
-    assert_same_rows(*(rows_of(trial.scored.drop("is_fraud")) for trial in (honest, reversed_later)))
+    scores = (rows_of(trial.scored.drop("is_fraud")) for trial in (honest, reversed_later))
+    assert_same_rows(*scores)
     assert honest.quality == {"fraud_score": 1.0, "risk_score": 0.5}
     assert reversed_later.quality["fraud_score"] == 0.0
 

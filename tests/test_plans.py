@@ -10,6 +10,14 @@ import pytest
 from txflow.plans.catalog import QUERIES
 from txflow.sources.scratch import Scratch, shared_folder
 
+ROW_BY_ROW = (
+    "message_decode",
+    "quality_split",
+    "record_enrichment",
+    "topic_readback",
+    "dead_letter_readback",
+)
+
 
 @pytest.fixture
 def plan(spark, capsys):
@@ -25,10 +33,7 @@ def steps(plan: str, *words: str) -> list[str]:
     return [step for step in plan.split("\n\n")[1:] if all(word in step for word in words)]
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["message_decode", "quality_split", "record_enrichment", "topic_readback", "dead_letter_readback"],
-)
+@pytest.mark.parametrize("name", ROW_BY_ROW)
 def test_row_by_row_queries_neither_shuffle_nor_leave_the_jvm(plan, name):
     text = plan(name)
     assert "Exchange" not in text and "Python" not in text

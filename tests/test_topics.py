@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import json
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.building import record, records
 from tests.comparing import values_of
+from txflow import schemas
 from txflow.operators.messages import decode_messages, encode_rows
 from txflow.settings import Settings
 from txflow.sources.deliveries import Delivery
-from txflow.sources.topics import LATEST, FolderTopic, parse_position
+from txflow.sources.topics import LATEST, FolderTopic, KafkaTopic, parse_position
 
 
 @pytest.fixture
@@ -74,3 +77,10 @@ def test_the_environment_configures_the_kafka_connector():
     assert json.loads(topic.source_options({0: 7})["startingOffsets"]) == {"payments": {"0": 7}}
     wanted = client | {"topic": "payments", "kafka.acks": "all"}
     assert wanted.items() <= topic.sink_options().items()
+
+
+def test_the_connectors_rows_get_the_schema_of_a_folder_topic(spark):
+    columns = "key binary, value binary, topic string, partition int, offset long"
+    loaded = spark.createDataFrame([], f"{columns}, timestamp timestamp, timestampType int")
+    with patch.object(DataFrameReader, "load", return_value=loaded):
+        assert KafkaTopic("payments", "broker.example:9092").read(spark).schema == schemas.MESSAGE

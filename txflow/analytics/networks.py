@@ -92,7 +92,7 @@ def network_risk(
 
 
 def trace_funds(transactions: DataFrame) -> DataFrame:
-    """The accounts that money from a flagged transfer could have reached: when, and how directly."""
+    """The accounts that a flagged transfer's money could have reached: when, and how directly."""
     payments = transactions.where(_is_payment()).select(
         F.col("account_id").alias("src"),
         F.col("counterparty").alias("dst"),

@@ -68,8 +68,10 @@ def turnaround(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
         )
     )
     queue = ["region", "risk_score"]
-    waits = transactions.join(verdicts, "transaction_id").select(
-        *queue, "transaction_id", "disputed", seconds_between("event_ts", "decided_at").alias("wait")
+    waits = (
+        transactions.join(verdicts, "transaction_id")
+        .withColumn("wait", seconds_between("event_ts", "decided_at"))
+        .select(*queue, "wait", "transaction_id", "disputed")
     )
     queues = OrderedGroups(waits, queue, ["wait", "transaction_id"])
     counts = queues.aggregate(

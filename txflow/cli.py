@@ -54,12 +54,13 @@ def build_parser() -> argparse.ArgumentParser:
         return subcommand.add_argument
 
     save_help = "write the whole result to this new Parquet folder instead of printing it"
+    once_help = "work off what the topic holds, then end"
     topic_help = "the topic's name; the input topic by default"
 
     option = options_of(commands.stream)
     option("--outputs", nargs="+", choices=commands.OUTPUTS, default=commands.MAIN_OUTPUTS)
     option("--preview", action="store_true", help="print three transactions of each batch")
-    option("--once", action="store_true", help="work off what the topic holds, then end")
+    option("--once", action="store_true", help=once_help)
     option("--keep-payload", action="store_true", help="add the original bytes to dead letters")
     option("--quotes", help="the table of exchange rates, for the output 'converted'")
     option("--model", help="the saved fraud model, for the output 'fraud_scores'")
@@ -75,6 +76,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("--letters", action="store_true", help="decode dead letters, from their topic")
     option("--save", help=save_help)
 
+    option = options_of(commands.follow)
+    option("--topic", help=topic_help)
+    option("--once", action="store_true", help=once_help)
+
     option = options_of(commands.resume)
     option("commits", help="the Parquet folder of committed offsets, which is appended to")
     option("--topic", help=topic_help)
@@ -88,6 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = options_of(commands.compact)
     option("--megabytes", type=int, default=128, help="the file size to aim at")
+    option("--days", type=date.fromisoformat, nargs="+", help="the event days; all by default")
 
     option = options_of(commands.rewrite_day)
     option("day", type=date.fromisoformat, help="the event day, such as 2025-03-31")

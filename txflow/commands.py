@@ -16,6 +16,7 @@ from txflow.maintenance import compaction, detail
 from txflow.maintenance.readers import commit_table, resume_groups
 from txflow.maintenance.redrive import Redrive
 from txflow.models.fraud import FraudModel, train_and_test
+from txflow.operators.frames import no_rows
 from txflow.operators.messages import encode_rows, first_messages, inspect_messages
 from txflow.operators.transactions import labelled_transactions
 from txflow.plans.catalog import QUERIES
@@ -27,6 +28,7 @@ from txflow.streaming import monitors
 from txflow.streaming import outputs as main_outputs
 from txflow.streaming.job import Job
 from txflow.streaming.progress import ProgressLog
+from txflow.streaming.sinks import Sink
 
 # The outputs of the streaming job, by the name of their table or topic and of their checkpoint.
 OUTPUTS = {
@@ -77,9 +79,7 @@ def stream(
         "converted": {"read_quotes": lambda: read_table(spark, quotes, schemas.FX_QUOTE)},
         "fraud_scores": {"model": FraudModel.load(model) if model else None},
     }
-    job = Job.from_settings(spark, settings)
-    if once:
-        job = replace(job, trigger=None)
+    job = _job(spark, settings, once)
     sinks = [OUTPUTS[name](job, **options.get(name, {})) for name in outputs]
     if preview:
         sinks.append(main_outputs.preview(job))
@@ -116,6 +116,16 @@ def read(
     _deliver(read_letters(messages) if letters else inspect_messages(messages), save)
 
 
+def follow(spark: SparkSession, settings: Settings, topic: str | None, once: bool) -> None:
+    """Print a topic's messages as they arrive, from where the last such run stopped."""
+    source = settings.topic(topic or settings.kafka_topic_raw)
+    job = _job(spark, settings, once)
+    job = replace(job, source=source, checkpoint_dir=f"{job.checkpoint_dir}/follow/{source.name}")
+    shown = inspect_messages(job.messages())
+    writer = shown.writeStream.foreachBatch(lambda batch, _: _deliver(batch))
+    job.run(Sink("printed", writer, lambda: no_rows(spark, shown.schema), trigger="2 seconds"))
+
+
 def resume(spark: SparkSession, settings: Settings, commits: str, topic: str | None) -> None:
     """Let each reader group catch up with a topic, and commit its new positions."""
     messages = settings.topic(topic or settings.kafka_topic_raw).read(spark)
@@ -144,9 +154,11 @@ def audit(spark: SparkSession, settings: Settings) -> None:
     _deliver(output_breaks(messages, _detail_table(spark, settings).read(), letters))
 
 
-def compact(spark: SparkSession, settings: Settings, megabytes: int) -> None:
+def compact(
+    spark: SparkSession, settings: Settings, megabytes: int, days: Sequence[date] | None
+) -> None:
     """Combine the small files of the detail table. The stream may keep running."""
-    saved = compaction.compact(_detail_table(spark, settings), megabytes * 2**20)
+    saved = compaction.compact(_detail_table(spark, settings), megabytes * 2**20, days)
     print(f"the detail table has {saved} files fewer")
 
 
@@ -178,6 +190,11 @@ def query(
     _deliver(QUERIES[name](spark, data_dir), save)
 
 
+def _job(spark: SparkSession, settings: Settings, once: bool) -> Job:
+    job = Job.from_settings(spark, settings)
+    return replace(job, trigger=None) if once else job
+
+
 def _detail_table(spark: SparkSession, settings: Settings) -> Table:
     return detail.detail_table(spark, f"{settings.output_dir}/enriched")
 
@@ -187,5 +204,5 @@ def _deliver(rows: DataFrame, save: str | None = None) -> None:
     if save:
         rows.write.parquet(save)
         return
-    for (line,) in rows.select(F.to_json(F.struct("*"))).toLocalIterator():
+    for (line,) in rows.select(F.to_json(F.struct("*"), {"timeZone": "UTC"})).toLocalIterator():
         print(line)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 from posixpath import dirname
 
 import pyarrow as pa
@@ -20,25 +21,29 @@ class CompactionError(RuntimeError):
     """The rewritten files differ from the originals, which therefore stay in use."""
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
+def compact(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, days: Collection[date] | None = None
+) -> int:
     """Combine each folder's files into ones of up to ``target_bytes``; return how many went.
 
-    Files that are large enough already are not rewritten. The new files take over in one step, and
-    only after their rows have been found to agree with the old ones.
+    ``days`` limits the work to some values of the first partition column. Files that are large
+    enough already are not rewritten. The new files take over in one step, and only after their rows
+    have been found to agree with the old ones.
     """
     before = table.snapshot()
-    origins = table.read_files(before.files, with_origin=True).select("file_path", "file_size")
-    bundles = _bundle(dict(origins.distinct().collect()), target_bytes)
+    candidates = before.files if days is None else before.files_of(table.partition_by[0], days)
+    bundles = _bundle(table.sizes(candidates), target_bytes)
     if not bundles:
         return 0
     plan = {path: number for number, paths in enumerate(bundles) for path in paths}
-    small_files = table.folder.relative(list(plan))
     destinations = table.spark.createDataFrame(
         pa.table({"file_path": list(plan), "bundle": pa.array(plan.values(), pa.int32())})
     )
-    rows = table.read_files(small_files, with_origin=True).join(destinations, "file_path")
-    new_files = table.prepare(rows.repartitionById(len(bundles), "bundle"))
-    if _fingerprint(table.read_files(new_files)) != _fingerprint(table.read_files(small_files)):
+    small_files = table.folder.relative(list(plan))
+    originals = table.read_files(small_files, with_origin=True)
+    bundled = originals.join(destinations, "file_path").repartitionById(len(bundles), "bundle")
+    new_files = table.prepare(bundled)
+    if _fingerprint(table.read_files(new_files)) != _fingerprint(originals.drop("file_path")):
         raise CompactionError(f"the compacted rows of {table.path} differ from the originals")
     table.commit(before, new_files, small_files)
     return len(small_files) - len(new_files)

@@ -7,9 +7,8 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +41,9 @@ _FEATURES = {
     "x_local_currency": "concat_ws('/', region, currency)",
 }
 
-_BUCKETS = 2**16
+# Few enough for Newton's method, which needs a tenth of the passes that gradient steps take.
+_BUCKETS = 512
+_MAX_PASSES = 8
 
 # The variance of the Gaussian prior on each weight. Its pull fades as labels accumulate.
 _PRIOR_VARIANCE = 0.5
@@ -65,14 +66,10 @@ class FraudModel:
         blanks = labelled.sparkSession.range(2, numPartitions=1).toDF("label")
         with Scratch(labelled.sparkSession) as scratch:
             examples = scratch.store(examples.unionByName(blanks, allowMissingColumns=True))
-            features = ", ".join(f"{sql} AS {name}" for name, sql in _FEATURES.items())
-            penalty = 1 / (_PRIOR_VARIANCE * examples.count())
-            stages = [
-                SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__"),
-                FeatureHasher(inputCols=[*_FEATURES], outputCol="features", numFeatures=_BUCKETS),
-                LogisticRegression(regParam=penalty, standardization=False, maxIter=100, tol=1e-5),
-            ]
-            Pipeline(stages=stages).fit(examples).save(path)
+            frauds, total = examples.agg(F.sum("label"), F.count("*")).first()
+            # Spark weighs the penalty against the labels' summed variance.
+            penalty = 1 / (_PRIOR_VARIANCE * frauds * (1 - frauds / total))
+            _untrained(penalty).fit(examples).save(path)
         # A freshly fitted model holds on to its session, which can't always be sent to tasks.
         return cls.load(path)
 
@@ -83,8 +80,7 @@ class FraudModel:
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``fraud_score``, a probability, to enriched transactions, in batch or as a stream."""
-        probability = vector_to_array(F.col("probability"))[1].alias("fraud_score")
-        return self.pipeline.transform(transactions).select(*transactions.columns, probability)
+        return self.pipeline.transform(transactions).select(*transactions.columns, "fraud_score")
 
 
 class Trial(NamedTuple):
@@ -125,3 +121,17 @@ def ranking_quality(labelled: DataFrame, *scores: str) -> DataFrame:
     wins = F.sum(F.col("frauds") * (F.col("up_to") - F.col("others") / 2))
     pairs = F.sum("frauds").cast("double") * F.sum("others")
     return ranked.groupBy("score").agg(F.try_divide(wins, pairs).alias("ranking_quality"))
+
+
+def _untrained(penalty: float) -> Pipeline:
+    features = ", ".join(f"{sql} AS {name}" for name, sql in _FEATURES.items())
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=penalty, maxIter=_MAX_PASSES, predictionCol="fraud_score"
+    )
+    return Pipeline(
+        stages=[
+            SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__"),
+            FeatureHasher(inputCols=[*_FEATURES], outputCol="features", numFeatures=_BUCKETS),
+            regression,
+        ]
+    )

@@ -38,7 +38,7 @@ def stream_at_once(spark: SparkSession, data_dir: str, output: Callable[[Job], S
 def stream_in_deliveries(
     spark: SparkSession, data_dir: str, output: Callable[[Job], Sink]
 ) -> DataFrame:
-    """Stream the archive, delivery by delivery, into one output, and return what that has stored."""
+    """Stream the archive into one output, delivery by delivery, and return what it has stored."""
     replay = archive_replay(spark, data_dir, output.__name__)
     sink = output(replay.job)
     replay.run(sink)

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -45,7 +45,7 @@ class Location:
     def relative(self, uris: list[str]) -> list[str]:
         """File addresses as Spark reports them, as sorted paths below this folder."""
         root = self.file_system.makeQualified(self.hadoop_path).toUri().getPath()
-        return sorted(unquote(urlparse(uri).path).removeprefix(f"{root}/") for uri in uris)
+        return sorted(unquote(urlsplit(uri).path).removeprefix(f"{root}/") for uri in uris)
 
     def move_to(self, target: Location) -> None:
         """Rename to ``target``, which must not exist yet."""

@@ -14,8 +14,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from txflow.operators.frames import no_rows
 from txflow.schemas import schema_of
@@ -27,7 +26,7 @@ FOLDER_OPTIONS = {"timeZone": "UTC"}
 
 _REVISIONS = "_revisions"
 _COMMITS = "_commits"
-_ORIGIN = schema_of(file_path=StringType(), file_size=LongType())
+_ORIGIN = schema_of(file_path=StringType())
 
 
 @dataclass(frozen=True)
@@ -69,7 +68,7 @@ class Table:
         return self._appended().select(*self.schema.names)
 
     def read_files(self, files: Sequence[str], with_origin: bool = False) -> DataFrame:
-        """The rows of some files; ``with_origin`` adds their ``file_path`` and ``file_size``."""
+        """The rows of some files; ``with_origin`` adds their ``file_path``."""
         origin = _ORIGIN if with_origin else StructType()
         columns = [*self.schema.names, *(f"_metadata.{name}" for name in origin.names)]
         rows = no_rows(self.spark, schema_of(self.schema, origin))
@@ -80,6 +79,13 @@ class Table:
                 rows = rows.union(part.select(*columns))
         return rows
 
+    def sizes(self, files: Sequence[str]) -> dict[str, int]:
+        """The bytes of some files, by the ``file_path`` of their rows. No file is opened."""
+        if not files:
+            return {}
+        listed = self.spark.read.load([f"{self.path}/{name}" for name in files], "binaryFile")
+        return dict(listed.select("_metadata.file_path", "length").collect())
+
     def snapshot(self) -> Snapshot:
         """The files that make up the table now."""
         commits = self.folder / _COMMITS

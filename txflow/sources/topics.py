@@ -7,11 +7,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from txflow import schemas
+from txflow.session import shuffle_partitions
 from txflow.sources.deliveries import Delivery, each_batch
 from txflow.sources.files import Location, unique_name
 from txflow.sources.scratch import Scratch
@@ -95,12 +96,10 @@ class KafkaTopic:
     def read(self, spark: SparkSession, start: Position = EARLIEST) -> DataFrame:
         if start == LATEST:
             return spark.createDataFrame([], schemas.MESSAGE)
-        source = spark.read.format("kafka").options(**self.source_options(start))
-        return _as_messages(source.load())
+        return self._load(spark, spark.read, start)
 
     def stream(self, spark: SparkSession, start: Position = EARLIEST) -> DataFrame:
-        source = spark.readStream.format("kafka").options(**self.source_options(start))
-        return _as_messages(source.load())
+        return self._load(spark, spark.readStream, start)
 
     def resolve(self, spark: SparkSession, start: Position) -> Position:
         """Unchanged: the connector itself saves a stream's first offsets in its checkpoint."""
@@ -115,6 +114,14 @@ class KafkaTopic:
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.format("kafka").options(**self.sink_options())
 
+    def _load(
+        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, start: Position
+    ) -> DataFrame:
+        """Unless told otherwise, the connector would read a hot key's partition in one task."""
+        source = reader.format("kafka").option("minPartitions", shuffle_partitions(spark))
+        typed = (F.col(item.name).cast(item.dataType).alias(item.name) for item in schemas.MESSAGE)
+        return source.options(**self.source_options(start)).load().select(*typed)
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.client_options}
 
@@ -217,8 +224,3 @@ def _runs(routed: DataFrame, starts: Mapping[int, int]) -> DataFrame:
 def _of_partition(offsets: Mapping[int, int]) -> Column:
     entries = (F.lit(number) for pair in offsets.items() for number in pair)
     return F.try_element_at(F.create_map(*entries).cast("map<bigint,bigint>"), "partition")
-
-
-def _as_messages(source: DataFrame) -> DataFrame:
-    typed = (F.col(item.name).cast(item.dataType).alias(item.name) for item in schemas.MESSAGE)
-    return source.select(*typed)

@@ -16,10 +16,12 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ from txflow.schemas import schema_of
 # The task code below travels with the query, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_IDENTITY = ["account_id", "transaction_id", "event_ts"]
+_BATCHES_PER_CHUNK = 50
 _RECENT = pa.schema({"account_id": pa.string(), "instant": pa.int64(), "count": pa.int64()})
 _STATE = "accounts array<string>, instants array<long>, counts array<long>, decided_until long"
 _NO_STATE = ([], [], [], -(2**63))
@@ -57,12 +59,13 @@ def burst_alerts(
     stay the same for as long as the checkpoint lives.
     """
     rule = BurstRule(micros(span), threshold)
-    messages = transactions.select(*_IDENTITY)
+    instant = F.unix_micros("event_ts").alias("instant")
+    messages = transactions.select("account_id", "transaction_id", "event_ts", instant)
     distinct = (
-        messages.mapInArrow(_without_copies, messages.schema)
+        messages.mapInArrow(rule.thin, messages.schema)
         .withWatermark("event_ts", interval(policy.lateness))
         .dropDuplicates()
-        .select("account_id", "event_ts", F.unix_micros("event_ts").alias("instant"))
+        .drop("transaction_id")
     )
     # The schema's own `event_ts` field is what carries the watermark past the Python step.
     alerts = (
@@ -87,11 +90,17 @@ class BurstRule:
     span: int
     threshold: int
 
+    def thin(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pass on a task's messages at the instants that matter, without copies."""
+        for chunk in _chunks(batches):
+            distinct = chunk.group_by(chunk.column_names, use_threads=False).aggregate([])
+            yield from self._near_edges(distinct).to_batches()
+
     def condense(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count transactions per account and instant, and pass on the instants that matter."""
-        for batch in batches:
-            singles = batch.append_column("count", pa.repeat(1, batch.num_rows))
-            yield from self._condensed(pa.table(singles)).to_batches()
+        """Count a task's transactions per account and instant, for the instants that matter."""
+        for chunk in _chunks(batches):
+            singles = chunk.append_column("count", pa.repeat(1, chunk.num_rows))
+            yield from self._summed(singles.filter(pc.field("account_id") != "")).to_batches()
 
     def follow(
         self, _shard: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState
@@ -101,7 +110,7 @@ class BurstRule:
         recent = pa.table(columns, schema=_RECENT)
         for frame in filter(len, arrivals):
             arrived = pa.Table.from_pandas(frame, _RECENT, preserve_index=False, nthreads=1)
-            recent = self._condensed(pa.concat_tables([recent, arrived]))
+            recent = self._summed(pa.concat_tables([recent, arrived]))
         accounts, instants, counts = (column.to_numpy() for column in recent.columns)
         sizes, alerting = self._bursts(accounts, instants, counts)
         watermark = state.getCurrentWatermarkMs() * _MICROS_PER_MILLI
@@ -123,30 +132,30 @@ class BurstRule:
                 {"account_id": accounts[due], "instant": instants[due], "tx_count": sizes[due]}
             )
 
-    def _condensed(self, counts: pa.Table) -> pa.Table:
-        """One row, in order, for the first and last ``threshold`` instants of each block."""
+    def _summed(self, counts: pa.Table) -> pa.Table:
+        """Add up the last column per account and instant, and keep the instants that matter."""
         *keys, count = counts.column_names
-        summed = counts.group_by(keys, use_threads=False).aggregate([(count, "sum")])
-        summed = summed.rename_columns([*keys, count]).sort_by([(key, "ascending") for key in keys])
-        accounts = summed["account_id"].to_numpy()
-        blocks = summed["instant"].to_numpy() // self.span
-
-        reach = self.threshold
-        near_edge = np.ones(len(accounts), dtype=bool)
-        before, after = slice(None, -2 * reach), slice(2 * reach, None)
-        near_edge[reach:-reach] = accounts[before] != accounts[after]
-        near_edge[reach:-reach] |= blocks[before] != blocks[after]
-        return summed.filter(near_edge & (accounts != ""))
+        sums = counts.group_by(keys, use_threads=False).aggregate([(count, "sum")])
+        return self._near_edges(sums.rename_columns(counts.column_names))
+
+    def _near_edges(self, rows: pa.Table) -> pa.Table:
+        """The rows at the first and last ``threshold`` instants of each block, in order."""
+        rows = rows.sort_by([("account_id", "ascending"), ("instant", "ascending")])
+        accounts, instants = rows["account_id"].to_numpy(), rows["instant"].to_numpy()
+        instant_number = _starts(accounts, instants).cumsum()
+        block_number = _starts(accounts, instants // self.span).cumsum()
+        first = instant_number[block_number.searchsorted(block_number)]
+        last = instant_number[block_number.searchsorted(block_number, side="right") - 1]
+        from_edge = np.minimum(instant_number - first, last - instant_number)
+        return rows.filter(from_edge < self.threshold)
 
     def _bursts(
         self, accounts: np.ndarray, instants: np.ndarray, counts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """For sorted instants: the transactions in the span up to each, and whether it alerts."""
         # All accounts are laid out on one clock, a whole span apart so that they can't interact.
-        pauses = np.full(len(instants), self.span)
-        same_account = accounts[1:] == accounts[:-1]
-        pauses[1:][same_account] = np.minimum(np.diff(instants), self.span)[same_account]
-        clock = pauses.cumsum()
+        pauses = np.minimum(np.diff(instants, prepend=0), self.span)
+        clock = np.where(_starts(accounts), self.span, pauses).cumsum()
 
         running = np.append(0, counts.cumsum())
         sizes = running[1:] - running[clock.searchsorted(clock - self.span, side="right")]
@@ -156,7 +165,13 @@ class BurstRule:
         return sizes, alerting
 
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out a flood of copies in its own task; a stream's deduplication shuffles every row."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(_IDENTITY, use_threads=False).aggregate([]).to_batches()
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Mark the rows that differ from the one before them in any of the columns."""
+    differs = np.ones(len(columns[0]), dtype=bool)
+    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return differs
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The more rows a task looks at together, the more of them it can leave out."""
+    return map(pa.Table.from_batches, batched(batches, _BATCHES_PER_CHUNK))

@@ -108,9 +108,7 @@ class Job:
     def run(self, *sinks: Sink) -> None:
         """Run the sinks side by side. If one fails, stop the others and raise its error."""
         with self.started(*sinks) as queries:
-            ended = any if self.trigger else all
-            while not ended(_poll(queries)):
-                continue
+            _await_end(queries, of=any if self.trigger else all)
 
     @contextmanager
     def started(self, *sinks: Sink) -> Iterator[list[StreamingQuery]]:
@@ -145,6 +143,8 @@ class Job:
         return {int(partition): offset for partition, offset in start.items()}
 
 
-def _poll(queries: Sequence[StreamingQuery]) -> list[bool]:
-    """Wait briefly for each query and say which have ended. A failed one raises its error."""
-    return [query.awaitTermination(_POLL_SECONDS) for query in queries]
+def _await_end(queries: Sequence[StreamingQuery], of: Callable[[list[bool]], bool]) -> None:
+    """Wait for any or all of the queries. A failed one raises its error at once."""
+    ended = False
+    while not ended:
+        ended = of([query.awaitTermination(_POLL_SECONDS) for query in queries])

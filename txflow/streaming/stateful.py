@@ -104,7 +104,7 @@ def reject_rate_alerts(
 def refund_pairs(
     transactions: DataFrame,
     within: timedelta = 6 * HOUR,
-    lanes: int = 4,
+    lanes: int = 8,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Each refund message with each message of the purchase it names, whichever arrives first.
