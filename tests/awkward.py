@@ -14,6 +14,7 @@ from random import Random
 
 from tests.building import at, message, record, write_table
 from txflow import schemas
+from txflow.functions.times import MINUTE
 from txflow.policy import TRANSACTION_TYPES, USD_RATES
 
 SCHEMAS = {
@@ -60,6 +61,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
     records = [_record(random, number) for number in range(_RECORDS)]
     records += [row | {"amount": 21.0} for row in records[::20]] + [record("flood", 3)] * 300
+    records += _relay("mule", 400.0, 2) + _relay("saver", 399.99, 2) + _relay("hasty", 500.0, 1)
     records.append(dict.fromkeys(schemas.RECORD.names))
     return {
         "txn_records": records[30:],
@@ -98,6 +100,13 @@ def _record(random: Random, number: int) -> dict:
     return row
 
 
+def _relay(account: str, withdrawn: float, minute: int) -> list[dict]:
+    """An account that is paid 500 dollars at minute 1, and makes one withdrawal."""
+    paid = {"transaction_type": "TRANSFER", "amount": 500.0, "metadata": {"counterparty": account}}
+    taken = {"transaction_type": "WITHDRAWAL", "amount": withdrawn, "account_id": account}
+    return [record(f"to {account}", 1, **paid), record(f"from {account}", minute, **taken)]
+
+
 def _messages(random: Random, records: list[dict]) -> list[dict]:
     minutes = {at(minute).isoformat(): minute for minute in range(1000)}
 
@@ -108,10 +117,13 @@ def _messages(random: Random, records: list[dict]) -> list[dict]:
         return at(minute + random.choice((0, 0, 0, 1, -2, -3, 10, 15, 300)))
 
     mistyped = [record("m1", amount="20"), record("m2", is_flagged=1, extra=[1], metadata="x")]
-    offsets = sorted(random.sample(range(65_000, 67_000), len(records) + 10))
+    arrivals = [(logged(value), value) for value in [*_DAMAGED, *records, *mistyped]]
+    # Log times rise with the offset, but only roughly.
+    arrivals.sort(key=lambda arrival: arrival[0] + random.randrange(30) * MINUTE)
+    offsets = sorted(random.sample(range(65_000, 67_000), len(arrivals)))
     return [
-        message(value, offset, partition=random.choice((0, 0, 0, 1, 5)), timestamp=logged(value))
-        for offset, value in zip(offsets, [*_DAMAGED, *records, *mistyped], strict=True)
+        message(value, offset, partition=random.choice((0, 0, 0, 1, 5)), timestamp=time)
+        for offset, (time, value) in zip(offsets, arrivals)
     ]
 
 

@@ -14,6 +14,9 @@ _QUICK_START = {
     ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "1m",
 }
 
 
@@ -31,7 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "8g",
         **_QUICK_START,
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # As on a cluster, a task that fails is tried again.
+    session = SparkSession.builder.master("local[*, 2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

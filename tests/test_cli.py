@@ -10,6 +10,7 @@ import pytest
 
 from tests.building import NOON, record, write_table
 from txflow import cli, commands, schemas
+from txflow.plans.catalog import QUERIES
 
 
 @pytest.fixture
@@ -98,7 +99,7 @@ def test_an_output_without_its_input_is_refused(txflow):
 
 def test_a_query_is_printed_or_saved(txflow, spark, tmp_path):
     query = "query", "topic_head", f"{os.environ['TEST_DATA_DIR']}/sf0.001"
-    assert field("message_number", txflow(*query)) == list(range(1, 101))
+    assert field("message_number", txflow(*query, "--limit", 3)) == [1, 2, 3]
     assert txflow(*query, "--save", tmp_path / "head") == []
     assert spark.read.parquet(str(tmp_path / "head")).count() == 100
 
@@ -108,3 +109,9 @@ def test_help_lists_every_command():
     for name, command in inspect.getmembers(commands, inspect.isfunction):
         if command.__module__ == commands.__name__ and not name.startswith("_"):
             assert name.replace("_", "-") in usage
+
+
+def test_help_lists_every_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert set(QUERIES) <= set(capsys.readouterr().out.split())

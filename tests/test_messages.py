@@ -22,6 +22,7 @@ from txflow.operators.messages import (
     encode_rows,
     first_messages,
     inspect_messages,
+    may_mention,
 )
 
 NOTHING = dict.fromkeys(schemas.RECORD.names)
@@ -122,6 +123,11 @@ def test_only_one_complete_json_value_is_decodable(spark):
     assert dict(zip(STATUSES, (status for _, status in shown))) == STATUSES
 
 
+def test_the_quick_search_does_not_overlook_an_escaped_word(spark):
+    log = messages(spark, '{"a": "till"}', '{"a": "\\u0074ill"}', '{"a": "web"}', None)
+    assert values_of(log.where(may_mention("till")), "offset") == [0, 1]
+
+
 def test_encoding_is_keyed_by_account_omits_nulls_and_keeps_milliseconds(spark):
     sent = record(merchant=None, timestamp="2025-03-31T12:00:00.123999Z")
     (encoded,) = rows_of(encode_rows(decode_messages(messages(spark, sent))))

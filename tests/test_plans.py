@@ -69,6 +69,11 @@ def test_the_offset_audit_reads_no_payloads(plan):
     assert not steps(plan("offset_gap_audit"), "Scan parquet", "value:binary")
 
 
+def test_the_head_of_a_topic_is_located_before_payloads_are_read(plan):
+    (payloads,) = steps(plan("topic_head"), "Scan parquet", "value:binary")
+    assert "IsNotNull(offset)" in payloads
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_is_all_that_is_removed(spark):
     bystander = Path(shared_folder(spark), "bystander")
     bystander.mkdir(parents=True)

@@ -1,4 +1,4 @@
-"""The streaming job across batches, restarts and crashes."""
+"""The streaming job across batches, restarts and crashes. The damaged messages are made up."""
 
 from __future__ import annotations
 
@@ -70,10 +70,22 @@ def test_a_fast_clock_is_quarantined_and_closes_no_window(feed):
     assert values_of(quarantine.read(), "offset") == [2, 3]
 
 
-def test_a_dead_letter_can_carry_the_original_bytes(feed):
+def test_outputs_can_share_one_decoding_across_restarts(feed):
+    job = replace(feed.job, decode_once=True)
+    sinks = detail, statistics = outputs.enriched(job), outputs.aggregations(job)
+    for values in ([record("a", region=""), "not json"], [record("b", 15)]):
+        feed.send(*values)
+        job.run(*sinks)
+    assert values_of(detail.read(), "offset") == [0, 2]
+    assert values_of(statistics.read(), "window_start", "region") == [(plain(0), "")]
+
+
+@pytest.mark.parametrize("decode_once", [False, True])
+def test_a_dead_letter_can_carry_the_original_bytes(feed, decode_once):
+    job = replace(feed.job, decode_once=decode_once)
     feed.send(b"\xff" * 100)
-    feed.job.run(outputs.dlq(feed.job, keep_payload=True))
-    (letter,) = values_of(feed.job.dead_letter_topic.read(feed.job.spark), "value")
+    job.run(outputs.dlq(job, keep_payload=True))
+    (letter,) = values_of(job.dead_letter_topic.read(job.spark), "value")
     assert base64.b64decode(json.loads(letter)["payload"]) == b"\xff" * 100
 
 

@@ -6,6 +6,7 @@ import json
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrameReader
 
 from tests.building import record, records
@@ -34,6 +35,17 @@ def test_a_keys_messages_get_consecutive_offsets_in_the_order_sent(spark, topic)
     assert logged == list(enumerate("abcdefghijklm"))
 
 
+def test_tasks_that_fail_halfway_publish_nothing_twice(spark, topic):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    sent = keyed(spark, *"abc")
+    assert topic.publish(sent.mapInArrow(fail_at_first, sent.schema)) == 3
+    assert values_of(topic.read(spark), "offset") == [0, 1, 2]
+
+
 def test_a_repeated_delivery_is_not_published_again(spark, topic):
     counts = [topic.publish(keyed(spark, "a"), Delivery("feed", number)) for number in (0, 0, 1)]
     assert counts == [1, 0, 1]

@@ -11,10 +11,10 @@ from txflow.functions.money import exact_sum, exact_usd, volume
 from txflow.functions.text import has_text
 from txflow.functions.times import seconds_between
 from txflow.operators.enrichment import enrich
-from txflow.operators.messages import decode_messages
+from txflow.operators.messages import decode_messages, may_mention
 from txflow.operators.ordered import OrderedGroups
-from txflow.operators.transactions import metadata_entry, valid_messages, valid_records
-from txflow.operators.validation import CHECKED_FIELDS, keep_valid
+from txflow.operators.transactions import RULE_FIELDS, metadata_entry, valid_messages, valid_records
+from txflow.operators.validation import keep_valid
 from txflow.policy import DEFAULT_POLICY, Policy
 from txflow.schemas import LOG_ORDER
 
@@ -40,7 +40,8 @@ def ledger_breaks(
     two sides are stacked and counted rather than joined, so repeats on both can't multiply.
     """
     compared = ["transaction_id", "amount", "currency", "amount_usd", "event_ts"]
-    sent = valid_messages(messages, ["metadata"], policy).where(metadata_entry("source") == sender)
+    candidates = valid_messages(messages.where(may_mention(sender)), ["metadata"], policy)
+    sent = candidates.where(metadata_entry("source") == sender)
     booked = valid_records(records, policy).select(*compared, F.lit(True).alias("booked"))
     versions = (
         booked.union(sent.select(*compared, F.lit(False)))
@@ -77,7 +78,7 @@ def repeated_deliveries(messages: DataFrame, policy: Policy = DEFAULT_POLICY) ->
 
     Payloads are compared by their SHA-256 digests, which keeps them out of the shuffle.
     """
-    decoded = decode_messages(messages, [*CHECKED_FIELDS, "is_flagged"], keep_payload=True)
+    decoded = decode_messages(messages, RULE_FIELDS, keep_payload=True)
     delivery = F.struct(*LOG_ORDER, exact_usd().alias("usd"))
     payloads = (
         enrich(keep_valid(decoded, policy), policy)

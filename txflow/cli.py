@@ -5,10 +5,10 @@ Brokers, topics and folders are set through environment variables, which the REA
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
 import signal
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
@@ -20,6 +20,10 @@ from txflow.sources.topics import EARLIEST, parse_position
 
 log = logging.getLogger(__name__)
 
+_ONCE_HELP = "work off what the topic holds, then end"
+_SAVE_HELP = "write the whole result to this new Parquet folder instead of printing it"
+_TOPIC_HELP = "the topic's name; the input topic by default"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. An interrupt or a termination signal stops its streams in good order."""
@@ -37,85 +41,89 @@ def main(argv: Sequence[str] | None = None) -> None:
         log.info("stopped on request")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """One subcommand per function of ``commands``, whose parameters its options fill."""
-    parser = argparse.ArgumentParser(prog="txflow", description=__doc__)
+    parser = ArgumentParser(prog="txflow", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def options_of(command: Callable[..., None], epilog: str | None = None) -> Callable:
-        subcommand = subcommands.add_parser(
-            command.__name__.replace("_", "-"),
-            help=_summary(command),
-            description=inspect.getdoc(command),
-            epilog=epilog,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        subcommand.set_defaults(command=command)
-        return subcommand.add_argument
-
-    save_help = "write the whole result to this new Parquet folder instead of printing it"
-    once_help = "work off what the topic holds, then end"
-    topic_help = "the topic's name; the input topic by default"
-
-    option = options_of(commands.stream)
+    def subcommand(command: Callable[..., None]) -> ArgumentParser:
+        own = subcommands.add_parser(command.__name__.replace("_", "-"), **_help_for(command))
+        own.set_defaults(command=command)
+        return own
+
+    option = subcommand(commands.stream).add_argument
     option("--outputs", nargs="+", choices=commands.OUTPUTS, default=commands.MAIN_OUTPUTS)
     option("--preview", action="store_true", help="print three transactions of each batch")
-    option("--once", action="store_true", help=once_help)
+    option("--once", action="store_true", help=_ONCE_HELP)
+    option("--decode-once", action="store_true", help="feed all outputs from one decoded table")
     option("--keep-payload", action="store_true", help="add the original bytes to dead letters")
     option("--quotes", help="the table of exchange rates, for the output 'converted'")
     option("--model", help="the saved fraud model, for the output 'fraud_scores'")
 
-    option = options_of(commands.publish)
+    option = subcommand(commands.publish).add_argument
     option("table", help="a Parquet table of transaction records")
-    option("--topic", help=topic_help)
+    option("--topic", help=_TOPIC_HELP)
 
-    option = options_of(commands.read)
-    option("--topic", help=topic_help)
+    option = subcommand(commands.read).add_argument
+    option("--topic", help=_TOPIC_HELP)
     option("--start", type=parse_position, default=EARLIEST, help='earliest, latest or {"0": 512}')
     option("--limit", type=int, default=0, help="stop after this many messages; 0 for no limit")
     option("--letters", action="store_true", help="decode dead letters, from their topic")
-    option("--save", help=save_help)
+    option("--save", help=_SAVE_HELP)
 
-    option = options_of(commands.follow)
-    option("--topic", help=topic_help)
-    option("--once", action="store_true", help=once_help)
+    option = subcommand(commands.follow).add_argument
+    option("--topic", help=_TOPIC_HELP)
+    option("--once", action="store_true", help=_ONCE_HELP)
 
-    option = options_of(commands.resume)
+    option = subcommand(commands.resume).add_argument
     option("commits", help="the Parquet folder of committed offsets, which is appended to")
-    option("--topic", help=topic_help)
+    option("--topic", help=_TOPIC_HELP)
 
-    option = options_of(commands.backfill)
+    option = subcommand(commands.backfill).add_argument
     option("table", help="a Parquet table of transaction records")
     option("folder", help="where to keep the tables 'enriched' and 'rejects'")
 
-    options_of(commands.redrive)
-    options_of(commands.audit)
+    subcommand(commands.redrive)
+    subcommand(commands.audit)
 
-    option = options_of(commands.compact)
+    option = subcommand(commands.compact).add_argument
     option("--megabytes", type=int, default=128, help="the file size to aim at")
     option("--days", type=date.fromisoformat, nargs="+", help="the event days; all by default")
 
-    option = options_of(commands.rewrite_day)
+    option = subcommand(commands.rewrite_day).add_argument
     option("day", type=date.fromisoformat, help="the event day, such as 2025-03-31")
 
-    option = options_of(commands.obsolete_files)
+    option = subcommand(commands.obsolete_files).add_argument
     option("table", help="the folder of a table that was compacted, rewritten or merged into")
 
-    option = options_of(commands.train)
+    option = subcommand(commands.train).add_argument
     option("data_dir", help="the folder of input tables")
     option("model", help="a new folder for the model")
     option("--before", type=_utc_instant, required=True, help="later transactions are held out")
 
-    catalog = "\n".join(f"  {name}\n      {_summary(query)}" for name, query in QUERIES.items())
-    option = options_of(commands.query, epilog=f"queries:\n{catalog}")
-    option("name", choices=QUERIES, metavar="name", help="one of the queries below")
-    option("data_dir", help="the folder of input tables")
-    option("--save", help=save_help)
+    _add_queries(subcommand(commands.query))
     return parser
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+def _add_queries(parser: ArgumentParser) -> None:
+    """One subcommand per query, with an option for each parameter that has a default."""
+    names = parser.add_subparsers(dest="name", required=True, metavar="QUERY")
+    readers = {datetime: _utc_instant, date: date.fromisoformat, int: int}
+    for name, query in QUERIES.items():
+        option = names.add_parser(name, **_help_for(query)).add_argument
+        option("data_dir", help="the folder of input tables")
+        option("--save", help=_SAVE_HELP)
+        for parameter in inspect.signature(query).parameters.values():
+            default = parameter.default
+            if default is not parameter.empty:
+                flag = f"--{parameter.name.replace('_', '-')}"
+                reader = readers[type(default)]
+                option(flag, type=reader, default=default, help=f"{default} by default")
+
+
+def _help_for(function: Callable) -> dict[str, str]:
+    text = inspect.getdoc(function)
+    return {"help": text.splitlines()[0].replace("%", "%%"), "description": text}
 
 
 def _utc_instant(text: str) -> datetime:

@@ -61,6 +61,7 @@ def stream(
     outputs: Sequence[str],
     preview: bool,
     once: bool,
+    decode_once: bool,
     keep_payload: bool,
     quotes: str | None,
     model: str | None,
@@ -79,7 +80,7 @@ def stream(
         "converted": {"read_quotes": lambda: read_table(spark, quotes, schemas.FX_QUOTE)},
         "fraud_scores": {"model": FraudModel.load(model) if model else None},
     }
-    job = _job(spark, settings, once)
+    job = replace(_job(spark, settings, once), decode_once=decode_once)
     sinks = [OUTPUTS[name](job, **options.get(name, {})) for name in outputs]
     if preview:
         sinks.append(main_outputs.preview(job))
@@ -184,10 +185,15 @@ def train(
 
 
 def query(
-    spark: SparkSession, settings: Settings, name: str, data_dir: str, save: str | None
+    spark: SparkSession,
+    settings: Settings,
+    name: str,
+    data_dir: str,
+    save: str | None,
+    **parameters: object,
 ) -> None:
     """Run a ready-made query over a folder of input tables."""
-    _deliver(QUERIES[name](spark, data_dir), save)
+    _deliver(QUERIES[name](spark, data_dir, **parameters), save)
 
 
 def _job(spark: SparkSession, settings: Settings, once: bool) -> Job:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txflow.functions.times import utc_date, utc_hour
+from txflow.operators.frames import lookup
 from txflow.policy import DEFAULT_POLICY, Policy
 
 
@@ -17,8 +18,7 @@ def risk_score(amount: Column, flagged: Column, policy: Policy = DEFAULT_POLICY)
 
 def fixed_rate(currency: Column, policy: Policy = DEFAULT_POLICY) -> Column:
     """Dollars per unit of the currency; 1 for one without a rate, which only a reject can have."""
-    rates = F.map_from_arrays(F.lit(list(policy.usd_rates)), F.lit([*policy.usd_rates.values()]))
-    return F.coalesce(F.try_element_at(rates, currency), F.lit(1.0))
+    return F.coalesce(lookup(policy.usd_rates, currency), F.lit(1.0))
 
 
 def enrich(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,13 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def lookup(table: Mapping[Any, Any], key: Column) -> Column:
+    """The value for ``key`` in a small constant table, or null. Entries are tried in order."""
+    if not table:
+        return F.lit(None)
+    return F.try_element_at(F.map_from_arrays(F.lit([*table]), F.lit([*table.values()])), key)
+
+
 def evaluate_once(value: Column) -> Column:
     """Select a costly expression so that it is evaluated once per row.
 

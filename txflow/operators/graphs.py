@@ -6,9 +6,6 @@ at most one step.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -17,6 +14,9 @@ from txflow.sources.scratch import Scratch, materialize
 
 _STEPS_PER_STORE = 6
 
+# A counted frontier of up to this size is broadcast, so a long tail of steps shuffles no edges.
+_MAX_BROADCAST_VERTICES = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex`` and ``component``, an arbitrary label, for each vertex linked to another.
@@ -49,26 +49,16 @@ def spread(own: DataFrame, edges: DataFrame, damping: float, tolerance: float =
     into a vertex add up to at most 1, so each step shrinks the error by ``damping``, and the
     change over some steps bounds the error that is left. Returns ``vertex`` and ``value``.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and less than 1")
     shrink = damping**_STEPS_PER_STORE
+    error = F.abs(F.col("value") - F.col("earlier")) * (shrink / (1 - shrink))
     with Scratch(own.sparkSession) as scratch:
         links = SaltedRows(scratch.store(edges), ["src"])
-
-        def advance(state: DataFrame, _: int) -> DataFrame:
-            fixed = state.select("vertex", "constant", F.col("value").alias("earlier"))
-            inflow = (damping * F.col("weight") * F.col("value")).alias("inflow")
-            for _ in range(_STEPS_PER_STORE):
-                sources = state.select(F.col("vertex").alias("src"), "value")
-                flows = links.join(sources).select(F.col("dst").alias("vertex"), inflow)
-                terms = fixed.unionByName(flows, allowMissingColumns=True)
-                state = terms.groupBy("vertex").agg(
-                    F.sum(F.coalesce("constant", "inflow")).alias("value"),
-                    F.max("constant").alias("constant"),
-                    F.max("earlier").alias("earlier"),
-                )
-            return state
-
-        error = F.abs(F.col("value") - F.col("earlier")) * (shrink / (1 - shrink))
-        return _iterate(own, advance, unsettled=error > tolerance).select("vertex", "value")
+        state = _State(_spread_steps(own, links, damping), is_unsettled=error > tolerance)
+        while state.unsettled:
+            state.advance(_spread_steps(state.rows, links, damping))
+    return state.rows.select("vertex", "value")
 
 
 def temporal_reach(edges: DataFrame, starts: Column) -> DataFrame:
@@ -81,40 +71,65 @@ def temporal_reach(edges: DataFrame, starts: Column) -> DataFrame:
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.store(edges)
         links = SaltedRows(edges, ["src"])
-
-        def arrivals(taken: DataFrame, hops: int) -> DataFrame:
-            return taken.select(F.col("dst").alias("vertex"), "time", F.lit(hops).alias("hops"))
-
-        def absorb(findings: DataFrame) -> DataFrame:
-            known, found = F.min("arrival"), F.min("time")
-            return findings.groupBy("vertex").agg(
-                F.least(known, found).alias("arrival"),
-                F.min("hops").alias("hops"),
-                F.coalesce(found < known, known.isNull()).alias("improved"),
-            )
-
-        def advance(state: DataFrame, step: int) -> DataFrame:
-            frontier = state.where("improved").select(F.col("vertex").alias("src"), "arrival")
-            onward = links.join(frontier).where(F.col("time") > F.col("arrival"))
-            return absorb(state.unionByName(arrivals(onward, step + 1), allowMissingColumns=True))
-
-        first = arrivals(edges.where(starts), 1).withColumn("arrival", F.lit(None))
-        return _iterate(absorb(first), advance, unsettled=F.col("improved")).drop("improved")
-
-
-def _iterate(
-    state: DataFrame, advance: Callable[[DataFrame, int], DataFrame], unsettled: Column
-) -> DataFrame:
-    """Advance until no row is unsettled. Only the newest state is kept on disk."""
-    earlier = None
-    for step in count(1):
-        scratch = Scratch(state.sparkSession)
-        state, remaining = _store_counting(scratch, advance(state, step), unsettled)
-        if earlier:
-            earlier.discard()
-        if not remaining:
-            return state
-        earlier = scratch
+        hops = 1
+        first = _arrivals(edges.where(starts), hops).withColumn("arrival", F.lit(None))
+        state = _State(_earliest(first), is_unsettled=F.col("improved"))
+        while state.unsettled:
+            hops += 1
+            frontier = state.rows.where("improved").select(F.col("vertex").alias("src"), "arrival")
+            if state.unsettled <= _MAX_BROADCAST_VERTICES:
+                frontier = F.broadcast(frontier)
+            onward = _arrivals(links.join(frontier).where(F.col("time") > F.col("arrival")), hops)
+            state.advance(_earliest(state.rows.unionByName(onward, allowMissingColumns=True)))
+    return state.rows.drop("improved")
+
+
+class _State:
+    """The stored ``rows`` of an iteration, and how many of them are ``unsettled``."""
+
+    def __init__(self, rows: DataFrame, is_unsettled: Column) -> None:
+        self._is_unsettled = is_unsettled
+        self._store(rows)
+
+    def advance(self, rows: DataFrame) -> None:
+        """Store the next rows, and free the space of those before."""
+        earlier = self._scratch
+        self._store(rows)
+        earlier.discard()
+
+    def _store(self, rows: DataFrame) -> None:
+        self._scratch = Scratch(rows.sparkSession)
+        self.rows, self.unsettled = _store_counting(self._scratch, rows, self._is_unsettled)
+
+
+def _spread_steps(state: DataFrame, links: SaltedRows, damping: float) -> DataFrame:
+    """Apply the equations several times, keeping the value from before as ``earlier``."""
+    fixed = state.select("vertex", "constant", F.col("value").alias("earlier"))
+    inflow = (damping * F.col("weight") * F.col("value")).alias("inflow")
+    totals = [
+        F.sum(F.coalesce("constant", "inflow")).alias("value"),
+        F.max("constant").alias("constant"),
+        F.max("earlier").alias("earlier"),
+    ]
+    for _ in range(_STEPS_PER_STORE):
+        sources = state.select(F.col("vertex").alias("src"), "value")
+        flows = links.join(sources).select(F.col("dst").alias("vertex"), inflow)
+        state = fixed.unionByName(flows, allowMissingColumns=True).groupBy("vertex").agg(*totals)
+    return state
+
+
+def _arrivals(taken: DataFrame, hops: int) -> DataFrame:
+    return taken.select(F.col("dst").alias("vertex"), "time", F.lit(hops).alias("hops"))
+
+
+def _earliest(findings: DataFrame) -> DataFrame:
+    """Fold each vertex's known ``arrival`` and new times into one, noting if it ``improved``."""
+    known, found = F.min("arrival"), F.min("time")
+    return findings.groupBy("vertex").agg(
+        F.least(known, found).alias("arrival"),
+        F.min("hops").alias("hops"),
+        F.coalesce(found < known, known.isNull()).alias("improved"),
+    )
 
 
 def _store_counting(scratch: Scratch, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:

@@ -39,6 +39,12 @@ def record_of(fields: Collection[str] = ALL_FIELDS) -> Column:
     return _parsed_value(StructType([field for field in schemas.RECORD if field.name in fields]))
 
 
+def may_mention(word: str) -> Column:
+    """False for a message in which no JSON string can hold ``word``. Far cheaper than decoding."""
+    text = F.col("value").cast("string")
+    return text.contains(word) | text.contains("\\")
+
+
 def with_event_time(records: DataFrame) -> DataFrame:
     """Add ``event_ts``, the record's ``timestamp`` text as an instant, or null."""
     return records.withColumn("event_ts", evaluate_once(parse_instant(F.col("timestamp"))))
@@ -107,8 +113,11 @@ def first_messages(messages: DataFrame, limit: int) -> DataFrame:
         raise ValueError("limit must be positive, or 0 for all messages")
     order = ["offset", "partition"]
     if 0 < limit <= _SHORT_READ:
+        # Finding the last offset first, from that column alone, lets the scan skip most payloads.
+        last = messages.orderBy("offset").limit(limit).agg(F.max("offset")).scalar()
+        head = messages.where(F.col("offset") <= last).orderBy(*order).limit(limit)
         number = F.row_number().over(Window.orderBy(*order)).cast("long")
-        return messages.orderBy(*order).limit(limit).withColumn("message_number", number)
+        return head.withColumn("message_number", number)
     numbered = OrderedGroups(messages, [], order).running(sums={"message_number": F.lit(1)})
     return numbered.where(F.col("message_number") <= limit) if limit else numbered
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txflow.operators.frames import join_groups
+from txflow.operators.frames import join_groups, lookup
 from txflow.session import shuffle_partitions
 
 _LANES_PER_PARTITION = 4
@@ -30,9 +31,12 @@ class SaltedRows:
         sample = rows.sample(min(1.0, sample_size / max(rows.count(), 1)), seed=0)
         key = F.xxhash64(*keys)
         # A hot key fills more than a lane, so there are fewer of them than lanes.
-        hot = dict(sample.groupBy(key).count().where(F.col("count") > _SAMPLES_PER_LANE).collect())
-        width = math.ceil(max(hot.values(), default=1) / _SAMPLES_PER_LANE)
-        self._lanes = F.when(key.isin(list(hot)), width).otherwise(1)
+        hot = sample.groupBy(key).count().where(F.col("count") > _SAMPLES_PER_LANE).collect()
+        widths = {
+            hashed: math.ceil(count / _SAMPLES_PER_LANE)
+            for hashed, count in Counter(dict(hot)).most_common()
+        }
+        self._lanes = F.when(key.isin(list(widths)), lookup(widths, key)).otherwise(1)
         self._rows = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), self._lanes))
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:

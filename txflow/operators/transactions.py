@@ -13,6 +13,9 @@ from txflow.operators.messages import ALL_FIELDS, decode_messages, with_event_ti
 from txflow.operators.validation import CHECKED_FIELDS, keep_valid
 from txflow.policy import DEFAULT_POLICY, Policy
 
+# The record fields that validation and enrichment look at.
+RULE_FIELDS = (*CHECKED_FIELDS, "is_flagged")
+
 # Of the rows that share a transaction id, the greatest by these columns stands for it.
 _PRECEDENCE = (
     "event_ts",
@@ -38,7 +41,7 @@ def valid_messages(
 
     Record fields that neither the rules nor ``fields`` ask for are not parsed.
     """
-    decoded = decode_messages(messages, {*CHECKED_FIELDS, "is_flagged", *fields})
+    decoded = decode_messages(messages, {*RULE_FIELDS, *fields})
     return enrich(keep_valid(decoded, policy), policy)
 
 

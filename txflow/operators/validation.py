@@ -60,12 +60,17 @@ def rules(policy: Policy = DEFAULT_POLICY) -> list[Rule]:
     ]
 
 
+def is_valid(policy: Policy = DEFAULT_POLICY) -> Column:
+    """Whether all rules hold; null if that depends on a missing value."""
+    return all_of(rule.holds for rule in rules(policy))
+
+
 def is_undecided(policy: Policy = DEFAULT_POLICY) -> Column:
     """True for a reject that breaks no rule outright, but lacks a value that a rule needs.
 
     A filter on the rules and one on their negation would both lose such a record.
     """
-    return all_of(rule.holds for rule in rules(policy)).isNull()
+    return is_valid(policy).isNull()
 
 
 def with_verdict(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -84,8 +89,7 @@ def with_verdict(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
 
 def keep_valid(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The valid records, with ``dq_status``. The plain conjunction can reach a Parquet scan."""
-    passes = all_of(rule.holds for rule in rules(policy))
-    return records.where(passes).withColumn("dq_status", F.lit(VALID))
+    return records.where(is_valid(policy)).withColumn("dq_status", F.lit(VALID))
 
 
 def keep_rejects(

@@ -52,6 +52,8 @@ ENVELOPE = schema_of(
 
 DECODED = schema_of(ENVELOPE, RECORD, event_ts=TimestampType(), ingest_ts=TimestampType())
 
+DECODED_WITH_PAYLOAD = schema_of(DECODED, payload=BinaryType())
+
 DEAD_LETTER = schema_of(DECODED, dq_status=StringType(), dq_reason=StringType())
 
 DETAIL = schema_of(

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txflow.operators.messages import ALL_FIELDS
-from txflow.operators.transactions import valid_messages
+from txflow import schemas
+from txflow.operators.enrichment import enrich
+from txflow.operators.messages import ALL_FIELDS, decode_messages
+from txflow.operators.transactions import RULE_FIELDS
+from txflow.operators.validation import is_valid, keep_valid
 from txflow.policy import DEFAULT_POLICY, Policy
 from txflow.session import session_defaults, shuffle_partitions
 from txflow.settings import Settings
@@ -19,7 +25,7 @@ from txflow.sources.files import Location
 from txflow.sources.inputs import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
 from txflow.sources.scratch import shared_folder
 from txflow.sources.topics import EARLIEST, FolderTopic, Position, Topic, parse_position
-from txflow.streaming.sinks import Sink
+from txflow.streaming.sinks import Sink, parquet_sink
 
 # State grows with accounts and merchants, so it is kept off the heap unless the session objects.
 _STATE_DEFAULTS = {
@@ -42,7 +48,8 @@ _LOCAL_DISK_DEFAULTS = {
     )
 }
 
-_POLL_SECONDS = 0.5
+_DECODED = "decoded"
+_POLL_SECONDS = 0.05
 
 
 @dataclass(frozen=True)
@@ -51,6 +58,10 @@ class Job:
 
     With a ``trigger`` interval the job runs until it is stopped. Without one, it works off what
     the topic holds and ends. Either way it resumes from its checkpoints.
+
+    Streaming queries share no work, so each output reads and parses the topic for itself. With
+    ``decode_once``, a single query does that into the table ``decoded``, and the outputs stream
+    the columns they need from there. The extra copy pays off for a job with many outputs.
     """
 
     spark: SparkSession
@@ -62,6 +73,7 @@ class Job:
     trigger: str | None = None
     start_at: Position = EARLIEST
     policy: Policy = DEFAULT_POLICY
+    decode_once: bool = False
 
     @classmethod
     def from_settings(cls, spark: SparkSession, settings: Settings) -> Job:
@@ -90,9 +102,20 @@ class Job:
         """The input topic as a stream."""
         return self.source.stream(self.spark, self._starting_point())
 
+    def decoded(
+        self, fields: Collection[str] = ALL_FIELDS, keep_payload: bool = False
+    ) -> DataFrame:
+        """The stream of all messages as typed rows, with ``fields`` and those the rules need."""
+        if not self.decode_once:
+            return decode_messages(self.messages(), {*RULE_FIELDS, *fields}, keep_payload)
+        table = Location(self.spark, self.path_of(_DECODED))
+        table.make_folder()
+        schema = schemas.DECODED_WITH_PAYLOAD if keep_payload else schemas.DECODED
+        return self.spark.readStream.schema(schema).parquet(table.path)
+
     def transactions(self, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
         """The stream of valid messages, enriched."""
-        return valid_messages(self.messages(), fields, self.policy)
+        return enrich(keep_valid(self.decoded(fields), self.policy), self.policy)
 
     def path_of(self, output: str) -> str:
         """The folder of an output table."""
@@ -107,8 +130,14 @@ class Job:
 
     def run(self, *sinks: Sink) -> None:
         """Run the sinks side by side. If one fails, stop the others and raise its error."""
-        with self.started(*sinks) as queries:
-            _await_end(queries, of=any if self.trigger else all)
+        stages = [[self._decoding()], sinks] if self.decode_once else [sinks]
+        if self.trigger:
+            with self.started(*chain(*stages)) as queries:
+                _await_end(queries, of=any)
+            return
+        for stage in stages:
+            with self.started(*stage) as queries:
+                _await_end(queries, of=all)
 
     @contextmanager
     def started(self, *sinks: Sink) -> Iterator[list[StreamingQuery]]:
@@ -120,6 +149,12 @@ class Job:
                 cleanup.callback(queries[-1].stop)
             yield queries
 
+    def _decoding(self) -> Sink:
+        """Fills the table ``decoded``, in which only the rejects keep their original bytes."""
+        rows = decode_messages(self.messages(), keep_payload=True)
+        payload = F.when(is_valid(self.policy), None).otherwise(F.col("payload"))
+        return parquet_sink(_DECODED, rows.withColumn("payload", payload), self.path_of(_DECODED))
+
     def _start(self, sink: Sink) -> StreamingQuery:
         checkpoint = f"{self.checkpoint_dir}/{sink.name}"
         writer = sink.writer.option("checkpointLocation", checkpoint).queryName(checkpoint)
@@ -145,6 +180,12 @@ class Job:
 
 def _await_end(queries: Sequence[StreamingQuery], of: Callable[[list[bool]], bool]) -> None:
     """Wait for any or all of the queries. A failed one raises its error at once."""
-    ended = False
-    while not ended:
-        ended = of([query.awaitTermination(_POLL_SECONDS) for query in queries])
+    while not of([_has_ended(query) for query in queries]):
+        time.sleep(_POLL_SECONDS)
+
+
+def _has_ended(query: StreamingQuery) -> bool:
+    if query.isActive:
+        return False
+    query.awaitTermination()
+    return True

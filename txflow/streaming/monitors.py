@@ -14,8 +14,7 @@ from txflow.maintenance.merges import (
     MergedTable,
 )
 from txflow.models.fraud import FraudModel
-from txflow.operators.messages import decode_messages
-from txflow.operators.validation import CHECKED_FIELDS, with_verdict
+from txflow.operators.validation import with_verdict
 from txflow.session import shuffle_partitions
 from txflow.sources.deliveries import each_batch
 from txflow.streaming import stateful
@@ -64,8 +63,8 @@ def velocity_alerts(job: Job) -> Sink:
 
 def reject_alerts(job: Job) -> Sink:
     """An alert whenever more than a fifth of a sender's messages are rejected."""
-    decoded = decode_messages(job.messages(), [*CHECKED_FIELDS, "metadata"])
-    rows = stateful.reject_rate_alerts(with_verdict(decoded, job.policy), policy=job.policy)
+    judged = with_verdict(job.decoded(["metadata"]), job.policy)
+    rows = stateful.reject_rate_alerts(judged, policy=job.policy)
     return _table(job, "reject_alerts", rows)
 
 

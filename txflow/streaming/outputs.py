@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from txflow.functions.times import shifted
 from txflow.maintenance.detail import DETAIL_PARTITIONS
 from txflow.operators.frames import no_rows
-from txflow.operators.messages import decode_messages
 from txflow.operators.statistics import STATS_KEYS, window_statistics
 from txflow.operators.validation import keep_rejects
 from txflow.session import shuffle_partitions
@@ -57,7 +56,7 @@ def dlq(job: Job, keep_payload: bool = False) -> Sink:
     ``keep_payload`` adds the original bytes, in Base64, as ``payload``. Nothing else is left of a
     malformed message once the input topic has let it expire.
     """
-    rejects = keep_rejects(decode_messages(job.messages(), keep_payload=keep_payload), job.policy)
+    rejects = keep_rejects(job.decoded(keep_payload=keep_payload), job.policy)
     if keep_payload:
         rejects = rejects.withColumn("payload", F.base64("payload"))
     return topic_sink("dlq", rejects, job.dead_letter_topic)
@@ -70,7 +69,7 @@ def enriched_topic(job: Job) -> Sink:
 
 def received(job: Job) -> Sink:
     """Every message that the job receives, decoded but not judged."""
-    return parquet_sink("received", decode_messages(job.messages()), job.path_of("received"))
+    return parquet_sink("received", job.decoded(), job.path_of("received"))
 
 
 def preview(job: Job, rows: int = 3) -> Sink:

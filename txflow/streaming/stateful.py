@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txflow.functions.money import volume
@@ -17,6 +17,16 @@ from txflow.operators.validation import INVALID
 from txflow.policy import DEFAULT_POLICY, Policy
 from txflow.schemas import LOG_ORDER
 
+# What a refund and a purchase each bring to their pair, and under which name.
+_PAIR_COLUMNS = {
+    "partition": "partition",
+    "offset": "offset",
+    "transaction_id": "id",
+    "account_id": "account",
+    "amount_usd": "usd",
+    "event_ts": "ts",
+}
+
 
 def first_deliveries(transactions: DataFrame) -> DataFrame:
     """The first message in log order of each transaction id, and all with an empty id.
@@ -114,24 +124,17 @@ def refund_pairs(
     state keys, and the much rarer refunds visit all of them.
     """
 
-    def side(kind: str) -> DataFrame:
-        own = {"partition": "partition", "offset": "offset", "usd": "amount_usd", "ts": "event_ts"}
-        own |= {"id": "transaction_id", "account": "account_id"}
-        messages = transactions.where(F.col("transaction_type") == kind.upper())
-        return messages.withColumnsRenamed({old: f"{kind}_{new}" for new, old in own.items()})
-
-    def watched(messages: DataFrame, kind: str) -> DataFrame:
-        columns = [name for name in messages.columns if name.startswith(f"{kind}_")]
-        return messages.select(*columns).withWatermark(f"{kind}_ts", interval(policy.lateness))
-
-    lane = F.pmod(F.hash("purchase_partition", "purchase_offset"), F.lit(lanes))
-    purchases = side("purchase").withColumn("purchase_lane", lane)
-    refunds = (
-        side("refund")
-        .withColumn("refund_of", metadata_entry("refund_of"))
-        .where(has_text("refund_of"))
-        .withColumn("refund_lane", F.explode(F.lit(list(range(lanes)))))
-    )
+    def side(name: str, messages: DataFrame, *keys: Column) -> DataFrame:
+        own = (F.col(column).alias(f"{name}_{short}") for column, short in _PAIR_COLUMNS.items())
+        return messages.select(*own, *keys).withWatermark(f"{name}_ts", interval(policy.lateness))
+
+    kind, refund_of = F.col("transaction_type"), metadata_entry("refund_of")
+    own_lane = F.pmod(F.hash("partition", "offset"), F.lit(lanes)).alias("purchase_lane")
+    every_lane = F.explode(F.lit(list(range(lanes)))).alias("refund_lane")
+    names_a_purchase = (kind == "REFUND") & (refund_of != "")
+    purchases = side("purchase", transactions.where(kind == "PURCHASE"), own_lane)
+    refunds = side("refund", transactions.where(names_a_purchase), refund_of, every_lane)
+
     bought_at = F.col("purchase_ts")
     belong_together = [
         F.col("refund_of") == F.col("purchase_id"),
@@ -139,8 +142,7 @@ def refund_pairs(
         F.col("refund_lane") == F.col("purchase_lane"),
         F.col("refund_ts").between(bought_at, bought_at + F.lit(within)),
     ]
-    pairs = watched(refunds, "refund").join(watched(purchases, "purchase"), belong_together)
-    return pairs.select(
+    return refunds.join(purchases, belong_together).select(
         "refund_partition",
         "refund_offset",
         "purchase_partition",
