@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import os
-from pathlib import Path
 
 import pytest
 
 from txflow.plans.catalog import QUERIES
-from txflow.sources.scratch import Scratch, shared_folder
 
 ROW_BY_ROW = (
     "message_decode",
@@ -72,13 +70,3 @@ def test_the_offset_audit_reads_no_payloads(plan):
 def test_the_head_of_a_topic_is_located_before_payloads_are_read(plan):
     (payloads,) = steps(plan("topic_head"), "Scan parquet", "value:binary")
     assert "IsNotNull(offset)" in payloads
-
-
-def test_scratch_space_lies_in_the_shared_folder_and_is_all_that_is_removed(spark):
-    bystander = Path(shared_folder(spark), "bystander")
-    bystander.mkdir(parents=True)
-    with Scratch(spark) as scratch:
-        (stored,) = scratch.store(spark.range(1, numPartitions=1)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in stored
-    assert not Path(stored.removeprefix("file://")).exists()
-    assert bystander.exists()

@@ -9,14 +9,15 @@ from txflow.functions.text import utf8_text
 from txflow.operators.frames import commonest, share_of_total
 from txflow.operators.messages import record_of
 
-_OFFSETS_PER_BLOCK = 65_536
+# Work on a partition is split into blocks of this many offsets.
+OFFSETS_PER_BLOCK = 65_536
 
 # A frequent-items sketch that tracks k values miscounts by at most 3.5 / k of all rows.
 _TRACKED_VALUES = 3_000
 _SKETCH_MERGERS = 256
 
 
-def offset_gaps(messages: DataFrame, block_size: int = _OFFSETS_PER_BLOCK) -> DataFrame:
+def offset_gaps(messages: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """The ranges of offsets missing between two messages of a partition.
 
     Neighbours are compared within blocks of offsets, and then the ends of neighbouring blocks, so

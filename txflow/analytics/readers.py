@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txflow.analytics.log_health import OFFSETS_PER_BLOCK
 from txflow.functions.times import HOUR, period_start, shifted
 from txflow.sources.scratch import materialize
 
 _READER = ["group_id", "partition"]
 
 
-def unread_backlog(messages: DataFrame, commits: DataFrame) -> DataFrame:
+def unread_backlog(
+    messages: DataFrame, commits: DataFrame, block_size: int = OFFSETS_PER_BLOCK
+) -> DataFrame:
     """Per group and partition: where it would resume, and the messages and bytes from there on.
 
-    A group without a commit, or with one outside the log, is reset to the beginning. Each message
-    is counted once, in the stretch between two groups' starts, however many groups read it.
+    A group without a commit, or with one outside the log, is reset to the beginning. The log is
+    cut at every start and every ``block_size`` offsets, and a group adds up the stretches ahead of
+    it. So a message is counted once, however many groups read it, and no join key is hot.
     """
     extents = messages.groupBy("partition").agg(
         F.min("offset").alias("lowest"), (F.max("offset") + 1).alias("new_next_offset")
@@ -33,19 +37,21 @@ def unread_backlog(messages: DataFrame, commits: DataFrame) -> DataFrame:
         )
     )
 
-    backwards = Window.partitionBy("partition").orderBy(F.desc("start_offset"))
-    stretches = (
-        starts.select("partition", "start_offset", "new_next_offset")
-        .distinct()
-        .withColumn("end", F.coalesce(F.lag("start_offset").over(backwards), "new_next_offset"))
+    def block_of(offset: str) -> Column:
+        return (F.col(offset) - F.pmod(offset, F.lit(block_size))).alias("block")
+
+    cuts = starts.groupBy("partition", block_of("start_offset")).agg(
+        F.collect_set("start_offset").alias("cuts")
     )
+    last_cut = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("offset")))
     contents = (
         messages.select("partition", "offset", F.octet_length("value").alias("bytes"))
-        .join(stretches, "partition")
-        .where((F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end")))
-        .groupBy("partition", "start_offset")
+        .withColumn("block", block_of("offset"))
+        .join(cuts, ["partition", "block"], "left")
+        .groupBy("partition", F.coalesce(last_cut, "block").alias("start_offset"))
         .agg(F.count("*").alias("messages_read"), F.sum("bytes").alias("bytes_read"))
     )
+    backwards = Window.partitionBy("partition").orderBy(F.desc("start_offset"))
     from_here_on = [
         F.coalesce(F.sum(name).over(backwards), F.lit(0)).alias(name)
         for name in ("messages_read", "bytes_read")

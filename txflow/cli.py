@@ -8,6 +8,7 @@ from __future__ import annotations
 import inspect
 import logging
 import signal
+import sys
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -20,6 +21,9 @@ from txflow.sources.topics import EARLIEST, parse_position
 
 log = logging.getLogger(__name__)
 
+# The shell's exit status for an interrupted command, so that no scheduler takes it for done.
+_INTERRUPTED = 130
+
 _ONCE_HELP = "work off what the topic holds, then end"
 _SAVE_HELP = "write the whole result to this new Parquet folder instead of printing it"
 _TOPIC_HELP = "the topic's name; the input topic by default"
@@ -39,6 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         command(spark, settings, **arguments)
     except KeyboardInterrupt:
         log.info("stopped on request")
+        sys.exit(_INTERRUPTED)
 
 
 def build_parser() -> ArgumentParser:

@@ -26,8 +26,8 @@ FEW_FILES = 32
 class MergedTable(ABC):
     """A stored table that absorbs each delivery in one atomic step, without rereading older ones.
 
-    A delivery is first reduced to one row per key. Once the table has more than ``few_files``,
-    only the files that can hold those keys are rewritten.
+    New and stored rows are folded by one aggregation, so a hot key collapses before the shuffle.
+    Once the table has more than ``few_files``, only those with a delivered key are rewritten.
     """
 
     # The record fields that the table needs beyond those of the rules.
@@ -43,7 +43,7 @@ class MergedTable(ABC):
     ) -> None:
         self.policy = policy
         self._few_files = few_files
-        schema = self._summarise(no_rows(spark, schemas.DETAIL)).schema
+        schema = self._combine(self._contributions(no_rows(spark, schemas.DETAIL))).schema
         self.table = Table(spark, path, schema, self.partition_by)
 
     def merge(self, transactions: DataFrame, delivery: Delivery | None = None) -> bool:
@@ -51,14 +51,13 @@ class MergedTable(ABC):
         before = self.table.snapshot()
         if before.includes(delivery):
             return False
-        rows, affected = self._summarise(transactions), before.files
+        rows, affected = self._contributions(transactions), before.files
         with Scratch(self.table.spark) as scratch:
             if len(before.files) > self._few_files:
-                rows = scratch.store(rows)
+                rows = scratch.store(self._combine(rows))
                 affected = self._affected(before, rows)
-            if affected:
-                rows = self._combine(rows.unionByName(self.table.read_files(affected)))
-            self.table.commit(before, self.table.prepare(rows), affected, delivery)
+            merged = self._combine(rows.unionByName(self.table.read_files(affected)))
+            self.table.commit(before, self.table.prepare(merged), affected, delivery)
         return True
 
     @abstractmethod
@@ -66,8 +65,8 @@ class MergedTable(ABC):
         """The table as its readers see it."""
 
     @abstractmethod
-    def _summarise(self, transactions: DataFrame) -> DataFrame:
-        """One row per key, in the stored form."""
+    def _contributions(self, transactions: DataFrame) -> DataFrame:
+        """Transactions as rows of the stored form, of which a key may still have many."""
 
     @abstractmethod
     def _combine(self, rows: DataFrame) -> DataFrame:
@@ -110,17 +109,22 @@ class CurrentTransactions(MergedTable):
         origin = ["partition", "offset", "kafka_ts", "first_logged_at"]
         return self.table.read().select("transaction_id", *origin, *self._CONTENT)
 
-    def _summarise(self, transactions: DataFrame) -> DataFrame:
-        identified = transactions.where(has_text("transaction_id"))
-        return self._combine(identified.withColumn("first_logged_at", F.col("kafka_ts")))
+    def _contributions(self, transactions: DataFrame) -> DataFrame:
+        return transactions.where(has_text("transaction_id")).select(
+            "transaction_id",
+            *schemas.LOG_ORDER,
+            *self._CONTENT,
+            F.col("kafka_ts").alias("first_logged_at"),
+            utc_date("kafka_ts").alias("first_logged_on"),
+        )
 
     def _combine(self, rows: DataFrame) -> DataFrame:
+        firsts = ["first_logged_at", "first_logged_on"]
         latest = rows.groupBy("transaction_id").agg(
             F.max(F.struct(*schemas.LOG_ORDER, *self._CONTENT)).alias("last"),
-            F.min("first_logged_at").alias("first_logged_at"),
+            *(F.min(name).alias(name) for name in firsts),
         )
-        day = utc_date("first_logged_at").alias("first_logged_on")
-        return latest.select("transaction_id", "last.*", "first_logged_at", day)
+        return latest.select("transaction_id", "last.*", *firsts)
 
     def _affected(self, stored: Snapshot, changes: DataFrame) -> list[str]:
         return self._files_holding(stored.files, changes, "transaction_id")
@@ -138,7 +142,7 @@ class CompleteStatistics(MergedTable):
     def read(self) -> DataFrame:
         return finish(self.table.read()).select(*schemas.WINDOW_STATS.names, "delivery_count")
 
-    def _summarise(self, transactions: DataFrame) -> DataFrame:
+    def _contributions(self, transactions: DataFrame) -> DataFrame:
         return window_totals(transactions, self.policy).withColumns(
             {"delivery_count": F.lit(1).cast("long"), "window_date": utc_date("window_start")}
         )
@@ -164,8 +168,8 @@ class AccountProfiles(MergedTable):
         )
         return decimals_as_doubles(self.table.read().select("*", *latest).drop("latest"))
 
-    def _summarise(self, transactions: DataFrame) -> DataFrame:
-        singles = transactions.select(
+    def _contributions(self, transactions: DataFrame) -> DataFrame:
+        return transactions.select(
             "account_id",
             F.lit(1).alias("tx_count"),
             exact_usd().cast(VOLUME).alias("volume_usd"),
@@ -174,7 +178,6 @@ class AccountProfiles(MergedTable):
             F.col("event_ts").alias("first_event_ts"),
             F.struct("event_ts", *schemas.LOG_ORDER, "transaction_id", "region").alias("latest"),
         )
-        return self._combine(singles)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("account_id").agg(

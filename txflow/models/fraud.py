@@ -43,7 +43,7 @@ _FEATURES = {
 
 # Few enough for Newton's method, which needs a tenth of the passes that gradient steps take.
 _BUCKETS = 512
-_MAX_PASSES = 8
+_MAX_STEPS = 8
 
 # The variance of the Gaussian prior on each weight. Its pull fades as labels accumulate.
 _PRIOR_VARIANCE = 0.5
@@ -126,7 +126,7 @@ def ranking_quality(labelled: DataFrame, *scores: str) -> DataFrame:
 def _untrained(penalty: float) -> Pipeline:
     features = ", ".join(f"{sql} AS {name}" for name, sql in _FEATURES.items())
     regression = GeneralizedLinearRegression(
-        family="binomial", regParam=penalty, maxIter=_MAX_PASSES, predictionCol="fraud_score"
+        family="binomial", regParam=penalty, maxIter=_MAX_STEPS, predictionCol="fraud_score"
     )
     return Pipeline(
         stages=[

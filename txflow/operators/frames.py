@@ -61,8 +61,7 @@ def share_of_total(column: str) -> Column:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).limit(0).select(*columns)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def join_groups(

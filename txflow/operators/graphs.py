@@ -23,8 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each vertex takes the name of
     the one with the lowest hash among itself and its neighbours, and equal names merge. The graph
-    shrinks by a constant factor each time, so even a long chain needs few steps. Both sides of
-    every join are stored tables, which lets adaptive execution split the partition of a hub.
+    shrinks by a constant factor each time, so even a long chain needs few steps. No join follows
+    an aggregation directly, which lets adaptive execution split the partition of a hub.
     """
     with Scratch(edges.sparkSession) as scratch:
         renamings = []
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         final = _lowest_neighbours(edges, seed=0)
         for names in reversed(renamings):
-            final = scratch.store(_rename(names, "component", final))
+            final = _rename(names, "component", final)
         return materialize(final)
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampType
@@ -122,7 +123,11 @@ def first_messages(messages: DataFrame, limit: int) -> DataFrame:
     return numbered.where(F.col("message_number") <= limit) if limit else numbered
 
 
-@cache
 def _parsed_value(schema: StructType) -> Column:
-    """Kept, because building this expression takes some thousand calls into the JVM."""
+    return _parser(schema, SparkContext.getOrCreate())
+
+
+@lru_cache
+def _parser(schema: StructType, _context: SparkContext) -> Column:
+    """Kept per application, as building the expression takes some thousand calls into the JVM."""
     return parse_object(F.col("value").cast("string"), schema)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructType
@@ -71,13 +72,14 @@ class Table:
         """The rows of some files; ``with_origin`` adds their ``file_path``."""
         origin = _ORIGIN if with_origin else StructType()
         columns = [*self.schema.names, *(f"_metadata.{name}" for name in origin.names)]
-        rows = no_rows(self.spark, schema_of(self.schema, origin))
+        parts = []
         for base, revised in ((self.path, False), (f"{self.path}/{_REVISIONS}", True)):
             paths = [f"{self.path}/{name}" for name in files if _is_revised(name) == revised]
             if paths:
-                part = self._reader().option("basePath", base).parquet(*paths)
-                rows = rows.union(part.select(*columns))
-        return rows
+                parts.append(self._reader().load(paths, "parquet", basePath=base).select(*columns))
+        if not parts:
+            return no_rows(self.spark, schema_of(self.schema, origin))
+        return reduce(DataFrame.union, parts)
 
     def sizes(self, files: Sequence[str]) -> dict[str, int]:
         """The bytes of some files, by the ``file_path`` of their rows. No file is opened."""

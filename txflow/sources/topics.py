@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from txflow import schemas
+from txflow.operators.frames import lookup, no_rows
 from txflow.session import shuffle_partitions
 from txflow.sources.deliveries import Delivery, each_batch
 from txflow.sources.files import Location, unique_name
@@ -95,7 +96,7 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession, start: Position = EARLIEST) -> DataFrame:
         if start == LATEST:
-            return spark.createDataFrame([], schemas.MESSAGE)
+            return no_rows(spark, schemas.MESSAGE)
         return self._load(spark, spark.read, start)
 
     def stream(self, spark: SparkSession, start: Position = EARLIEST) -> DataFrame:
@@ -222,5 +223,4 @@ def _runs(routed: DataFrame, starts: Mapping[int, int]) -> DataFrame:
 
 
 def _of_partition(offsets: Mapping[int, int]) -> Column:
-    entries = (F.lit(number) for pair in offsets.items() for number in pair)
-    return F.try_element_at(F.create_map(*entries).cast("map<bigint,bigint>"), "partition")
+    return lookup(offsets, F.col("partition")).cast("long")

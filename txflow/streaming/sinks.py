@@ -43,8 +43,10 @@ def topic_sink(name: str, rows: DataFrame, topic: Topic) -> Sink:
     """
 
     def read() -> DataFrame:
+        position = ["partition", "offset"]
         published = decode_rows(topic.read(rows.sparkSession), rows.schema)
-        return published.dropDuplicates(["partition", "offset"])
+        # Repeats are rare, so looking for them before the shuffle as well would only cost a sort.
+        return published.repartition(*position).dropDuplicates(position)
 
     return Sink(name, topic.stream_writer(encode_rows(rows)), read)
 
