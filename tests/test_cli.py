@@ -5,18 +5,21 @@ from __future__ import annotations
 import inspect
 import json
 import os
+from contextlib import nullcontext
+from unittest.mock import patch
 
 import pytest
 
 from tests.building import NOON, record, write_table
 from txflow import cli, commands, schemas
 from txflow.plans.catalog import QUERIES
+from txflow.streaming.job import Job
 
 
 @pytest.fixture
 def txflow(spark, tmp_path, monkeypatch, capsys):
     """Run a command in the tests' session, and return the lines that it prints."""
-    monkeypatch.setattr(cli, "start_session", lambda master: spark)
+    monkeypatch.setattr(cli, "start_session", lambda master: nullcontext(spark))
     for name in ("TOPIC_DIR", "OUTPUT_DIR", "CHECKPOINT_DIR"):
         monkeypatch.setenv(name, str(tmp_path / name.lower()))
     monkeypatch.setenv("KAFKA_TOPIC_RAW", "payments")
@@ -97,6 +100,12 @@ def test_an_output_without_its_input_is_refused(txflow):
         txflow("stream", "--outputs", "fraud_scores")
 
 
+def test_an_interrupted_command_does_not_report_success(txflow):
+    with patch.object(Job, "run", side_effect=KeyboardInterrupt), pytest.raises(SystemExit) as end:
+        txflow("stream", "--outputs", "received")
+    assert end.value.code == 130
+
+
 def test_a_query_is_printed_or_saved(txflow, spark, tmp_path):
     query = "query", "topic_head", f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     assert field("message_number", txflow(*query, "--limit", 3)) == [1, 2, 3]

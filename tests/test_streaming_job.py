@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,6 +17,7 @@ from txflow.settings import Settings
 from txflow.sources.topics import LATEST
 from txflow.streaming import outputs
 from txflow.streaming.job import Job
+from txflow.streaming.progress import ProgressLog
 from txflow.streaming.sinks import parquet_sink
 
 
@@ -39,6 +41,25 @@ def test_a_late_message_is_stored_but_changes_no_closed_window(feed):
     assert (feed.folder / "aggregations/window_start=2025-03-31 12%3A05%3A00").is_dir()
 
 
+def test_events_before_1970_are_not_late_in_the_first_batch(feed):
+    statistics = outputs.aggregations(feed.job)
+    times = ["1900-01-01 00:00:00", "1969-12-31 23:55:00", "1970-01-01 00:00:00"]
+    feed.send(record(), *(record(timestamp=time) for time in times))
+    feed.job.run(statistics)
+    assert [str(start) for start in values_of(statistics.read(), "window_start")] == times
+
+
+def test_the_log_warns_of_messages_that_came_too_late(feed, caplog):
+    statistics = outputs.aggregations(feed.job)
+    feed.send(record("a", 60))
+    feed.job.run(statistics)
+    feed.send(record("late", 0))
+    with feed.job.started(statistics) as (query,):
+        query.awaitTermination()
+        ProgressLog().onQueryProgress(SimpleNamespace(progress=query.lastProgress))
+    assert "aggregations: at least 1 messages came too late" in caplog.text
+
+
 def test_a_batch_that_is_run_again_doubles_nothing(feed):
     sinks = detail, letters = outputs.enriched(feed.job), outputs.dlq(feed.job)
     feed.send(record("a"), "not json")

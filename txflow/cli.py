@@ -36,11 +36,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("txflow").setLevel(logging.INFO)
 
     settings = Settings.from_environment()
-    spark = start_session(settings.spark_master)
     signal.signal(signal.SIGTERM, signal.default_int_handler)
     command = arguments.pop("command")
     try:
-        command(spark, settings, **arguments)
+        with start_session(settings.spark_master) as spark:
+            command(spark, settings, **arguments)
     except KeyboardInterrupt:
         log.info("stopped on request")
         sys.exit(_INTERRUPTED)

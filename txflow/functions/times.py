@@ -55,9 +55,10 @@ def period_number(instant: Column | str, length: timedelta) -> Column:
     return F.call_function("div", start, F.lit(micros(length)))
 
 
-def shifted(instant: Column | str, span: timedelta) -> Column:
-    """``instant`` moved by an exact amount of elapsed time."""
-    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
+def shifted(instant: Column | str, span: timedelta | Column) -> Column:
+    """``instant`` moved by an exact duration, or by a column of microseconds."""
+    elapsed = micros(span) if isinstance(span, timedelta) else span
+    return F.timestamp_micros(F.unix_micros(instant) + elapsed)
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txflow.functions.money import VOLUME, exact_sum, volume
-from txflow.functions.times import interval
+from txflow.functions.times import interval, period_start, shifted
 from txflow.policy import DEFAULT_POLICY, Policy
 
 STATS_KEYS = ("merchant", "region", "transaction_type")
@@ -63,11 +63,18 @@ def aggregate_windows(
     A stream emits a window once, and frees its state, when the newest ``time`` is ``lateness``
     past its end. A table gives all windows. Windows tumble unless ``slide`` is given.
     """
+    slide = slide or length
+    # A watermark starts at 1970 and would drop earlier times unseen. They are moved up by whole
+    # windows, kept apart by how far they were moved, and moved back afterwards.
+    lift = F.greatest(-F.unix_micros(period_start(time, slide)), F.lit(0))
+    rows = rows.withColumn("_lift", lift).withColumn("_time", shifted(time, F.col("_lift")))
     if rows.isStreaming:
-        rows = rows.withWatermark(time, interval(lateness))
-    span = F.window(time, interval(length), interval(slide or length))
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    return rows.groupBy(span, *keys).agg(*aggregates).withColumns(bounds).drop("window")
+        rows = rows.withWatermark("_time", interval(lateness))
+    windows = rows.groupBy(F.window("_time", interval(length), interval(slide)), "_lift", *keys)
+    bounds = {
+        f"window_{bound}": shifted(f"window.{bound}", -F.col("_lift")) for bound in ("start", "end")
+    }
+    return windows.agg(*aggregates).withColumns(bounds).drop("window", "_lift")
 
 
 def window_totals(transactions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

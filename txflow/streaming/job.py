@@ -49,7 +49,6 @@ _LOCAL_DISK_DEFAULTS = {
 }
 
 _DECODED = "decoded"
-_POLL_SECONDS = 0.05
 
 
 @dataclass(frozen=True)
@@ -133,11 +132,11 @@ class Job:
         stages = [[self._decoding()], sinks] if self.decode_once else [sinks]
         if self.trigger:
             with self.started(*chain(*stages)) as queries:
-                _await_end(queries, of=any)
+                _await_end(queries, of=any, poll_seconds=1.0)
             return
         for stage in stages:
             with self.started(*stage) as queries:
-                _await_end(queries, of=all)
+                _await_end(queries, of=all, poll_seconds=0.05)
 
     @contextmanager
     def started(self, *sinks: Sink) -> Iterator[list[StreamingQuery]]:
@@ -178,10 +177,12 @@ class Job:
         return {int(partition): offset for partition, offset in start.items()}
 
 
-def _await_end(queries: Sequence[StreamingQuery], of: Callable[[list[bool]], bool]) -> None:
+def _await_end(
+    queries: Sequence[StreamingQuery], of: Callable[[list[bool]], bool], poll_seconds: float
+) -> None:
     """Wait for any or all of the queries. A failed one raises its error at once."""
     while not of([_has_ended(query) for query in queries]):
-        time.sleep(_POLL_SECONDS)
+        time.sleep(poll_seconds)
 
 
 def _has_ended(query: StreamingQuery) -> bool:
