@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each vertex takes the name of
     the one with the lowest hash among itself and its neighbours, and equal names merge. The graph
     shrinks by a constant factor each time, so even a long chain needs few steps. No join follows
-    an aggregation directly, which lets adaptive execution split the partition of a hub.
+    an aggregation directly, which lets adaptive execution split the partition of a hub. The first
+    step ranks vertices by their own order, so stars around their lowest vertex need no second.
     """
     with Scratch(edges.sparkSession) as scratch:
         renamings = []
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 edges = _rename(edges, end, names)
             edges, remaining = _store_counting(scratch, _simple(edges), F.lit(True))
 
-        final = _lowest_neighbours(edges, seed=0)
+        final = renamings.pop() if renamings else _lowest_neighbours(edges, seed=0)
         for names in reversed(renamings):
             final = _rename(names, "component", final)
         return materialize(final)
@@ -146,12 +147,12 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-        for end in ("src", "dst")
-    )
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("name"))
+
     ends = F.explode(F.array("src", "dst")).alias("vertex")
-    offers = edges.select(ends, F.least(*ranked).alias("offer"))
+    offers = edges.select(ends, F.least(ranked("src"), ranked("dst")).alias("offer"))
     return offers.groupBy("vertex").agg(F.min("offer")["name"].alias("component"))
 
 
