@@ -73,7 +73,7 @@ ODD_ROWS = [
     (None, None),
     (-7, prose(7, 60_000)),
     (8, "one"),
-    (2**62, "ÉCOLE école İ 😀   漢字 \x00 \x1c a  b \n\n c   <|endoftext|>  'tis "),
+    (2**62, "ÉCOLE école İ 😀 \xa0 漢字 \x00 \x1c a  b \n\n c \N{EM SPACE} <|endoftext|>  'tis "),
 ]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 Batches = Iterable[pa.RecordBatch]
 
 # The most partial sums that one task, or the application itself, adds up.
-_FAN_IN = 32
+_FAN_IN = 8
 
 
 def bounded(
@@ -55,12 +56,24 @@ def id_field(rows: DataFrame) -> str:
     return f"doc_id {rows.select('doc_id').dtypes[0][1]}"
 
 
-def summed(rows: DataFrame, size: int, partial: Callable[[Batches], np.ndarray]) -> np.ndarray:
-    """The sum of one vector of ``size`` numbers for each partition, added up in a tree."""
+def summed(stored: DataFrame, partial: Callable[[Batches], np.ndarray]) -> np.ndarray:
+    """The sum of the array that ``partial`` gives for each partition, added up in a tree."""
+    total = partial([])
+    shape, dtype = total.shape, total.dtype
 
     def emit(batches: Batches) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sum": [partial(batches).astype(np.float64).tobytes()]})
-
-    sums = rows.mapInArrow(emit, "sum binary").rdd.map(lambda row: np.frombuffer(row[0]))
-    depth = max(2, int(np.ceil(np.log(sums.getNumPartitions() + 1) / np.log(_FAN_IN))))
-    return np.zeros(size) + sums.treeAggregate(0.0, np.add, np.add, depth)
+        yield pa.record_batch({"sum": [partial(batches).tobytes()]})
+
+    def add(batches: Batches) -> Iterator[pa.RecordBatch]:
+        parts = (np.frombuffer(one.as_buffer(), dtype) for batch in batches for one in batch["sum"])
+        yield pa.record_batch({"sum": [sum(parts, np.zeros(shape, dtype).ravel()).tobytes()]})
+
+    # The arrays are large, so a task takes several splits if that leaves no core idle.
+    splits = stored.rdd.getNumPartitions()
+    tasks = max(1, min(splits, stored.sparkSession.sparkContext.defaultParallelism))
+    tasks = max(tasks, splits // _FAN_IN)
+    sums = stored.coalesce(tasks).mapInArrow(emit, "sum binary")
+    while tasks > _FAN_IN:
+        tasks = math.ceil(tasks / _FAN_IN)
+        sums = sums.repartition(tasks).mapInArrow(add, "sum binary")
+    return sum((np.frombuffer(part, dtype).reshape(shape) for (part,) in sums.collect()), total)

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txflow.llm import label_model
-from txflow.llm.columns import WORD, bind, unwrapped, whole_text
+from txflow.llm.columns import (
+    WORD,
+    bind,
+    broadcast_if_small,
+    row_fingerprint,
+    unwrapped,
+    whole_text,
+    wrapped,
+)
 from txflow.llm.label_model import ABSTAIN, BAD, GOOD
 from txflow.llm.stop_words import STOP_WORDS
 from txflow.sources.scratch import materialize
@@ -108,8 +116,9 @@ def assess(
 
 def keep_good(docs: DataFrame, **options) -> DataFrame:
     """The rows that ``assess`` keeps with these options, unchanged and with all their columns."""
-    whole_rows = docs.select(F.struct("*").alias("document"), "text")
-    return assess(whole_rows, ["document"], **options).where("kept").select("document.*")
+    keyed = wrapped(docs, key=row_fingerprint(), text=F.col("text"))
+    rejected = assess(keyed, ["key"], **options).where("NOT kept").select("key")
+    return keyed.join(broadcast_if_small(rejected), "key", "left_anti").select("row.*")
 
 
 def _measures(

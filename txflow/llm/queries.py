@@ -7,9 +7,50 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txflow.llm import extraction, lines, pseudonyms, quality, secret_scan, tables
+from txflow.llm import (
+    decontamination,
+    extraction,
+    language_model,
+    lines,
+    near_duplicates,
+    packing,
+    pseudonyms,
+    quality,
+    secret_scan,
+    tables,
+    token_store,
+)
+from txflow.llm.sketches import Similarity
+from txflow.llm.tokens import Encoding
+from txflow.sources.scratch import new_folder
 
 PSEUDONYM_KEY_SETTING = "spark.txflow.pseudonyms.secret"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability, under a model that six sevenths of them train."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(tables.read(spark, sf_dir, "documents"), held_out)
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document goes, in as few training sequences as possible."""
+    return packing_plan(tables.read(spark, sf_dir, "documents"))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """The packed pieces of some documents, with a checksum in place of their ids."""
+    encoding = Encoding.named(TOKENIZER_FILE, end_id=2)
+    pieces = packing.cut_into_pieces(docs, encoding, SEQUENCE_TOKENS)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, where nine tenths of their three-word shingles link two."""
+    similarity = Similarity(words=3, percent=90)
+    return near_duplicates.link_groups(tables.read(spark, sf_dir, "documents"), similarity)
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,6 +61,21 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *base, "kept", "quality", objections)
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and which one it holds most of."""
+    docs, benchmark = (tables.read(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    flagged = decontamination.flag_leaks(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", "n_items", "leak.item_id", "leak.share")
+
+
+def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents to a new token store, and sum up each one as it is read back."""
+    store, encoding = new_folder(spark, "tokens"), Encoding.named(TOKENIZER_FILE, end_id=0)
+    token_store.write_tokens(tables.read(spark, sf_dir, "documents"), store, encoding)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return token_store.read_tokens(spark, store).select("doc_id", "start", "n_tokens", checksum)
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The spans of each document's secrets, with counts and a digest of the three base kinds."""
 
