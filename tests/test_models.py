@@ -34,6 +34,20 @@ def test_later_labels_never_reach_the_fraud_model(spark, tmp_path):
     assert 0 < values_of(scored, "fraud_score")[0] < 1
 
 
+def test_the_fraud_fit_converges_and_tells_many_merchants_apart(spark, tmp_path, monkeypatch):
+    rows = (record(f"t{n}", merchant=f"shop {n % 1_500}") for n in range(9_000))
+    is_fraud = F.crc32("merchant") % 4 == 0
+    labelled = valid_records(records(spark, *rows)).withColumn("is_fraud", is_fraud)
+    scored = FraudModel.train(labelled, str(tmp_path / "model")).score(labelled)
+    assert values_of(ranking_quality(scored, "fraud_score"), "ranking_quality")[0] > 0.99
+    # At the optimum, the scores add up to the number of frauds, but for the two blank examples.
+    assert abs(scored.select(F.sum("fraud_score") - F.count_if("is_fraud")).first()[0]) < 2
+
+    monkeypatch.setattr("txflow.models.fraud._LAST_STEP", 2)
+    with pytest.raises(ArithmeticError, match="converge"):
+        FraudModel.train(labelled, str(tmp_path / "hasty"), buckets=512)
+
+
 def test_ranking_quality_equals_a_comparison_of_all_pairs(spark):
     labelled = spark.range(500).selectExpr("id % 3 = 0 AS is_fraud", "id % 7 - id % 3 AS points")
     (quality,) = values_of(ranking_quality(labelled, "points"), "ranking_quality")
@@ -63,6 +77,12 @@ def test_a_steady_daily_rhythm_is_forecast_from_the_past_alone(spark):
     assert sum(counts) == pytest.approx(10, rel=0.05)
 
 
+def test_history_of_twelve_weeks_ago_reaches_the_forecast(spark):
+    rows = record(minute=-24 * 60), record(minute=-12 * 7 * 24 * 60, region="OLD")
+    hours = forecast_traffic(valid_records(records(spark, *rows)), NOON)
+    assert max(values_of(hours.where("region = 'OLD'"), "forecast_count")) > 0
+
+
 def test_an_amount_or_region_that_is_new_to_the_account_scores_highest(spark):
     usual = [record(f"t{n}", 100 * n, amount=20.0 + n % 3, is_flagged=n == 0) for n in range(30)]
     wealthy = [record(f"w{n}", 100 * n, amount=5_000.0, account_id="bob") for n in range(30)]

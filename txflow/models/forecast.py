@@ -17,7 +17,6 @@ _DAY, _WEEK = 24, 7 * 24
 _NEIGHBOUR_WEIGHTS = {-1: 0.35, 0: 1.0, 1: 0.35}
 _SAME_WEEKDAY_WEIGHT = 3.0
 _HALF_LIFE = 2 * _WEEK
-_MEMORY = 8 * _WEEK
 
 
 def forecast_traffic(transactions: DataFrame, cut: datetime) -> DataFrame:
@@ -36,10 +35,10 @@ def forecast_traffic(transactions: DataFrame, cut: datetime) -> DataFrame:
     )
     history = counts.where(hour < 0)
     earliest, latest = (history.agg(pick("hour")).scalar() for pick in (F.min, F.max))
-    recent = history.withColumn("age", latest - hour).where(F.col("age") < _MEMORY)
+    aged = history.withColumn("age", latest - hour)
 
     observed_hours = (
-        recent.select((hour - F.pmod(hour, F.lit(_DAY))).alias("day"))
+        history.select((hour - F.pmod(hour, F.lit(_DAY))).alias("day"))
         .distinct()
         .select(F.explode(F.sequence("day", F.col("day") + _DAY - 1)).alias("hour"))
         .where(hour >= earliest)
@@ -47,7 +46,7 @@ def forecast_traffic(transactions: DataFrame, cut: datetime) -> DataFrame:
     )
     exposure = _votes(observed_hours).groupBy("target").agg(F.sum("weight").alias("exposure"))
     weighted = F.sum(F.col("weight") * F.col("count")).alias("weighted")
-    evidence = _votes(recent).groupBy("region", "target").agg(weighted)
+    evidence = _votes(aged).groupBy("region", "target").agg(weighted)
 
     return (
         history.groupBy("region")

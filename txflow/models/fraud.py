@@ -7,8 +7,9 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +42,13 @@ _FEATURES = {
     "x_local_currency": "concat_ws('/', region, currency)",
 }
 
-# Few enough for Newton's method, which needs a tenth of the passes that gradient steps take.
-_BUCKETS = 512
-_MAX_STEPS = 8
+# The width of the hash space. It should be several times the number of merchants.
+BUCKETS = 2**16
+
+# The fit ends when a step improves the loss by less than this share. One that hasn't by the last
+# step is an error.
+_TOLERANCE = 1e-6
+_LAST_STEP = 10_000
 
 # The variance of the Gaussian prior on each weight. Its pull fades as labels accumulate.
 _PRIOR_VARIANCE = 0.5
@@ -56,20 +61,20 @@ class FraudModel:
     pipeline: PipelineModel
 
     @classmethod
-    def train(cls, labelled: DataFrame, path: str) -> FraudModel:
+    def train(cls, labelled: DataFrame, path: str, buckets: int = BUCKETS) -> FraudModel:
         """Learn from enriched transactions with ``is_fraud``, and save the model in a new folder.
 
         One blank example of each class is added (Laplace's rule), so that the fit is defined with
-        few labels, with labels of one class, or with none.
+        few labels, with labels of one class, or with none. Only a fit that converged is saved.
         """
         examples = labelled.select(*_INPUTS, F.col("is_fraud").cast("double").alias("label"))
         blanks = labelled.sparkSession.range(2, numPartitions=1).toDF("label")
         with Scratch(labelled.sparkSession) as scratch:
             examples = scratch.store(examples.unionByName(blanks, allowMissingColumns=True))
-            frauds, total = examples.agg(F.sum("label"), F.count("*")).first()
-            # Spark weighs the penalty against the labels' summed variance.
-            penalty = 1 / (_PRIOR_VARIANCE * frauds * (1 - frauds / total))
-            _untrained(penalty).fit(examples).save(path)
+            fitted = _untrained(1 / (_PRIOR_VARIANCE * examples.count()), buckets).fit(examples)
+        if fitted.stages[-1].summary.totalIterations >= _LAST_STEP:
+            raise ArithmeticError(f"the fraud model did not converge in {_LAST_STEP} steps")
+        fitted.save(path)
         # A freshly fitted model holds on to its session, which can't always be sent to tasks.
         return cls.load(path)
 
@@ -80,7 +85,8 @@ class FraudModel:
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``fraud_score``, a probability, to enriched transactions, in batch or as a stream."""
-        return self.pipeline.transform(transactions).select(*transactions.columns, "fraud_score")
+        score = vector_to_array(F.col("probability"))[1].alias("fraud_score")
+        return self.pipeline.transform(transactions).select(*transactions.columns, score)
 
 
 class Trial(NamedTuple):
@@ -123,15 +129,15 @@ def ranking_quality(labelled: DataFrame, *scores: str) -> DataFrame:
     return ranked.groupBy("score").agg(F.try_divide(wins, pairs).alias("ranking_quality"))
 
 
-def _untrained(penalty: float) -> Pipeline:
+def _untrained(penalty: float, buckets: int) -> Pipeline:
     features = ", ".join(f"{sql} AS {name}" for name, sql in _FEATURES.items())
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=penalty, maxIter=_MAX_STEPS, predictionCol="fraud_score"
+    regression = LogisticRegression(
+        regParam=penalty, standardization=False, tol=_TOLERANCE, maxIter=_LAST_STEP
     )
     return Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__"),
-            FeatureHasher(inputCols=[*_FEATURES], outputCol="features", numFeatures=_BUCKETS),
+            FeatureHasher(inputCols=[*_FEATURES], outputCol="features", numFeatures=buckets),
             regression,
         ]
     )
