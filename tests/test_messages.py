@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import time
 from datetime import datetime, timezone
 
 import pytest
@@ -35,6 +36,7 @@ PAYLOADS = {
     '{"amount": "NaN", "is_flagged": 1}': {"amount": math.nan},
     '{"amount": -Infinity, "is_flagged": "true"}': {"amount": -math.inf},
     '{"amount": "Infinity"}': {"amount": math.inf},
+    '{"amount": "+INF", "region": "N"}': {"region": "N"},
     '{"amount": "12.5", "region": "N"}': {"region": "N"},
     '{"amount": "", "is_flagged": "", "metadata": "", "region": ""}': {"region": ""},
     '{"amount": {"region": "X"}, "currency": "EUR"}': {"currency": "EUR"},
@@ -189,3 +191,12 @@ def test_first_messages_go_by_offset_then_partition(spark, limit, count):
 def test_a_negative_limit_is_refused(spark):
     with pytest.raises(ValueError, match="limit"):
         first_messages(messages(spark), -1)
+
+
+def test_a_message_with_very_many_members_takes_no_quadratic_time(spark):
+    members = ", ".join(f'"m{number % 40_000}": {number}' for number in range(40_001))
+    wide = messages(spark, f'{{{members}, "metadata": {{{members}}}}}')
+    started = time.monotonic()
+    assert schema_drift(wide).count() == 40_001
+    assert decode_messages(wide).select(F.col("metadata")["m0"]).first()[0] == "40000"
+    assert time.monotonic() - started < 30

@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 
 from tests.building import at, frame
 from tests.comparing import assert_same_rows, rows_of, values_of
-from txflow.operators.asof import as_of_join
+from txflow.operators.asof import as_of_join, stretch_starts
 from txflow.operators.frames import join_groups
 from txflow.operators.graphs import connected_components, spread, temporal_reach
 from txflow.operators.ordered import OrderedGroups
@@ -161,3 +161,19 @@ def test_trails_need_later_times_and_may_be_earliest_or_shortest(spark):
         ("d", 5, 4),
         ("origin", 6, 5),
     ]
+
+
+def test_an_outlying_version_leaves_each_other_a_stretch_of_its_own(spark):
+    starts = ({"valid_from": at(minute)} for minute in (-29_000_000, *range(1_000)))
+    assert len(stretch_starts(frame(spark, starts, schema_of(valid_from=TimestampType())))) == 1_001
+
+
+def test_a_long_trail_improves_on_a_short_one_after_edges_were_dropped(spark):
+    chain = [(f"v{step}", f"v{step + 1}", step, step == 0) for step in range(8)]
+    shortcut = [("v0", "v8", 50, True), ("v8", "early", 20, False), ("v8", "late", 60, False)]
+    reached = temporal_reach(edges(spark, chain + shortcut), F.col("starts"))
+    assert values_of(reached.where("arrival >= 7"), "vertex", "arrival", "hops") == [
+        ("early", 20, 9),
+        ("late", 60, 2),
+        ("v8", 7, 1),
+    ]

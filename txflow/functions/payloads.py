@@ -8,12 +8,14 @@ payload is still parsed only once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType
+from pyspark.sql.types import DoubleType, MapType, StringType, StructType
 
+from txflow.operators.frames import any_of
 from txflow.schemas import schema_of
 
 _FAULT = "_faulty_text"
@@ -47,8 +49,11 @@ def parse_object(text: Column, schema: StructType) -> Column:
         for field in schema:
             if isinstance(field.dataType, MapType):
                 values[field.name] = _last_per_key(values[field.name])
-        doubted = _second_look(parsed[_FAULT], values, schema)
-        return F.when(parsed[_FAULT].isNotNull(), doubted).when(parsed.isNotNull(), _pack(values))
+        # The parser also takes texts like "+INF" for numbers, without noting a fault.
+        doubles = (field.name for field in schema if isinstance(field.dataType, DoubleType))
+        doubts = [parsed[_FAULT].isNotNull(), *(F.abs(values[one]) == math.inf for one in doubles)]
+        doubted = _second_look(text, values, schema)
+        return F.when(any_of(doubts), doubted).when(parsed.isNotNull(), _pack(values))
 
     return _let(_parse_leniently(text, schema), settle)
 
@@ -115,16 +120,24 @@ def _tag_strings(text: Column) -> Column:
 
 def _last_per_key(entries: Column) -> Column:
     repeats = F.size(F.array_distinct(F.map_keys(entries))) < F.size(entries)
-    without_repeats = F.map_from_entries(_let(F.map_entries(entries), _last_entries))
+    without_repeats = F.map_from_entries(_last_entries(F.map_entries(entries)))
     return F.when(repeats, without_repeats).otherwise(entries)
 
 
 def _last_entries(entries: Column) -> Column:
-    def is_last(entry: Column, index: Column) -> Column:
-        from_end = F.array_position(F.reverse(entries["key"]), entry["key"])
-        return from_end == F.size(entries) - index
+    """The last entry of each key, in their old order. Sorting makes a key's entries neighbours."""
 
-    return F.filter(entries, is_last)
+    def last_places(by_key: Column) -> Column:
+        def is_last(entry: Column, index: Column) -> Column:
+            return ~entry["key"].eqNullSafe(F.get(by_key, index + 1)["key"])
+
+        return F.sort_array(F.filter(by_key, is_last)["place"])
+
+    def pick(own: Column) -> Column:
+        keys = F.transform(own, lambda entry, place: _pack({"key": entry["key"], "place": place}))
+        return F.transform(_let(F.sort_array(keys), last_places), lambda place: own[place])
+
+    return _let(entries, pick)
 
 
 def _pack(values: dict[str, Column]) -> Column:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txflow.operators.ordered import with_slice
+
+_STRETCHES = 4_095
+
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
     """Add the columns of the key's latest version whose ``valid_from`` is at or before ``time``.
@@ -12,29 +16,40 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str) -> Dat
     ``versions`` has one row per ``key`` and ``valid_from``. A row without a version gets nulls.
 
     Each version is listed under the stretches of time in which it is in force, which makes this
-    an equi-join on key and stretch. The rows are never sorted, a dominant key is spread over its
-    stretches, and the planner broadcasts the versions for as long as they are small.
+    an equi-join on key and stretch. Stretches are cut at quantiles of the versions' times, so a row
+    meets few versions however those are spaced. The rows are never sorted, a dominant key is spread
+    over its stretches, and the planner broadcasts the versions for as long as they are small.
     """
-    start = F.unix_micros("valid_from")
-    first, last, stretches = versions.agg(F.min(start), F.max(start), F.count("*")).first()
-    if not stretches:
-        first, last, stretches = 0, 0, 1
+    cuts = stretch_starts(versions)
 
-    def stretch(instant: str) -> Column:
-        """There are as many as versions. The last one takes all later times, and an open end."""
-        elapsed = F.least(F.unix_micros(instant), F.lit(last)) - first
-        return F.call_function("div", elapsed, F.lit((last - first) // stretches + 1))
+    def with_stretch(table: DataFrame, instant: str, name: str) -> DataFrame:
+        timed = table.withColumn("_micros", F.unix_micros(instant))
+        return with_slice(timed, name, "_micros", cuts).drop("_micros")
 
-    successor = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    in_order = Window.partitionBy(key).orderBy("valid_from")
+    successor = {
+        "_until": F.lead("valid_from").over(in_order),
+        "_last": F.lead("_first", default=len(cuts)).over(in_order),
+    }
     listed = (
-        versions.withColumn("_until", successor)
-        .withColumn("_stretch", F.explode(F.sequence(stretch("valid_from"), stretch("_until"))))
+        with_stretch(versions, "valid_from", "_first")
+        .withColumns(successor)
+        .withColumn("_listed", F.explode(F.sequence("_first", "_last")))
         .withColumnRenamed(key, "_key")
     )
     in_force = [
         F.col(key) == F.col("_key"),
-        stretch(time) == F.col("_stretch"),
+        F.col("_stretch") == F.col("_listed"),
         F.col(time) >= F.col("valid_from"),
         F.isnull("_until") | (F.col(time) < F.col("_until")),
     ]
-    return rows.join(listed, in_force, "left").drop("_key", "_stretch", "_until", "valid_from")
+    added = (name for name in versions.columns if name not in (key, "valid_from"))
+    joined = with_stretch(rows, time, "_stretch").join(listed, in_force, "left")
+    return joined.select(*rows.columns, *added)
+
+
+def stretch_starts(versions: DataFrame) -> list[int]:
+    """Times, in microseconds, between which about equally many versions start."""
+    shares = F.from_json(F.lit(str([n / _STRETCHES for n in range(_STRETCHES)])), "array<double>")
+    quantiles = F.percentile_approx(F.unix_micros("valid_from"), shares, 4 * _STRETCHES)
+    return sorted(set(versions.agg(quantiles).first()[0] or []))

@@ -66,23 +66,32 @@ def temporal_reach(edges: DataFrame, starts: Column) -> DataFrame:
     """Follow trails that begin with an edge that ``starts`` and go on at ever later ``time``.
 
     Returns each ``vertex`` at the end of a trail, with the earliest ``arrival`` and the fewest
-    ``hops``. Step k finds the earliest arrivals within k hops. Only the vertices whose arrival has
-    just improved are followed further, and trails are never listed.
+    ``hops``. Step k follows the vertices whose arrival step k - 1 improved, and stores only its
+    own improvements. Trails are never listed. Now and then the improvements are folded together,
+    and the edges that have been taken are dropped, as none is of use twice.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.store(edges)
         links = SaltedRows(edges, ["src"])
         hops = 1
-        first = _arrivals(edges.where(starts), hops).withColumn("arrival", F.lit(None))
-        state = _State(_earliest(first), is_unsettled=F.col("improved"))
-        while state.unsettled:
+        news, count = _store_counting(scratch, _arrivals(edges.where(starts), hops), F.lit(True))
+        reached = news
+        while count:
             hops += 1
-            frontier = state.rows.where("improved").select(F.col("vertex").alias("src"), "arrival")
-            if state.unsettled <= _MAX_BROADCAST_VERTICES:
+            frontier = news.select(F.col("vertex").alias("src"), "arrival")
+            if count <= _MAX_BROADCAST_VERTICES:
                 frontier = F.broadcast(frontier)
-            onward = _arrivals(links.join(frontier).where(F.col("time") > F.col("arrival")), hops)
-            state.advance(_earliest(state.rows.unionByName(onward, allowMissingColumns=True)))
-    return state.rows.drop("improved")
+            onward = _arrivals(links.join(frontier).where("time > arrival"), hops)
+            known = reached.select(F.col("vertex").alias("known"), F.col("arrival").alias("since"))
+            improved = onward.join(known, F.expr("vertex = known AND since <= arrival"), "anti")
+            news, count = _store_counting(scratch, improved, F.lit(True))
+            if count and hops % _STEPS_PER_STORE == 0:
+                reached = scratch.store(_earliest(reached))
+                timed = links.join(reached.withColumnRenamed("vertex", "src"), "left")
+                untaken = timed.where("arrival IS NULL OR time <= arrival").select(*edges.columns)
+                links = SaltedRows(scratch.store(untaken), ["src"])
+            reached = reached.union(news)
+        return materialize(_earliest(reached))
 
 
 class _State:
@@ -120,17 +129,13 @@ def _spread_steps(state: DataFrame, links: SaltedRows, damping: float) -> DataFr
 
 
 def _arrivals(taken: DataFrame, hops: int) -> DataFrame:
-    return taken.select(F.col("dst").alias("vertex"), "time", F.lit(hops).alias("hops"))
+    first = taken.groupBy(F.col("dst").alias("vertex")).agg(F.min("time").alias("arrival"))
+    return first.withColumn("hops", F.lit(hops))
 
 
-def _earliest(findings: DataFrame) -> DataFrame:
-    """Fold each vertex's known ``arrival`` and new times into one, noting if it ``improved``."""
-    known, found = F.min("arrival"), F.min("time")
-    return findings.groupBy("vertex").agg(
-        F.least(known, found).alias("arrival"),
-        F.min("hops").alias("hops"),
-        F.coalesce(found < known, known.isNull()).alias("improved"),
-    )
+def _earliest(arrivals: DataFrame) -> DataFrame:
+    firsts = (F.min(name).alias(name) for name in ("arrival", "hops"))
+    return arrivals.groupBy("vertex").agg(*firsts)
 
 
 def _store_counting(scratch: Scratch, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:

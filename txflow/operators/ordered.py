@@ -47,7 +47,8 @@ class OrderedGroups:
         position = F.struct(group.alias("_group"), F.struct(*order).alias("_order"))
         stored = materialize(rows).withColumns({"_group": group, "_position": position})
         cuts = _choose_cuts(stored)
-        self._rows = _with_slice(stored, cuts).withColumn("_hash", F.xxhash64(*keys, "_slice"))
+        sliced = with_slice(stored, "_slice", "_position", cuts)
+        self._rows = sliced.withColumn("_hash", F.xxhash64(*keys, "_slice"))
         all_cuts = F.inline(_constant_array(cuts, stored.schema["_position"].dataType))
         self._split_groups = rows.sparkSession.range(1).select(all_cuts).select("_group")
 
@@ -157,18 +158,18 @@ def _choose_cuts(rows: DataFrame) -> list[dict]:
     return json.loads(sample.select(F.to_json(spaced, _EXACT_JSON)).first()[0])
 
 
-def _with_slice(rows: DataFrame, cuts: list[dict]) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row, one binary digit at a time."""
-    position_type = rows.schema["_position"].dataType
-    rows = rows.withColumn("_slice", F.lit(0))
+def with_slice(rows: DataFrame, name: str, position: str, cuts: list) -> DataFrame:
+    """Add the number of ``cuts`` at or before each row's ``position``, a binary digit at a time."""
+    position_type = rows.schema[position].dataType
+    rows = rows.withColumn(name, F.lit(0))
     for digit in reversed(range(len(cuts).bit_length())):
         midpoints = _constant_array(cuts[2**digit - 1 :: 2 ** (digit + 1)], position_type)
-        upper_half = F.when(F.get(midpoints, "_slice") <= F.col("_position"), 1).otherwise(0)
-        rows = rows.withColumn("_slice", F.col("_slice") * 2 + upper_half)
+        upper_half = F.when(F.get(midpoints, name) <= F.col(position), 1).otherwise(0)
+        rows = rows.withColumn(name, F.col(name) * 2 + upper_half)
     return rows
 
 
-def _constant_array(values: list[dict], element: DataType) -> Column:
+def _constant_array(values: list, element: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(values)), ArrayType(element), _EXACT_JSON)
 
 
