@@ -45,7 +45,7 @@ def run_batch(state: State, events: list[tuple[str, int]], watermark: int) -> li
     arrivals = [
         counted.to_pandas()
         for task in pa.Table.from_pylist(rows).to_batches(max_chunksize=25)
-        for thinned in RULE.thin(iter([task, task]))
+        for thinned in RULE.without_copies(iter([task, task]))
         for counted in RULE.condense(iter([thinned.drop_columns("transaction_id")]))
     ]
     if not arrivals and (state.timeout is None or state.timeout >= watermark):

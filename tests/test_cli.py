@@ -6,11 +6,12 @@ import inspect
 import json
 import os
 from contextlib import nullcontext
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
-from tests.building import NOON, record, write_table
+from tests.building import NOON, message, record, write_table
 from txflow import cli, commands, schemas
 from txflow.plans.catalog import QUERIES
 from txflow.streaming.job import Job
@@ -42,7 +43,7 @@ def field(name: str, lines: list[str]) -> list:
     return sorted(json.loads(line)[name] for line in lines)
 
 
-def test_a_day_of_operations(txflow, table, tmp_path):
+def test_a_day_of_operations(txflow, spark, table, tmp_path):
     assert txflow("publish", table) == ["published 4 messages to payments"]
     txflow("stream", "--once")
     letters = txflow("read", "--letters")
@@ -53,11 +54,22 @@ def test_a_day_of_operations(txflow, table, tmp_path):
     assert "miscased" in "".join(txflow("stream", "--once", "--preview", "--outputs", "enriched"))
     assert field("missing_count", txflow("audit")) == [0]
 
-    assert txflow("compact", "--days", "2025-04-01") == ["the detail table has 0 files fewer"]
-    assert txflow("compact") == ["the detail table has 1 files fewer"]
+    assert txflow("compact", "--days", "2025-04-01") == ["the compacted table has 0 files fewer"]
+    assert txflow("compact") == ["the compacted table has 1 files fewer"]
     txflow("rewrite-day", "2025-03-31")
-    assert field("stored_count", txflow("audit")) == [2]
-    assert len(txflow("obsolete-files", tmp_path / "output_dir" / "enriched")) == 3
+    compacted = tmp_path / "output_dir" / "compacted"
+    assert spark.read.parquet(str(compacted)).count() == 2
+    kept = (Path(folder).rglob("*.parquet") for folder in txflow("obsolete-files", compacted))
+    assert sum(len(list(files)) for files in kept) == 1
+
+
+def test_a_merged_output_can_be_folded_for_plain_readers(txflow, spark, table, tmp_path):
+    for _ in range(2):
+        txflow("publish", table)
+        txflow("stream", "--once", "--outputs", "account_profiles")
+    txflow("fold", "account_profiles")
+    profiles = spark.read.parquet(str(tmp_path / "output_dir" / "account_profiles"))
+    assert [row.tx_count for row in profiles.collect()] == [4]
 
 
 def test_a_topic_can_be_read_in_part_and_by_a_group(txflow, table, tmp_path):
@@ -81,6 +93,25 @@ def test_a_follower_prints_each_message_once(txflow, table):
     assert txflow("follow", "--once") == []
 
 
+def test_a_follower_waits_for_its_limit_and_then_ends(txflow, table):
+    txflow("publish", table)
+    (first,) = txflow("follow", "--limit", 1)
+    start = json.dumps({json.loads(first)["partition"]: 1})
+    assert field("offset", txflow("follow", "--start", start, "--limit", 2)) == [1, 2]
+    assert txflow("follow", "--start", "latest", "--once") == []
+    assert field("offset", txflow("follow", "--once")) == [0, 1, 2, 3]
+
+
+def test_undecodable_bytes_can_be_shown(txflow, tmp_path):
+    topic = tmp_path / "topic_dir" / "payments"
+    topic.mkdir(parents=True)
+    # A deliberately damaged value.
+    write_table(topic / "log.parquet", [message(b"\xff\x00")], schemas.MESSAGE)
+    for command in (["read"], ["follow", "--once"]):
+        assert field("value_hex", txflow(*command, "--show-bytes")) == ["FF00"]
+    assert "value_hex" not in txflow("read")[0]
+
+
 def test_a_backfill_reports_both_sides(txflow, table, tmp_path):
     assert txflow("backfill", table, tmp_path / "history") == ["loaded 2 records and quarantined 2"]
 

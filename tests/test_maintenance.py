@@ -13,6 +13,7 @@ from tests.building import Feed, at, frame, messages, record, records, transacti
 from tests.comparing import assert_same_rows, rows_of, values_of
 from txflow import schemas
 from txflow.analytics.reconciliation import output_breaks
+from txflow.maintenance import merges
 from txflow.maintenance.compaction import CompactionError, compact
 from txflow.maintenance.detail import backfill, detail_table, remove_repeats
 from txflow.maintenance.merges import AccountProfiles, CompleteStatistics, CurrentTransactions
@@ -20,7 +21,8 @@ from txflow.maintenance.readers import commit_table, resume_groups
 from txflow.maintenance.redrive import Redrive
 from txflow.operators.transactions import valid_messages
 from txflow.sources.deliveries import Delivery
-from txflow.sources.tables import Table, replaced_files
+from txflow.sources.files import Location
+from txflow.sources.tables import Table, replaced_folders
 from txflow.sources.topics import FolderTopic
 from txflow.streaming import outputs
 
@@ -41,83 +43,129 @@ def detail(spark, tmp_path) -> Table:
     return table
 
 
-def test_a_second_load_leaves_the_same_rows(spark, tmp_path):
+def data_files(table: Table, folder: str = "") -> list[Path]:
+    """The files that any Parquet reader sees, relative to the table."""
+    found = (file.relative_to(table.path) for file in Path(table.path, folder).rglob("*.parquet"))
+    return sorted(file for file in found if not str(file).startswith("_"))
+
+
+def plainly(table: Table, *columns: str) -> list:
+    return values_of(table.spark.read.parquet(table.path), *columns)
+
+
+def test_a_second_load_replaces_the_first_for_any_reader(spark, tmp_path):
+    backfill(records(spark, record("old", NEXT_DAY), record("old", amount=0.0)), str(tmp_path))
     table = records(spark, record("a"), record("a"), record("bad", currency="???"))
     for _ in range(2):
         load = backfill(table, str(tmp_path))
-        assert values_of(load.detail.read(), "transaction_id") == ["a", "a"]
-        assert values_of(load.rejects.read(), "dq_reason") == ["INVALID_CURRENCY"]
+        assert plainly(load.detail, "transaction_id") == ["a", "a"]
+        assert plainly(load.rejects, "dq_reason") == ["INVALID_CURRENCY"]
 
 
-def test_compaction_keeps_every_row_and_has_nothing_to_do_the_second_time(spark, detail):
-    before = rows_of(detail.read())
+def test_a_region_that_can_name_no_folder_is_stored_whole(spark, tmp_path):
+    regions = sorted(["/" * 80, "/" * 300, "nul\0", "__HIVE_DEFAULT_PARTITION__"])
+    table = detail_table(spark, str(tmp_path))
+    for _ in range(2):
+        table.append(transactions(spark, *(record(region=region) for region in regions)))
+    assert compact(table) == 4
+    assert values_of(table.read(), "region") == sorted(regions * 2)
+
+
+def test_compaction_leaves_one_file_in_each_folder_and_every_row(spark, detail):
+    before = rows_of(spark.read.parquet(detail.path))
     assert compact(detail, target_bytes=1) == 0
     assert [compact(detail), compact(detail)] == [3, 0]
-    obsolete = list(replaced_files(spark, detail.path))
-    assert len(obsolete) == 6
-    for path in obsolete:
-        Path(path).unlink()
-    assert_same_rows(rows_of(detail.read()), before)
+    assert len(data_files(detail)) == len({file.parent for file in data_files(detail)}) == 3
+    assert_same_rows(rows_of(spark.read.parquet(detail.path)), before)
+    (kept,) = replaced_folders(spark, detail.path)
+    assert len(list(Path(kept).rglob("*.parquet"))) == 6
 
 
 def test_compacted_files_that_differ_do_not_take_over(detail):
-    before, prepare = detail.snapshot(), Table.prepare
+    before, stage = data_files(detail), Table.stage
 
     def faulty(table, rows):
-        return prepare(table, rows.withColumn("merchant", F.lit("changed")))
+        return stage(table, rows.withColumn("merchant", F.lit("changed")))
+
+    with patch.object(Table, "stage", faulty), pytest.raises(CompactionError):
+        compact(detail)
+    assert data_files(detail) == before
+
+
+@pytest.mark.parametrize("moves", [0, 2, 3, 7])
+def test_an_interrupted_swap_is_finished_by_the_next_job(detail, moves):
+    move_to, allowed = Location.move_to, iter(range(moves))
+
+    def failing(source, target):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move_to(source, target)
 
-    with patch.object(Table, "prepare", faulty), pytest.raises(CompactionError):
+    with patch.object(Location, "move_to", failing), pytest.raises(InterruptedError):
         compact(detail)
-    assert detail.snapshot() == before
+    assert values_of(detail.read(), "offset") == [0, 1, 2, 3, 4, 5]
+    compact(detail)
+    assert plainly(detail, "offset") == [0, 1, 2, 3, 4, 5] and len(data_files(detail)) == 3
 
 
-def test_a_stream_goes_on_after_its_table_was_compacted(spark, tmp_path):
+def test_a_streams_table_is_compacted_into_another_while_the_stream_goes_on(spark, tmp_path):
     feed = Feed(spark, tmp_path)
     sink = outputs.enriched(feed.job)
+    streamed, copy = (detail_table(spark, feed.job.path_of(name)) for name in (sink.name, "copy"))
     for name in "ab":
         feed.send(record(name))
-    feed.job.run(sink)
-    assert compact(detail_table(spark, feed.job.path_of(sink.name))) == 1
+        feed.job.run(sink)
+    with pytest.raises(ValueError, match="a stream writes"):
+        compact(streamed)
+    assert compact(streamed, into=copy) == 1
     feed.send(record("c"))
     feed.job.run(sink)
-    assert values_of(sink.read(), "transaction_id") == ["a", "b", "c"]
+    assert plainly(streamed, "transaction_id") == ["a", "b", "c"]
+    assert plainly(copy, "transaction_id") == ["a", "b"]
 
 
 def test_rewriting_a_day_touches_no_other_and_can_be_repeated(detail):
-    def files_of_next_day():
-        return detail.snapshot().files_of("processing_date", [date(2025, 4, 1)])
-
-    before = files_of_next_day()
+    before = data_files(detail, "processing_date=2025-04-01")
     for _ in range(2):
         remove_repeats(detail, date(2025, 3, 31))
-        assert values_of(detail.read(), "offset") == [1, 2, 3, 4, 5]
-    assert files_of_next_day() == before
-
-
-def test_of_two_writers_that_saw_the_same_table_only_one_commits(spark, tmp_path):
-    table = Table(spark, str(tmp_path), spark.range(1).schema)
-    before = table.snapshot()
-    table.commit(before, table.prepare(spark.range(1)), [])
-    with pytest.raises(FileExistsError):
-        table.commit(before, table.prepare(spark.range(5)), [])
-    assert table.read().count() == 1
+        assert plainly(detail, "offset") == [1, 2, 3, 4, 5]
+    assert data_files(detail, "processing_date=2025-04-01") == before
 
 
 @pytest.mark.parametrize("kind", [CurrentTransactions, CompleteStatistics, AccountProfiles])
-def test_a_large_table_rewrites_only_the_files_that_a_delivery_touches(spark, tmp_path, kind):
-    merged = kind(spark, str(tmp_path), few_files=0)
-    merged.merge(transactions(spark, record("old", -NEXT_DAY, account_id="bob")))
-    untouched = merged.table.snapshot().files
-    for offset in (1, 2):
-        merged.merge(transactions(spark, record("new"), first=offset))
-    assert set(untouched) < set(merged.table.snapshot().files)
-    assert merged.read().count() == 2
+def test_a_delivery_costs_the_same_on_a_table_ten_times_as_large(spark, tmp_path, kind):
+    def rows(count):
+        return (record(f"t{n}", 5 * n, account_id=f"a{n}") for n in range(count))
+
+    written = []
+    for size in (30, 300):
+        merged = kind(spark, str(tmp_path / str(size)))
+        merged.merge(transactions(spark, *rows(size)))
+        before = data_files(merged.table)
+        with patch.object(Table, "read", side_effect=AssertionError("stored rows were read")):
+            merged.merge(transactions(spark, *rows(20), first=1_000))
+        assert set(before) < set(data_files(merged.table))
+        written.append(spark.read.parquet(merged.table.path).count() - size)
+        assert merged.read().count() == size
+    assert written == [20, 20]
+    merged.fold()
+    assert spark.read.parquet(merged.table.path).count() == 300
+
+
+def test_folders_are_folded_like_the_digits_of_a_counter(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merges, "FOLD_WIDTH", 2)
+    profiles, rows = AccountProfiles(spark, str(tmp_path)), transactions(spark, record())
+    for number in range(1, 6):
+        profiles.merge(rows, Delivery("feed", number))
+        assert len(profiles.table.folder.names()) == number.bit_count()
+        assert not profiles.merge(rows, Delivery("feed", number))
+    assert values_of(profiles.read(), "tx_count") == [5]
 
 
 def test_an_interrupted_merge_changes_nothing_and_a_repeated_one_counts_once(spark, tmp_path):
     statistics, rows = CompleteStatistics(spark, str(tmp_path)), transactions(spark, record())
     statistics.merge(rows, Delivery("feed", 0))
-    with interrupted(Table, "commit"), pytest.raises(InterruptedError):
+    with interrupted(Location, "move_to"), pytest.raises(InterruptedError):
         statistics.merge(rows, Delivery("feed", 1))
     assert values_of(statistics.read(), "tx_count") == [1]
     assert [statistics.merge(rows, Delivery("feed", n)) for n in (1, 1, 0)] == [True, False, False]

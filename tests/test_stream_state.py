@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from dataclasses import replace
+
 import pytest
 
 from tests.building import Feed, plain, record
@@ -9,9 +12,11 @@ from tests.comparing import values_of
 from txflow.streaming import monitors
 
 
-@pytest.fixture
-def feed(spark, tmp_path) -> Feed:
-    return Feed(spark, tmp_path)
+@pytest.fixture(params=[False, True], ids=["own decoding", "shared decoding"])
+def feed(request, spark, tmp_path) -> Feed:
+    feed = Feed(spark, tmp_path)
+    feed.job = replace(feed.job, decode_once=request.param)
+    return feed
 
 
 def refund(name: str, minute: float, of: str) -> dict:
@@ -33,6 +38,15 @@ def test_an_id_passes_once_across_crashes_and_however_late_it_returns(feed):
     assert values_of(passed.read(), "offset") == [1, 3, 5, 6]
 
 
+def test_an_id_passes_although_its_copies_were_decoded_in_different_batches(feed):
+    for names in ("ab", "ac"):
+        feed.send(*map(record, names))
+        feed.job.run()
+    passed = monitors.deduplicated(feed.job)
+    feed.job.run(passed)
+    assert values_of(passed.read(), "transaction_id") == ["a", "b", "c"]
+
+
 def test_a_profile_counts_a_retried_batch_once(feed):
     profiles = monitors.account_profiles(feed.job)
     feed.send(record("newest", 9, region=None), record("b", 1))
@@ -62,14 +76,35 @@ def test_refunds_and_purchases_meet_in_either_order_and_are_then_released(feed):
     feed.job.run(pairs)
     assert values_of(pairs.read(), "refund_id", "purchase_id") == [("early", "p2"), ("just", "p1")]
     waiting = state_of(feed, pairs.name, joinSide="right")
-    assert values_of(waiting, "value.purchase_id") == ["p3"]
+    assert set(values_of(waiting, "value.purchase_id")) == {"p3"}
 
 
 def test_purchases_are_released_although_no_refund_comes(feed):
     pairs = monitors.refund_pairs(feed.job)
     feed.send(record("old", 0), record("new", 2_000))
     feed.job.run(pairs)
-    assert values_of(state_of(feed, pairs.name, joinSide="right"), "value.purchase_id") == ["new"]
+    waiting = state_of(feed, pairs.name, joinSide="right")
+    assert set(values_of(waiting, "value.purchase_id")) == {"new"}
+
+
+def test_a_flood_of_one_refund_is_spread_over_the_state(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    pairs = monitors.refund_pairs(feed.job)
+    feed.send(record("p", 0), *[refund("r", 1, of="p")] * 200)
+    feed.job.run(pairs)
+    assert pairs.read().count() == 200
+    per_key = Counter(state_of(feed, pairs.name, joinSide="left").select("key").collect())
+    assert max(per_key.values()) < 130
+
+
+def test_late_messages_move_no_alert(feed):
+    alerts = monitors.velocity_alerts(feed.job)
+    feed.send(record("sets the watermark to minute 3", 13, account_id="bob"))
+    feed.job.run(alerts)
+    late, in_time = (0.5, 1, 1.5, 2), [4 + half / 2 for half in range(11)]
+    feed.send(*(record(f"t{minute}", minute) for minute in (*late, *in_time, 60)))
+    feed.job.run(alerts)
+    assert values_of(alerts.read(), "alert_ts", "tx_count") == [(plain(6), 5)]
 
 
 def test_a_burst_is_followed_across_runs_and_its_account_is_then_forgotten(feed):

@@ -6,15 +6,18 @@ import base64
 import json
 from dataclasses import replace
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.building import Feed, plain, record
+from tests.awkward import write_feed
+from tests.building import Feed, message, plain, record
 from tests.comparing import values_of
+from txflow.plans.recovery.queries import stream_job_restart
 from txflow.settings import Settings
-from txflow.sources.topics import LATEST
+from txflow.sources.topics import LATEST, FolderTopic
 from txflow.streaming import outputs
 from txflow.streaming.job import Job
 from txflow.streaming.progress import ProgressLog
@@ -132,3 +135,51 @@ def test_by_default_the_job_runs_every_30_seconds_from_the_shared_folder(spark):
     job = Job.from_settings(spark, Settings.from_environment({}))
     assert (job.trigger, job.start_at) == ("30 seconds", LATEST)
     assert job.checkpoint_dir.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_without_any_checkpoint_setting_a_second_start_resumes(feed):
+    settings = Settings(
+        topic_dir=str(feed.folder / "topics"),
+        output_dir=str(feed.folder / "tables"),
+        starting_offsets="earliest",
+    )
+    for name in "ab":
+        feed.send(record(name))
+        with patch("txflow.streaming.job.named_folder", return_value=None):
+            job = replace(Job.from_settings(feed.job.spark, settings), trigger=None)
+        job.run(outputs.enriched(job))
+    assert job.checkpoint_dir == f"{settings.output_dir}/_checkpoints"
+    assert values_of(outputs.enriched(job).read(), "transaction_id") == ["a", "b"]
+
+
+def test_a_new_checkpoint_over_an_old_output_is_refused(feed):
+    feed.send(record())
+    feed.job.run(outputs.enriched(feed.job))
+    job = replace(feed.job, checkpoint_dir=str(feed.folder / "elsewhere"))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        job.run(outputs.enriched(job))
+
+
+def test_a_cluster_refuses_a_local_output_folder(spark):
+    with patch("txflow.sources.files.is_local", return_value=False):
+        with pytest.raises(ValueError, match="local folder"):
+            Job.from_settings(spark, Settings())
+
+
+def test_a_small_batch_adds_one_file_per_folder_however_many_tasks_read_it(feed):
+    for name in "abcdef":
+        feed.send(record(name), record(name, region="SOUTH"))
+    feed.job.run(outputs.enriched(feed.job))
+    assert len(list((feed.folder / "enriched").rglob("*.parquet"))) == 2
+
+
+def test_the_restart_rehearsal_shows_a_letter_that_was_published_twice(spark, tmp_path):
+    data_dir = write_feed(tmp_path, {"raw_messages": [message("not json", offset=7)]})
+    publish = FolderTopic.publish
+
+    def twice(topic, messages, _delivery):
+        return publish(topic, messages) + publish(topic, messages)
+
+    with patch.object(FolderTopic, "publish", twice):
+        stored = stream_job_restart(spark, data_dir)
+    assert values_of(stored, "offset", "output", "run_number") == [(7, "dlq", 1)] * 2

@@ -7,7 +7,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests.building import record, records
 from tests.comparing import values_of
@@ -15,6 +15,7 @@ from txflow import schemas
 from txflow.operators.messages import decode_messages, encode_rows
 from txflow.settings import Settings
 from txflow.sources.deliveries import Delivery
+from txflow.sources.files import Location
 from txflow.sources.topics import LATEST, FolderTopic, KafkaTopic, parse_position
 
 
@@ -27,12 +28,23 @@ def keyed(spark, *ids):
     return encode_rows(records(spark, *map(record, ids)))
 
 
-def test_a_keys_messages_get_consecutive_offsets_in_the_order_sent(spark, topic):
+def test_a_keys_messages_get_rising_offsets_in_the_order_sent(spark, topic):
     assert topic.publish(keyed(spark, *"abcdefghijk")) == 11
     assert topic.publish(keyed(spark)) == 0
     assert topic.publish(keyed(spark, *"lm")) == 2
     logged = values_of(decode_messages(topic.read(spark)), "offset", "transaction_id")
-    assert logged == list(enumerate("abcdefghijklm"))
+    assert list(dict(logged).values()) == list("abcdefghijklm")
+
+
+def test_a_publication_is_one_write_and_lists_no_folder(spark, topic):
+    topic.publish(keyed(spark, "a"))
+    parquet = DataFrameWriter.parquet
+    write = patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=parquet)
+    with write as writes, patch.object(Location, "names", side_effect=AssertionError):
+        for name in "bcdef":
+            topic.publish(keyed(spark, name))
+    assert writes.call_count == 5
+    assert values_of(topic.read(spark), "offset") == [0, 1, 2, 3, 4, 5]
 
 
 def test_tasks_that_fail_halfway_publish_nothing_twice(spark, topic):
@@ -41,7 +53,7 @@ def test_tasks_that_fail_halfway_publish_nothing_twice(spark, topic):
         if TaskContext.get().attemptNumber() == 0:
             raise ConnectionError("executor lost")
 
-    sent = keyed(spark, *"abc")
+    sent = keyed(spark, *"abc").coalesce(1)
     assert topic.publish(sent.mapInArrow(fail_at_first, sent.schema)) == 3
     assert values_of(topic.read(spark), "offset") == [0, 1, 2]
 

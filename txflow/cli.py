@@ -24,6 +24,10 @@ log = logging.getLogger(__name__)
 # The shell's exit status for an interrupted command, so that no scheduler takes it for done.
 _INTERRUPTED = 130
 
+_BYTES_HELP = "show a value that can't be decoded in hexadecimal"
+_LIMIT_HELP = "stop after this many messages; 0 for no limit"
+_START_HELP = 'earliest, latest or {"0": 512}'
+_TABLE_HELP = "a detail table that no stream writes, which is changed in place"
 _ONCE_HELP = "work off what the topic holds, then end"
 _SAVE_HELP = "write the whole result to this new Parquet folder instead of printing it"
 _TOPIC_HELP = "the topic's name; the input topic by default"
@@ -71,14 +75,18 @@ def build_parser() -> ArgumentParser:
 
     option = subcommand(commands.read).add_argument
     option("--topic", help=_TOPIC_HELP)
-    option("--start", type=parse_position, default=EARLIEST, help='earliest, latest or {"0": 512}')
-    option("--limit", type=int, default=0, help="stop after this many messages; 0 for no limit")
+    option("--start", type=parse_position, default=EARLIEST, help=_START_HELP)
+    option("--limit", type=int, default=0, help=_LIMIT_HELP)
+    option("--show-bytes", action="store_true", help=_BYTES_HELP)
     option("--letters", action="store_true", help="decode dead letters, from their topic")
     option("--save", help=_SAVE_HELP)
 
     option = subcommand(commands.follow).add_argument
     option("--topic", help=_TOPIC_HELP)
     option("--once", action="store_true", help=_ONCE_HELP)
+    option("--start", type=parse_position, help=_START_HELP)
+    option("--limit", type=int, default=0, help=_LIMIT_HELP)
+    option("--show-bytes", action="store_true", help=_BYTES_HELP)
 
     option = subcommand(commands.resume).add_argument
     option("commits", help="the Parquet folder of committed offsets, which is appended to")
@@ -92,11 +100,15 @@ def build_parser() -> ArgumentParser:
     subcommand(commands.audit)
 
     option = subcommand(commands.compact).add_argument
+    option("--table", help=_TABLE_HELP)
     option("--megabytes", type=int, default=128, help="the file size to aim at")
     option("--days", type=date.fromisoformat, nargs="+", help="the event days; all by default")
 
     option = subcommand(commands.rewrite_day).add_argument
     option("day", type=date.fromisoformat, help="the event day, such as 2025-03-31")
+    option("--table", help=_TABLE_HELP)
+
+    subcommand(commands.fold).add_argument("output", choices=commands.MERGED_OUTPUTS)
 
     option = subcommand(commands.obsolete_files).add_argument
     option("table", help="the folder of a table that was compacted, rewritten or merged into")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from txflow import schemas
 from txflow.analytics.dead_letters import read_letters
 from txflow.analytics.reconciliation import output_breaks
-from txflow.maintenance import compaction, detail
+from txflow.maintenance import compaction, detail, merges
 from txflow.maintenance.readers import commit_table, resume_groups
 from txflow.maintenance.redrive import Redrive
 from txflow.models.fraud import FraudModel, train_and_test
@@ -21,8 +21,10 @@ from txflow.operators.messages import encode_rows, first_messages, inspect_messa
 from txflow.operators.transactions import labelled_transactions
 from txflow.plans.catalog import QUERIES
 from txflow.settings import Settings
+from txflow.sources.files import Location
 from txflow.sources.inputs import Inputs, read_table
-from txflow.sources.tables import Table, replaced_files
+from txflow.sources.scratch import new_folder
+from txflow.sources.tables import Table, replaced_folders
 from txflow.sources.topics import Position
 from txflow.streaming import monitors
 from txflow.streaming import outputs as main_outputs
@@ -53,6 +55,11 @@ OUTPUTS = {
     "complete_statistics": monitors.complete_statistics,
 }
 MAIN_OUTPUTS = ("enriched", "aggregations", "dlq")
+MERGED_OUTPUTS = {
+    "account_profiles": merges.AccountProfiles,
+    "current_transactions": merges.CurrentTransactions,
+    "complete_statistics": merges.CompleteStatistics,
+}
 
 
 def stream(
@@ -107,6 +114,7 @@ def read(
     start: Position,
     limit: int,
     letters: bool,
+    show_bytes: bool,
     save: str | None,
 ) -> None:
     """Read a topic as a table, marking the messages that can't be decoded."""
@@ -114,17 +122,43 @@ def read(
     messages = settings.topic(topic or usual).read(spark, start)
     if limit:
         messages = first_messages(messages, limit)
-    _deliver(read_letters(messages) if letters else inspect_messages(messages), save)
+    _deliver(read_letters(messages) if letters else inspect_messages(messages, show_bytes), save)
 
 
-def follow(spark: SparkSession, settings: Settings, topic: str | None, once: bool) -> None:
-    """Print a topic's messages as they arrive, from where the last such run stopped."""
+def follow(
+    spark: SparkSession,
+    settings: Settings,
+    topic: str | None,
+    once: bool,
+    start: Position | None,
+    limit: int,
+    show_bytes: bool,
+) -> None:
+    """Print a topic's messages as they arrive, from where the last such run stopped.
+
+    A run with a start or a limit is a look on its own, which neither uses nor moves that position.
+    """
     source = settings.topic(topic or settings.kafka_topic_raw)
     job = _job(spark, settings, once)
-    job = replace(job, source=source, checkpoint_dir=f"{job.checkpoint_dir}/follow/{source.name}")
-    shown = inspect_messages(job.messages())
-    writer = shown.writeStream.foreachBatch(lambda batch, _: _deliver(batch))
-    job.run(Sink("printed", writer, lambda: no_rows(spark, shown.schema), trigger="2 seconds"))
+    is_a_look = start is not None or limit
+    checkpoints = new_folder(spark, "follow") if is_a_look else f"{job.checkpoint_dir}/follow"
+    job = replace(job, source=source, checkpoint_dir=f"{checkpoints}/{source.name}")
+    if start is not None:
+        job = replace(job, start_at=start)
+    printed = 0
+
+    def has_enough() -> bool:
+        return 0 < limit <= printed
+
+    def show(batch: DataFrame, _number: int) -> None:
+        nonlocal printed
+        if not has_enough():
+            wanted = first_messages(batch, limit - printed) if limit else batch
+            printed += _print(inspect_messages(wanted, show_bytes))
+
+    writer = job.messages().writeStream.foreachBatch(show)
+    sink = Sink("printed", writer, lambda: no_rows(spark, schemas.MESSAGE), trigger="2 seconds")
+    job.run(sink, until=has_enough)
 
 
 def resume(spark: SparkSession, settings: Settings, commits: str, topic: str | None) -> None:
@@ -143,6 +177,7 @@ def backfill(spark: SparkSession, settings: Settings, table: str, folder: str) -
 def redrive(spark: SparkSession, settings: Settings) -> None:
     """Send the dead letters that can be repaired back to the input topic, and park the rest."""
     target = settings.topic(settings.kafka_topic_raw)
+    Location(spark, settings.output_dir).require_shared()
     letters = settings.topic(settings.kafka_topic_dlq).read(spark)
     count = Redrive(spark, f"{settings.output_dir}/redrive", target).run(letters)
     print(f"replayed {count} records to {target.name}")
@@ -156,21 +191,36 @@ def audit(spark: SparkSession, settings: Settings) -> None:
 
 
 def compact(
-    spark: SparkSession, settings: Settings, megabytes: int, days: Sequence[date] | None
+    spark: SparkSession,
+    settings: Settings,
+    table: str | None,
+    megabytes: int,
+    days: Sequence[date] | None,
 ) -> None:
-    """Combine the small files of the detail table. The stream may keep running."""
-    saved = compaction.compact(_detail_table(spark, settings), megabytes * 2**20, days)
-    print(f"the detail table has {saved} files fewer")
+    """Combine the small files of a detail table.
+
+    The stream's own table can't be changed, so by default its days are copied, compacted, into the
+    table 'compacted' beside it. The stream may keep running.
+    """
+    target = _compacted_table(spark, settings, table)
+    source, into = (target, None) if table else (_detail_table(spark, settings), target)
+    saved = compaction.compact(source, megabytes * 2**20, days, into)
+    print(f"the compacted table has {saved} files fewer")
+
 
+def rewrite_day(spark: SparkSession, settings: Settings, table: str | None, day: date) -> None:
+    """Remove the repeated transactions of one day from a detail table, by default 'compacted'."""
+    detail.remove_repeats(_compacted_table(spark, settings, table), day)
 
-def rewrite_day(spark: SparkSession, settings: Settings, day: date) -> None:
-    """Remove the repeated transactions of one day from the detail table."""
-    detail.remove_repeats(_detail_table(spark, settings), day)
+
+def fold(spark: SparkSession, settings: Settings, output: str) -> None:
+    """Fold a merged output into one row per key, while its stream is stopped."""
+    MERGED_OUTPUTS[output](spark, f"{settings.output_dir}/{output}").fold()
 
 
 def obsolete_files(spark: SparkSession, settings: Settings, table: str) -> None:
-    """List the files that a table no longer uses, which may be deleted once no reader has them."""
-    for path in replaced_files(spark, table):
+    """List the folders in which a table keeps files that it no longer uses."""
+    for path in replaced_folders(spark, table):
         print(path)
 
 
@@ -205,10 +255,22 @@ def _detail_table(spark: SparkSession, settings: Settings) -> Table:
     return detail.detail_table(spark, f"{settings.output_dir}/enriched")
 
 
+def _compacted_table(spark: SparkSession, settings: Settings, path: str | None) -> Table:
+    return detail.detail_table(spark, path or f"{settings.output_dir}/compacted")
+
+
 def _deliver(rows: DataFrame, save: str | None = None) -> None:
-    """Write a result as Parquet, or else print it as JSON lines, one partition at a time."""
+    """Write a result as Parquet, or else print it."""
     if save:
         rows.write.parquet(save)
-        return
+    else:
+        _print(rows)
+
+
+def _print(rows: DataFrame) -> int:
+    """Print rows as JSON lines, one partition at a time, and return their number."""
+    count = 0
     for (line,) in rows.select(F.to_json(F.struct("*"), {"timeZone": "UTC"})).toLocalIterator():
         print(line)
+        count += 1
+    return count

@@ -12,6 +12,10 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# A watermark starts at 1970, and takes anything until then for late. Times that are moved up by
+# this much lie after it, back to the year 0.
+WATERMARK_LIFT = 800_000 * DAY
+
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 _CLOCK = r"[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?"
 _FULL_INSTANT = rf"^\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:{_ZONE})\z"

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection, Mapping
+import math
+from collections.abc import Collection, Sequence
 from datetime import date
-from posixpath import dirname
+from itertools import accumulate, batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -16,57 +16,84 @@ from txflow.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# A folder is worth rewriting once it has this many times the files that it needs.
+_EXCESS = 1.5
+
+_DAYS_PER_SWAP = 32
+
 
 class CompactionError(RuntimeError):
     """The rewritten files differ from the originals, which therefore stay in use."""
 
 
 def compact(
-    table: Table, target_bytes: int = TARGET_FILE_BYTES, days: Collection[date] | None = None
+    table: Table,
+    target_bytes: int = TARGET_FILE_BYTES,
+    days: Collection[date] | None = None,
+    into: Table | None = None,
 ) -> int:
-    """Combine each folder's files into ones of up to ``target_bytes``; return how many went.
+    """Rewrite each fragmented folder as files of about ``target_bytes``; return how many went.
 
-    ``days`` limits the work to some values of the first partition column. Files that are large
-    enough already are not rewritten. The new files take over in one step, and only after their rows
-    have been found to agree with the old ones.
+    ``days`` limits the work to some values of the first partition column, and no other folders are
+    even listed. The new folders take over only after their rows have been found to agree with the
+    old ones. A table that a stream writes can't be changed, so its folders are all copied ``into``
+    another table instead, where they replace those of the same names.
     """
-    before = table.snapshot()
-    candidates = before.files if days is None else before.files_of(table.partition_by[0], days)
-    bundles = _bundle(table.sizes(candidates), target_bytes)
-    if not bundles:
-        return 0
-    plan = {path: number for number, paths in enumerate(bundles) for path in paths}
-    destinations = table.spark.createDataFrame(
-        pa.table({"file_path": list(plan), "bundle": pa.array(plan.values(), pa.int32())})
+    target = into or table
+    target.prepare_for_change()
+    chosen = table.folder.names()
+    if days is not None:
+        chosen = sorted({f"{table.partition_by[0]}={day}" for day in days}.intersection(chosen))
+
+    saved = 0
+    for some_days in batched(chosen, _DAYS_PER_SWAP):
+        folders = _sizes(table, some_days)
+        wanted = {path: max(1, math.ceil(size / target_bytes)) for path, _, size in folders}
+        due = {path: files for path, files, _ in folders if into or files > _EXCESS * wanted[path]}
+        if due:
+            plan = {path: min(files, wanted[path]) for path, files in due.items()}
+            saved += sum(due.values()) - _rewrite(table, target, plan)
+    return saved
+
+
+def _sizes(table: Table, days: Sequence[str]) -> list[Row]:
+    """Each innermost folder of some days, with its files and bytes. No file is opened."""
+    paths = [f"{table.path}/{day}" for day in days]
+    files = table.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    folders = files.groupBy(_folder_of("_metadata.file_path"))
+    return folders.agg(F.count("*"), F.sum("length")).collect()
+
+
+def _rewrite(table: Table, target: Table, files_per_folder: dict[str, int]) -> int:
+    """Give each folder so many files at most, and return the number written."""
+    names, counts = table.folder.relative(list(files_per_folder)), list(files_per_folder.values())
+    plan = pa.table({"folder": [*files_per_folder], "files": counts, "end": [*accumulate(counts)]})
+    # A stream's folders may hold files of failed batches, which only its log tells from the rest.
+    rows = table.read(names if table is target else None, with_origin=True)
+    days = {name.partition("=")[2].partition("/")[0] for name in names}
+    originals = (
+        rows.where(F.col(table.partition_by[0]).cast("string").isin(days))
+        .withColumn("folder", _folder_of("file_path"))
+        .join(table.spark.createDataFrame(plan), "folder")
     )
-    small_files = table.folder.relative(list(plan))
-    originals = table.read_files(small_files, with_origin=True)
-    bundled = originals.join(destinations, "file_path").repartitionById(len(bundles), "bundle")
-    new_files = table.prepare(bundled)
-    if _fingerprint(table.read_files(new_files)) != _fingerprint(originals.drop("file_path")):
+    file = F.col("end") - 1 - F.pmod(F.xxhash64("file_path"), "files")
+    staged = target.stage(originals.repartitionById(sum(counts), file.cast("int")))
+    written = _fingerprint(staged.read(with_origin=True), table)
+    if written[1:] != _fingerprint(originals, table)[1:]:
         raise CompactionError(f"the compacted rows of {table.path} differ from the originals")
-    table.commit(before, new_files, small_files)
-    return len(small_files) - len(new_files)
-
-
-def _bundle(sizes: Mapping[str, int], target_bytes: int) -> list[list[str]]:
-    """Sets of two or more files that share a folder and together fit the target."""
-    bundles: dict[str, list[list[str]]] = defaultdict(list)
-    room: dict[str, int] = {}
-    for path in sorted(sizes, key=lambda path: (sizes[path], path)):
-        folder = dirname(path)
-        if sizes[path] > room.get(folder, -1):
-            bundles[folder].append([])
-            room[folder] = target_bytes
-        bundles[folder][-1].append(path)
-        room[folder] -= sizes[path]
-    return [paths for in_folder in bundles.values() for paths in in_folder if len(paths) > 1]
-
-
-def _fingerprint(rows: DataFrame) -> Row:
-    """The number of rows and a checksum over all their columns, whatever their order."""
+    target.swap(staged, names)
+    return written[0]
+
+
+def _folder_of(file_path: str) -> Column:
+    return F.regexp_replace(file_path, "/[^/]*$", "")
+
+
+def _fingerprint(rows: DataFrame, table: Table) -> Row:
+    """The numbers of files and rows, and a checksum over all columns, whatever the rows' order."""
     hashable = [
         F.map_entries(field.name) if isinstance(field.dataType, MapType) else F.col(field.name)
-        for field in rows.schema
+        for field in table.schema
     ]
-    return rows.agg(F.count("*"), F.sum(F.xxhash64(*hashable).cast("decimal(20,0)"))).first()
+    checksum = F.sum(F.xxhash64(*hashable).cast("decimal(20,0)"))
+    return rows.agg(F.count_distinct("file_path"), F.count("*"), checksum).first()

@@ -34,7 +34,7 @@ def detail_table(spark: SparkSession, path: str) -> Table:
 def backfill(records: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY) -> Backfill:
     """Load historical records by the stream's rules, into ``enriched`` and ``rejects``.
 
-    Each of the two tables in ``folder`` is replaced in one step, so a rerun doubles nothing.
+    Whatever the two tables in ``folder`` held before is replaced, so a rerun doubles nothing.
     """
     spark = records.sparkSession
     valid, rejects = split(with_event_time(records), policy)
@@ -44,7 +44,7 @@ def backfill(records: DataFrame, folder: str, policy: Policy = DEFAULT_POLICY) -
         Table(spark, f"{folder}/rejects", rejects.schema),
     )
     load.detail.overwrite(load.detail.balanced(enriched))
-    load.rejects.overwrite(load.rejects.balanced(rejects))
+    load.rejects.overwrite(rejects)
     return load
 
 
@@ -53,13 +53,13 @@ def remove_repeats(detail: Table, day: date) -> None:
 
     Rows with an empty id all stay. The files of other days are neither read nor replaced.
     """
-    before = detail.snapshot()
-    files = before.files_of("processing_date", [day])
-    if not files:
+    detail.prepare_for_change()
+    folder = f"processing_date={day}"
+    if not (detail.folder / folder).exists():
         return
     own_group = F.when(~has_text("transaction_id"), F.struct("partition", "offset"))
     versions = Window.partitionBy("transaction_id", own_group)
     # Spark applies a limit on a rank in each task before the shuffle, so copies don't pile up.
     age = F.row_number().over(versions.orderBy(*map(F.desc, schemas.LOG_ORDER)))
-    kept = detail.read_files(files).withColumn("age", age).where(F.col("age") == 1)
-    detail.commit(before, detail.prepare(detail.balanced(kept)), files)
+    kept = detail.read([folder]).withColumn("age", age).where(F.col("age") == 1)
+    detail.swap(detail.stage(detail.balanced(kept)), [folder])

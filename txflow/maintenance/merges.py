@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,55 +12,70 @@ from pyspark.sql import functions as F
 from txflow import schemas
 from txflow.functions.money import VOLUME, exact_sum, exact_usd
 from txflow.functions.text import has_text
-from txflow.functions.times import utc_date
 from txflow.operators.frames import decimals_as_doubles, no_rows
 from txflow.operators.statistics import STATS_KEYS, combined_totals, finish, window_totals
 from txflow.policy import DEFAULT_POLICY, Policy
 from txflow.sources.deliveries import Delivery
-from txflow.sources.scratch import Scratch
-from txflow.sources.tables import Snapshot, Table
+from txflow.sources.tables import REPLACED, Table
 
-# Up to this many files, it is cheaper to rewrite them all than to search them first.
-FEW_FILES = 32
+# So many folders that hold equally many deliveries are folded into one.
+FOLD_WIDTH = 10
+
+_FEEDS = "_feeds.json"
+
+
+class _Span(NamedTuple):
+    """The deliveries, numbered as they were merged, from ``start`` to before ``stop``."""
+
+    start: int
+    stop: int
+
+    @property
+    def folder(self) -> str:
+        return f"deliveries={self.start:09}-{self.stop:09}"
+
+    @classmethod
+    def of(cls, folder: str) -> _Span:
+        return cls(*map(int, folder.removeprefix("deliveries=").split("-")))
 
 
 class MergedTable(ABC):
-    """A stored table that absorbs each delivery in one atomic step, without rereading older ones.
+    """A Parquet table that absorbs each delivery in one step, at the cost of that delivery alone.
 
-    New and stored rows are folded by one aggregation, so a hot key collapses before the shuffle.
-    Once the table has more than ``few_files``, only those with a delivered key are rewritten.
+    A delivery is reduced to one row per key and becomes a folder of its own; reading combines the
+    folders. Now and then equal folders are folded into one, like the digits of a counter. So they
+    stay few, and a row is rewritten only once each time that the table grows tenfold.
     """
 
     # The record fields that the table needs beyond those of the rules.
     fields: tuple[str, ...]
-    partition_by: tuple[str, ...] = ()
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        policy: Policy = DEFAULT_POLICY,
-        few_files: int = FEW_FILES,
-    ) -> None:
+
+    def __init__(self, spark: SparkSession, path: str, policy: Policy = DEFAULT_POLICY) -> None:
         self.policy = policy
-        self._few_files = few_files
         schema = self._combine(self._contributions(no_rows(spark, schemas.DETAIL))).schema
-        self.table = Table(spark, path, schema, self.partition_by)
+        self.table = Table(spark, path, schema)
 
     def merge(self, transactions: DataFrame, delivery: Delivery | None = None) -> bool:
         """Merge valid, enriched messages. Returns false if ``delivery`` had been merged before."""
-        before = self.table.snapshot()
-        if before.includes(delivery):
+        spans = self._tidied()
+        feeds = self._feeds(spans)
+        if delivery and delivery.feed in feeds and delivery.number <= feeds[delivery.feed]:
             return False
-        rows, affected = self._contributions(transactions), before.files
-        with Scratch(self.table.spark) as scratch:
-            if len(before.files) > self._few_files:
-                rows = scratch.store(self._combine(rows))
-                affected = self._affected(before, rows)
-            merged = self._combine(rows.unionByName(self.table.read_files(affected)))
-            self.table.commit(before, self.table.prepare(merged), affected, delivery)
+        start = spans[-1].stop if spans else 0
+        spans.append(_Span(start, start + 1))
+        feeds |= dict([delivery] if delivery else [])
+        self._write(spans[-1], self._contributions(transactions), feeds)
+
+        carried = 1
+        while (start + 1) % (carried * FOLD_WIDTH) == 0:
+            carried *= FOLD_WIDTH
+        self._fold([span for span in spans if span.start > start - carried])
         return True
 
+    def fold(self) -> None:
+        """Fold all folders into one, so that a plain Parquet read, too, has one row per key."""
+        self._fold(self._tidied())
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as its readers see it."""
@@ -72,26 +88,49 @@ class MergedTable(ABC):
     def _combine(self, rows: DataFrame) -> DataFrame:
         """Fold rows of the stored form into one per key."""
 
-    @abstractmethod
-    def _affected(self, stored: Snapshot, changes: DataFrame) -> list[str]:
-        """The files that may hold a key of ``changes``."""
-
-    def _files_holding(self, files: Sequence[str], changes: DataFrame, key: str) -> list[str]:
-        """Search the files by their key column alone."""
-        hits = self.table.read_files(files, with_origin=True).join(changes, key, "left_semi")
-        paths = hits.select("file_path").distinct().collect()
-        return self.table.folder.relative([path for (path,) in paths])
+    def _current(self) -> DataFrame:
+        spans = self._spans()[0]
+        rows = self.table.read([span.folder for span in spans])
+        return self._combine(rows) if len(spans) > 1 else rows
+
+    def _fold(self, spans: Sequence[_Span]) -> None:
+        if len(spans) > 1:
+            rows = self.table.read([span.folder for span in spans])
+            self._write(_Span(spans[0].start, spans[-1].stop), rows, self._feeds(spans))
+            self._tidied()
+
+    def _write(self, span: _Span, rows: DataFrame, feeds: dict[str, int]) -> None:
+        with (self.table.folder / span.folder).drafted() as draft:
+            self._combine(rows).write.parquet(draft.path)
+            (draft / _FEEDS).write_json(feeds)
+
+    def _feeds(self, spans: Sequence[_Span]) -> dict[str, int]:
+        """The number of each feed's last delivery, as noted in the newest folder."""
+        return (self.table.folder / spans[-1].folder / _FEEDS).read_json() if spans else {}
+
+    def _spans(self) -> tuple[list[_Span], list[_Span]]:
+        """The folders that count, in order, and those that a wider one has absorbed."""
+        live, absorbed = [], []
+        spans = map(_Span.of, self.table.folder.names())
+        for span in sorted(spans, key=lambda span: (span.start, -span.stop)):
+            (absorbed if live and span.stop <= live[-1].stop else live).append(span)
+        return live, absorbed
+
+    def _tidied(self) -> list[_Span]:
+        """Set the absorbed folders aside, and return the others."""
+        live, absorbed = self._spans()
+        for span in absorbed:
+            (self.table.folder / span.folder).move_to(self.table.folder / REPLACED / span.folder)
+        return live
 
 
 class CurrentTransactions(MergedTable):
     """One row per transaction id, taken whole from its last message in log order.
 
-    Repeating or reordering deliveries changes nothing. Rows lie in folders by the day on which the
-    id was first logged, so corrections, which are mostly recent, leave old folders alone.
+    Repeating or reordering deliveries changes nothing.
     """
 
     fields = ("merchant",)
-    partition_by = ("first_logged_on",)
 
     _CONTENT = (
         "account_id",
@@ -107,7 +146,7 @@ class CurrentTransactions(MergedTable):
 
     def read(self) -> DataFrame:
         origin = ["partition", "offset", "kafka_ts", "first_logged_at"]
-        return self.table.read().select("transaction_id", *origin, *self._CONTENT)
+        return self._current().select("transaction_id", *origin, *self._CONTENT)
 
     def _contributions(self, transactions: DataFrame) -> DataFrame:
         return transactions.where(has_text("transaction_id")).select(
@@ -115,46 +154,35 @@ class CurrentTransactions(MergedTable):
             *schemas.LOG_ORDER,
             *self._CONTENT,
             F.col("kafka_ts").alias("first_logged_at"),
-            utc_date("kafka_ts").alias("first_logged_on"),
         )
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        firsts = ["first_logged_at", "first_logged_on"]
         latest = rows.groupBy("transaction_id").agg(
             F.max(F.struct(*schemas.LOG_ORDER, *self._CONTENT)).alias("last"),
-            *(F.min(name).alias(name) for name in firsts),
+            F.min("first_logged_at").alias("first_logged_at"),
         )
-        return latest.select("transaction_id", "last.*", *firsts)
-
-    def _affected(self, stored: Snapshot, changes: DataFrame) -> list[str]:
-        return self._files_holding(stored.files, changes, "transaction_id")
+        return latest.select("transaction_id", "last.*", "first_logged_at")
 
 
 class CompleteStatistics(MergedTable):
-    """Window statistics for which no message is too late, in folders by the window's day.
+    """Window statistics for which no message is too late.
 
     ``delivery_count`` is the number of deliveries that contributed to a row.
     """
 
     fields = STATS_KEYS
-    partition_by = ("window_date",)
 
     def read(self) -> DataFrame:
-        return finish(self.table.read()).select(*schemas.WINDOW_STATS.names, "delivery_count")
+        return finish(self._current()).select(*schemas.WINDOW_STATS.names, "delivery_count")
 
     def _contributions(self, transactions: DataFrame) -> DataFrame:
-        return window_totals(transactions, self.policy).withColumns(
-            {"delivery_count": F.lit(1).cast("long"), "window_date": utc_date("window_start")}
-        )
+        totals = window_totals(transactions, self.policy)
+        return totals.withColumn("delivery_count", F.lit(1).cast("long"))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        groups = rows.groupBy("window_date", "window_start", "window_end", *STATS_KEYS)
+        groups = rows.groupBy("window_start", "window_end", *STATS_KEYS)
         return groups.agg(*combined_totals(), F.sum("delivery_count").alias("delivery_count"))
 
-    def _affected(self, stored: Snapshot, changes: DataFrame) -> list[str]:
-        days = changes.select("window_date").distinct().collect()
-        return stored.files_of("window_date", [day for (day,) in days])
-
 
 class AccountProfiles(MergedTable):
     """Totals and latest activity per account. Ties in event time go to the last in log order."""
@@ -166,7 +194,7 @@ class AccountProfiles(MergedTable):
             F.col("latest")[name].alias(f"last_{name}")
             for name in ("event_ts", "transaction_id", "region")
         )
-        return decimals_as_doubles(self.table.read().select("*", *latest).drop("latest"))
+        return decimals_as_doubles(self._current().select("*", *latest).drop("latest"))
 
     def _contributions(self, transactions: DataFrame) -> DataFrame:
         return transactions.select(
@@ -188,6 +216,3 @@ class AccountProfiles(MergedTable):
             F.min("first_event_ts").alias("first_event_ts"),
             F.max("latest").alias("latest"),
         )
-
-    def _affected(self, stored: Snapshot, changes: DataFrame) -> list[str]:
-        return self._files_holding(stored.files, changes, "account_id")

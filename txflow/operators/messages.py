@@ -84,8 +84,11 @@ def decode_rows(messages: DataFrame, schema: StructType, *carried: Column | str)
     return rows.withColumns({name: parse_instant(F.col(name)) for name in instants})
 
 
-def inspect_messages(messages: DataFrame) -> DataFrame:
-    """Show the messages of any topic as text, with a ``status`` that says whether each is JSON."""
+def inspect_messages(messages: DataFrame, show_bytes: bool = False) -> DataFrame:
+    """Show the messages of any topic as text, with a ``status`` that says whether each is JSON.
+
+    With ``show_bytes``, a value that isn't JSON is also given in hexadecimal, as ``value_hex``.
+    """
     text = F.col("value_text")
     status = (
         F.when(F.col("value_bytes").isNull(), "NULL_VALUE")
@@ -101,8 +104,12 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
         utf8_text("key").alias("kafka_key"),
         utf8_text("value").alias("value_text"),
         F.octet_length("value").cast("long").alias("value_bytes"),
+        "value",
     )
-    return shown.withColumn("status", status).withColumn("decodable", F.col("status") == "JSON")
+    shown = shown.withColumn("status", status).withColumn("decodable", F.col("status") == "JSON")
+    if show_bytes:
+        shown = shown.withColumn("value_hex", F.when(~F.col("decodable"), F.hex("value")))
+    return shown.drop("value")
 
 
 def first_messages(messages: DataFrame, limit: int) -> DataFrame:

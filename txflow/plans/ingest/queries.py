@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txflow.analytics.volumes import output_summary
@@ -16,6 +18,7 @@ from txflow.plans.runs import archive_job, stream_at_once
 from txflow.sources.inputs import Inputs
 from txflow.sources.scratch import new_folder
 from txflow.streaming import outputs
+from txflow.streaming.sinks import once_per_position
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +54,7 @@ def record_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job, and summarise its detail table, statistics and dead letters as stored."""
-    job = archive_job(spark, data_dir, "job")
+    job = replace(archive_job(spark, data_dir, "job"), decode_once=True)
     sinks = [outputs.enriched(job), outputs.aggregations(job), outputs.dlq(job)]
     job.run(*sinks)
     return output_summary(*(sink.read() for sink in sinks))
@@ -69,12 +72,13 @@ def window_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the rejects to a dead-letter topic, and return its letters, decoded."""
-    return metadata_as_text(stream_at_once(spark, data_dir, outputs.dlq)).drop("ingest_ts")
+    letters = once_per_position(stream_at_once(spark, data_dir, outputs.dlq))
+    return metadata_as_text(letters).drop("ingest_ts")
 
 
 def enriched_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the enriched transactions to a topic, and return its messages, decoded."""
-    published = stream_at_once(spark, data_dir, outputs.enriched_topic)
+    published = once_per_position(stream_at_once(spark, data_dir, outputs.enriched_topic))
     return metadata_as_text(published).drop("ingest_ts")
 
 

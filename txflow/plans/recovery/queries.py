@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from txflow.analytics.lateness import late_arrivals
 from txflow.analytics.reconciliation import output_breaks
 from txflow.plans.runs import archive_job, archive_replay
 from txflow.sources.inputs import Inputs
-from txflow.sources.scratch import new_folder
+from txflow.sources.scratch import materialize, new_folder
 from txflow.sources.topics import LATEST
 from txflow.streaming import outputs
 from txflow.streaming.replay import Replay
@@ -31,21 +32,20 @@ def stream_job_restart(
     """
     replay = _interrupted(spark, data_dir, stop_at)
     sinks = [outputs.enriched(replay.job), outputs.dlq(replay.job)]
-    run_number = F.lit(1)
+
+    def stored() -> DataFrame:
+        detail, letters = (sink.read().withColumn("output", F.lit(sink.name)) for sink in sinks)
+        return detail.unionByName(letters, allowMissingColumns=True)
+
+    position, sightings = ["partition", "offset", "output"], []
     for part in range(3):
         replay.deliver(part)
         replay.job.run(*sinks)
-        run_number += (F.col("ingest_ts") > datetime.now(timezone.utc)).cast("int")
-    detail, letters = (sink.read().withColumn("output", F.lit(sink.name)) for sink in sinks)
-    return detail.unionByName(letters, allowMissingColumns=True).select(
-        "partition",
-        "offset",
-        "output",
-        run_number.alias("run_number"),
-        "transaction_id",
-        "amount_usd",
-        "dq_reason",
-    )
+        sightings.append(materialize(stored().select(*position, F.lit(part + 1).alias("run"))))
+    seen = reduce(DataFrame.union, sightings)
+    runs = seen.groupBy(position).agg(F.min("run").alias("run_number"))
+    shown = ["run_number", "transaction_id", "amount_usd", "dq_reason"]
+    return stored().join(runs, position).select(*position, *shown)
 
 
 def window_state_restart(

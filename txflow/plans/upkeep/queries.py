@@ -18,7 +18,7 @@ from txflow.operators.statistics import window_totals
 from txflow.operators.transactions import valid_messages, valid_records
 from txflow.plans.runs import DELIVERY_PERIOD
 from txflow.sources.inputs import Inputs
-from txflow.sources.scratch import new_folder
+from txflow.sources.scratch import materialize, new_folder
 from txflow.sources.tables import Table
 from txflow.streaming.replay import log_periods
 
@@ -59,11 +59,12 @@ def detail_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     for logged_within in log_periods(messages, DELIVERY_PERIOD).values():
         detail.append(transactions.where(logged_within))
 
-    before = detail.read_files(detail.snapshot().files, with_origin=True)
+    files = F.count_distinct("file_path")
+    before = detail.read(with_origin=True)
+    fragments = materialize(before.groupBy(*DETAIL_PARTITIONS).agg(files.alias("files_before")))
     compact(detail)
-    after = detail.read_files(detail.snapshot().files, with_origin=True)
 
-    files = F.count_distinct("file_path")
+    after = detail.read(with_origin=True)
     contents = after.groupBy(*DETAIL_PARTITIONS).agg(
         F.count("*").alias("row_count"),
         volume().cast("double").alias("volume_usd"),
@@ -71,7 +72,6 @@ def detail_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("event_ts").alias("last_event_ts"),
         files.alias("files_after"),
     )
-    fragments = before.groupBy(*DETAIL_PARTITIONS).agg(files.alias("files_before"))
     folders = join_groups(contents, fragments, DETAIL_PARTITIONS)
     return folders.select(*contents.columns[:-1], "files_before", "files_after")
 

@@ -11,6 +11,8 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+from txflow.session import is_local
+
 
 def unique_name() -> str:
     """A name that no other run uses. It starts with a letter, so it never reads as a number."""
@@ -32,6 +34,12 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def require_shared(self) -> None:
+        """On a cluster, refuse a path on the local disk, unless ``file:`` vouches for a mount."""
+        is_on_disk = self.file_system.getScheme() == "file" and not self.path.startswith("file:")
+        if is_on_disk and not is_local(self.spark):
+            raise ValueError(f"executors can't reach the local folder {self.path}")
+
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 

@@ -16,10 +16,15 @@ from txflow.sources.files import Location, unique_name
 _SETTING = "spark.checkpoint.dir"
 
 
+def named_folder(spark: SparkSession) -> str | None:
+    """The folder that the session names for checkpoints, which is the same on every start."""
+    return spark.conf.get(_SETTING, None)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may do without."""
+    """The named folder. Only a local session may do without, and gets a new one on every start."""
     context = spark.sparkContext
-    named = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    named = named_folder(spark) or context.getCheckpointDir()
     if named:
         return named
     if not is_local(spark):

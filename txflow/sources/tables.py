@@ -1,57 +1,43 @@
-"""Parquet tables whose files can be replaced in one step.
+"""Plain Parquet tables, whose partition folders can be exchanged for new ones.
 
-Streams and loads put their files straight into the table's partition folders. A job that changes
-stored rows writes their successors, in the same layout, below ``_revisions``, and then adds a small
-commit file that names the files they replace. Until that file exists readers see the old rows, and
-afterwards the new ones, even while a stream keeps appending. No file is ever changed or deleted;
-``replaced_files`` lists those that have served their time.
+A job that changes stored rows writes their successors to the hidden folder ``_staging``, leaves a
+marker there, and then swaps the folders one by one. Any Parquet reader sees the result. If the job
+is interrupted, the next one finishes the swap from the marker. Nothing is deleted: the old folders
+are kept below ``_replaced``, and ``replaced_folders`` lists them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass
-from datetime import date
-from functools import reduce
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from txflow.operators.frames import no_rows
 from txflow.schemas import schema_of
-from txflow.sources.deliveries import Delivery
 from txflow.sources.files import Location, unique_name
 
 # Instants in folder names are in UTC, whatever the session's zone.
 FOLDER_OPTIONS = {"timeZone": "UTC"}
 
-_REVISIONS = "_revisions"
-_COMMITS = "_commits"
-_ORIGIN = schema_of(file_path=StringType())
+REPLACED = "_replaced"
+_STAGING = "_staging"
+_MARKER = "_swap.json"
 
-
-@dataclass(frozen=True)
-class Snapshot:
-    """A table at one moment. Files are named relative to the table's folder."""
-
-    version: int
-    files: list[str]
-    retired: list[str]
-    feeds: dict[str, int]
-
-    def includes(self, delivery: Delivery | None) -> bool:
-        """Whether the delivery has been committed."""
-        return delivery is not None and self.feeds.get(delivery.feed, -1) >= delivery.number
-
-    def files_of(self, column: str, days: Collection[date]) -> list[str]:
-        """The files in the partition folders of some days."""
-        folders = {f"{column}={day.isoformat()}" for day in days}
-        return [name for name in self.files if folders.intersection(name.split("/"))]
+# Escaping can triple a text's length, and file systems allow names of 255 bytes.
+_MAX_FOLDER_TEXT_BYTES = 80
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files with a known schema. One job at a time may commit to it."""
+    """A folder of Parquet files with a known schema. One job at a time may change it.
+
+    A text that can't name a partition folder is stored whole in the column ``<name>_text``, and
+    its folder is named by its digest.
+    """
 
     spark: SparkSession
     path: str
@@ -62,110 +48,105 @@ class Table:
     def folder(self) -> Location:
         return Location(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The current rows. An empty text in a partition column reads back as null."""
-        if (self.folder / _COMMITS).names():
-            return self.read_files(self.snapshot().files)
-        return self._appended().select(*self.schema.names)
-
-    def read_files(self, files: Sequence[str], with_origin: bool = False) -> DataFrame:
-        """The rows of some files; ``with_origin`` adds their ``file_path``."""
-        origin = _ORIGIN if with_origin else StructType()
-        columns = [*self.schema.names, *(f"_metadata.{name}" for name in origin.names)]
-        parts = []
-        for base, revised in ((self.path, False), (f"{self.path}/{_REVISIONS}", True)):
-            paths = [f"{self.path}/{name}" for name in files if _is_revised(name) == revised]
-            if paths:
-                parts.append(self._reader().load(paths, "parquet", basePath=base).select(*columns))
-        if not parts:
+    def read(self, folders: Sequence[str] | None = None, with_origin: bool = False) -> DataFrame:
+        """All rows, or those of some partition folders; ``with_origin`` adds their ``file_path``.
+
+        All rows include a folder that an interrupted swap has taken out but not yet put back. An
+        empty text in a partition column reads back as null.
+        """
+        texts = {name: f"{name}_text" for name in self._text_partitions}
+        stored = schema_of(self.schema, **dict.fromkeys(texts.values(), StringType()))
+        origin = schema_of(file_path=StringType()) if with_origin else StructType()
+        if not (self.folder.exists() if folders is None else folders):
             return no_rows(self.spark, schema_of(self.schema, origin))
-        return reduce(DataFrame.union, parts)
-
-    def sizes(self, files: Sequence[str]) -> dict[str, int]:
-        """The bytes of some files, by the ``file_path`` of their rows. No file is opened."""
-        if not files:
-            return {}
-        listed = self.spark.read.load([f"{self.path}/{name}" for name in files], "binaryFile")
-        return dict(listed.select("_metadata.file_path", "length").collect())
-
-    def snapshot(self) -> Snapshot:
-        """The files that make up the table now."""
-        commits = self.folder / _COMMITS
-        names = commits.names()
-        last = (commits / names[-1]).read_json() if names else {}
-        retired = last.get("retired", [])
-        appended = set(self.folder.relative(self._appended().inputFiles())).difference(retired)
-        files = sorted(appended) + last.get("revised", [])
-        return Snapshot(last.get("version", 0), files, retired, last.get("feeds", {}))
+        reader = self.spark.read.schema(stored).options(**FOLDER_OPTIONS)
+        if folders is None:
+            rows = reader.parquet(self.path)
+        else:
+            paths = [f"{self.path}/{name}" for name in folders]
+            rows = reader.load(paths, "parquet", basePath=self.path)
+        whole = {name: F.coalesce(text, name).alias(name) for name, text in texts.items()}
+        columns = (whole.get(name, name) for name in self.schema.names)
+        rows = rows.select(*columns, *(f"_metadata.{name}" for name in origin.names))
+        for staged in self._unfinished_swaps() if folders is None else ():
+            waiting = (name for name in (staged / _MARKER).read_json() if (staged / name).exists())
+            absent = [name for name in waiting if not (self.folder / name).exists()]
+            rows = rows.union(replace(self, path=staged.path).read(absent, with_origin))
+        return rows
+
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """Rows in the form in which they are written."""
+        changes: dict[str, Column] = {}
+        for name in self._text_partitions:
+            text = F.col(name)
+            is_unfit = F.octet_length(text) > _MAX_FOLDER_TEXT_BYTES
+            is_unfit |= text.contains("\0") | (text == _NULL_FOLDER)
+            changes[name] = F.when(is_unfit, F.sha2(text, 256)).otherwise(text)
+            changes[f"{name}_text"] = F.when(is_unfit, text)
+        return rows.select(*self.schema.names).withColumns(changes)
+
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows so that a small folder gets one file and a large one many writers."""
+        return rows.hint("rebalance", *self.partition_by)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the partition folders, as a plain Parquet write does."""
-        self._refuse_if_streamed()
+        self.prepare_for_change()
         self._writer(rows).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only rows, in one step."""
-        self._refuse_if_streamed()
+        """Make ``rows`` the table's only rows."""
+        self.prepare_for_change()
         if self.folder.exists():
-            before = self.snapshot()
-            self.commit(before, self.prepare(rows), before.files)
+            staged = self.stage(rows)
+            self.swap(staged, {*self.folder.names(), *staged.folder.names()})
         else:
             with self.folder.drafted() as draft:
                 self._writer(rows).parquet(draft.path)
 
-    def prepare(self, rows: DataFrame) -> list[str]:
-        """Write rows where readers don't see them yet, and return their files."""
-        path = f"{self.path}/{_REVISIONS}/revision={unique_name()}"
-        self._writer(rows).parquet(path)
-        return self.folder.relative(self._reader().parquet(path).inputFiles())
-
-    def commit(
-        self,
-        before: Snapshot,
-        added: Collection[str],
-        removed: Collection[str],
-        delivery: Delivery | None = None,
-    ) -> None:
-        """Swap files, and record ``delivery``. Fails if another commit has followed ``before``."""
-        kept = set(before.files).difference(removed)
-        commit = {
-            "version": before.version + 1,
-            "revised": sorted([*filter(_is_revised, kept), *added]),
-            "retired": before.retired + sorted(name for name in removed if not _is_revised(name)),
-            "removed": sorted(removed),
-            "feeds": before.feeds | dict([delivery] if delivery else []),
-        }
-        (self.folder / _COMMITS / f"{commit['version']:09}.json").write_json(commit)
+    def stage(self, rows: DataFrame) -> Table:
+        """Write rows in this table's layout, where its readers don't see them."""
+        staged = replace(self, path=f"{self.path}/{_STAGING}/{unique_name()}")
+        self._writer(rows).parquet(staged.path)
+        return staged
 
-    def balanced(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows so that a small folder gets one file and a large one many writers."""
-        return rows.hint("rebalance", *self.partition_by)
+    def swap(self, staged: Table, folders: Collection[str]) -> None:
+        """Exchange some folders for those of ``staged``. One that it lacks leaves the table."""
+        was_there = {name: (self.folder / name).exists() for name in sorted(folders)}
+        (staged.folder / _MARKER).write_json(was_there)
+        self._finish_swap(staged.folder)
 
-    def _refuse_if_streamed(self) -> None:
-        """Readers of a stream's table see only the files in its log, not what others add."""
+    def prepare_for_change(self) -> None:
+        """Refuse a table that a stream owns, and finish any swap that was interrupted."""
         if (self.folder / "_spark_metadata").exists():
-            raise ValueError(f"a stream writes {self.path}; load into another folder")
+            raise ValueError(f"a stream writes {self.path}, so only a copy of it can be changed")
+        for staged in self._unfinished_swaps():
+            self._finish_swap(staged)
+
+    def _unfinished_swaps(self) -> list[Location]:
+        staging = self.folder / _STAGING
+        return [staging / name for name in staging.names() if (staging / name / _MARKER).exists()]
+
+    def _finish_swap(self, staged: Location) -> None:
+        """Each step shows by its result whether it was taken, so this can be run again."""
+        for name, was_there in (staged / _MARKER).read_json().items():
+            live, new, old = self.folder / name, staged / name, staged / "old" / name
+            if was_there and not old.exists():
+                live.move_to(old)
+            if new.exists():
+                new.move_to(live)
+        staged.move_to(self.folder / REPLACED / staged.hadoop_path.getName())
 
-    def _appended(self) -> DataFrame:
-        if not self.folder.names():
-            return no_rows(self.spark, self.schema)
-        return self._reader().parquet(self.path)
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(self.schema).options(**FOLDER_OPTIONS)
+    @property
+    def _text_partitions(self) -> list[str]:
+        return [name for name in self.partition_by if self.schema[name].dataType == StringType()]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.select(*self.schema.names).write.options(**FOLDER_OPTIONS)
+        writer = self.as_stored(rows).write.options(**FOLDER_OPTIONS)
         return writer.partitionBy(list(self.partition_by))
 
 
-def replaced_files(spark: SparkSession, path: str) -> Iterator[str]:
-    """The files that commits have taken out of a table and that still exist, oldest first."""
-    table = Location(spark, path)
-    for commit in (table / _COMMITS).names():
-        removed = (table / name for name in (table / _COMMITS / commit).read_json()["removed"])
-        yield from (file.path for file in removed if file.exists())
-
-
-def _is_revised(file: str) -> bool:
-    return file.startswith(f"{_REVISIONS}/")
+def replaced_folders(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folders in which a table keeps the rows that it no longer uses."""
+    replaced = Location(spark, path) / REPLACED
+    return ((replaced / name).path for name in replaced.names())

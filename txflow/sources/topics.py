@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
@@ -16,7 +17,6 @@ from txflow.operators.frames import lookup, no_rows
 from txflow.session import shuffle_partitions
 from txflow.sources.deliveries import Delivery, each_batch
 from txflow.sources.files import Location, unique_name
-from txflow.sources.scratch import Scratch
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -24,6 +24,9 @@ LATEST = "latest"
 # Where a read begins: EARLIEST, LATEST, or the next offset to read in each partition.
 Position = str | Mapping[int, int]
 
+# The offsets that a folder topic sets aside for each task of a publication.
+_TASK_OFFSETS = 10**8
+
 # Producer settings: wait for every replica, retry, and send in batches.
 _PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -132,7 +135,8 @@ class FolderTopic:
     """A topic kept as Parquet, for archives and for running without a broker.
 
     Each publication becomes one subfolder, which appears whole or not at all, and a repeated
-    ``delivery`` is ignored. There may be any number of readers, but one publisher at a time.
+    ``delivery`` is ignored. Offsets rise in the order of publishing, but have holes. There may be
+    any number of readers, but one publisher at a time.
     """
 
     name: str
@@ -156,27 +160,16 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, delivery: Delivery | None = None) -> int:
         spark = messages.sparkSession
-        folder = Location(spark, self.path)
-        segments = folder.names()
-        label = delivery.label if delivery else unique_name()
-        if any(segment.partition("-")[2] == label for segment in segments):
+        segment = Location(spark, self.path) / (delivery.label if delivery else unique_name())
+        if segment.exists():
             return 0
-        starts = self._ends(spark)
-        with Scratch(spark) as scratch, (folder / f"{len(segments):09}-{label}").drafted() as draft:
-            routed = scratch.store(self._route(messages))
-            runs = scratch.store(_runs(routed, starts))
-            routed.join(runs, ["partition", "task"]).select(
-                "key",
-                "value",
-                F.lit(self.name).alias("topic"),
-                "partition",
-                (F.col("place") + F.col("shift")).alias("offset"),
-                F.current_timestamp().alias("timestamp"),
-                F.lit(0).alias("timestamptype"),
-            ).write.parquet(draft.path)
-            ends = starts | dict(runs.groupBy("partition").agg(F.max("end")).collect())
-            (draft / "_ends.json").write_json(sorted(ends.items()))
-        return sum(ends.values()) - sum(starts.values())
+        start, sent = max(self._ends(spark).values(), default=0), Observation()
+        extent = F.count("*").alias("messages"), (F.max("offset") + 1).alias("end")
+        with segment.drafted() as draft:
+            self._logged(messages, start).observe(sent, *extent).write.parquet(draft.path)
+            # The offsets are claimed first. A crash before the folder appears only leaves a hole.
+            self._note(spark, self._count_notes(spark)).write_json(sent.get["end"] or start)
+        return sent.get["messages"]
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         Location(messages.sparkSession, self.path).make_folder()
@@ -184,43 +177,41 @@ class FolderTopic:
 
     def _ends(self, spark: SparkSession) -> dict[int, int]:
         """The end offsets, as the last publication noted them, or else from a scan."""
-        folder = Location(spark, self.path)
-        segments = folder.names()
-        if not segments:
-            return {}
-        note = folder / segments[-1] / "_ends.json"
-        if note.exists():
-            return dict(note.read_json())
-        return end_offsets(self.read(spark))
+        if notes := self._count_notes(spark):
+            return dict.fromkeys(range(self.partitions), self._note(spark, notes - 1).read_json())
+        return end_offsets(self.read(spark)) if Location(spark, self.path).names() else {}
+
+    def _note(self, spark: SparkSession, number: int) -> Location:
+        return Location(spark, f"{self.path}/_ends/{number:09}.json")
+
+    def _count_notes(self, spark: SparkSession) -> int:
+        """Notes are numbered without gaps, so a few probes replace a listing."""
+        bound = 1
+        while self._note(spark, bound - 1).exists():
+            bound *= 2
+        return bisect_left(range(bound), True, key=lambda one: not self._note(spark, one).exists())
 
     def _from(self, spark: SparkSession, start: Position) -> Column:
         offsets = self.resolve(spark, start)
         return F.lit(True) if offsets == EARLIEST else is_from(offsets)
 
-    def _route(self, messages: DataFrame) -> DataFrame:
-        """Choose each message's partition, and number each task's messages to it consecutively.
-
-        Offsets follow from these numbers without a shuffle, however hot a key is.
+    def _logged(self, messages: DataFrame, start: int) -> DataFrame:
+        """Give each message its position. Each task has its own range of offsets, so this takes
+        neither a count nor a shuffle, however hot a key is.
         """
-        home = F.pmod(F.xxhash64(F.coalesce("key", "value")), F.lit(self.partitions))
-        place = F.monotonically_increasing_id().alias("place")
-        return (
-            messages.select("key", "value", home.alias("partition"), place)
-            .sortWithinPartitions("partition", "place")
-            .select("key", "value", "partition", F.spark_partition_id().alias("task"), place)
+        task, place = F.shiftright("number", 33), F.col("number") % 2**33
+        refusal = F.raise_error("too many messages in one task; repartition them first")
+        offset = F.when(place < _TASK_OFFSETS, start + task * _TASK_OFFSETS + place)
+        return messages.withColumn("number", F.monotonically_increasing_id()).select(
+            "key",
+            "value",
+            F.lit(self.name).alias("topic"),
+            F.pmod(F.xxhash64(F.coalesce("key", "value")), self.partitions).alias("partition"),
+            offset.otherwise(refusal).alias("offset"),
+            F.current_timestamp().alias("timestamp"),
+            F.lit(0).alias("timestamptype"),
         )
 
 
-def _runs(routed: DataFrame, starts: Mapping[int, int]) -> DataFrame:
-    """Per partition and task, its ``end`` offset and the ``shift`` from its places to offsets."""
-    runs = routed.groupBy("partition", "task").agg(
-        F.count("*").alias("length"), F.max("place").alias("last_place")
-    )
-    so_far = F.sum("length").over(Window.partitionBy("partition").orderBy("task"))
-    end = F.coalesce(_of_partition(starts), F.lit(0)) + so_far
-    shift = end - 1 - F.col("last_place")
-    return runs.select("partition", "task", end.alias("end"), shift.alias("shift"))
-
-
 def _of_partition(offsets: Mapping[int, int]) -> Column:
     return lookup(offsets, F.col("partition")).cast("long")

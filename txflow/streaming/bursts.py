@@ -6,8 +6,9 @@ it. It raises an alert unless another busy instant came less than ``span`` befor
 Cut time into blocks of one span. In a block, every instant from the ``threshold``-th on is busy
 and none after that one can alert, and the next block can't tell more than ``threshold`` final
 instants from exactly that many. So only the first and last ``threshold`` instants of each block
-matter. Tasks leave out the others before the shuffle, and the state does too. That bounds both the
-work and the memory for an account, however busy it is, and changes no alert.
+matter. Once copies and late messages are gone, tasks leave out the others before the shuffle by
+account, and the state does too. That bounds both the work and the memory for an account, however
+busy it is, and changes no alert.
 """
 
 from __future__ import annotations
@@ -26,11 +27,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType
 
-from txflow.functions.times import MINUTE, interval, micros
+from txflow.functions.times import MINUTE, WATERMARK_LIFT, interval, micros, shifted
 from txflow.policy import DEFAULT_POLICY, Policy
-from txflow.schemas import schema_of
 
 # The task code below travels with the query, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -59,18 +58,22 @@ def burst_alerts(
     stay the same for as long as the checkpoint lives.
     """
     rule = BurstRule(micros(span), threshold)
-    instant = F.unix_micros("event_ts").alias("instant")
-    messages = transactions.select("account_id", "transaction_id", "event_ts", instant)
+    lifted = shifted("event_ts", WATERMARK_LIFT)
+    times = lifted.alias("lifted_ts"), F.unix_micros(lifted).alias("instant")
+    messages = transactions.select("account_id", "transaction_id", *times)
     distinct = (
-        messages.mapInArrow(rule.thin, messages.schema)
-        .withWatermark("event_ts", interval(policy.lateness))
+        messages.mapInArrow(rule.without_copies, messages.schema)
+        .withWatermark("lifted_ts", interval(policy.lateness))
         .dropDuplicates()
-        .drop("transaction_id")
     )
-    # The schema's own `event_ts` field is what carries the watermark past the Python step.
+    # Timeouts need a column that is marked as watermarked. It is left empty, because pandas can't
+    # hold every valid time.
+    marked = distinct.schema["lifted_ts"].metadata
+    carrier = F.lit(None).cast("timestamp").alias("lifted_ts", metadata=marked)
     alerts = (
-        distinct.mapInArrow(rule.condense, schema_of(distinct.schema, count=LongType()))
-        .withColumn("shard", F.pmod(F.xxhash64("account_id"), F.lit(shards)))
+        distinct.select("account_id", "instant")
+        .mapInArrow(rule.condense, "account_id string, instant long, count long")
+        .select("*", carrier, F.pmod(F.xxhash64("account_id"), shards).alias("shard"))
         .groupBy("shard")
         .applyInPandasWithState(
             rule.follow,
@@ -80,7 +83,8 @@ def burst_alerts(
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
     )
-    return alerts.select("account_id", F.timestamp_micros("instant").alias("alert_ts"), "tx_count")
+    alert_ts = shifted(F.timestamp_micros("instant"), -WATERMARK_LIFT).alias("alert_ts")
+    return alerts.select("account_id", alert_ts, "tx_count")
 
 
 @dataclass(frozen=True)
@@ -90,11 +94,11 @@ class BurstRule:
     span: int
     threshold: int
 
-    def thin(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pass on a task's messages at the instants that matter, without copies."""
+    def without_copies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Collapse a task's copies, so that a flood of one message isn't shuffled to one task."""
         for chunk in _chunks(batches):
             distinct = chunk.group_by(chunk.column_names, use_threads=False).aggregate([])
-            yield from self._near_edges(distinct).to_batches()
+            yield from distinct.to_batches()
 
     def condense(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count a task's transactions per account and instant, for the instants that matter."""

@@ -23,7 +23,7 @@ from txflow.session import session_defaults, shuffle_partitions
 from txflow.settings import Settings
 from txflow.sources.files import Location
 from txflow.sources.inputs import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
-from txflow.sources.scratch import shared_folder
+from txflow.sources.scratch import named_folder
 from txflow.sources.topics import EARLIEST, FolderTopic, Position, Topic, parse_position
 from txflow.streaming.sinks import Sink, parquet_sink
 
@@ -76,14 +76,19 @@ class Job:
 
     @classmethod
     def from_settings(cls, spark: SparkSession, settings: Settings) -> Job:
-        """The job as deployed."""
+        """The job as deployed. Its checkpoints are found again by the next start."""
+        shared = named_folder(spark)
+        usual = f"{shared}/txflow/stream" if shared else f"{settings.output_dir}/_checkpoints"
+        checkpoint_dir = settings.checkpoint_dir or usual
+        for path in (settings.output_dir, checkpoint_dir):
+            Location(spark, path).require_shared()
         return cls(
             spark,
             source=settings.topic(settings.kafka_topic_raw),
             dead_letter_topic=settings.topic(settings.kafka_topic_dlq),
             enriched_topic=settings.topic(settings.kafka_topic_enriched),
             output_dir=settings.output_dir,
-            checkpoint_dir=settings.checkpoint_dir or f"{shared_folder(spark)}/txflow/stream",
+            checkpoint_dir=checkpoint_dir,
             trigger=settings.trigger_interval,
             start_at=parse_position(settings.starting_offsets),
         )
@@ -127,16 +132,19 @@ class Job:
             note.write_json(choose())
         return note.read_json()
 
-    def run(self, *sinks: Sink) -> None:
-        """Run the sinks side by side. If one fails, stop the others and raise its error."""
+    def run(self, *sinks: Sink, until: Callable[[], bool] = lambda: False) -> None:
+        """Run the sinks side by side. If one fails, stop the others and raise its error.
+
+        They are also stopped as soon as ``until`` holds.
+        """
         stages = [[self._decoding()], sinks] if self.decode_once else [sinks]
         if self.trigger:
             with self.started(*chain(*stages)) as queries:
-                _await_end(queries, of=any, poll_seconds=1.0)
+                _await_end(queries, of=any, until=until, poll_seconds=1.0)
             return
         for stage in stages:
             with self.started(*stage) as queries:
-                _await_end(queries, of=all, poll_seconds=0.05)
+                _await_end(queries, of=all, until=until, poll_seconds=0.05)
 
     @contextmanager
     def started(self, *sinks: Sink) -> Iterator[list[StreamingQuery]]:
@@ -156,6 +164,10 @@ class Job:
 
     def _start(self, sink: Sink) -> StreamingQuery:
         checkpoint = f"{self.checkpoint_dir}/{sink.name}"
+        is_new = not Location(self.spark, f"{checkpoint}/offsets").exists()
+        if is_new and sink.log and Location(self.spark, sink.log).names():
+            # Spark would take the new batches for those that the log lists, and silently skip them.
+            raise ValueError(f"{sink.log} is from another checkpoint than {checkpoint}")
         writer = sink.writer.option("checkpointLocation", checkpoint).queryName(checkpoint)
         if self.trigger:
             writer = writer.trigger(processingTime=sink.trigger or self.trigger)
@@ -178,10 +190,13 @@ class Job:
 
 
 def _await_end(
-    queries: Sequence[StreamingQuery], of: Callable[[list[bool]], bool], poll_seconds: float
+    queries: Sequence[StreamingQuery],
+    of: Callable[[list[bool]], bool],
+    until: Callable[[], bool],
+    poll_seconds: float,
 ) -> None:
     """Wait for any or all of the queries. A failed one raises its error at once."""
-    while not of([_has_ended(query) for query in queries]):
+    while not of([_has_ended(query) for query in queries]) and not until():
         time.sleep(poll_seconds)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -24,14 +25,11 @@ from txflow.streaming.sinks import Sink, batchwise_sink, parquet_sink
 
 _SHARDS_PER_PARTITION = 16
 
-# A merge rewrites the files that it touches, so merged tables take fewer and larger batches.
-_MERGE_TRIGGER = "10 minutes"
-
 
 def deduplicated(job: Job) -> Sink:
     """Each transaction once, although senders retry and resend."""
     passed_on = ["kafka_ts", "transaction_id", "account_id", "event_ts", "amount_usd"]
-    messages = job.transactions([]).select("partition", "offset", *passed_on, "ingest_ts")
+    messages = job.transactions([]).select("partition", "offset", *passed_on)
     rows = stateful.first_deliveries(messages)
     return batchwise_sink("deduplicated", rows, job.path_of("deduplicated"), mode="update")
 
@@ -70,7 +68,10 @@ def reject_alerts(job: Job) -> Sink:
 
 def refund_pairs(job: Job) -> Sink:
     """Refunds that follow their purchase within hours, each with that purchase."""
-    rows = stateful.refund_pairs(job.transactions(["metadata"]), policy=job.policy)
+    # Each side is copied to all lanes of the other, so the much commoner purchases get more lanes.
+    width = job.pinned("refund_width", lambda: shuffle_partitions(job.spark))
+    lanes = math.ceil(width ** (1 / 2)), math.ceil(width ** (1 / 4))
+    rows = stateful.refund_pairs(job.transactions(["metadata"]), *lanes, policy=job.policy)
     return _table(job, "refund_pairs", rows)
 
 
@@ -114,4 +115,4 @@ def _table(job: Job, name: str, rows: DataFrame) -> Sink:
 def _merged(job: Job, name: str, kind: type[MergedTable]) -> Sink:
     table = kind(job.spark, job.path_of(name), job.policy)
     writer = each_batch(job.transactions(table.fields), table.merge)
-    return Sink(name, writer, table.read, trigger=_MERGE_TRIGGER)
+    return Sink(name, writer, table.read)

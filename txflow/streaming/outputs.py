@@ -23,8 +23,12 @@ _STATE_PARTITIONS_PER_FILE = 32
 
 
 def enriched(job: Job) -> Sink:
-    """The detail table: every valid message, however late, in folders by event day and region."""
-    return parquet_sink("enriched", job.transactions(), job.path_of("enriched"), DETAIL_PARTITIONS)
+    """The detail table: every valid message, however late, in folders by event day and region.
+
+    A batch adds one file to a folder, and more only as its size demands, however many tasks read.
+    """
+    rows = job.transactions().hint("rebalance", *DETAIL_PARTITIONS)
+    return parquet_sink("enriched", rows, job.path_of("enriched"), DETAIL_PARTITIONS)
 
 
 def aggregations(job: Job) -> Sink:

@@ -72,5 +72,5 @@ def log_periods(archive: DataFrame, length: timedelta) -> dict[Delivery, Column]
     for (number,) in sorted(numbers):
         start, end = (F.timestamp_micros(F.lit(n * micros(length))) for n in (number, number + 1))
         logged_at = F.col("kafka_ts")
-        periods[Delivery(f"period-{number}")] = (logged_at >= start) & (logged_at < end)
+        periods[Delivery("log-periods", number)] = (logged_at >= start) & (logged_at < end)
     return periods

@@ -20,37 +20,40 @@ class Sink(NamedTuple):
     """A stream bound to its destination, but not yet started.
 
     ``name`` names its checkpoint, ``read`` returns what it has written so far, and ``trigger``
-    overrides the job's interval.
+    overrides the job's interval. ``log`` is the folder in which it lists its batches, if it does.
     """
 
     name: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
     trigger: str | None = None
+    log: str | None = None
 
 
 def parquet_sink(name: str, rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> Sink:
     """Append to a Parquet table, each row exactly once."""
-    writer = rows.writeStream.format("parquet").options(path=path, **FOLDER_OPTIONS)
     table = Table(rows.sparkSession, path, rows.schema, partition_by)
-    return Sink(name, writer.partitionBy(list(partition_by)), table.read)
+    writer = table.as_stored(rows).writeStream.format("parquet").partitionBy(list(partition_by))
+    writer = writer.options(path=path, **FOLDER_OPTIONS)
+    return Sink(name, writer, table.read, log=f"{path}/_spark_metadata")
 
 
 def topic_sink(name: str, rows: DataFrame, topic: Topic) -> Sink:
-    """Publish decoded messages as JSON keyed by account, at least once.
-
-    Reading back gives one row per original log position, even if a retry published it twice.
-    """
+    """Publish decoded messages as JSON keyed by account, at least once."""
 
     def read() -> DataFrame:
-        position = ["partition", "offset"]
-        published = decode_rows(topic.read(rows.sparkSession), rows.schema)
-        # Repeats are rare, so looking for them before the shuffle as well would only cost a sort.
-        return published.repartition(*position).dropDuplicates(position)
+        return decode_rows(topic.read(rows.sparkSession), rows.schema)
 
     return Sink(name, topic.stream_writer(encode_rows(rows)), read)
 
 
+def once_per_position(published: DataFrame) -> DataFrame:
+    """What a topic sink holds, with one row per original message even if a retry sent it twice."""
+    position = ["partition", "offset"]
+    # Repeats are rare, so looking for them before the shuffle as well would only cost a sort.
+    return published.repartition(*position).dropDuplicates(position)
+
+
 def batchwise_sink(
     name: str,
     rows: DataFrame,

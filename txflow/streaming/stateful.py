@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txflow.functions.money import volume
 from txflow.functions.sketches import distinct_sketch
 from txflow.functions.text import has_text
-from txflow.functions.times import HOUR, MINUTE, interval, seconds_between
+from txflow.functions.times import HOUR, MINUTE, WATERMARK_LIFT, interval, seconds_between, shifted
 from txflow.operators.statistics import MEASURES, aggregate_windows, finish, totals
 from txflow.operators.transactions import metadata_entry
 from txflow.operators.validation import INVALID
@@ -24,7 +24,6 @@ _PAIR_COLUMNS = {
     "transaction_id": "id",
     "account_id": "account",
     "amount_usd": "usd",
-    "event_ts": "ts",
 }
 
 
@@ -35,13 +34,14 @@ def first_deliveries(transactions: DataFrame) -> DataFrame:
     ``dropDuplicates``, an aggregate picks the same message on every run, and collapses a flood of
     copies before the shuffle.
     """
-    columns = [name for name in transactions.columns if name != "ingest_ts"]
+    columns = transactions.columns
     content = [name for name in columns if name not in (*LOG_ORDER, "transaction_id")]
     own_group = F.when(~has_text("transaction_id"), F.struct("partition", "offset"))
-    seen = transactions.groupBy("transaction_id", own_group.alias("anonymous")).agg(
+    stamped = transactions.withColumn("batch_ts", F.current_timestamp())
+    seen = stamped.groupBy("transaction_id", own_group.alias("anonymous")).agg(
         F.min(F.struct(*LOG_ORDER, *content)).alias("first"),
-        # All rows of a batch share one ingest time, so this holds only in an id's first batch.
-        (F.min("ingest_ts") == F.max("ingest_ts")).alias("is_new"),
+        # Each batch of this very query has one stamp, so this holds only in an id's first batch.
+        (F.min("batch_ts") == F.max("batch_ts")).alias("is_new"),
     )
     return seen.where("is_new").select("transaction_id", "first.*").select(*columns)
 
@@ -61,8 +61,9 @@ def account_sessions(
 ) -> DataFrame:
     """Each account's runs of transactions at most ``gap`` apart, ending ``gap`` after the last."""
     sessions = (
-        transactions.withWatermark("event_ts", interval(policy.lateness))
-        .groupBy("account_id", F.session_window("event_ts", interval(gap)))
+        transactions.withColumn("lifted_ts", shifted("event_ts", WATERMARK_LIFT))
+        .withWatermark("lifted_ts", interval(policy.lateness))
+        .groupBy("account_id", F.session_window("lifted_ts", interval(gap)))
         .agg(
             F.count("*").alias("tx_count"),
             volume().cast("double").alias("volume_usd"),
@@ -70,7 +71,7 @@ def account_sessions(
             F.count_if("is_flagged").alias("flagged_count"),
         )
     )
-    start, end = F.col("session_window.start"), F.col("session_window.end")
+    start, end = (shifted(f"session_window.{edge}", -WATERMARK_LIFT) for edge in ("start", "end"))
     figures = sessions.columns[2:]
     return sessions.select(
         "account_id", start.alias("session_start"), end.alias("session_end"), *figures
@@ -113,33 +114,40 @@ def reject_rate_alerts(
 
 def refund_pairs(
     transactions: DataFrame,
+    purchase_lanes: int,
+    refund_lanes: int,
     within: timedelta = 6 * HOUR,
-    lanes: int = 8,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Each refund message with each message of the purchase it names, whichever arrives first.
 
     The purchase must be the same account's, and at most ``within`` older. A message leaves the
-    state once the watermark rules out a partner. Copies of one purchase are spread over ``lanes``
-    state keys, and the much rarer refunds visit all of them.
+    state once the watermark rules out a partner. Each id has a grid of state keys. A purchase
+    picks one of its rows and a refund one of its columns, so that every pair meets exactly once,
+    and a flood of copies on either side is spread.
     """
+    lanes = {"purchase": purchase_lanes, "refund": refund_lanes}
 
-    def side(name: str, messages: DataFrame, *keys: Column) -> DataFrame:
-        own = (F.col(column).alias(f"{name}_{short}") for column, short in _PAIR_COLUMNS.items())
-        return messages.select(*own, *keys).withWatermark(f"{name}_ts", interval(policy.lateness))
+    def side(name: str, other: str, messages: DataFrame, *keys: Column) -> DataFrame:
+        return messages.select(
+            *(F.col(column).alias(f"{name}_{short}") for column, short in _PAIR_COLUMNS.items()),
+            *keys,
+            shifted("event_ts", WATERMARK_LIFT).alias(f"{name}_ts"),
+            F.pmod(F.hash("partition", "offset"), lanes[name]).alias(f"{name}_lane"),
+            F.explode(F.lit(list(range(lanes[other])))).alias(f"visited_{other}_lane"),
+        ).withWatermark(f"{name}_ts", interval(policy.lateness))
 
     kind, refund_of = F.col("transaction_type"), metadata_entry("refund_of")
-    own_lane = F.pmod(F.hash("partition", "offset"), F.lit(lanes)).alias("purchase_lane")
-    every_lane = F.explode(F.lit(list(range(lanes)))).alias("refund_lane")
     names_a_purchase = (kind == "REFUND") & (refund_of != "")
-    purchases = side("purchase", transactions.where(kind == "PURCHASE"), own_lane)
-    refunds = side("refund", transactions.where(names_a_purchase), refund_of, every_lane)
+    purchases = side("purchase", "refund", transactions.where(kind == "PURCHASE"))
+    refunds = side("refund", "purchase", transactions.where(names_a_purchase), refund_of)
 
     bought_at = F.col("purchase_ts")
     belong_together = [
         F.col("refund_of") == F.col("purchase_id"),
         F.col("refund_account") == F.col("purchase_account"),
-        F.col("refund_lane") == F.col("purchase_lane"),
+        F.col("refund_lane") == F.col("visited_refund_lane"),
+        F.col("visited_purchase_lane") == F.col("purchase_lane"),
         F.col("refund_ts").between(bought_at, bought_at + F.lit(within)),
     ]
     return refunds.join(purchases, belong_together).select(
