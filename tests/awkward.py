@@ -73,6 +73,24 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     }
 
 
+def extreme_tables() -> dict[str, list[dict]]:
+    """Another awkward feed, with valid bursts and refunds from broken clocks, and a long region."""
+    tables = awkward_tables(seed=2)
+    days = ("1969-12-31", "1970-01-01", "2300-01-01", "9999-12-30")
+    rows = [record("far away", region="R/" * 150)]
+    for day in days:
+        at_the_time = {"account_id": f"clock {day}", "timestamp": f"{day}T00:00:00Z"}
+        rows += [record(f"{day} {number}", **at_the_time) for number in range(5)]
+        refund = {"transaction_type": "REFUND", "metadata": {"refund_of": f"{day} 0"}}
+        rows.append(record(f"{day} refund", **at_the_time, **refund))
+    rows.append(record("last", timestamp=f"{days[-1]}T01:00:00Z"))
+    tables["txn_records"] += rows
+    tables["raw_messages"] += [
+        message(row, offset, timestamp=at(1_500)) for offset, row in enumerate(rows, 70_000)
+    ]
+    return tables
+
+
 def _record(random: Random, number: int) -> dict:
     pick = random.choice
     row = record(

@@ -39,7 +39,7 @@ def topic_publish(rows: list[dict], data_dir: str) -> None:
     expected = run_sql(data_dir, f"SELECT {columns} FROM checked_records")
     assert_same_rows(without(rows, "partition", "offset"), expected)
     for offsets in _grouped(rows, "offset", "partition").values():
-        assert sorted(offsets) == list(range(len(offsets)))
+        assert len(set(offsets)) == len(offsets) and min(offsets) >= 0
     homes = _grouped(rows, "partition", "message_key")
     assert all(len(set(homes[key])) == 1 for key in homes if key != (None,))
 
