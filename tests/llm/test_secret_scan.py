@@ -93,8 +93,8 @@ def test_the_index_finds_what_a_full_scan_finds(spark, tmp_path):
 def test_the_query_counts_and_digests_the_base_kinds(spark, tmp_path):
     text = f"é token={SECRETS['hex']} {SECRETS['access']} {SECRETS['slack']} secret=token=1234567"
     documents(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:8:40,hex:8:40,access:41:57,assign:83:96"
-    spans = "assign:8:40,hex:8:40,access:41:57,slack:58:75,assign:83:96"
+    base = "assign:2:40,hex:8:40,access:41:57,assign:76:96"
+    spans = "assign:2:40,hex:8:40,access:41:57,slack:58:75,assign:76:96"
     assert tuples(queries.secret_spans(spark, str(tmp_path))) == [
         (1, 2, 1, 1, hashlib.sha256(base.encode()).hexdigest(), spans),
         (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),

@@ -23,7 +23,7 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 
 @dataclass(frozen=True)
 class Rule:
-    """The secret is ``group`` of each leftmost match, if it has at least ``min_length``.
+    """Finds the leftmost matches that don't overlap, less those whose ``group`` is too short.
 
     Classes and case folding in ``pattern`` are those of ASCII.
     """
@@ -34,8 +34,8 @@ class Rule:
     min_length: int = 1
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((start, end) for start, end in found if end - start >= self.min_length)
+        matches = re.finditer(self.pattern, text, re.ASCII)
+        return (match.span() for match in matches if len(match[self.group]) >= self.min_length)
 
 
 BASE_RULES = (
@@ -53,7 +53,7 @@ BASE_RULES = (
 # The published shapes of common tokens and keys.
 RULES = (
     *BASE_RULES,
-    Rule("bearer", r"(?i)\bbearer +([A-Za-z0-9._~+/-]{20,}=*)", group=1),
+    Rule("bearer", r"(?i)\bbearer +[A-Za-z0-9._~+/-]{20,}=*"),
     Rule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{22,})"),
     Rule("gitlab", r"\bglpat-[\w-]{20,}"),
     Rule("google", r"\bAIza[\w-]{35}"),
@@ -65,7 +65,7 @@ RULES = (
     ),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
-    Rule("url_password", r"://[^\s:/@]++:([^\s/@]{3,}+)@", group=1),
+    Rule("url_password", r"://[^\s:/@]++:[^\s/@]{3,}+@"),
 )
 
 
