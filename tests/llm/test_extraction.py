@@ -61,6 +61,12 @@ def test_furniture_goes_and_the_whole_article_stays(layout):
     assert main_text(page).split("\n") == expected
 
 
+def test_a_wrapper_that_is_named_like_furniture_keeps_its_article():
+    story = f"<div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></div><div class=ad>{OTHER}</div>"
+    assert main_text(f"<div class='page sidebar-left'>{story}</div>") == f"Title\n{FIRST}\n{SECOND}"
+    assert main_text(f"<form>{LINKS}<p>{FIRST}</p></form>") == FIRST
+
+
 def test_references_white_space_and_inline_markup():
     page = (
         "<article><p> caf&eacute; &amp;&#32;\n <b>b</b>ar<br>baz &lt;p&gt;<!-- no -->"

@@ -43,7 +43,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with the ``weight`` of the unlinked text in it that isn't in inner furniture."""
+    """An element, with the ``weight`` of the unlinked text in it."""
 
     tag: str
     parent: Element | None = None
@@ -77,18 +77,11 @@ def blocks_of(html: str) -> list[Block]:
 
 def _zones(elements: list[Element], blocks: list[Block]) -> dict[Element, str]:
     """If the page marks its article, all else is furniture, except for the article's headline."""
-    for block in blocks:
-        if block.element.tag == "h1":
-            block.element.has_headline = True
-        else:
-            block.element.weight += len(block.text) - block.link_chars
     root, *inner = elements
-    for element in reversed(inner):
-        is_own_header = element.tag == "header" and element.parent.tag == "article"
-        element.parent.has_headline |= element.has_headline and (
-            is_own_header or not element.is_furniture
-        )
-        element.parent.weight += 0 if element.is_furniture else element.weight
+    _weigh(elements, blocks, with_furniture=True)
+    for element in inner:
+        element.is_furniture &= not _is_wrapper(element, root)
+    _weigh(elements, blocks, with_furniture=False)
 
     in_furniture = _within(inner, {element for element in inner if element.is_furniture})
     articles = _articles(root, inner, in_furniture)
@@ -105,6 +98,30 @@ def _zones(elements: list[Element], blocks: list[Block]) -> dict[Element, str]:
     return zones
 
 
+def _weigh(elements: list[Element], blocks: list[Block], with_furniture: bool) -> None:
+    """Set each element's ``weight`` and ``has_headline`` from all that is in it."""
+    for element in elements:
+        element.weight, element.has_headline = 0, False
+    for block in blocks:
+        if block.element.tag == "h1":
+            block.element.has_headline = True
+        else:
+            block.element.weight += len(block.text) - block.link_chars
+    for element in reversed(elements[1:]):
+        counts = with_furniture or not element.is_furniture
+        is_own_header = element.tag == "header" and element.parent.tag == "article"
+        element.parent.has_headline |= element.has_headline and (counts or is_own_header)
+        element.parent.weight += element.weight if counts else 0
+
+
+def _is_wrapper(element: Element, page: Element) -> bool:
+    """Whether something that looks like furniture rather encloses the article, as forms may."""
+    if element.tag == "form" and element.weight > 0.9 * page.weight:
+        return True
+    may_wrap = element.tag in ("div", "form", "section") and 2 * element.weight > page.weight
+    return element.has_headline and (may_wrap or element.tag == "article")
+
+
 def _within(elements: list[Element], outer: set[Element]) -> set[Element]:
     found = set(outer)
     for element in elements:
@@ -115,7 +132,6 @@ def _within(elements: list[Element], outer: set[Element]) -> set[Element]:
 
 def _articles(root: Element, inner: list[Element], in_furniture: set[Element]) -> set[Element]:
     """The elements that the markup offers as the article, by the plainest sign that it gives."""
-    # A form or a badly named wrapper may enclose the whole page; a headline then outranks it.
     offered = [
         element
         for element in inner
