@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 Batches = Iterable[pa.RecordBatch]
 
-# The most partial sums that one task, or the application itself, adds up.
+# The most partial sums that one task adds up.
 _FAN_IN = 8
 
 
@@ -73,7 +73,7 @@ def summed(stored: DataFrame, partial: Callable[[Batches], np.ndarray]) -> np.nd
     tasks = max(1, min(splits, stored.sparkSession.sparkContext.defaultParallelism))
     tasks = max(tasks, splits // _FAN_IN)
     sums = stored.coalesce(tasks).mapInArrow(emit, "sum binary")
-    while tasks > _FAN_IN:
+    while tasks > 1:
         tasks = math.ceil(tasks / _FAN_IN)
         sums = sums.repartition(tasks).mapInArrow(add, "sum binary")
     return sum((np.frombuffer(part, dtype).reshape(shape) for (part,) in sums.collect()), total)

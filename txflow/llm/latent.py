@@ -62,19 +62,19 @@ class LatentSpace:
         idf = np.log((total[_PADDING] + 2) / (total + 1)).astype(np.float32)
         idf[_PADDING] = 0
 
-        probes = np.random.default_rng(seed).standard_normal((terms, rank + _OVERSAMPLING))
-        basis = probes.astype(np.float32)
+        chance = np.random.default_rng(seed)
+        basis = chance.standard_normal((terms, rank + _OVERSAMPLING), np.float32)
         for _ in range(passes):
-            trial = cls(idf, basis * idf[:, None])
+            basis *= idf[:, None]
             product = sum(
-                trial._gram_product(words) / max(int(counts[_PADDING]), 1)
+                cls(idf, basis)._gram_product(words) / max(int(counts[_PADDING]), 1)
                 for words, counts in zip(collections, frequencies)
             )
-            basis, variances, _ = np.linalg.svd(product, full_matrices=False)
+            basis, variances = _left_singular(product)
         # The leading directions, which mostly tell the language, are damped to the typical one.
         typical = np.median(variances[variances >= 1e-4 * variances[0]]) + 1e-30
-        damping = np.sqrt(typical / np.maximum(variances[:rank], typical))
-        return cls(idf, np.ascontiguousarray(basis[:, :rank] * damping * idf[:, None]))
+        basis *= np.sqrt(typical / np.maximum(variances, typical))
+        return cls(idf, basis[:, :rank] * idf[:, None])
 
     def project(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The latent vector of each row of terms, and the sum of its words' squared weights."""
@@ -110,6 +110,17 @@ def passages_of(words: np.ndarray, offsets: np.ndarray, terms: int) -> tuple[np.
     return passages, first_rows
 
 
+def _left_singular(tall: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The left singular vectors and the values, from the small square of the matrix.
+
+    Vectors beyond the matrix's rank are zero.
+    """
+    squares, directions = np.linalg.eigh(np.einsum("ti,tj->ij", tall, tall, dtype=np.float64))
+    values = np.sqrt(np.maximum(squares[::-1], 0))
+    scales = np.divide(1, values, out=np.zeros_like(values), where=values > 1e-6 * values[0])
+    return tall @ (directions[:, ::-1] * scales).astype(np.float32), values
+
+
 def _stored_passages(batches: Batches, terms: int) -> Iterator[np.ndarray]:
     for batch in bounded(batches, "words", _BATCH_BYTES):
         yield passages_of(*flattened(batch["words"], "uint32"), terms)[0]
