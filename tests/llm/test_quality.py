@@ -63,9 +63,18 @@ def test_one_objection_is_outvoted_but_several_reject(spark):
     assert [row.kept for row in verdicts] == [True] * 101 + [False] * len(junk)
 
 
+def test_rules_that_have_proved_reliable_catch_a_rare_kind_of_junk(spark):
+    # Made-up junk: many texts of one word over and over, and one that says each word thrice.
+    stuttering = " ".join(f"{word} {word} {word}" for word in prose(0).split())
+    texts = [stuttering, *(f"spam{seed} " * 200 for seed in range(50)), *map(prose, range(500))]
+    verdicts = quality.assess(documents(spark, enumerate(texts)))
+    assert tuples(verdicts.where("NOT kept AND NOT base_failed"), "doc_id") == [(0,)]
+
+
 def test_a_corpus_without_junk_is_kept_whole(spark):
-    docs = documents(spark, ((seed, prose(seed, 10 + 7 * seed)) for seed in range(60)))
-    assert quality.keep_good(docs).count() == 60
+    brief = "The rooms 12, 14 and 16 are open 9:00 - 17:30 on 1.5."
+    docs = documents(spark, enumerate([brief, *(prose(seed, 10 + 7 * seed) for seed in range(60))]))
+    assert quality.keep_good(docs).count() == 61
 
 
 def test_the_label_model_recovers_accuracies_without_labels(spark):

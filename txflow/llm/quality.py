@@ -46,12 +46,13 @@ class Rule:
 RULES = (
     Rule("repetition", "n_repeat_words > 0.2 * n_words", "n_repeat_words < 0.05 * n_words"),
     Rule("duplicate_lines", "n_dup_lines > 0.4 * n_lines", "n_lines >= 3 AND n_dup_lines = 0"),
-    Rule("vocabulary", "n_distinct_words < sqrt(n_words)", "n_distinct_words > 0.4 * n_words"),
+    Rule("stutter", "n_stutters > 4 + 0.2 * n_words", "n_stutters < 0.05 * n_words"),
+    Rule("vocabulary", "n_distinct_words < pow(n_words, 0.8)", "n_distinct_words > 0.4 * n_words"),
     Rule("symbols", "n_symbols > 2 + 0.1 * n_words", "n_symbols < 0.02 * n_words"),
     Rule("digits", "n_digits > 40 + 0.2 * word_chars", "n_digits < 0.05 * word_chars"),
     Rule("capitals", "n_capitals > 0.4 * word_chars", "n_capitals < 0.15 * word_chars"),
     Rule("shouting", "n_exclamations > 2 + 0.2 * n_words", "n_exclamations < 0.02 * n_words"),
-    Rule("plain_words", "n_plain_words < 0.65 * n_words", "n_plain_words > 0.85 * n_words"),
+    Rule("plain_words", "n_plain_words + 4 < 0.7 * n_words", "n_plain_words > 0.85 * n_words"),
     Rule(
         "stop_words",
         "n_words >= 40 AND n_stop_words < 0.04 * n_words",
@@ -136,6 +137,7 @@ def _measures(
         "n_repeat_words": F.when(_may_repeat(words), _repeated_words(words)).otherwise(0),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
         "n_plain_words": F.size(F.filter(words, lambda word: word.rlike(_PLAIN_WORD))),
         "n_sentences": occurrences(r"[.!?](?!\S)"),
