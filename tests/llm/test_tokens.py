@@ -22,7 +22,7 @@ from txflow.llm.tokens import Encoder, Encoding
 ENCODING = Encoding.named("byte_bpe_50k.json", end_id=0)
 TOKENIZER = Tokenizer.from_file(ENCODING.path)
 
-PIECES = [*"  \n\t\x1c\x85\xa0a'é漢😀1.<", "\N{EM SPACE}", "'s", "the", "<|endoftext|>"]
+PIECES = [*"  \n\t\x1c\x85\xa0a'é漢😀1.,<", "\N{EM SPACE}", "'s", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(PIECES)).map("".join))
 
 

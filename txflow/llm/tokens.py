@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -26,6 +27,7 @@ _WORDS_PER_CALL = 200
 
 # Control characters, the space, and the first bytes of all other white space in UTF-8.
 _MAY_START_WHITE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_CLOSING_MARKS = f"{string.punctuation}\n".encode()
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,9 @@ class Encoding:
 class Encoder:
     """Encodes batches of texts, with exactly the tokenizer's own result.
 
-    A byte-level tokenizer never lets a token reach over the space before a word. So texts are cut
-    there, and each distinct word goes through the tokenizer once, which is several times faster.
+    A byte-level tokenizer never lets a token reach over the space before a word, nor from a word
+    into the punctuation after it. So texts are cut there, and each distinct word goes through the
+    tokenizer once, which is several times faster.
     """
 
     def __init__(self, definition: str, end_id: int, parse_special: bool = True) -> None:
@@ -79,11 +82,13 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._starts_word = np.ones(256, bool)
-        self._starts_word[_MAY_START_WHITE_SPACE] = False
+        initials, marks = set(range(256)) - set(_MAY_START_WHITE_SPACE), set(_CLOSING_MARKS)
         for number, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(added.content.encode())
-            self._starts_word[added.content.encode()[0]] = False
+            initials -= set(added.content.encode()[:1])
+            marks -= set(added.content.encode())
+        self._is_initial, self._is_mark = _byte_set(initials), _byte_set(marks)
+        self._is_letter = _byte_set(string.ascii_letters.encode())
         self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,6 +105,7 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, offsets = flattened(texts, "uint8")
         is_cut = self._word_starts(content)
+        is_cut[1:-1] |= _among(content, self._is_letter)[:-1] & _among(content, self._is_mark)[1:]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -124,10 +130,18 @@ class Encoder:
     def _word_starts(self, content: np.ndarray) -> np.ndarray:
         """For each byte and for the end, whether it is a space at which a token must start."""
         starts = np.zeros(len(content) + 1, bool)
-        starts[:-2] = (content[:-1] == 0x20) & self._starts_word[content[1:]]
+        starts[:-2] = (content[:-1] == 0x20) & _among(content, self._is_initial)[1:]
         return starts
 
 
+def _byte_set(members: Collection[int]) -> bytes:
+    return bytes(byte in members for byte in range(256))
+
+
+def _among(content: np.ndarray, byte_set: bytes) -> np.ndarray:
+    return np.frombuffer(content.tobytes().translate(byte_set), bool)
+
+
 def _cuts_before_spaces(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     if (splitter.get("type"), model.get("type")) != ("ByteLevel", "BPE"):
