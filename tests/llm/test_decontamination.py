@@ -111,7 +111,7 @@ def test_an_item_in_a_third_of_all_documents_is_still_found(spark):
 def test_odd_rows_clashing_columns_and_empty_tables(spark):
     leaking = [(30, prose(30, 60_000) + " " + ITEMS[1]), (None, ITEMS[2]), *[(31, ITEMS[1])] * 2]
     docs = corpus.with_clashes(documents(spark, ODD_ROWS + leaking), "leak", "item_id", "n_items")
-    odd_items = [(1, ITEMS[1]), (1, ITEMS[1]), (9, ITEMS[1]), (None, ITEMS[2]), (3, None), (4, "one")]
+    odd_items = [*[(1, ITEMS[1])] * 2, (9, ITEMS[1]), (None, ITEMS[2]), (3, None), (4, "one")]
     items = corpus.with_clashes(benchmark(spark, odd_items), "number")
     assert tuples(flag_leaks(docs, items), "doc_id", "n_items", "leak.item_id") == tuples(
         [*((doc_id, 0, None) for doc_id, _ in ODD_ROWS), (30, 2, 9), (None, 1, None)]

@@ -50,7 +50,7 @@ def test_the_recursions_equal_sums_over_all_paths():
     for symbols in sequences:
         paths = [list(path) for path in itertools.product(range(3), repeat=len(symbols))]
         weights = [
-            entry[0, path[0]] * transition[path[:-1], path[1:]].prod() * emission[symbols, path].prod()
+            np.prod([entry[0, path[0]], *transition[path[:-1], path[1:]], *emission[symbols, path]])
             for path in paths
         ]
         totals.append(sum(weights))

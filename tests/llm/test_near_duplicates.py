@@ -30,9 +30,8 @@ def all_pairs(rows: list[tuple], similarity: Similarity) -> list[tuple]:
         shared = len(first & second)
         if shared and 100 * shared >= similarity.percent * (len(first) + len(second) - shared):
             groups = [groups[one] if group == groups[other] else group for group in groups]
-    names: dict[int, int] = {}
-    for doc_id, group in sorted((row[0], one) for row, one in zip(rows, groups) if row[0] is not None):
-        names.setdefault(group, doc_id)
+    named = ((group, row[0]) for row, group in zip(rows, groups) if row[0] is not None)
+    names = dict(sorted(named, reverse=True))
     return tuples((row[0], len(own), names.get(one)) for row, own, one in zip(rows, sets, groups))
 
 
@@ -44,7 +43,8 @@ def test_sets_at_the_threshold_share_a_block_in_any_order(shared, percent, seed,
     cut = data.draw(st.integers(0, difference))
     hashes = chance.integers(0, 2**64, shared + difference, np.uint64)
     first, second = np.sort(hashes[: cut + shared]), np.sort(hashes[cut:])
-    assert np.bitwise_count(dense_sketch(first, 128) ^ dense_sketch(second, 128)).sum() <= difference
+    differing_bits = dense_sketch(first, 128) ^ dense_sketch(second, 128)
+    assert np.bitwise_count(differing_bits).sum() <= difference
 
     # In the worst order, the blocks that they share come last.
     blocks = {band: (spare, set(keys)) for band, spare, keys in similarity.blocks(first)}

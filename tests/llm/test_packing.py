@@ -89,7 +89,7 @@ def test_odd_rows_end_up_whole_in_the_sequences(spark):
 
 
 def test_no_rows_give_no_pieces(spark):
-    assert queries.packing_plan(documents(spark, [])).isEmpty()
+    assert packing.pack(queries.training_pieces(documents(spark, []))).isEmpty()
 
 
 def test_the_query_packs_every_piece_once(spark):

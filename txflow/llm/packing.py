@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from txflow.llm.batches import Batches, binary_column, bounded, id_field, offsets_of
-from txflow.llm.columns import unwrapped, whole_text, wrapped
+from txflow.llm.columns import broadcast_if_small, unwrapped, whole_text, wrapped
 from txflow.llm.tokens import BATCH_BYTES, Encoding
 from txflow.sources.scratch import Scratch, materialize
 
@@ -85,11 +85,14 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         F.when(opens, capacity - F.col("size")).otherwise(F.col("size")).alias("size"),
         F.array().cast("array<long>").alias("taken"),
     )
-    placed = rows.join(_placements(entries.where("size > 0"), capacity), "id", "left")
+    placements = _placements(entries.where("size > 0"), capacity)
+    placed = rows.select("id", "size").join(placements, "id", "left")
     placed = placed.withColumn("sequence_id", F.coalesce("sequence_id", own_sequence))
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "id")
     offset = F.sum("size").over(in_sequence) - F.col("size")
-    return unwrapped(placed, sequence_id=F.col("sequence_id"), offset=offset)
+    places = materialize(placed.select("id", "sequence_id", offset.alias("offset")))
+    packed = rows.join(broadcast_if_small(places), "id")
+    return unwrapped(packed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -37,14 +37,15 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document goes, in as few training sequences as possible."""
-    return packing_plan(tables.read(spark, sf_dir, "documents"))
+    pieces = training_pieces(tables.read(spark, sf_dir, "documents"))
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of some documents, with a checksum in place of their ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of some documents under the production tokenizer, with a checksum of their ids."""
     encoding = Encoding.named(TOKENIZER_FILE, end_id=2)
     pieces = packing.cut_into_pieces(docs, encoding, SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
