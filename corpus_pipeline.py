@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txflow.llm import decontamination, lines, near_duplicates, quality, tables
+from txflow.llm import decontamination, lines, near_duplicates, packing, quality, tables
 from txflow.llm.columns import WORD, unwrapped, wrapped
-from txflow.llm.queries import packing_plan
+from txflow.llm.queries import SEQUENCE_TOKENS, training_pieces
 from txflow.llm.sketches import Similarity
 from txflow.sources.scratch import Scratch
 
@@ -46,8 +46,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of each document, with its place in a training sequence."""
-    return packing_plan(docs)
+    """One row for each piece of each document, with its ids and its place in a sequence.
+
+    ``packing.assemble`` turns these rows into the training sequences themselves.
+    """
+    return packing.pack(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
