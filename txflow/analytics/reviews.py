@@ -12,6 +12,7 @@ from txflow.operators.frames import join_groups
 from txflow.operators.ordered import OrderedGroups
 from txflow.operators.transactions import labels, review_status
 from txflow.policy import DEFAULT_POLICY, Policy
+from txflow.sources.scratch import materialize
 
 
 def pending_reviews(
@@ -110,11 +111,11 @@ def stratified_sample(transactions: DataFrame, size: int = 20, seed: int = 0) ->
     order or partitioning. Each task passes on no more than ``size`` rows of a stratum.
     """
     stratum = ["region", "risk_score"]
+    shown = ["transaction_id", "event_ts", "amount_usd"]
+    transactions = materialize(transactions.select(*stratum, *shown))
     lot = F.xxhash64(F.lit(seed), "transaction_id")
     place = F.row_number().over(Window.partitionBy(*stratum).orderBy(lot, "transaction_id"))
     drawn = transactions.withColumn("place", place).where(F.col("place") <= size)
     sizes = transactions.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     weight = (F.col("stratum_size") / F.least("stratum_size", F.lit(size))).alias("weight")
-    return join_groups(drawn, sizes, stratum).select(
-        *stratum, "stratum_size", weight, "transaction_id", "event_ts", "amount_usd"
-    )
+    return join_groups(drawn, sizes, stratum).select(*stratum, "stratum_size", weight, *shown)
