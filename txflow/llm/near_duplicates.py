@@ -136,7 +136,7 @@ def _neighbourhoods(texts: DataFrame, similarity: Similarity, scratch: Scratch)
     commonest_first = Window.partitionBy("route", "band").orderBy(F.desc("holders"), "block")
     weight = 1 + F.lit(list(BAND_TOPS))[F.max("band").cast("int")] / _SHINGLES_PER_WEIGHT
     return (
-        shared.join(broadcast_if_small(blocks), "block")
+        shared.join(blocks, "block")
         .repartition("route")
         .withColumn("rank", F.dense_rank().over(commonest_first))
         .where("rank > spare")
