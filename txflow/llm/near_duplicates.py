@@ -118,12 +118,14 @@ def _neighbourhoods(texts: DataFrame, similarity: Similarity, scratch: Scratch)
             yield _postings(batch, similarity)
 
     # Nearly all blocks have a single holder, and are dropped here. Of a block that repeats within
-    # a batch, one posting goes to tell the other batches, and the rest are spread.
+    # a batch, one posting goes to tell the other batches, and the rest are spread. The sort makes
+    # a task that is run again form the same batches, and so send each posting the same way.
     lane = F.when(F.col("occurrence") == _LATER, F.col("route"))
     holders = Window.partitionBy("block", lane)
     has_others = F.min("route").over(holders) != F.max("route").over(holders)
     shared = scratch.store(
-        texts.mapInArrow(sketch, "block long, route long, band long, spare long, occurrence byte")
+        texts.sortWithinPartitions("route")
+        .mapInArrow(sketch, "block long, route long, band long, spare long, occurrence byte")
         .withColumn("is_shared", has_others | (F.col("occurrence") != _ALONE))
         .where("is_shared")
         .select("block", "route", "band", "spare")
