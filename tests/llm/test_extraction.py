@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -98,11 +99,23 @@ def test_odd_rows_clashing_columns_and_empty_tables(spark):
     assert extract_text(pages.limit(0)).isEmpty()
 
 
-def test_the_query_returns_the_article_of_each_sample_page(spark):
-    def article(page: str) -> str:
-        parts = re.split("<[^>]*>", page.split("<article>")[1].split("</article>")[0])
-        return "\n".join(filter(None, (" ".join(html.unescape(one).split()) for one in parts)))
+def article(page: str) -> str:
+    parts = re.split("<[^>]*>", page.split("<article>")[1].split("</article>")[0])
+    return "\n".join(filter(None, (" ".join(html.unescape(one).split()) for one in parts)))
+
+
+def test_the_rules_alone_find_most_of_each_sample_article(spark):
+    found, wanted, right = 0, 0, 0
+    for row in tables.read(spark, corpus.sample_folder("sf0.01"), "pages").collect():
+        unmarked = re.sub("</?article>", "", row.html)
+        unmarked = re.sub("<(/?)(nav|footer|div)[^>]*>", r"<\1div>", unmarked)
+        got, expected = (Counter(text.split()) for text in (main_text(unmarked), article(row.html)))
+        found, wanted = found + got.total(), wanted + expected.total()
+        right += (got & expected).total()
+    assert right > 0.97 * found and right > 0.8 * wanted
 
+
+def test_the_query_returns_the_article_of_each_sample_page(spark):
     folder = corpus.sample_folder("sf0.01")
     pages = tables.read(spark, folder, "pages").collect()
     expected = [(one.page_id, one.url, article(one.html), len(article(one.html))) for one in pages]

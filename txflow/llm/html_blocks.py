@@ -21,6 +21,7 @@ _UNSEEN = frozenset(
     video""".split()
 )
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
+_WHOLE_PAGE = frozenset(("", "html", "body"))
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 
 # The words by which classes, ids and roles commonly name furniture, and the article.
@@ -138,15 +139,28 @@ def _articles(root: Element, inner: list[Element], in_furniture: set[Element]) -
         if not element.is_furniture
         and (element.has_headline or (element not in in_furniture and element.weight > 0))
     ]
-    weighty = [element for element in offered if 3 * element.weight >= root.weight > 0]
-    around_headline = [one for one in weighty if one.has_headline and one not in in_furniture]
+    weighty = [element for element in offered if 2 * element.weight > root.weight]
+    densest = _densest([element for element in offered if element not in in_furniture], root)
+    around_headline = densest
+    while around_headline.parent and not around_headline.has_headline:
+        around_headline = around_headline.parent
     signs = (
         [one for one in offered if one.tag == "article" and one.has_headline],
-        [one for one in weighty if one.tag == "article"],
-        [one for one in around_headline[-1:] if one.tag not in ("html", "body")],
-        [one for one in offered if one.is_named_article and 2 * one.weight > root.weight][-1:],
+        [one for one in offered if one.tag == "article" and 3 * one.weight >= root.weight],
+        [around_headline],
+        [one for one in weighty if one.is_named_article][-1:],
+        [one for one in weighty if one is densest],
     )
-    return set(next(filter(None, signs), ()))
+    parts_of_the_page = ({one for one in sign if one.tag not in _WHOLE_PAGE} for sign in signs)
+    return next(filter(None, parts_of_the_page), set())
+
+
+def _densest(elements: list[Element], root: Element) -> Element:
+    """The element whose own paragraphs hold the most text."""
+    weights = Counter({root: 0})
+    for element in elements:
+        weights[element.parent] += element.weight if element.tag == "p" else 0
+    return max(weights, key=weights.get)
 
 
 class _Segmenter(HTMLParser):
