@@ -45,10 +45,18 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without the hidden ones that Spark skips too."""
-        if not self.exists():
-            return []
-        found = (item.getPath().getName() for item in self.file_system.listStatus(self.hadoop_path))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(self._visible_names())
+
+    def has_entries(self) -> bool:
+        """Whether ``names`` would give any. It stops at the first, however full the folder is."""
+        return any(self._visible_names())
+
+    def _visible_names(self) -> Iterator[str]:
+        listing = self.file_system.listStatusIterator(self.hadoop_path) if self.exists() else None
+        while listing and listing.hasNext():
+            name = listing.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
 
     def relative(self, uris: list[str]) -> list[str]:
         """File addresses as Spark reports them, as sorted paths below this folder."""

@@ -179,7 +179,7 @@ class FolderTopic:
         """The end offsets, as the last publication noted them, or else from a scan."""
         if notes := self._count_notes(spark):
             return dict.fromkeys(range(self.partitions), self._note(spark, notes - 1).read_json())
-        return end_offsets(self.read(spark)) if Location(spark, self.path).names() else {}
+        return end_offsets(self.read(spark)) if Location(spark, self.path).has_entries() else {}
 
     def _note(self, spark: SparkSession, number: int) -> Location:
         return Location(spark, f"{self.path}/_ends/{number:09}.json")

@@ -165,7 +165,7 @@ class Job:
     def _start(self, sink: Sink) -> StreamingQuery:
         checkpoint = f"{self.checkpoint_dir}/{sink.name}"
         is_new = not Location(self.spark, f"{checkpoint}/offsets").exists()
-        if is_new and sink.log and Location(self.spark, sink.log).names():
+        if is_new and sink.log and Location(self.spark, sink.log).has_entries():
             # Spark would take the new batches for those that the log lists, and silently skip them.
             raise ValueError(f"{sink.log} is from another checkpoint than {checkpoint}")
         writer = sink.writer.option("checkpointLocation", checkpoint).queryName(checkpoint)

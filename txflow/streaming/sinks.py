@@ -79,7 +79,7 @@ def batchwise_sink(
                 step(batch).write.parquet(draft.path)
 
     def read() -> DataFrame:
-        if folder.names():
+        if folder.has_entries():
             return spark.read.parquet(path).drop("delivery")
         return step(no_rows(spark, rows.schema))
 
