@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, tuples
 from txflow.llm import columns, queries, tables
-from txflow.llm.near_duplicates import drop_near_duplicates, link_groups
+from txflow.llm.near_duplicates import drop_near_duplicates, link_groups, link_pairs
 from txflow.llm.sketches import Similarity, dense_sketch
 
 
@@ -72,14 +72,28 @@ def test_groups_equal_those_of_all_pairs(spark, similarity, chunk_size, uncoales
     short = ["a b", "A  b", "a b c", "b a", "x x x x x x", "x x x x x x x x", "x x"]
     rows = list(enumerate([*around_the_threshold, *chain, *growing, *quoting, *short]))
     found = link_groups(documents(spark, rows), similarity, chunk_size)
-    assert tuples(found) == all_pairs(rows, similarity)
+    assert tuples(found.drop("copy_of")) == all_pairs(rows, similarity)
+
+
+def test_pairs_list_every_link_between_the_first_copies(spark):
+    texts = [edited(prose(1, 100), range(mark % 7, 100, 99 - 2 * mark), mark) for mark in range(40)]
+    sets = enumerate(shingle_set(text, 5) for text in texts)
+    expected = [
+        (one, other, len(first & second) / len(first | second))
+        for (one, first), (other, second) in itertools.combinations(sets, 2)
+        if 5 * len(first & second) >= 4 * len(first | second)
+    ]
+    docs = documents(spark, enumerate([*texts, texts[3], None, ""]))
+    assert 10 < len(expected) < 400
+    assert tuples(link_pairs(docs, chunk_size=7)) == tuples(expected)
+    assert tuples(link_groups(docs).where("copy_of != doc_id"), "doc_id", "copy_of") == [(40, 3)]
 
 
 def test_odd_rows_and_clashing_columns(spark):
     long_twin = edited(prose(7, 60_000), range(0, 60_000, 100), "")
     rows = [*ODD_ROWS, (20, long_twin), (21, prose(6)), (None, prose(8)), (None, prose(8))]
     docs = corpus.with_clashes(documents(spark, rows), "route", "first_id", "component_id")
-    assert tuples(link_groups(docs)) == all_pairs(rows, Similarity())
+    assert tuples(link_groups(docs).drop("copy_of")) == all_pairs(rows, Similarity())
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -9,7 +9,7 @@
 4. Texts that reach the anchor are connected across chunks already. Only the strays that don't are
    compared with the other chunks, a pair of chunks to a task.
 
-So no link that matters to a group is lost, yet pairs are never listed, and a flood of near copies
+So no link that matters to a group is lost, yet no pairs are listed, and a flood of near copies
 takes linear work. Work is quadratic, but still spread, only among texts that just fail to link.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from txflow.llm.batches import Batches, bounded
 from txflow.llm.columns import WORD, broadcast_if_small, fingerprint, whole_text, wrapped
-from txflow.llm.sketches import BAND_TOPS, Similarity
+from txflow.llm.sketches import BAND_TOPS, Similarity, SketchedSets
 from txflow.operators.graphs import connected_components
 from txflow.sources.scratch import Scratch, materialize
 
@@ -41,8 +41,10 @@ _ALONE, _FIRST, _LATER = 0, 1, 2
 def link_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), chunk_size: int = 500
 ) -> DataFrame:
-    """For each row, its ``doc_id``, ``n_shingles``, and the smallest id it is linked to, itself
-    included, as ``component_id``. ``chunk_size`` bounds a task's memory and changes no result.
+    """For each row, its ``doc_id``, ``n_shingles``, ``component_id`` and ``copy_of``.
+
+    The last two are the smallest id that links lead to, and the smallest with the very same text.
+    ``chunk_size`` bounds a task's memory and changes no result.
 
     Words are split at ASCII white space, with A to Z in lower case, and texts are read whole. A
     text that is null or without words links to nothing, not even to its like. A null id links
@@ -54,15 +56,58 @@ def link_groups(
     def set_size(texts: pa.Array) -> pa.Array:
         return pa.array((len(similarity.shingles(text.as_py())) for text in texts), pa.int64())
 
-    groups = _groups(docs, similarity, chunk_size).select("vertex", "first_id")
+    groups = _groups(docs, similarity, chunk_size).drop("first_vertex")
     size = set_size(whole_text().cast("binary")).alias("n_shingles")
     return (
         docs.select("doc_id", size, _vertex())
         .join(broadcast_if_small(groups), "vertex", "left")
-        .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("component_id"))
+        .select(
+            "doc_id",
+            "n_shingles",
+            F.coalesce("first_id", "doc_id").alias("component_id"),
+            F.coalesce("copy_of", "doc_id").alias("copy_of"),
+        )
     )
 
 
+def link_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), chunk_size: int = 500
+) -> DataFrame:
+    """Every link between two different texts: ``doc_id``, ``other_id`` and their ``jaccard``.
+
+    Each text is represented by its smallest id, which ``link_groups`` gives its copies as
+    ``copy_of``, and odd rows are treated as there. Unlike the groups, this result is quadratic
+    in the size of a family of near copies.
+    """
+
+    def list_links(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("doc_id", "ascending"), ("vertex", "ascending")])
+        links = np.fromiter(_sketched(tile, similarity).links(), "i8, i8, f8")
+        ends = [tile[key].take(links[end]) for end in ("f0", "f1") for key in ("vertex", "doc_id")]
+        names = ["vertex", "doc_id", "other_vertex", "other_id", "jaccard"]
+        return pa.table([*ends, pa.array(links["f2"])], names)
+
+    with Scratch(docs.sparkSession) as scratch:
+        members = scratch.store(_neighbourhoods(_routed(docs).drop("doc_id"), similarity, scratch))
+        wanted = _routed(docs).join(broadcast_if_small(members.select("route")), "route", "semi")
+        texts = wanted.groupBy("route", "text", _vertex()).agg(F.min("doc_id").alias("doc_id"))
+        texts = scratch.store(texts)
+        strays = {"is_stray": F.lit(True), "label": F.col("vertex")}
+        tiles = _tiles(members.join(texts, "route").withColumns(strays), chunk_size, scratch)
+        id_type = dict(texts.dtypes)["doc_id"]
+        links = (
+            tiles.join(texts, "vertex")
+            .select("neighbourhood", F.explode("tiles").alias("tile"), "vertex", "doc_id", "text")
+            .groupBy("neighbourhood", "tile")
+            .applyInArrow(
+                list_links,
+                f"vertex binary, doc_id {id_type}, other_vertex binary, other_id {id_type},"
+                " jaccard double",
+            )
+        )
+        return materialize(links.distinct().drop("vertex", "other_vertex"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), chunk_size: int = 500
 ) -> DataFrame:
@@ -86,11 +131,16 @@ def _vertex() -> Column:
     return fingerprint(whole_text()).alias("vertex")
 
 
+def _routed(docs: DataFrame) -> DataFrame:
+    """A short hash routes a text to its neighbourhoods. A collision only adds a candidate."""
+    text = whole_text()
+    return docs.select("doc_id", F.xxhash64(text).alias("route"), text.alias("text"))
+
+
 def _groups(docs: DataFrame, similarity: Similarity, chunk_size: int) -> DataFrame:
     """Each ``vertex`` in a group of several rows, with that group's first id and first vertex."""
     with Scratch(docs.sparkSession) as scratch:
-        # A short hash routes a text to its neighbourhoods. A collision only adds a candidate.
-        texts = docs.select(F.xxhash64(whole_text()).alias("route"), whole_text().alias("text"))
+        texts = _routed(docs).drop("doc_id")
         members = scratch.store(_neighbourhoods(texts, similarity, scratch))
         components = connected_components(_links(texts, members, similarity, chunk_size, scratch))
 
@@ -107,7 +157,7 @@ def _groups(docs: DataFrame, similarity: Similarity, chunk_size: int) -> DataFra
             first["doc_id"].alias("first_id"), first["vertex"].alias("first_vertex")
         )
         named = linked.join(broadcast_if_small(scratch.store(firsts)), "component")
-        return materialize(named.select("vertex", "first_id", "first_vertex"))
+        return materialize(named.withColumnRenamed("doc_id", "copy_of").drop("component"))
 
 
 def _neighbourhoods(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -207,8 +257,8 @@ def _tiles(rows: DataFrame, chunk_size: int, scratch: Scratch) -> DataFrame:
     """Chunk the strays and the others anew, and pair each chunk of strays with every chunk."""
     is_stray, stray_chunks, other_chunks = map(F.col, ("is_stray", "stray_chunks", "other_chunks"))
     sizes = rows.groupBy("neighbourhood").agg(
-        F.ceil(F.sum(F.when(is_stray, F.col("weight"))) / chunk_size).alias("stray_chunks"),
-        F.ceil(F.sum(F.when(~is_stray, F.col("weight"))) / chunk_size).alias("other_chunks"),
+        F.ceil(F.sum(is_stray.cast("int") * F.col("weight")) / chunk_size).alias("stray_chunks"),
+        F.ceil(F.sum((~is_stray).cast("int") * F.col("weight")) / chunk_size).alias("other_chunks"),
     )
     lot, all_chunks = F.xxhash64("vertex"), stray_chunks + other_chunks
     own = F.when(is_stray, F.pmod(lot, stray_chunks))
@@ -225,6 +275,10 @@ def _tiles(rows: DataFrame, chunk_size: int, scratch: Scratch) -> DataFrame:
     )
 
 
+def _sketched(tile: pa.Table, similarity: Similarity) -> SketchedSets:
+    return SketchedSets((text.as_py() for text in tile["text"].cast(pa.binary())), similarity)
+
+
 def _connected(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Within each tile, merge the labels of linked texts into their lowest vertex.
 
@@ -233,9 +287,8 @@ def _connected(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
     def connect(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("vertex")
-        sets = [similarity.shingles(text.as_py()) for text in tile["text"].cast(pa.binary())]
         known = pc.dictionary_encode(tile["label"].combine_chunks()).indices.to_numpy()
-        labels = similarity.connect(sets, known)
+        labels = _sketched(tile, similarity).connect(known)
         _, lowest, group = np.unique(labels, return_index=True, return_inverse=True)
         anchors = labels[tile["is_anchor"].to_numpy()]
         is_stray = labels != (anchors[0] if len(anchors) else labels)

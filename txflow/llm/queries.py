@@ -50,8 +50,8 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group, where nine tenths of their three-word shingles link two."""
-    similarity = Similarity(words=3, percent=90)
-    return near_duplicates.link_groups(tables.read(spark, sf_dir, "documents"), similarity)
+    docs = tables.read(spark, sf_dir, "documents")
+    return near_duplicates.link_groups(docs, Similarity(words=3, percent=90)).drop("copy_of")
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ The dense one is folded to a few bits per shingle, for quick comparison.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -80,26 +80,51 @@ class Similarity:
         """The largest symmetric difference at which two sets of this total size still link."""
         return total_size * (100 - self.percent) // (100 + self.percent)
 
-    def connect(self, sets: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-        """Merge the labels of all sets that link. Sets that already share a label aren't compared.
 
-        The Hamming distance of the dense sketches rules out most pairs; the rest are verified.
-        """
-        sizes, labels = np.array(list(map(len, sets))), labels.copy()
-        width = 64 * (self.max_difference(2 * int(sizes.max())) // 4 + 1)
-        sketches = np.stack([dense_sketch(shingles, width) for shingles in sets])
-        for one, shingles in enumerate(sets):
-            others = np.flatnonzero(labels[:one] != labels[one])
-            distance = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=int)
-            others = others[distance <= self.max_difference(sizes[others] + sizes[one])]
+class SketchedSets:
+    """Some shingle sets that are compared with each other.
+
+    The Hamming distance of their dense sketches rules out most pairs, and the rest are verified.
+    """
+
+    def __init__(self, texts: Iterable[bytes], similarity: Similarity) -> None:
+        self._limit = similarity.max_difference
+        self._sets = list(map(similarity.shingles, texts))
+        self._sizes = np.array(list(map(len, self._sets)))
+        width = 64 * (self._limit(2 * int(self._sizes.max())) // 4 + 1)
+        self._sketches = np.stack([dense_sketch(shingles, width) for shingles in self._sets])
+
+    def links(self) -> Iterator[tuple[int, int, float]]:
+        """The numbers of each two sets that link, the lower first, and their Jaccard index."""
+        for one in range(len(self._sets)):
+            for other in self._close(one, np.arange(one)):
+                if index := self._verified(one, other):
+                    yield int(other), one, index
+
+    def connect(self, labels: np.ndarray) -> np.ndarray:
+        """Merge the labels of all sets that link. Sets that share a label aren't compared."""
+        labels = labels.copy()
+        for one in range(len(self._sets)):
+            others = self._close(one, np.flatnonzero(labels[:one] != labels[one]))
             while len(others):
                 other, others = others[0], others[1:]
-                difference = len(np.setxor1d(shingles, sets[other], assume_unique=True))
-                if difference <= self.max_difference(sizes[one] + sizes[other]):
+                if self._verified(one, other):
                     labels[labels == labels[one]] = labels[other]
                     others = others[labels[others] != labels[one]]
         return labels
 
+    def _close(self, one: int, others: np.ndarray) -> np.ndarray:
+        differing = np.bitwise_count(self._sketches[others] ^ self._sketches[one])
+        limits = self._limit(self._sizes[others] + self._sizes[one])
+        return others[differing.sum(axis=1, dtype=int) <= limits]
+
+    def _verified(self, one: int, other: int) -> float | None:
+        """The Jaccard index of two sets, if they link."""
+        difference = len(np.setxor1d(self._sets[one], self._sets[other], assume_unique=True))
+        total = int(self._sizes[one] + self._sizes[other])
+        is_link = difference <= self._limit(total)
+        return (total - difference) / (total + difference) if is_link else None
+
 
 def dense_sketch(shingles: np.ndarray, width: int) -> np.ndarray:
     """The parity sketch of ``width`` bits, a multiple of 64."""
