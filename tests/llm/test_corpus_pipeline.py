@@ -48,7 +48,7 @@ def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tmp_path):
         docs = materialize(stage(spark, docs, str(tmp_path)))
         assert docs.dtypes == odd.dtypes and set(docs.collect()) <= set(odd.collect())
     first_pieces = pack(spark, docs, str(tmp_path)).where("piece = 0")
-    assert tuples(first_pieces, "doc_id") == tuples([(-7,), (4,), (5,), (5,), (None,)])
+    assert tuples(first_pieces, "doc_id") == tuples([(-7,), (4,), (5,), (5,), (2**62,), (None,)])
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
