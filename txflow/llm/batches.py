@@ -28,6 +28,8 @@ def bounded(
             stop = min(max(fitting, start + 1), start + max_rows)
             yield batch.slice(start, stop - start)
             start = stop
+    # The worker outlives the task, and would otherwise idle with all that its slices needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
