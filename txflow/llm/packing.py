@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from txflow.llm.batches import Batches, binary_column, bounded, id_field, offsets_of
-from txflow.llm.columns import broadcast_if_small, unwrapped, whole_text, wrapped
+from txflow.llm.columns import unwrapped, whole_text, wrapped
 from txflow.llm.tokens import BATCH_BYTES, Encoding
 from txflow.sources.scratch import Scratch, materialize
 
@@ -90,8 +90,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     placed = placed.withColumn("sequence_id", F.coalesce("sequence_id", own_sequence))
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "id")
     offset = F.sum("size").over(in_sequence) - F.col("size")
-    places = materialize(placed.select("id", "sequence_id", offset.alias("offset")))
-    packed = rows.join(broadcast_if_small(places), "id")
+    packed = rows.join(placed.select("id", "sequence_id", offset.alias("offset")), "id")
     return unwrapped(packed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
