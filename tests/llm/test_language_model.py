@@ -68,7 +68,7 @@ def test_the_recursions_equal_sums_over_all_paths():
 
 def test_partitions_add_up_through_a_tree(spark):
     numbers = spark.range(0, 1_000, numPartitions=80)
-    total = summed(numbers, lambda batches: np.array([sum(len(batch) for batch in batches), 0]))
+    total = summed(numbers, lambda batches: np.array([sum(map(len, batches)), 0]), (2,), np.int64)
     assert total.tolist() == [1_000, 0]
 
 

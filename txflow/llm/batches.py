@@ -58,10 +58,10 @@ def id_field(rows: DataFrame) -> str:
     return f"doc_id {rows.select('doc_id').dtypes[0][1]}"
 
 
-def summed(stored: DataFrame, partial: Callable[[Batches], np.ndarray]) -> np.ndarray:
+def summed(
+    stored: DataFrame, partial: Callable[[Batches], np.ndarray], shape: tuple[int, ...], dtype: type
+) -> np.ndarray:
     """The sum of the array that ``partial`` gives for each partition, added up in a tree."""
-    total = partial([])
-    shape, dtype = total.shape, total.dtype
 
     def emit(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"sum": [partial(batches).tobytes()]})
@@ -78,4 +78,5 @@ def summed(stored: DataFrame, partial: Callable[[Batches], np.ndarray]) -> np.nd
     while tasks > 1:
         tasks = math.ceil(tasks / _FAN_IN)
         sums = sums.repartition(tasks).mapInArrow(add, "sum binary")
-    return sum((np.frombuffer(part, dtype).reshape(shape) for (part,) in sums.collect()), total)
+    total = sums.collect()
+    return np.frombuffer(total[0].sum, dtype).reshape(shape) if total else np.zeros(shape, dtype)

@@ -132,7 +132,7 @@ def _search(
     block = passages.toArrow().combine_chunks()
 
     def search(batches: Batches) -> Iterator[pa.RecordBatch]:
-        index = PassageIndex(block["words"].combine_chunks(), space)
+        index = PassageIndex(block["words"].combine_chunks(), fetch_space())
         sought = [
             SoughtPassage(*(np.frombuffer(part, np.uint32).tolist() for part in parts), criteria)
             for parts in zip(block["words"].to_pylist(), block["answer"].to_pylist())
@@ -153,7 +153,8 @@ def _search(
 
     item_type = dict(passages.dtypes)["item_id"]
     schema = f"key binary, item_id {item_type}, share double, cosine double, word long"
-    return materialize(texts.mapInArrow(search, schema))
+    with space.shared(texts.sparkSession) as fetch_space:
+        return materialize(texts.mapInArrow(search, schema))
 
 
 class PassageIndex:

@@ -191,7 +191,7 @@ def _expected_counts(
             total += np.append(*model.expected_counts(symbols, offsets, segment))
         return total
 
-    total = summed(sequences, partial)
+    total = summed(sequences, partial, (model.table.size + 1,), np.float64)
     return total[:-1].reshape(model.table.shape), total[-1]
 
 

@@ -11,11 +11,14 @@ import re
 import string
 import unicodedata
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txflow.llm.batches import Batches, bounded, flattened, offsets_of, summed
 
@@ -62,15 +65,15 @@ class LatentSpace:
         idf = np.log((total[_PADDING] + 2) / (total + 1)).astype(np.float32)
         idf[_PADDING] = 0
 
-        chance = np.random.default_rng(seed)
+        weighted = (
+            words.select("words", F.lit(1 / max(int(counts[_PADDING]), 1)).alias("weight"))
+            for words, counts in zip(collections, frequencies)
+        )
+        texts, chance = reduce(DataFrame.union, weighted), np.random.default_rng(seed)
         basis = chance.standard_normal((terms, rank + _OVERSAMPLING), np.float32)
         for _ in range(passes):
             basis *= idf[:, None]
-            product = sum(
-                cls(idf, basis)._gram_product(words) / max(int(counts[_PADDING]), 1)
-                for words, counts in zip(collections, frequencies)
-            )
-            basis, variances = _left_singular(product)
+            basis, variances = _left_singular(cls(idf, basis)._gram_product(texts))
         # The leading directions, which mostly tell the language, are damped to the typical one.
         typical = np.median(variances[variances >= 1e-4 * variances[0]]) + 1e-30
         basis *= np.sqrt(typical / np.maximum(variances, typical))
@@ -80,17 +83,28 @@ class LatentSpace:
         """The latent vector of each row of terms, and the sum of its words' squared weights."""
         return _row_sums(self.vectors, passages), np.square(self.idf)[passages].sum(axis=1)
 
-    def _gram_product(self, words: DataFrame) -> np.ndarray:
-        """Aᵀ A times this space's basis, where A has a row of unit weight for each passage."""
+    @contextmanager
+    def shared(self, spark: SparkSession) -> Iterator[Callable[[], LatentSpace]]:
+        """A function that gives tasks this space, whose copies are freed on leaving the block."""
+        copies = spark.sparkContext.broadcast((self.idf, self.vectors))
+        yield lambda: LatentSpace(*copies.value)
+        copies.destroy()
+
+    def _gram_product(self, texts: DataFrame) -> np.ndarray:
+        """Aᵀ A times this space's basis. A has a row per passage, whose square is ``weight``."""
 
         def partial(batches: Batches) -> np.ndarray:
-            total = np.zeros_like(self.vectors)
-            for passages in _stored_passages(batches, len(self.idf)):
-                latent, energy = self.project(passages)
-                _add_to_terms(total, passages, latent / energy[:, None])
-            return total * self.idf[:, None]
+            space = fetch_space()
+            total = np.zeros_like(space.vectors)
+            for batch in bounded(batches, "words", _BATCH_BYTES):
+                passages, firsts = passages_of(*flattened(batch["words"], "uint32"), len(space.idf))
+                weights = np.repeat(batch["weight"].to_numpy(), np.diff(firsts)).astype(np.float32)
+                latent, energy = space.project(passages)
+                _add_to_terms(total, passages, latent * (weights / energy)[:, None])
+            return total * space.idf[:, None]
 
-        return summed(words.select("words"), partial)
+        with self.shared(texts.sparkSession) as fetch_space:
+            return summed(texts, partial, self.vectors.shape, np.float32)
 
 
 def passages_of(words: np.ndarray, offsets: np.ndarray, terms: int) -> tuple[np.ndarray, ...]:
@@ -121,22 +135,18 @@ def _left_singular(tall: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tall @ (directions[:, ::-1] * scales).astype(np.float32), values
 
 
-def _stored_passages(batches: Batches, terms: int) -> Iterator[np.ndarray]:
-    for batch in bounded(batches, "words", _BATCH_BYTES):
-        yield passages_of(*flattened(batch["words"], "uint32"), terms)[0]
-
-
 def _passage_frequencies(words: DataFrame, terms: int) -> np.ndarray:
     """In how many passages each term occurs. The padding's place has the number of passages."""
 
     def partial(batches: Batches) -> np.ndarray:
         total = np.zeros(terms, np.int64)
-        for passages in _stored_passages(batches, terms):
+        for batch in bounded(batches, "words", _BATCH_BYTES):
+            passages, _ = passages_of(*flattened(batch["words"], "uint32"), terms)
             total += np.bincount(passages[passages != _PADDING], minlength=terms)
             total[_PADDING] += len(passages)
         return total
 
-    return summed(words.select("words"), partial)
+    return summed(words.select("words"), partial, (terms,), np.int64)
 
 
 def _row_sums(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
