@@ -85,6 +85,8 @@ def extreme_tables() -> dict[str, list[dict]]:
         rows.append(record(f"{day} refund", **at_the_time, **refund))
     rows.append(record("last", timestamp=f"{days[-1]}T01:00:00Z"))
     tables["txn_records"] += rows
+    clients = ({"build": 7}, {"build": "7"}, {"build": 7.0}, {"build": 2**63}, '{"build": 7}', [])
+    rows += [record("newer", entry_mode=17, client=client) for client in clients]
     tables["raw_messages"] += [
         message(row, offset, timestamp=at(1_500)) for offset, row in enumerate(rows, 70_000)
     ]

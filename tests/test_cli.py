@@ -93,13 +93,13 @@ def test_a_follower_prints_each_message_once(txflow, table):
     assert txflow("follow", "--once") == []
 
 
-def test_a_follower_waits_for_its_limit_and_then_ends(txflow, table):
+def test_a_follower_ends_at_its_limit_and_resumes_there(txflow, table):
     txflow("publish", table)
-    (first,) = txflow("follow", "--limit", 1)
-    start = json.dumps({json.loads(first)["partition"]: 1})
-    assert field("offset", txflow("follow", "--start", start, "--limit", 2)) == [1, 2]
     assert txflow("follow", "--start", "latest", "--once") == []
-    assert field("offset", txflow("follow", "--once")) == [0, 1, 2, 3]
+    txflow("publish", table)
+    assert field("offset", txflow("follow", "--limit", 1)) == [4]
+    assert field("offset", txflow("follow", "--limit", 2)) == [5, 6]
+    assert field("offset", txflow("follow", "--once")) == [7]
 
 
 def test_undecodable_bytes_can_be_shown(txflow, tmp_path):

@@ -13,12 +13,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward import write_feed
-from tests.building import Feed, message, plain, record
+from tests.building import Feed, message, plain, record, records
 from tests.comparing import values_of
 from txflow.plans.recovery.queries import stream_job_restart
 from txflow.settings import Settings
 from txflow.sources.topics import LATEST, FolderTopic
 from txflow.streaming import outputs
+from txflow.streaming.handover import hand_over
 from txflow.streaming.job import Job
 from txflow.streaming.progress import ProgressLog
 from txflow.streaming.sinks import parquet_sink
@@ -183,3 +184,14 @@ def test_the_restart_rehearsal_shows_a_letter_that_was_published_twice(spark, tm
     with patch.object(FolderTopic, "publish", twice):
         stored = stream_job_restart(spark, data_dir)
     assert values_of(stored, "offset", "output", "run_number") == [(7, "dlq", 1)] * 2
+
+
+def test_a_restarted_handover_doubles_neither_history_nor_messages(spark, feed):
+    history = records(spark, record("old"), record("both", region=""))
+    feed.send(record("both", region=None), record("both", amount=5.0), record("new"))
+    feed.job.run(*hand_over(feed.job, history))
+    feed.forget_last_commit("continued")
+    feed.job.run(*hand_over(feed.job, history))
+    stored = spark.read.parquet(feed.job.path_of("continued"))
+    assert values_of(stored.where("origin = 'history'"), "transaction_id") == ["both", "old"]
+    assert values_of(stored.where("origin = 'stream'"), "offset") == [1, 2]

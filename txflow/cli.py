@@ -96,6 +96,10 @@ def build_parser() -> ArgumentParser:
     option("table", help="a Parquet table of transaction records")
     option("folder", help="where to keep the tables 'enriched' and 'rejects'")
 
+    option = subcommand(commands.handover).add_argument
+    option("table", help="a Parquet table of transaction records")
+    option("--once", action="store_true", help=_ONCE_HELP)
+
     subcommand(commands.redrive)
     subcommand(commands.audit)
 

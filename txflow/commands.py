@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
@@ -16,21 +17,19 @@ from txflow.maintenance import compaction, detail, merges
 from txflow.maintenance.readers import commit_table, resume_groups
 from txflow.maintenance.redrive import Redrive
 from txflow.models.fraud import FraudModel, train_and_test
-from txflow.operators.frames import no_rows
 from txflow.operators.messages import encode_rows, first_messages, inspect_messages
 from txflow.operators.transactions import labelled_transactions
 from txflow.plans.catalog import QUERIES
 from txflow.settings import Settings
 from txflow.sources.files import Location
 from txflow.sources.inputs import Inputs, read_table
-from txflow.sources.scratch import new_folder
 from txflow.sources.tables import Table, replaced_folders
 from txflow.sources.topics import Position
-from txflow.streaming import monitors
+from txflow.streaming import follower, monitors
 from txflow.streaming import outputs as main_outputs
+from txflow.streaming.handover import hand_over
 from txflow.streaming.job import Job
 from txflow.streaming.progress import ProgressLog
-from txflow.streaming.sinks import Sink
 
 # The outputs of the streaming job, by the name of their table or topic and of their checkpoint.
 OUTPUTS = {
@@ -83,6 +82,7 @@ def stream(
     if "fraud_scores" in outputs and not model:
         raise SystemExit("the output 'fraud_scores' needs --model")
     options = {
+        "enriched": {"added_fields": settings.added_fields},
         "dlq": {"keep_payload": keep_payload},
         "converted": {"read_quotes": lambda: read_table(spark, quotes, schemas.FX_QUOTE)},
         "fraud_scores": {"model": FraudModel.load(model) if model else None},
@@ -136,29 +136,15 @@ def follow(
 ) -> None:
     """Print a topic's messages as they arrive, from where the last such run stopped.
 
-    A run with a start or a limit is a look on its own, which neither uses nor moves that position.
+    The start counts for the very first run only.
     """
     source = settings.topic(topic or settings.kafka_topic_raw)
     job = _job(spark, settings, once)
-    is_a_look = start is not None or limit
-    checkpoints = new_folder(spark, "follow") if is_a_look else f"{job.checkpoint_dir}/follow"
-    job = replace(job, source=source, checkpoint_dir=f"{checkpoints}/{source.name}")
+    job = replace(job, source=source, checkpoint_dir=f"{job.checkpoint_dir}/follow/{source.name}")
     if start is not None:
         job = replace(job, start_at=start)
-    printed = 0
-
-    def has_enough() -> bool:
-        return 0 < limit <= printed
-
-    def show(batch: DataFrame, _number: int) -> None:
-        nonlocal printed
-        if not has_enough():
-            wanted = first_messages(batch, limit - printed) if limit else batch
-            printed += _print(inspect_messages(wanted, show_bytes))
-
-    writer = job.messages().writeStream.foreachBatch(show)
-    sink = Sink("printed", writer, lambda: no_rows(spark, schemas.MESSAGE), trigger="2 seconds")
-    job.run(sink, until=has_enough)
+    count = follower.follow(job, lambda rows: _deliver(inspect_messages(rows, show_bytes)), limit)
+    print(f"consumed {count} messages from {source.name}", file=sys.stderr)
 
 
 def resume(spark: SparkSession, settings: Settings, commits: str, topic: str | None) -> None:
@@ -174,6 +160,12 @@ def backfill(spark: SparkSession, settings: Settings, table: str, folder: str) -
     print(f"loaded {loaded} records and quarantined {rejected}")
 
 
+def handover(spark: SparkSession, settings: Settings, table: str, once: bool) -> None:
+    """Load historical records once, and let the stream continue the same detail table."""
+    job = _job(spark, settings, once)
+    job.run(*hand_over(job, read_table(spark, table, schemas.RECORD)))
+
+
 def redrive(spark: SparkSession, settings: Settings) -> None:
     """Send the dead letters that can be repaired back to the input topic, and park the rest."""
     target = settings.topic(settings.kafka_topic_raw)
@@ -260,17 +252,9 @@ def _compacted_table(spark: SparkSession, settings: Settings, path: str | None)
 
 
 def _deliver(rows: DataFrame, save: str | None = None) -> None:
-    """Write a result as Parquet, or else print it."""
+    """Write a result as Parquet, or else print it as JSON lines, one partition at a time."""
     if save:
         rows.write.parquet(save)
-    else:
-        _print(rows)
-
-
-def _print(rows: DataFrame) -> int:
-    """Print rows as JSON lines, one partition at a time, and return their number."""
-    count = 0
+        return
     for (line,) in rows.select(F.to_json(F.struct("*"), {"timeZone": "UTC"})).toLocalIterator():
         print(line)
-        count += 1
-    return count

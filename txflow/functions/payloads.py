@@ -58,6 +58,19 @@ def parse_object(text: Column, schema: StructType) -> Column:
     return _let(_parse_leniently(text, schema), settle)
 
 
+def parse_nested(text: Column, schema: StructType) -> Column:
+    """Like ``parse_object``, for a schema whose fields may be structs in turn."""
+    types = {field.name: field.dataType for field in schema}
+    inner = {name: kind for name, kind in types.items() if isinstance(kind, StructType)}
+    as_texts = parse_object(text, schema_of(**types | dict.fromkeys(inner, StringType())))
+    values = {name: as_texts[name] for name in types}
+    for name, kind in inner.items():
+        # Only an object reads as a map; a string that merely holds one doesn't.
+        as_map = parse_object(text, schema_of(**{name: MapType(StringType(), StringType())}))
+        values[name] = F.when(as_map[name].isNotNull(), parse_nested(values[name], kind))
+    return _pack(values) if inner else as_texts
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one complete JSON value, of any kind.
 

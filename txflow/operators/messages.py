@@ -57,9 +57,10 @@ def decode_messages(
     """One typed row per message: envelope, record fields, ``event_ts`` and ``ingest_ts``.
 
     An unreadable value gives null fields, never an error. Naming fewer ``fields`` lets the parser
-    skip the others, and ``keep_payload`` carries the original bytes along as ``payload``.
+    skip the others. ``keep_payload`` adds the original bytes as ``payload`` and ``payload_key``.
     """
-    payload = [F.col("value").alias("payload")] if keep_payload else []
+    originals = F.col("value").alias("payload"), F.col("key").alias("payload_key")
+    payload = originals if keep_payload else ()
     record = unpack_once(record_of({*fields, "timestamp"}))
     records = messages.select(*envelope(), record, *payload)
     return with_event_time(records).withColumn("ingest_ts", F.current_timestamp())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txflow.analytics.volumes import output_summary
 from txflow.maintenance.detail import backfill
@@ -18,6 +19,7 @@ from txflow.plans.runs import archive_job, stream_at_once
 from txflow.sources.inputs import Inputs
 from txflow.sources.scratch import new_folder
 from txflow.streaming import outputs
+from txflow.streaming.handover import hand_over
 from txflow.streaming.sinks import once_per_position
 
 
@@ -52,6 +54,16 @@ def record_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata_as_text(load.detail.read())
 
 
+def history_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the records, and stream the topic into the same table without doubling any."""
+    job = archive_job(spark, data_dir, "handover")
+    detail, rejects = hand_over(job, Inputs(spark, data_dir).records)
+    job.run(detail, rejects)
+    record = ["transaction_id", "account_id", "event_ts", "processing_date", "region"]
+    shown = ["origin", "partition", "offset", *record, "risk_score", "amount_usd"]
+    return detail.read().select(*shown)
+
+
 def transaction_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job, and summarise its detail table, statistics and dead letters as stored."""
     job = replace(archive_job(spark, data_dir, "job"), decode_once=True)
@@ -76,6 +88,20 @@ def dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata_as_text(letters).drop("ingest_ts")
 
 
+def dead_letter_payload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead-letter the rejects with their original bytes, and recover those from the letters."""
+    job = archive_job(spark, data_dir, "payloads")
+    letters = outputs.dlq(job, keep_payload=True)
+    job.run(letters)
+    key, value = F.unbase64("payload_key"), F.unbase64("payload")
+    return once_per_position(letters.read()).select(
+        *("partition", "offset", "kafka_ts", "message_key", "transaction_id", "dq_reason"),
+        F.hex(key).alias("key_hex"),
+        F.hex(value).alias("value_hex"),
+        F.octet_length(value).cast("long").alias("value_bytes"),
+    )
+
+
 def enriched_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the enriched transactions to a topic, and return its messages, decoded."""
     published = once_per_position(stream_at_once(spark, data_dir, outputs.enriched_topic))

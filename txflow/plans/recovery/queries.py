@@ -8,15 +8,19 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from txflow import schemas
 from txflow.analytics.lateness import late_arrivals
 from txflow.analytics.reconciliation import output_breaks
-from txflow.plans.runs import archive_job, archive_replay
+from txflow.functions.times import micros
+from txflow.operators.transactions import metadata_entry
+from txflow.plans.runs import DELIVERY_PERIOD, archive_job, archive_replay
 from txflow.sources.inputs import Inputs
 from txflow.sources.scratch import materialize, new_folder
-from txflow.sources.topics import LATEST
+from txflow.sources.topics import LATEST, end_offsets, is_from
 from txflow.streaming import outputs
+from txflow.streaming.health import HealthLog
 from txflow.streaming.replay import Replay
 
 # The log time at which the rehearsals of a restart stop the job.
@@ -100,5 +104,41 @@ def stream_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return output_breaks(job.source.read(spark), detail.read(), letters.read())
 
 
+def schema_upgrade_stream(
+    spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT + DELIVERY_PERIOD
+) -> DataFrame:
+    """Restart the detail output with two more fields, and read old and new rows back together."""
+    replay = _interrupted(spark, data_dir, stop_at)
+    narrow = outputs.enriched(replay.job)
+    wide = outputs.enriched(replay.job, "entry_mode string, client struct<build: long>")
+    replay.deliver(0)
+    replay.job.run(narrow)
+    is_new = is_from(end_offsets(narrow.read()))
+    replay.deliver(1)
+    replay.job.run(wide)
+    return wide.read().select(
+        "partition",
+        "offset",
+        (is_new.cast("int") + 1).alias("run_number"),
+        "transaction_id",
+        metadata_entry("schema_version"),
+        "amount_usd",
+        "entry_mode",
+        F.col("client.build").alias("client_build"),
+    )
+
+
+def stream_health_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the statistics stream took in, wrote and kept open at each delivery."""
+    replay = archive_replay(spark, data_dir, "health")
+    health = HealthLog(replay.job)
+
+    def record(period: int, query: StreamingQuery) -> None:
+        health.record(F.timestamp_micros(F.lit(period * micros(DELIVERY_PERIOD))), query)
+
+    replay.run(health.sink, after_each=record)
+    return health.table.read()
+
+
 def _interrupted(spark: SparkSession, data_dir: str, stop_at: datetime) -> Replay:
     return Replay.split_at(Inputs(spark, data_dir).messages, stop_at, new_folder(spark, "restart"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,10 @@ from txflow.operators.messages import decode_rows, encode_rows, first_messages,
 from txflow.operators.transactions import valid_messages
 from txflow.sources.inputs import RAW_TOPIC, Inputs
 from txflow.sources.scratch import new_folder
-from txflow.sources.topics import FolderTopic
+from txflow.sources.tables import Table
+from txflow.sources.topics import LATEST, FolderTopic
+from txflow.streaming.follower import follow
+from txflow.streaming.replay import Replay
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +46,26 @@ def topic_head(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFram
     return head.select(number, "partition", "offset", "kafka_ts", "kafka_key", "value_text")
 
 
+def topic_follow_stream(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+    """Follow a topic from its end, stop after ``limit`` messages, and resume for all the rest."""
+    replay = Replay(Inputs(spark, data_dir).messages, F.lit(0), new_folder(spark, "follow"))
+    job = replace(replay.job, start_at=LATEST)
+    first, second = (Table(spark, job.path_of(f"run-{run}"), schemas.MESSAGE) for run in (1, 2))
+    follow(job, first.append, limit)
+    replay.deliver(0)
+    follow(job, first.append, limit)
+    follow(job, second.append)
+
+    def shown(table: Table, run: int) -> DataFrame:
+        return inspect_messages(table.read(), show_bytes=True).select(
+            *("partition", "offset", "kafka_ts", F.lit(run).alias("run_number"), "status"),
+            F.when(F.col("decodable"), F.col("value_text")).alias("value_text"),
+            "value_hex",
+        )
+
+    return shown(first, 1).union(shown(second, 2))
+
+
 def consumer_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let every reader group catch up, commit its new positions, and return what it read."""
     inputs = Inputs(spark, data_dir)

@@ -52,7 +52,7 @@ ENVELOPE = schema_of(
 
 DECODED = schema_of(ENVELOPE, RECORD, event_ts=TimestampType(), ingest_ts=TimestampType())
 
-DECODED_WITH_PAYLOAD = schema_of(DECODED, payload=BinaryType())
+DECODED_WITH_PAYLOAD = schema_of(DECODED, payload=BinaryType(), payload_key=BinaryType())
 
 DEAD_LETTER = schema_of(DECODED, dq_status=StringType(), dq_reason=StringType())
 

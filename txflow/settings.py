@@ -28,6 +28,7 @@ class Settings:
     max_files_per_trigger: str | None = None
     starting_offsets: str = LATEST
     trigger_interval: str = "30 seconds"
+    added_fields: str | None = None
     output_dir: str = "./output/parquet"
     checkpoint_dir: str | None = None
     spark_master: str | None = None

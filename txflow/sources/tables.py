@@ -94,6 +94,19 @@ class Table:
         self.prepare_for_change()
         self._writer(rows).mode("append").parquet(self.path)
 
+    def append_once(self, rows: DataFrame, label: str) -> None:
+        """Add rows, unless they were added under this label before, even if only halfway."""
+        self.prepare_for_change()
+        receipt = self.folder / f"_appended/{label}.json"
+        if not receipt.exists():
+            staged = self.stage(rows)
+            files = staged.folder.relative(staged.read().inputFiles())
+            receipt.write_json({"staged": staged.path, "files": files})
+        noted = receipt.read_json()
+        staged = replace(self, path=noted["staged"])
+        if staged.folder.exists():
+            self.swap(staged, noted["files"])
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only rows."""
         self.prepare_for_change()

@@ -7,12 +7,17 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from txflow import schemas
+from txflow.functions.payloads import parse_nested
 from txflow.functions.times import shifted
 from txflow.maintenance.detail import DETAIL_PARTITIONS
-from txflow.operators.frames import no_rows
+from txflow.operators.enrichment import enrich
+from txflow.operators.frames import no_rows, unpack_once
+from txflow.operators.messages import decode_messages
 from txflow.operators.statistics import STATS_KEYS, window_statistics
-from txflow.operators.validation import keep_rejects
+from txflow.operators.validation import keep_rejects, keep_valid
 from txflow.session import shuffle_partitions
 from txflow.streaming.job import Job
 from txflow.streaming.sinks import Sink, parquet_sink, topic_sink
@@ -22,12 +27,20 @@ MAX_CLOCK_LEAD = timedelta(minutes=2)
 _STATE_PARTITIONS_PER_FILE = 32
 
 
-def enriched(job: Job) -> Sink:
+def enriched(job: Job, added_fields: str | None = None) -> Sink:
     """The detail table: every valid message, however late, in folders by event day and region.
 
     A batch adds one file to a folder, and more only as its size demands, however many tasks read.
+    ``added_fields``, such as ``"channel string, app struct<build: long>"``, are stored as well.
+    They may be named at any restart, and are null in the rows from before.
     """
-    rows = job.transactions().hint("rebalance", *DETAIL_PARTITIONS)
+    rows = job.transactions()
+    if added_fields:
+        decoded = decode_messages(job.messages(), keep_payload=True)
+        rows = enrich(keep_valid(decoded, job.policy), job.policy)
+        added = parse_nested(F.col("payload").cast("string"), StructType.fromDDL(added_fields))
+        rows = rows.select(*schemas.DETAIL.names, unpack_once(added))
+    rows = rows.hint("rebalance", *DETAIL_PARTITIONS)
     return parquet_sink("enriched", rows, job.path_of("enriched"), DETAIL_PARTITIONS)
 
 
@@ -36,7 +49,7 @@ def aggregations(job: Job) -> Sink:
 
     A message for a window that has closed is left out.
     """
-    return _statistics_sink(job, "aggregations", job.transactions(STATS_KEYS))
+    return statistics_sink(job, "aggregations", job.transactions(STATS_KEYS))
 
 
 def guarded_aggregations(job: Job, max_lead: timedelta = MAX_CLOCK_LEAD) -> Sink:
@@ -45,7 +58,7 @@ def guarded_aggregations(job: Job, max_lead: timedelta = MAX_CLOCK_LEAD) -> Sink
     They are removed ahead of the watermark, where one fast clock would close every open window.
     """
     trusted = job.transactions(STATS_KEYS).where(~_from_the_future(max_lead))
-    return _statistics_sink(job, "guarded_aggregations", trusted)
+    return statistics_sink(job, "guarded_aggregations", trusted)
 
 
 def quarantine(job: Job, max_lead: timedelta = MAX_CLOCK_LEAD) -> Sink:
@@ -57,12 +70,12 @@ def quarantine(job: Job, max_lead: timedelta = MAX_CLOCK_LEAD) -> Sink:
 def dlq(job: Job, keep_payload: bool = False) -> Sink:
     """The dead-letter topic: every reject, with its reason and log position.
 
-    ``keep_payload`` adds the original bytes, in Base64, as ``payload``. Nothing else is left of a
-    malformed message once the input topic has let it expire.
+    ``keep_payload`` adds the original bytes, in Base64, as ``payload`` and ``payload_key``.
+    Nothing else is left of a malformed message once the input topic has let it expire.
     """
     rejects = keep_rejects(job.decoded(keep_payload=keep_payload), job.policy)
     if keep_payload:
-        rejects = rejects.withColumn("payload", F.base64("payload"))
+        rejects = rejects.withColumns({name: F.base64(name) for name in ("payload", "payload_key")})
     return topic_sink("dlq", rejects, job.dead_letter_topic)
 
 
@@ -101,7 +114,7 @@ def _from_the_future(max_lead: timedelta) -> Column:
     return F.col("event_ts") > shifted("kafka_ts", max_lead)
 
 
-def _statistics_sink(job: Job, name: str, transactions: DataFrame) -> Sink:
+def statistics_sink(job: Job, name: str, transactions: DataFrame) -> Sink:
     """Regroup closed windows, as every state partition would add a tiny file to each folder."""
     files_per_window = math.ceil(shuffle_partitions(job.spark) / _STATE_PARTITIONS_PER_FILE)
     file = F.pmod(F.xxhash64(*STATS_KEYS), F.lit(files_per_window))

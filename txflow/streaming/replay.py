@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -51,8 +52,11 @@ class Replay:
         if part in self.parts:
             (self._waiting / f"part={part}").move_to(self._topic / f"part-{part}")
 
-    def run(self, *sinks: Sink) -> None:
-        """Keep the sinks running, and deliver each part once they have digested the one before."""
+    def run(self, *sinks: Sink, after_each: Callable[..., object] = lambda *_: None) -> None:
+        """Keep the sinks running, and deliver each part once they have digested the one before.
+
+        ``after_each`` is then called with that part and the running queries.
+        """
         eager = [sink._replace(trigger=None) for sink in sinks]
         with replace(self.job, trigger="0 seconds").started(*eager) as queries:
             for part in self.parts:
@@ -60,6 +64,7 @@ class Replay:
                 # The first wait can be ended by a look at the topic that preceded the delivery.
                 for query in queries * 2:
                     query.processAllAvailable()
+                after_each(part, *queries)
 
 
 def log_periods(archive: DataFrame, length: timedelta) -> dict[Delivery, Column]:
