@@ -30,6 +30,7 @@ def bounded(
             start = stop
     # The worker outlives the task, and would otherwise idle with all that its slices needed.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

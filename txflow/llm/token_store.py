@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from txflow.llm.batches import Batches, binary_column, bounded, id_field, offsets_of
 from txflow.llm.columns import broadcast_if_small, whole_text
 from txflow.llm.grammar import Grammar
-from txflow.llm.tokens import BATCH_BYTES, Encoding
+from txflow.llm.tokens import Encoding
+
+_BATCH_BYTES = 8 * 2**20
 
 # Rows are large, so row groups are kept small, which lets a look-up skip most of a file.
 _SHARD_FILE_OPTIONS = {
@@ -42,7 +44,7 @@ def write_tokens(docs: DataFrame, path: str, encoding: Encoding, shard_tokens: i
 
     def compress(batches: Batches) -> Iterator[pa.RecordBatch]:
         before = 0
-        for batch in bounded(batches, "text", BATCH_BYTES):
+        for batch in bounded(batches, "text", _BATCH_BYTES):
             ids, offsets = encoder().encode(batch["text"])
             goals = np.linspace(0, len(ids), -(-len(ids) // shard_tokens) + 1)
             cuts = np.unique(np.searchsorted(offsets, goals))

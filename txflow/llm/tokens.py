@@ -19,8 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from txflow.llm.batches import binary_column, flattened, offsets_of
 
-# A task encodes this much text at a time, and remembers the ids of at most this many words.
-BATCH_BYTES = 8 * 2**20
+# An encoder remembers the ids of at most this many words.
 _REMEMBERED_WORDS = 1_000_000
 
 _WORDS_PER_CALL = 200
