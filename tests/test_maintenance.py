@@ -33,6 +33,17 @@ def interrupted(owner: type, method: str):
     return patch.object(owner, method, side_effect=InterruptedError)
 
 
+def interrupted_after(moves: int):
+    move_to, allowed = Location.move_to, iter(range(moves))
+
+    def failing(source, target):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move_to(source, target)
+
+    return patch.object(Location, "move_to", failing)
+
+
 @pytest.fixture
 def detail(spark, tmp_path) -> Table:
     """Two appends to each of three folders, one of which needs escaping and one has no region."""
@@ -94,14 +105,7 @@ def test_compacted_files_that_differ_do_not_take_over(detail):
 
 @pytest.mark.parametrize("moves", [0, 2, 3, 7])
 def test_an_interrupted_swap_is_finished_by_the_next_job(detail, moves):
-    move_to, allowed = Location.move_to, iter(range(moves))
-
-    def failing(source, target):
-        if next(allowed, None) is None:
-            raise InterruptedError
-        move_to(source, target)
-
-    with patch.object(Location, "move_to", failing), pytest.raises(InterruptedError):
+    with interrupted_after(moves), pytest.raises(InterruptedError):
         compact(detail)
     assert values_of(detail.read(), "offset") == [0, 1, 2, 3, 4, 5]
     compact(detail)
@@ -124,6 +128,53 @@ def test_a_streams_table_is_compacted_into_another_while_the_stream_goes_on(spar
     assert plainly(copy, "transaction_id") == ["a", "b"]
 
 
+def test_a_batch_stored_during_a_live_compaction_survives_it_and_a_restart(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    sink = outputs.live_detail(feed.job)
+    table, exchange = detail_table(spark, feed.job.path_of(sink.name)), Table.exchange
+
+    def deliver(name):
+        feed.send(record(name))
+        feed.job.run(sink)
+
+    def overtaken(self, staged, exchanges):
+        with patch.object(Table, "exchange", exchange):
+            deliver("c")
+        exchange(self, staged, exchanges)
+
+    deliver("a")
+    deliver("b")
+    with patch.object(Table, "exchange", overtaken):
+        assert compact(table, live=True) == 1
+    assert plainly(table, "transaction_id") == ["a", "b", "c"] and len(data_files(table)) == 2
+
+    assert compact(table, live=True) == 1
+    feed.forget_last_commit(sink.name)
+    deliver("d")
+    assert plainly(table, "transaction_id") == ["a", "b", "c", "d"]
+
+
+@pytest.mark.parametrize("moves", [1, 2, 3, 10])
+def test_appends_go_on_beside_an_interrupted_live_compaction(spark, detail, moves):
+    with interrupted_after(moves), pytest.raises(InterruptedError):
+        compact(detail, live=True)
+    before = data_files(detail)
+    detail.append_once(transactions(spark, record(region="AT SEA/AIR"), first=6), "later")
+    assert set(before) < set(data_files(detail))
+    assert values_of(detail.read(), "offset") == list(range(7))
+    compact(detail, live=True)
+    assert plainly(detail, "offset") == list(range(7)) and len(data_files(detail)) == 3
+
+
+def test_an_interrupted_append_is_finished_after_its_first_file_was_compacted(spark, detail):
+    rows = transactions(spark, record(region="AT SEA/AIR"), record("a", NEXT_DAY), first=6)
+    with interrupted_after(3), pytest.raises(InterruptedError):
+        detail.append_once(rows, "later")
+    assert compact(detail, live=True) == 4
+    detail.append_once(rows, "later")
+    assert plainly(detail, "offset") == list(range(8))
+
+
 def test_rewriting_a_day_touches_no_other_and_can_be_repeated(detail):
     before = data_files(detail, "processing_date=2025-04-01")
     for _ in range(2):

@@ -107,6 +107,7 @@ def build_parser() -> ArgumentParser:
     option("--table", help=_TABLE_HELP)
     option("--megabytes", type=int, default=128, help="the file size to aim at")
     option("--days", type=date.fromisoformat, nargs="+", help="the event days; all by default")
+    option("--live", action="store_true", help="a stream may add to the table meanwhile")
 
     option = subcommand(commands.rewrite_day).add_argument
     option("day", type=date.fromisoformat, help="the event day, such as 2025-03-31")

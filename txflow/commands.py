@@ -34,6 +34,7 @@ from txflow.streaming.progress import ProgressLog
 # The outputs of the streaming job, by the name of their table or topic and of their checkpoint.
 OUTPUTS = {
     "enriched": main_outputs.enriched,
+    "live_detail": main_outputs.live_detail,
     "aggregations": main_outputs.aggregations,
     "dlq": main_outputs.dlq,
     "enriched_topic": main_outputs.enriched_topic,
@@ -188,15 +189,19 @@ def compact(
     table: str | None,
     megabytes: int,
     days: Sequence[date] | None,
+    live: bool,
 ) -> None:
     """Combine the small files of a detail table.
 
-    The stream's own table can't be changed, so by default its days are copied, compacted, into the
-    table 'compacted' beside it. The stream may keep running.
+    The output 'enriched' can't be changed, so by default its days are copied, compacted, into the
+    table 'compacted' beside it. With --live, the output 'live_detail' is compacted in place. Either
+    way the stream may keep running.
     """
+    if live:
+        table = table or f"{settings.output_dir}/live_detail"
     target = _compacted_table(spark, settings, table)
     source, into = (target, None) if table else (_detail_table(spark, settings), target)
-    saved = compaction.compact(source, megabytes * 2**20, days, into)
+    saved = compaction.compact(source, megabytes * 2**20, days, into, live)
     print(f"the compacted table has {saved} files fewer")
 
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from itertools import accumulate, batched
+from posixpath import dirname
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from txflow.sources.tables import Table
+from txflow.sources.tables import APPEND, COMPACTION, Exchange, Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -31,16 +33,22 @@ def compact(
     target_bytes: int = TARGET_FILE_BYTES,
     days: Collection[date] | None = None,
     into: Table | None = None,
+    live: bool = False,
 ) -> int:
     """Rewrite each fragmented folder as files of about ``target_bytes``; return how many went.
 
     ``days`` limits the work to some values of the first partition column, and no other folders are
     even listed. The new folders take over only after their rows have been found to agree with the
-    old ones. A table that a stream writes can't be changed, so its folders are all copied ``into``
-    another table instead, where they replace those of the same names.
+    old ones. A table that Spark's file sink writes can't be changed, so its folders are all copied
+    ``into`` another table instead, where they replace those of the same names.
+
+    A table is ``live`` if a stream adds to it meanwhile, through ``Table.append_once``. Then only
+    the files that were read are exchanged, at a rename each, and those that came since stay.
     """
+    if into and live:
+        raise ValueError("a live table is compacted in place")
     target = into or table
-    target.prepare_for_change()
+    target.prepare_for_change(beside=APPEND if live else None)
     chosen = table.folder.names()
     if days is not None:
         chosen = sorted({f"{table.partition_by[0]}={day}" for day in days}.intersection(chosen))
@@ -52,41 +60,57 @@ def compact(
         due = {path: files for path, files, _ in folders if into or files > _EXCESS * wanted[path]}
         if due:
             plan = {path: min(files, wanted[path]) for path, files in due.items()}
-            saved += sum(due.values()) - _rewrite(table, target, plan)
+            saved += sum(due.values()) - _rewrite(table, target, plan, live)
     return saved
 
 
+def folder_of(file_path: str) -> Column:
+    """The folder of the file whose path a column holds."""
+    return F.regexp_replace(file_path, "/[^/]*$", "")
+
+
 def _sizes(table: Table, days: Sequence[str]) -> list[Row]:
     """Each innermost folder of some days, with its files and bytes. No file is opened."""
     paths = [f"{table.path}/{day}" for day in days]
     files = table.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    folders = files.groupBy(_folder_of("_metadata.file_path"))
+    folders = files.groupBy(folder_of("_metadata.file_path"))
     return folders.agg(F.count("*"), F.sum("length")).collect()
 
 
-def _rewrite(table: Table, target: Table, files_per_folder: dict[str, int]) -> int:
+def _rewrite(table: Table, target: Table, files_per_folder: dict[str, int], live: bool) -> int:
     """Give each folder so many files at most, and return the number written."""
     names, counts = table.folder.relative(list(files_per_folder)), list(files_per_folder.values())
     plan = pa.table({"folder": [*files_per_folder], "files": counts, "end": [*accumulate(counts)]})
+    replaced = table.files(names) if live else names
     # A stream's folders may hold files of failed batches, which only its log tells from the rest.
-    rows = table.read(names if table is target else None, with_origin=True)
+    rows = table.read(replaced if table is target else None, with_origin=True)
     days = {name.partition("=")[2].partition("/")[0] for name in names}
     originals = (
         rows.where(F.col(table.partition_by[0]).cast("string").isin(days))
-        .withColumn("folder", _folder_of("file_path"))
+        .withColumn("folder", folder_of("file_path"))
         .join(table.spark.createDataFrame(plan), "folder")
     )
     file = F.col("end") - 1 - F.pmod(F.xxhash64("file_path"), "files")
-    staged = target.stage(originals.repartitionById(sum(counts), file.cast("int")))
+    combined = originals.repartitionById(sum(counts), file.cast("int"))
+    staged = target.stage(combined, COMPACTION) if live else target.stage(combined)
     written = _fingerprint(staged.read(with_origin=True), table)
     if written[1:] != _fingerprint(originals, table)[1:]:
         raise CompactionError(f"the compacted rows of {table.path} differ from the originals")
-    target.swap(staged, names)
+    if live:
+        target.exchange(staged, _by_folder(replaced, staged.files()))
+    else:
+        target.swap(staged, replaced)
     return written[0]
 
 
-def _folder_of(file_path: str) -> Column:
-    return F.regexp_replace(file_path, "/[^/]*$", "")
+def _by_folder(old_files: Sequence[str], new_files: Sequence[str]) -> Iterable[Exchange]:
+    """One exchange for each folder, so that only one at a time is incomplete."""
+    exchanges = defaultdict(lambda: Exchange([], []))
+    for file in old_files:
+        exchanges[dirname(file)].leaving.append(file)
+    for file in new_files:
+        exchanges[dirname(file)].entering.append(file)
+    return exchanges.values()
 
 
 def _fingerprint(rows: DataFrame, table: Table) -> Row:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,17 @@ from pyspark.sql import functions as F
 from txflow.analytics.volumes import roll_up
 from txflow.functions.money import volume
 from txflow.functions.times import utc_date
-from txflow.maintenance.compaction import compact
+from txflow.maintenance.compaction import compact, folder_of
 from txflow.maintenance.detail import DETAIL_PARTITIONS, detail_table, remove_repeats
 from txflow.maintenance.merges import CompleteStatistics, CurrentTransactions
-from txflow.operators.frames import join_groups
+from txflow.operators.frames import join_groups, metadata_as_text
 from txflow.operators.statistics import window_totals
 from txflow.operators.transactions import valid_messages, valid_records
-from txflow.plans.runs import DELIVERY_PERIOD
+from txflow.plans.runs import DELIVERY_PERIOD, archive_replay
 from txflow.sources.inputs import Inputs
 from txflow.sources.scratch import materialize, new_folder
 from txflow.sources.tables import Table
+from txflow.streaming import outputs
 from txflow.streaming.replay import log_periods
 
 
@@ -76,6 +78,33 @@ def detail_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return folders.select(*contents.columns[:-1], "files_before", "files_after")
 
 
+def stream_compaction_under_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the detail table, and compact it in the background while later deliveries come in.
+
+    After a last compaction, each stored row is returned with the number of files in its folder.
+    """
+    replay = archive_replay(spark, data_dir, "live_detail")
+    sink = outputs.live_detail(replay.job)
+    detail = detail_table(spark, replay.job.path_of(sink.name))
+    compactions = []
+    with ThreadPoolExecutor(1) as background:
+
+        def compact_unless_busy(*_: object) -> None:
+            if all(earlier.done() for earlier in compactions):
+                compactions.append(background.submit(compact, detail, live=True))
+
+        replay.run(sink, after_each=compact_unless_busy)
+    for finished in compactions:
+        finished.result()
+    compact(detail, live=True)
+
+    stored = detail.read(with_origin=True).withColumn("folder", folder_of("file_path"))
+    files = stored.groupBy("folder").agg(F.count_distinct("file_path").alias("folder_files"))
+    shown = ["partition", "offset", "transaction_id", "event_ts", *DETAIL_PARTITIONS, "metadata"]
+    rows = stored.join(materialize(files), "folder")
+    return metadata_as_text(rows.select(*shown, "risk_score", "amount_usd", "folder_files"))
+
+
 def detail_day_rewrite(
     spark: SparkSession, data_dir: str, day: date = date(2025, 3, 31)
 ) -> DataFrame:

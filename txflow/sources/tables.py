@@ -3,13 +3,15 @@
 A job that changes stored rows writes their successors to the hidden folder ``_staging``, leaves a
 marker there, and then swaps the folders one by one. Any Parquet reader sees the result. If the job
 is interrupted, the next one finishes the swap from the marker. Nothing is deleted: the old folders
-are kept below ``_replaced``, and ``replaced_folders`` lists them.
+are kept below ``_replaced``, and ``replaced_folders`` lists them. Where a stream still adds to a
+folder, single files are exchanged in the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +28,26 @@ REPLACED = "_replaced"
 _STAGING = "_staging"
 _MARKER = "_swap.json"
 
+# The kinds of change. An append and a compaction of single files may run side by side.
+APPEND, COMPACTION, REWRITE = "append", "compaction", "rewrite"
+
 # Escaping can triple a text's length, and file systems allow names of 255 bytes.
 _MAX_FOLDER_TEXT_BYTES = 80
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Exchange(NamedTuple):
+    """Files or folders that leave a table, and the staged ones that then take their place."""
+
+    leaving: Sequence[str]
+    entering: Sequence[str]
+
+
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files with a known schema. One job at a time may change it.
+    """A folder of Parquet files with a known schema.
+
+    One job at a time may change it, except that one may compact it while another appends.
 
     A text that can't name a partition folder is stored whole in the column ``<name>_text``, and
     its folder is named by its digest.
@@ -49,9 +63,9 @@ class Table:
         return Location(self.spark, self.path)
 
     def read(self, folders: Sequence[str] | None = None, with_origin: bool = False) -> DataFrame:
-        """All rows, or those of some partition folders; ``with_origin`` adds their ``file_path``.
+        """All rows, or those of some folders or files; ``with_origin`` adds their ``file_path``.
 
-        All rows include a folder that an interrupted swap has taken out but not yet put back. An
+        All rows include those that an interrupted swap has taken out but not yet put back. An
         empty text in a partition column reads back as null.
         """
         texts = {name: f"{name}_text" for name in self._text_partitions}
@@ -69,11 +83,14 @@ class Table:
         columns = (whole.get(name, name) for name in self.schema.names)
         rows = rows.select(*columns, *(f"_metadata.{name}" for name in origin.names))
         for staged in self._unfinished_swaps() if folders is None else ():
-            waiting = (name for name in (staged / _MARKER).read_json() if (staged / name).exists())
-            absent = [name for name in waiting if not (self.folder / name).exists()]
-            rows = rows.union(replace(self, path=staged.path).read(absent, with_origin))
+            for holder, absent in _taken_out(staged):
+                rows = rows.union(replace(self, path=holder.path).read(absent, with_origin))
         return rows
 
+    def files(self, folders: Sequence[str] | None = None) -> list[str]:
+        """The data files that are now in the table or in some of its folders, relative to it."""
+        return self.folder.relative(self.read(folders).inputFiles())
+
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """Rows in the form in which they are written."""
         changes: dict[str, Column] = {}
@@ -96,16 +113,15 @@ class Table:
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless they were added under this label before, even if only halfway."""
-        self.prepare_for_change()
+        self.prepare_for_change(beside=COMPACTION)
         receipt = self.folder / f"_appended/{label}.json"
         if not receipt.exists():
-            staged = self.stage(rows)
-            files = staged.folder.relative(staged.read().inputFiles())
-            receipt.write_json({"staged": staged.path, "files": files})
+            staged = self.stage(rows, APPEND)
+            receipt.write_json({"staged": staged.path, "files": staged.files()})
         noted = receipt.read_json()
         staged = replace(self, path=noted["staged"])
         if staged.folder.exists():
-            self.swap(staged, noted["files"])
+            self.exchange(staged, [Exchange([], noted["files"])])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only rows."""
@@ -117,24 +133,35 @@ class Table:
             with self.folder.drafted() as draft:
                 self._writer(rows).parquet(draft.path)
 
-    def stage(self, rows: DataFrame) -> Table:
+    def stage(self, rows: DataFrame, kind: str = REWRITE) -> Table:
         """Write rows in this table's layout, where its readers don't see them."""
-        staged = replace(self, path=f"{self.path}/{_STAGING}/{unique_name()}")
+        staged = replace(self, path=f"{self.path}/{_STAGING}/{kind}-{unique_name()}")
         self._writer(rows).parquet(staged.path)
         return staged
 
     def swap(self, staged: Table, folders: Collection[str]) -> None:
         """Exchange some folders for those of ``staged``. One that it lacks leaves the table."""
-        was_there = {name: (self.folder / name).exists() for name in sorted(folders)}
-        (staged.folder / _MARKER).write_json(was_there)
+        exchanges = (
+            Exchange(_present(self.folder, [name]), _present(staged.folder, [name]))
+            for name in sorted(folders)
+        )
+        self.exchange(staged, exchanges)
+
+    def exchange(self, staged: Table, exchanges: Iterable[Exchange]) -> None:
+        """Make the exchanges one after the other. What they don't name stays where it is."""
+        (staged.folder / _MARKER).write_json(list(exchanges))
         self._finish_swap(staged.folder)
 
-    def prepare_for_change(self) -> None:
-        """Refuse a table that a stream owns, and finish any swap that was interrupted."""
+    def prepare_for_change(self, beside: str | None = None) -> None:
+        """Refuse a table that a stream's log describes, and finish any interrupted swap.
+
+        Swaps of the kind ``beside`` are left alone, as their job may be running.
+        """
         if (self.folder / "_spark_metadata").exists():
             raise ValueError(f"a stream writes {self.path}, so only a copy of it can be changed")
         for staged in self._unfinished_swaps():
-            self._finish_swap(staged)
+            if staged.hadoop_path.getName().partition("-")[0] != beside:
+                self._finish_swap(staged)
 
     def _unfinished_swaps(self) -> list[Location]:
         staging = self.folder / _STAGING
@@ -142,12 +169,12 @@ class Table:
 
     def _finish_swap(self, staged: Location) -> None:
         """Each step shows by its result whether it was taken, so this can be run again."""
-        for name, was_there in (staged / _MARKER).read_json().items():
-            live, new, old = self.folder / name, staged / name, staged / "old" / name
-            if was_there and not old.exists():
-                live.move_to(old)
-            if new.exists():
-                new.move_to(live)
+        for leaving, entering in (staged / _MARKER).read_json():
+            for name in leaving:
+                if not (staged / "old" / name).exists():
+                    (self.folder / name).move_to(staged / "old" / name)
+            for name in _present(staged, entering):
+                (staged / name).move_to(self.folder / name)
         staged.move_to(self.folder / REPLACED / staged.hadoop_path.getName())
 
     @property
@@ -163,3 +190,22 @@ def replaced_folders(spark: SparkSession, path: str) -> Iterator[str]:
     """The folders in which a table keeps the rows that it no longer uses."""
     replaced = Location(spark, path) / REPLACED
     return ((replaced / name).path for name in replaced.names())
+
+
+def _present(folder: Location, names: Iterable[str]) -> list[str]:
+    return [name for name in names if (folder / name).exists()]
+
+
+def _taken_out(staged: Location) -> list[tuple[Location, list[str]]]:
+    """Where the rows are that a table lacks during a swap.
+
+    While an exchange is taking its old files out, it lacks those; from then on, the new ones.
+    """
+    old, new = [], []
+    for leaving, entering in (staged / _MARKER).read_json():
+        gone = _present(staged / "old", leaving)
+        if gone == leaving:
+            new += _present(staged, entering)
+        else:
+            old += gone
+    return [(staged / "old", old), (staged, new)]

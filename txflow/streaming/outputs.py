@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 from txflow import schemas
 from txflow.functions.payloads import parse_nested
 from txflow.functions.times import shifted
-from txflow.maintenance.detail import DETAIL_PARTITIONS
+from txflow.maintenance.detail import DETAIL_PARTITIONS, detail_table
 from txflow.operators.enrichment import enrich
 from txflow.operators.frames import no_rows, unpack_once
 from txflow.operators.messages import decode_messages
 from txflow.operators.statistics import STATS_KEYS, window_statistics
 from txflow.operators.validation import keep_rejects, keep_valid
 from txflow.session import shuffle_partitions
+from txflow.sources.deliveries import Delivery, each_batch
 from txflow.streaming.job import Job
 from txflow.streaming.sinks import Sink, parquet_sink, topic_sink
 
@@ -44,6 +45,19 @@ def enriched(job: Job, added_fields: str | None = None) -> Sink:
     return parquet_sink("enriched", rows, job.path_of("enriched"), DETAIL_PARTITIONS)
 
 
+def live_detail(job: Job) -> Sink:
+    """The rows of ``enriched`` in plain folders, which can be compacted while the stream runs.
+
+    No log lists the files. A batch that is offered again is known by its name, and adds nothing.
+    """
+    table = detail_table(job.spark, job.path_of("live_detail"))
+
+    def append(batch: DataFrame, delivery: Delivery) -> None:
+        table.append_once(table.balanced(batch), delivery.label)
+
+    return Sink("live_detail", each_batch(job.transactions(), append), table.read)
+
+
 def aggregations(job: Job) -> Sink:
     """The statistics table: each window once, when it closes, in folders by ``window_start``.
 
