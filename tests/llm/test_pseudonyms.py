@@ -80,6 +80,17 @@ def test_invalid_values_stay(replaced):
         assert replaced[value].pseudonyms == []
 
 
+def test_words_and_years_beside_a_value_do_not_hide_it(spark):
+    values = ["AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "4111 1111 1111 1111"]
+    settings = ["{}", "IBAN {} BIC ABCDEFGH", "{} EUR 20", "{} 2024", "since 2021 {}"]
+    cases = list(itertools.product(values, settings))
+    docs = documents(spark, enumerate(setting.format(value) for value, setting in cases))
+    rows = pseudonyms.pseudonymise(docs, KEY).orderBy("doc_id").collect()
+    texts = {case: row.text for case, row in zip(cases, rows)}
+    for (value, setting), text in texts.items():
+        assert value not in text and text == setting.format(texts[value, "{}"])
+
+
 def test_pseudonyms_are_valid_and_linked_across_spellings(replaced):
     card = pseudonym(replaced, "4111111111111111")
     assert card == pseudonym(replaced, "4111 1111 1111 1111").replace(" ", "")

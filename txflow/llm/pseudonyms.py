@@ -30,6 +30,22 @@ _FIRST_DAY, _DAY_RADICES = datetime.date(1900, 1, 1), (17, 4297)
 _START = r"(?<![0-9A-Za-z])(?<![0-9]\.)"
 _END = r"(?:(?![0-9A-Za-z]|\.[0-9])|(?=T[0-9]{2}:))"
 
+# The countries whose IBANs end with a full group of four, by their length. Only the length tells
+# such a number from a word or a year after it.
+_FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_FULL_GROUP_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}"
+    for length, countries in _FULL_GROUP_IBANS.items()
+)
+
+_YEAR_BEFORE_CARD = r"(?:19|20)\d\d(?:[ -]\d{4}){4}"
+
 
 @dataclass(frozen=True)
 class Format:
@@ -146,12 +162,14 @@ FORMATS = (
     ),
     Format(
         "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
+        rf"(?=[A-Z][A-Z]\d)(?:{_FULL_GROUP_IBAN})"
+        r"|[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
         _iban,
     ),
     Format(
         "card",
-        r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
+        rf"\d{{13,19}}|(?!{_YEAR_BEFORE_CARD})"
+        r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
         partial(_checked_number, passes_luhn=True),
     ),
     Format("social_security", r"\d{3}-\d\d-\d{4}", _social_security),
