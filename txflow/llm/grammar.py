@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from txflow.llm.batches import offsets_of
+
 _MAGIC = b"RPG1"
 
 # A rule takes the room of three symbols: its pair, and the length of its expansion.
@@ -94,17 +96,14 @@ class Grammar:
 
 def _replace_frequent_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
     """The shorter sequence, and the pairs for which its new symbols stand."""
-    pair_at, counts = _numbered_pairs(sequence, symbols)
-    # Equally frequent pairs are ranked by a hash, so that repeated passages are cut up alike.
-    scrambled = np.arange(len(counts)) * 0x9E3779B1 & 0xFFFFFFFF
-    rank = np.pad(np.where(counts >= _MIN_USES, counts << 32 | scrambled, 0)[pair_at], 1)
+    rank = np.pad(_ranked_pairs(sequence, symbols), 1)
     own = rank[1:-1]
     places = np.flatnonzero((own > 0) & (own >= rank[:-2]) & (own >= rank[2:]))
 
     # Only a run of one symbol can win in neighbouring places. It is taken in every other.
     run_start = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
     places = places[(places - run_start) & 1 == 0]
-    pairs = pair_at[places]
+    pairs = own[places].astype(np.intp)
     is_rule = np.bincount(pairs) >= _MIN_USES
     worthwhile = np.flatnonzero(is_rule[pairs])
     places, rule_at = places[worthwhile], (np.cumsum(is_rule) - 1)[pairs[worthwhile]]
@@ -118,19 +117,34 @@ def _replace_frequent_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndar
     return sequence[np.flatnonzero(stays)], rules
 
 
-def _numbered_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the pair at each place, and how often each pair occurs."""
-    keys = sequence[:-1].astype(np.int64) * symbols + sequence[1:]
+def _ranked_pairs(sequence: np.ndarray, symbols: int) -> np.ndarray:
+    """The rank of the pair at each place: 0 if too rare for a rule, and higher if commoner."""
+    pairs, places = _sorted_pairs(sequence, symbols)
+    recurs = pairs[_MIN_USES - 1 :] == pairs[: 1 - _MIN_USES]
+    starts, stops = np.flatnonzero(np.diff(recurs, prepend=False, append=False)).reshape(-1, 2).T
+    counts = stops - starts + _MIN_USES - 1
+
+    # Equally frequent pairs are ranked by a hash, so that repeated passages are cut up alike.
+    numbers, ranks = np.arange(len(counts)), np.empty(len(counts), np.int32)
+    ranks[np.argsort(counts << 32 | numbers * 0x9E3779B1 & 0xFFFFFFFF)] = numbers + 1
+    frequent = np.repeat(starts - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
+    rank_at = np.zeros(len(pairs), np.int32)
+    rank_at[places[frequent]] = np.repeat(ranks, counts)
+    return rank_at
+
+
+def _sorted_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of neighbours in order, each as one number, and their places."""
+    keys = np.multiply(sequence[:-1], symbols, dtype=np.int64)
+    keys += sequence[1:]
     place_bits = len(keys).bit_length()
     if (symbols * symbols).bit_length() + place_bits > 63:
-        return np.unique(keys, return_inverse=True, return_counts=True)[1:]
+        places = np.argsort(keys)
+        return keys[places], places
     # With its place packed into each key, a plain sort does the work of a far slower indirect one.
     keys <<= place_bits
     keys |= np.arange(len(keys))
     keys.sort()
-    ordered = keys >> place_bits
-    is_first = np.append(True, ordered[1:] != ordered[:-1])
+    pairs = keys >> place_bits
     keys &= (1 << place_bits) - 1
-    pair_at = np.empty(len(keys), np.int32)
-    pair_at[keys] = np.cumsum(is_first, dtype=np.int32) - 1
-    return pair_at, np.diff(np.flatnonzero(is_first), append=len(keys))
+    return pairs, keys
