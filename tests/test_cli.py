@@ -63,6 +63,15 @@ def test_a_day_of_operations(txflow, spark, table, tmp_path):
     assert sum(len(list(files)) for files in kept) == 1
 
 
+def test_the_live_detail_table_is_compacted_in_place(txflow, spark, table, tmp_path):
+    for saved in (0, 1):
+        txflow("publish", table)
+        txflow("stream", "--once", "--outputs", "live_detail")
+        assert txflow("compact", "--live") == [f"the compacted table has {saved} files fewer"]
+    stored = spark.read.parquet(str(tmp_path / "output_dir" / "live_detail"))
+    assert (stored.count(), len(stored.inputFiles())) == (4, 1)
+
+
 def test_a_merged_output_can_be_folded_for_plain_readers(txflow, spark, table, tmp_path):
     for _ in range(2):
         txflow("publish", table)
