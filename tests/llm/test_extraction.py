@@ -68,6 +68,33 @@ def test_a_wrapper_that_is_named_like_furniture_keeps_its_article():
     assert main_text(f"<form>{LINKS}<p>{FIRST}</p></form>") == FIRST
 
 
+@pytest.mark.parametrize(
+    "heading",
+    [
+        "<h2 id=related-work>Related work</h2>",
+        "<h2 class=section-header>Related work</h2>",
+        "<h2><a href=#part-2>Related work</a></h2>",
+        "<header><h2>Related work</h2><p>3 minutes to read</p></header>",
+    ],
+)
+def test_the_headings_of_an_article_stay(heading):
+    page = (
+        f"<article><h1><a href=/title>Title</a></h1><p>{FIRST}</p>"
+        f"<section>{heading}<p>{SECOND}</p></section>"
+        "<h2><a href=/other>Another story</a></h2><h2 id=comments>Comments</h2></article>"
+    )
+    assert main_text(page).split("\n") == ["Title", FIRST, "Related work", SECOND]
+
+
+def test_inline_adverts_and_teasers_with_a_headline_go():
+    page = (
+        f"<article><h1>Title</h1><p>{FIRST} <span class=ad>Buy now</span></p>"
+        "<ins class=advert>Buy now</ins><pre>x = 1 <span class=comment># one</span></pre></article>"
+        f"<aside><article><h1>Another story</h1><p>{OTHER}</p></article></aside>"
+    )
+    assert main_text(page).split("\n") == ["Title", FIRST, "x = 1 # one"]
+
+
 def test_references_white_space_and_inline_markup():
     page = (
         "<article><p> caf&eacute; &amp;&#32;\n <b>b</b>ar<br>baz &lt;p&gt;<!-- no -->"

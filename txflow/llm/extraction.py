@@ -17,13 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txflow.llm.columns import whole_text
-from txflow.llm.html_blocks import ARTICLE, FURNITURE, Block, blocks_of
+from txflow.llm.html_blocks import ARTICLE, FURNITURE, HEADINGS, Block, blocks_of
 from txflow.llm.stop_words import STOP_WORDS
 
 GOOD, BAD, SHORT, DOUBTFUL = "good", "bad", "short", "doubtful"
 
-_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
-
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -93,7 +91,7 @@ def _settled(labelled: Iterable[tuple[Block, str]], edge: str) -> Iterator[str]:
         elif label_before == GOOD:
             inheriting = run[: _reach(run, before, frozenset())]
         else:
-            inheriting = run[len(run) - _reach(run[::-1], after, _HEADINGS) :]
+            inheriting = run[len(run) - _reach(run[::-1], after, HEADINGS) :]
         yield from (block.text for block, _ in inheriting)
 
 

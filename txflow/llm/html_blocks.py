@@ -10,6 +10,8 @@ from html.parser import HTMLParser
 # Where a block lies: in the page's furniture, in its article, or in a page that marks no article.
 FURNITURE, ARTICLE, UNMARKED = "furniture", "article", "unmarked"
 
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+
 # The HTML elements by their effect on text. Any other element starts and ends a block.
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr
@@ -36,6 +38,7 @@ _FURNITURE_NAME = re.compile(
     re.VERBOSE,
 )
 _ARTICLE_NAME = re.compile(r"(?<![a-z])(?:article(?:body)?|content|entry|main|post|story)(?![a-z])")
+_ADVERT_NAME = re.compile(r"(?<![a-z0-9])(?:ads?|adsbygoogle|advert\w*|sponsored)(?![a-z0-9])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Python refuses to read a number of thousands of digits, and eight are already out of range.
@@ -94,11 +97,18 @@ def _zones(elements: list[Element], blocks: list[Block]) -> dict[Element, str]:
             zones[element] = ARTICLE
         elif element.tag == "h1" and lacks_headline and element not in in_furniture:
             zones[element] = UNMARKED
+        elif _heads_a_section(element) and not element.is_furniture:
+            zones[element] = zones[element.parent.parent]
         else:
             zones[element] = FURNITURE if element.is_furniture else zones[element.parent]
     return zones
 
 
+def _heads_a_section(element: Element) -> bool:
+    header = element.parent
+    return element.tag in HEADINGS and header.tag == "header" and header.parent.tag == "section"
+
+
 def _weigh(elements: list[Element], blocks: list[Block], with_furniture: bool) -> None:
     """Set each element's ``weight`` and ``has_headline`` from all that is in it."""
     for element in elements:
@@ -144,8 +154,10 @@ def _articles(root: Element, inner: list[Element], in_furniture: set[Element]) -
     around_headline = densest
     while around_headline.parent and not around_headline.has_headline:
         around_headline = around_headline.parent
+    titled = [one for one in offered if one.tag == "article" and one.has_headline]
     signs = (
-        [one for one in offered if one.tag == "article" and one.has_headline],
+        [one for one in titled if one not in in_furniture],
+        titled,
         [one for one in offered if one.tag == "article" and 3 * one.weight >= root.weight],
         [around_headline],
         [one for one in weighty if one.is_named_article][-1:],
@@ -163,6 +175,15 @@ def _densest(elements: list[Element], root: Element) -> Element:
     return max(weights, key=weights.get)
 
 
+def _names(tag: str, attributes: dict[str, str]) -> str:
+    """What an element is called. A heading's id may just spell its words, which names nothing."""
+    names = {name: attributes.get(name, "") for name in _NAMING_ATTRIBUTES}
+    if tag in HEADINGS:
+        names["class"] = names["class"].replace("header", "")
+        names["id"] = names["id"] if names["id"].isalpha() else ""
+    return " ".join(names.values())
+
+
 class _Segmenter(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -223,18 +244,26 @@ class _Segmenter(HTMLParser):
         element = Element(tag, parent, tag in _FURNITURE_TAGS or is_nested, tag == "main")
         element.is_unseen = parent.is_unseen or tag in _UNSEEN
         if attributes and tag not in ("html", "body"):
-            names = " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES)
+            names = _names(tag, attributes)
             element.is_furniture |= tag != "main" and bool(_FURNITURE_NAME.search(names))
             element.is_named_article |= bool(_ARTICLE_NAME.search(names))
             element.is_unseen |= "hidden" in attributes
+            element.is_unseen |= tag in ("ins", "span") and bool(_ADVERT_NAME.search(names))
             element.is_unseen |= bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        self._in_link |= tag == "a" and "href" in attributes
+        if tag == "a" and "href" in attributes:
+            self._in_link |= not self._is_permalink(attributes["href"])
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
         if tag not in _INLINE and tag not in _UNSEEN:
             self._containers.append(element)
 
+    def _is_permalink(self, address: str) -> bool:
+        """Whether a heading just links to what it heads, and so leads nowhere else."""
+        tag = self._containers[-1].tag
+        is_headline = tag == "h1" and self._open_tags["article"] == 1
+        return is_headline or (tag in HEADINGS and address.startswith("#") and address != "#")
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(text, min(self._link_chars, len(text)), self._containers[-1]))
