@@ -81,6 +81,22 @@ def test_retrieval_recalls_what_checking_every_window_finds(spark):
     assert len(found) >= 0.99 * len(expected)
 
 
+def test_every_short_quote_of_a_long_item_is_found(spark):
+    chance = random.Random(2)
+    quotes = []
+    for number, words in enumerate(map(str.split, ITEMS)):
+        for length in (13, 15, 20) if len(words) > 30 else ():
+            start = chance.randint(0, len(words) - length)
+            quotes.append((number, " ".join(words[start : start + length])))
+
+    texts = [hiding(10_000 + seed, quote) for seed, (_, quote) in enumerate(quotes)]
+    docs = documents(spark, enumerate([*texts, *(prose(seed) for seed in range(7_000, 7_500))]))
+    flagged = flag_leaks(docs, benchmark(spark, enumerate(ITEMS)))
+    found = tuples(flagged.where("contaminated"), "doc_id", "leak.item_id")
+    assert len(found) == len(quotes)
+    assert found == tuples(enumerate(number for number, _ in quotes))
+
+
 def test_order_and_answers_decide_among_candidates(spark):
     question, long_item = prose(1, 40), prose(2, 300)
     half_reworded = edited(question, range(0, 40, 2), "")

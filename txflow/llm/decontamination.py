@@ -2,8 +2,10 @@
 
 Documents and items are mapped into one latent semantic space. Windows slide over every document,
 and those close to an item by cosine, which minds neither word order nor a few other words, become
-candidates. A candidate is a leak if a long common subsequence shows most of the item's words in
-their order, or if a shorter one does and the item's answer stands close by.
+candidates. So does every window in which a quote of the item starts, as a short quote of a long
+item has a low cosine. A candidate is a leak if it has such a quote, if a long common subsequence
+shows most of the item's words in their order, or if a shorter one does and the item's answer stands
+close by.
 
 Texts are read once and stored as word hashes. Every later pass is over those, without a shuffle.
 """
@@ -11,6 +13,7 @@ Texts are read once and stored as word hashes. Every later pass is over those, w
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from txflow.llm.batches import Batches, bounded, flattened
 from txflow.llm.columns import broadcast_if_small, row_fingerprint, unwrapped, whole_text, wrapped
 from txflow.llm.latent import PASSAGE_WORDS, LatentSpace, passages_of, word_hashes
+from txflow.llm.quotes import QuoteIndex
 from txflow.sources.scratch import Scratch, materialize
 
 # Windows overlap by half. Items are cut into passages no longer than the widest, and each passage
@@ -132,15 +136,17 @@ def _search(
     block = passages.toArrow().combine_chunks()
 
     def search(batches: Batches) -> Iterator[pa.RecordBatch]:
-        index = PassageIndex(block["words"].combine_chunks(), fetch_space())
         sought = [
             SoughtPassage(*(np.frombuffer(part, np.uint32).tolist() for part in parts), criteria)
             for parts in zip(block["words"].to_pylist(), block["answer"].to_pylist())
         ]
+        index = PassageIndex(block["words"].combine_chunks(), fetch_space())
+        runs = QuoteIndex((one.words, criteria.min_run) for one in sought)
         for batch in bounded(batches, "words", _BATCH_BYTES):
             words, offsets = flattened(batch["words"], "uint32")
             best: dict[tuple[int, int], tuple] = {}
-            candidates = index.candidates(words, offsets, criteria.min_cosine)
+            quotes = list(runs.find(words, offsets))
+            candidates = index.candidates(words, offsets, criteria.min_cosine, quotes)
             for row, number, middle, cosine in candidates:
                 if match := sought[number].match(words[offsets[row] : offsets[row + 1]], middle):
                     found = (match[0], cosine, match[1])
@@ -173,9 +179,12 @@ class PassageIndex:
         self._levels = np.abs(np.log(np.diff(offsets)[:, None] / _WINDOWS)).argmin(axis=1)
 
     def candidates(
-        self, words: np.ndarray, offsets: np.ndarray, min_cosine: float
+        self, words: np.ndarray, offsets: np.ndarray, min_cosine: float, quotes: Sequence[tuple]
     ) -> Iterator[tuple[int, int, int, float]]:
-        """Each window that is close to a passage: its text, the passage, its middle, the cosine."""
+        """Each window that is close to a passage: its text, the passage, its middle, the cosine.
+
+        A window in which one of the ``quotes`` of a ``QuoteIndex`` starts is close at any cosine.
+        """
         rows, first_rows = passages_of(words, offsets, len(self._space.idf))
         halves, energy = self._space.project(rows.reshape(-1, _WINDOWS[0] // 2))
         for level, width in enumerate(_WINDOWS):
@@ -190,9 +199,17 @@ class PassageIndex:
 
             numbers = np.flatnonzero(self._levels == level)
             vectors, step = self._vectors[numbers].T, _SCORES_AT_ONCE // (len(numbers) + 1) + 1
+            quoting = defaultdict(list)
+            for text, place, quoted in quotes:
+                part, window = divmod(int(firsts[text]) + place // (width // 2), step)
+                quoting[part * step].append((window, quoted))
             for start in range(0, len(windows), step):
                 cosines = windows[start : start + step] @ vectors
-                near, column = np.divmod(np.flatnonzero(cosines >= min_cosine), len(numbers) or 1)
+                is_close = cosines >= min_cosine
+                for window, quoted in quoting[start]:
+                    columns = numbers.searchsorted(quoted[self._levels[quoted] == level])
+                    is_close[window, columns] = True
+                near, column = np.divmod(np.flatnonzero(is_close), len(numbers) or 1)
                 found = owner[start + near], numbers[column], middles[start + near]
                 yield from zip(*(one.tolist() for one in (*found, cosines[near, column])))
 
@@ -220,7 +237,7 @@ class SoughtPassage:
         reach = math.ceil(len(words) * criteria.stretch)
         start = max(0, middle - reach - _WINDOWS[0])
         region = text[start : middle + reach + _WINDOWS[0] + len(self.answer)].tolist()
-        if common_subsequence(words, region) < criteria.min_words:
+        if common_subsequence(words, region) < min(criteria.min_words, criteria.min_run):
             return None
         length, place = _best_stretch(words, region, reach)
         is_leak = (
