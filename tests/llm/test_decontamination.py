@@ -97,6 +97,49 @@ def test_every_short_quote_of_a_long_item_is_found(spark):
     assert found == tuples(enumerate(number for number, _ in quotes))
 
 
+def test_a_quote_is_found_wherever_its_item_is_cut_into_passages(spark):
+    item = prose(2, 150).split()
+    cases = [
+        (" ".join(["quote", *item[start : start + length], "unquote"]), length == 13)
+        for length in (12, 13)
+        for start in range(len(item) - length + 1)
+    ]
+    rows = [(1, " ".join(item), "forty two")]
+    items = spark.createDataFrame(rows, "item_id long, text string, answer string")
+    texts = [hiding(10_000 + seed, quote) for seed, (quote, _) in enumerate(cases)]
+    flagged = flag_leaks(documents(spark, enumerate(texts)), items).collect()
+    assert [row.doc_id for row in flagged if row.contaminated != cases[row.doc_id][1]] == []
+
+
+def test_a_short_item_is_found_whole_and_with_its_answer(spark):
+    rows = [
+        (1, "Who first climbed Mount Zorbel?", "Ida Quill"),
+        (2, "Is zorbite red or blue?", "blue"),
+        (3, "Zorbel lies north of Lake Quill", None),
+        (4, "Zorbelium?", "A soft metal"),
+        (5, "Lake Quill", None),
+        (6, "", "blue"),
+    ]
+    cases = {
+        "WHO first climbed Mount Zorbel? Answer: Ida Quill.": 1,
+        "Ida Quill, who first climbed Mount Zorbel": 1,
+        "Who first climbed Mount Zorbel?": None,
+        "Who last climbed Mount Zorbel? Ida Quill": None,
+        f"Who first climbed Mount Zorbel? {prose(1, 16)} Ida Quill": 1,
+        f"Who first climbed Mount Zorbel? {prose(1, 17)} Ida Quill": None,
+        "Is zorbite red or blue? Blue.": 2,
+        "Is zorbite red or blue?": None,
+        "Zorbel lies north of Lake Quill": 3,
+        "Zorbel lies south of Lake Quill": None,
+        "Zorbelium: a soft metal": 4,
+    }
+    items = spark.createDataFrame(rows, "item_id long, text string, answer string")
+    texts = [*cases, *(hiding(seed, case) for seed in range(56, 66) for case in cases)]
+    flagged = flag_leaks(documents(spark, enumerate(texts)), items).orderBy("doc_id").collect()
+    assert sum(row.contaminated for row in flagged) == 66
+    assert [row.leak and row.leak.item_id for row in flagged] == [*cases.values()] * 11
+
+
 def test_order_and_answers_decide_among_candidates(spark):
     question, long_item = prose(1, 40), prose(2, 300)
     half_reworded = edited(question, range(0, 40, 2), "")

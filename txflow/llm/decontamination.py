@@ -36,6 +36,9 @@ _WINDOWS = (PASSAGE_WORDS // 4, PASSAGE_WORDS // 2, PASSAGE_WORDS)
 # Without an answer of its own, a passage's last words are its answer, as in a completion task.
 _CLOSING_WORDS = 4
 
+# So many words may stand between a short item and its answer.
+_ANSWER_GAP = _WINDOWS[0]
+
 _BATCH_BYTES = 2**20
 _SCORES_AT_ONCE = 2**21
 
@@ -46,9 +49,10 @@ class Criteria:
 
     Within ``stretch`` times its length, ``min_share`` of a passage's words must occur in order, and
     no fewer than ``min_matched`` unless that is all of them. It is also enough if ``min_run`` of
-    them follow one another, or if the answer is there with ``min_share_with_answer`` of the other
-    words. An item of fewer than ``min_words`` proves nothing and is never found. The benchmark goes
-    to the tasks in blocks of about ``block_passages``, which changes no result.
+    the item's words follow one another, or if the answer is there with ``min_share_with_answer`` of
+    the other words. An item of fewer than ``min_words`` must be there word for word, with its
+    answer close by. If it has none, its last four words stand in, so it needs at least five. The
+    benchmark goes to the tasks in blocks of about ``block_passages``, which changes no result.
     """
 
     rank: int = 56
@@ -101,7 +105,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFra
         items = benchmark.select(
             "item_id", _hashed(whole_text()).alias("words"), _hashed(answer).alias("answer")
         )
-        texts, passages = scratch.store(texts), scratch.store(_passages(items, criteria.min_words))
+        texts, passages = scratch.store(texts), scratch.store(_passages(items, criteria))
         space = LatentSpace.fit([texts, passages], criteria.rank, criteria.terms)
 
         blocks = max(1, math.ceil(passages.count() / criteria.block_passages))
@@ -118,15 +122,30 @@ def _hashed(text: Column) -> Column:
     return hashed(text)
 
 
-def _passages(items: DataFrame, min_words: int) -> DataFrame:
-    """Cut the items' ``words``, of four bytes each, into passages of about equal length."""
+def _passages(items: DataFrame, criteria: Criteria) -> DataFrame:
+    """Cut the items' ``words``, of four bytes each, into passages of about equal length.
+
+    Each comes with as many words ``before`` and ``after`` it as a run across a cut can take in.
+    """
+
+    def between(start: Column, stop: Column) -> Column:
+        return F.substr("words", (start * 4 + 1).cast("int"), ((stop - start) * 4).cast("int"))
+
     length = F.floor(F.length("words") / 4)
     count = F.ceil(length / _WINDOWS[-1])
-    numbers = F.when(length >= max(min_words, 1), F.sequence(F.lit(0), count - 1))
+    has_question = (F.length("answer") > 0) | (length > _CLOSING_WORDS)
+    is_sought = (length > 0) & (has_question | (length >= criteria.min_words))
+    numbers = F.when(is_sought, F.sequence(F.lit(0), count - 1))
     start, stop = (F.floor(length * (F.col("number") + step) / count) for step in (0, 1))
-    words = F.substr("words", (start * 4 + 1).cast("int"), ((stop - start) * 4).cast("int"))
+    overlap = criteria.min_run - 1
     numbered = items.select("*", F.explode(numbers).alias("number"))
-    return numbered.select("item_id", words.alias("words"), "answer").distinct()
+    return numbered.select(
+        "item_id",
+        between(start, stop).alias("words"),
+        "answer",
+        between(F.greatest(start - overlap, F.lit(0)), start).alias("before"),
+        between(stop, F.least(stop + overlap, length)).alias("after"),
+    ).distinct()
 
 
 def _search(
@@ -136,17 +155,24 @@ def _search(
     block = passages.toArrow().combine_chunks()
 
     def search(batches: Batches) -> Iterator[pa.RecordBatch]:
+        columns = (
+            (np.frombuffer(part, np.uint32).tolist() for part in block[name].to_pylist())
+            for name in ("words", "answer", "before", "after")
+        )
         sought = [
-            SoughtPassage(*(np.frombuffer(part, np.uint32).tolist() for part in parts), criteria)
-            for parts in zip(block["words"].to_pylist(), block["answer"].to_pylist())
+            SoughtPassage(words, answer, criteria, before, after)
+            for words, answer, before, after in zip(*columns)
         ]
         index = PassageIndex(block["words"].combine_chunks(), fetch_space())
-        runs = QuoteIndex((one.words, criteria.min_run) for one in sought)
+        runs = QuoteIndex((one.quotable, one.quote_length) for one in sought)
+        # A short item leaks only by a quote, so no cosine makes it a candidate.
+        is_short = [one.is_short for one in sought]
+        min_cosines = np.where(is_short, np.inf, criteria.min_cosine).astype(np.float32)
         for batch in bounded(batches, "words", _BATCH_BYTES):
             words, offsets = flattened(batch["words"], "uint32")
             best: dict[tuple[int, int], tuple] = {}
             quotes = list(runs.find(words, offsets))
-            candidates = index.candidates(words, offsets, criteria.min_cosine, quotes)
+            candidates = index.candidates(words, offsets, min_cosines, quotes)
             for row, number, middle, cosine in candidates:
                 if match := sought[number].match(words[offsets[row] : offsets[row + 1]], middle):
                     found = (match[0], cosine, match[1])
@@ -179,11 +205,12 @@ class PassageIndex:
         self._levels = np.abs(np.log(np.diff(offsets)[:, None] / _WINDOWS)).argmin(axis=1)
 
     def candidates(
-        self, words: np.ndarray, offsets: np.ndarray, min_cosine: float, quotes: Sequence[tuple]
+        self, words: np.ndarray, offsets: np.ndarray, min_cosines: np.ndarray, quotes: list[tuple]
     ) -> Iterator[tuple[int, int, int, float]]:
         """Each window that is close to a passage: its text, the passage, its middle, the cosine.
 
-        A window in which one of the ``quotes`` of a ``QuoteIndex`` starts is close at any cosine.
+        Each passage has its own least cosine. A window in which one of the ``quotes`` of a
+        ``QuoteIndex`` starts is close at any cosine.
         """
         rows, first_rows = passages_of(words, offsets, len(self._space.idf))
         halves, energy = self._space.project(rows.reshape(-1, _WINDOWS[0] // 2))
@@ -205,7 +232,7 @@ class PassageIndex:
                 quoting[part * step].append((window, quoted))
             for start in range(0, len(windows), step):
                 cosines = windows[start : start + step] @ vectors
-                is_close = cosines >= min_cosine
+                is_close = cosines >= min_cosines[numbers]
                 for window, quoted in quoting[start]:
                     columns = numbers.searchsorted(quoted[self._levels[quoted] == level])
                     is_close[window, columns] = True
@@ -225,28 +252,60 @@ def _with_next(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SoughtPassage:
-    """A benchmark passage and its item's answer, which may be empty, as word hashes."""
+    """A benchmark passage and its item's answer, which may be empty, as word hashes.
+
+    A quote may run on into the item's words ``before`` and ``after`` the passage.
+    """
 
     words: list[int]
     answer: list[int]
     criteria: Criteria
+    before: Sequence[int] = ()
+    after: Sequence[int] = ()
+
+    @property
+    def quotable(self) -> list[int]:
+        return [*self.before, *self.words, *self.after]
+
+    @property
+    def is_short(self) -> bool:
+        return len(self.quotable) < self.criteria.min_words
+
+    @property
+    def quote_length(self) -> int:
+        return len(self.words) if self.is_short else self.criteria.min_run
 
     def match(self, text: np.ndarray, middle: int) -> tuple[float, int] | None:
         """If the passage has leaked near word ``middle``: the share found in order, and where."""
-        words, criteria = self.words, self.criteria
+        if self.is_short:
+            return self._match_whole(text, middle)
+        words, quotable, criteria = self.words, self.quotable, self.criteria
         reach = math.ceil(len(words) * criteria.stretch)
-        start = max(0, middle - reach - _WINDOWS[0])
-        region = text[start : middle + reach + _WINDOWS[0] + len(self.answer)].tolist()
-        if common_subsequence(words, region) < min(criteria.min_words, criteria.min_run):
+        margin = max(reach, criteria.min_run) + _WINDOWS[0]
+        start = max(0, middle - margin)
+        region = text[start : middle + margin + len(self.answer)].tolist()
+        if common_subsequence(quotable, region) < min(criteria.min_words, criteria.min_run):
             return None
         length, place = _best_stretch(words, region, reach)
         is_leak = (
             length >= max(criteria.min_share * len(words), min(criteria.min_matched, len(words)))
-            or _runs(words, criteria.min_run) & _runs(region, criteria.min_run)
+            or _runs(quotable, criteria.min_run) & _runs(region, criteria.min_run)
             or self._is_answered_in(region, reach)
         )
         return (length / len(words), start + place) if is_leak else None
 
+    def _match_whole(self, text: np.ndarray, middle: int) -> tuple[float, int] | None:
+        """The answer must stand outside the item, as a question may name it among its choices."""
+        answer, margin = tuple(self.answer), _ANSWER_GAP + len(self.answer)
+        for start in range(max(0, middle - _WINDOWS[-1] // 2), middle + 1):
+            stop = start + len(self.words)
+            if text[start:stop].tolist() != self.words:
+                continue
+            sides = text[max(0, start - margin) : start], text[stop : stop + margin]
+            if not answer or any(answer in _runs(side.tolist(), len(answer)) for side in sides):
+                return 1.0, start
+        return None
+
     def _is_answered_in(self, region: list[int], reach: int) -> bool:
         question = self.words if self.answer else self.words[:-_CLOSING_WORDS]
         answer = tuple(self.answer or self.words[-_CLOSING_WORDS:])
