@@ -62,6 +62,29 @@ def test_furniture_goes_and_the_whole_article_stays(layout):
     assert main_text(page).split("\n") == expected
 
 
+@pytest.mark.parametrize(
+    "rest",
+    [
+        "<div class=ad>{}</div><div><p>{}</p></div>",
+        "<div class=ad>{}</div><div>{}</div>",
+        "<aside>{}</aside><div><p>{}</p></div>",
+    ],
+)
+def test_an_article_goes_on_outside_a_guessed_container(rest):
+    third = f"It is the {prose(3, 70)}"
+    page = f"<div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></div>{rest.format(OTHER, third)}"
+    assert main_text(page).split("\n") == ["Title", FIRST, SECOND, third]
+
+
+def test_the_rules_and_the_neighbours_decide_around_a_guessed_container():
+    page = (
+        f"<div>Log in</div><div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></div><div>Print</div>"
+        f"{LINKS}<div><h2>Part two</h2><p>{OTHER}</p><p>Bye.</p></div>"
+        f"<div><p>{KEYWORDS}</p></div><div>Imprint</div>"
+    )
+    assert main_text(page).split("\n") == ["Title", FIRST, SECOND, "Part two", OTHER, "Bye."]
+
+
 def test_a_wrapper_that_is_named_like_furniture_keeps_its_article():
     story = f"<div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></div><div class=ad>{OTHER}</div>"
     assert main_text(f"<div class='page sidebar-left'>{story}</div>") == f"Title\n{FIRST}\n{SECOND}"

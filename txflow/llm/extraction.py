@@ -3,7 +3,8 @@
 The first pass judges each block alone, by its length, its share of link text and its share of stop
 words. That leaves short and doubtful blocks undecided. In the second pass these take the label of
 their nearest decided neighbours. The markup helps where it can: blocks in menus, adverts and the
-like are bad outright, and the two ends of a marked article count as good neighbours.
+like are bad outright, and the other blocks of the article's container are good. If that container
+is merely guessed, the two passes judge what lies outside it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txflow.llm.columns import whole_text
-from txflow.llm.html_blocks import ARTICLE, FURNITURE, HEADINGS, Block, blocks_of
+from txflow.llm.html_blocks import ARTICLE, FURNITURE, HEADINGS, UNMARKED, Block, blocks_of
 from txflow.llm.stop_words import STOP_WORDS
 
 GOOD, BAD, SHORT, DOUBTFUL = "good", "bad", "short", "doubtful"
@@ -69,23 +70,25 @@ def extract_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFram
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page."""
     blocks = blocks_of(html)
-    has_article = any(block.zone == ARTICLE for block in blocks)
     labelled = [(block, rules.label(block)) for block in blocks]
-    if has_article:
+    if any(block.zone == ARTICLE for block in blocks):
         # An advert or a list of links interrupts an article, but doesn't end it.
-        labelled = [(block, label) for block, label in labelled if label != BAD]
-    return "\n".join(_settled(labelled, edge=GOOD if has_article else BAD))
+        labelled = [
+            (block, label if label == BAD or block.zone == UNMARKED else GOOD)
+            for block, label in labelled
+        ]
+    return "\n".join(_settled(labelled))
 
 
-def _settled(labelled: Iterable[tuple[Block, str]], edge: str) -> Iterator[str]:
+def _settled(labelled: Iterable[tuple[Block, str]]) -> Iterator[str]:
     """The texts of the good blocks, and of the undecided ones that their neighbours make good."""
     runs = [list(run) for _, run in groupby(labelled, lambda pair: pair[1] in (GOOD, BAD))]
     for number, run in enumerate(runs):
         if run[0][1] in (GOOD, BAD):
             yield from (block.text for block, label in run if label == GOOD)
             continue
-        before, label_before = runs[number - 1][-1] if number else (None, edge)
-        after, label_after = runs[number + 1][0] if number + 1 < len(runs) else (None, edge)
+        before, label_before = runs[number - 1][-1] if number else (None, BAD)
+        after, label_after = runs[number + 1][0] if number + 1 < len(runs) else (None, BAD)
         if label_before == label_after:
             inheriting = run if label_before == GOOD else []
         elif label_before == GOOD:

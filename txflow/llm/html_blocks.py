@@ -6,9 +6,11 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import dropwhile
 
-# Where a block lies: in the page's furniture, in its article, or in a page that marks no article.
-FURNITURE, ARTICLE, UNMARKED = "furniture", "article", "unmarked"
+# Where a block lies: in the page's furniture, in its article, in a headline that stands apart from
+# the article, or where the markup doesn't tell.
+FURNITURE, ARTICLE, HEADLINE, UNMARKED = "furniture", "article", "headline", "unmarked"
 
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
@@ -76,11 +78,16 @@ def blocks_of(html: str) -> list[Block]:
     zones = _zones(page.elements, page.blocks)
     for block in page.blocks:
         block.zone = zones[block.element]
+    for block in _strays(page.elements, page.blocks):
+        block.zone = FURNITURE
     return page.blocks
 
 
 def _zones(elements: list[Element], blocks: list[Block]) -> dict[Element, str]:
-    """If the page marks its article, all else is furniture, except for the article's headline."""
+    """If the page marks its article, all else is furniture, except for the article's headline.
+
+    A container that is merely guessed may hold only a part, so what lies outside stays unmarked.
+    """
     root, *inner = elements
     _weigh(elements, blocks, with_furniture=True)
     for element in inner:
@@ -91,12 +98,13 @@ def _zones(elements: list[Element], blocks: list[Block]) -> dict[Element, str]:
     articles = _articles(root, inner, in_furniture)
     in_article = _within(inner, articles)
     lacks_headline = not any(article.has_headline for article in articles)
-    zones = {root: FURNITURE if articles else UNMARKED}
+    is_marked = any(article.tag == "article" or article.is_named_article for article in articles)
+    zones = {root: FURNITURE if is_marked else UNMARKED}
     for element in inner:
         if element in articles or (element.tag == "h1" and element in in_article):
             zones[element] = ARTICLE
         elif element.tag == "h1" and lacks_headline and element not in in_furniture:
-            zones[element] = UNMARKED
+            zones[element] = HEADLINE
         elif _heads_a_section(element) and not element.is_furniture:
             zones[element] = zones[element.parent.parent]
         else:
@@ -104,6 +112,21 @@ def _zones(elements: list[Element], blocks: list[Block]) -> dict[Element, str]:
     return zones
 
 
+def _strays(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """The unmarked text in no paragraph that a menu, footer or the like parts from the article."""
+    places = [place for place, block in enumerate(blocks) if block.zone == ARTICLE]
+    if not places or all(block.zone != UNMARKED for block in blocks):
+        return []
+    landmarks = {one for one in elements if one.is_furniture and one.tag in _FURNITURE_TAGS}
+    in_landmark = _within(elements, landmarks)
+    return [
+        block
+        for outwards in (reversed(blocks[: places[0]]), blocks[places[-1] + 1 :])
+        for block in dropwhile(lambda one: one.element not in in_landmark, outwards)
+        if block.zone == UNMARKED and block.element.tag in ("div", *_WHOLE_PAGE)
+    ]
+
+
 def _heads_a_section(element: Element) -> bool:
     header = element.parent
     return element.tag in HEADINGS and header.tag == "header" and header.parent.tag == "section"
