@@ -6,10 +6,12 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import Feed, plain, record
+from tests.building import Feed, messages, plain, record
 from tests.comparing import values_of
 from txflow.streaming import monitors
+from txflow.streaming.replay import Replay
 
 
 @pytest.fixture(params=[False, True], ids=["own decoding", "shared decoding"])
@@ -97,6 +99,39 @@ def test_a_flood_of_one_refund_is_spread_over_the_state(spark, tmp_path):
     assert max(per_key.values()) < 130
 
 
+def test_a_backlog_is_paired_once_and_only_its_last_hours_enter_the_state(feed):
+    pairs, hours = monitors.refund_pairs(feed.job), range(24)
+    purchases = [record(f"p{hour}", 60 * hour) for hour in hours]
+    feed.send(*purchases, *(refund(f"r{hour}", 60 * hour + 5, of=f"p{hour}") for hour in hours))
+    feed.job.run(pairs)
+    entered = state_of(feed, pairs.name, joinSide="right", batchId=0)
+    assert set(values_of(entered, "value.purchase_id")) == {f"p{hour}" for hour in hours[17:]}
+
+    feed.forget_last_commit(pairs.upstream.name)
+    feed.send(refund("next", 60 * 23, of="p17"), record("p23", 60 * 23), record("new", 9_999))
+    feed.job.run(pairs)
+    expected = [*((f"r{hour}", f"p{hour}") for hour in hours), ("next", "p17"), ("r23", "p23")]
+    assert values_of(pairs.read(), "refund_id", "purchase_id") == sorted(expected)
+
+
+def test_a_purchase_takes_no_more_state_on_a_wide_cluster(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    feed.job.pinned("refund_width", lambda: 4_000)
+    pairs = monitors.refund_pairs(feed.job)
+    feed.send(record("p"))
+    feed.job.run(pairs)
+    assert state_of(feed, pairs.name, joinSide="right").count() == 2
+
+
+def test_a_running_stream_pairs_within_and_across_deliveries(spark, tmp_path):
+    first = record("p1", 0), refund("r1", 5, of="p1"), record("p2", 900)
+    archive = messages(spark, *first, refund("r2", 905, of="p2"))
+    replay = Replay(archive, (F.col("offset") >= len(first)).cast("int"), str(tmp_path))
+    pairs = monitors.refund_pairs(replay.job)
+    replay.run(pairs)
+    assert values_of(pairs.read(), "refund_id", "purchase_id") == [("r1", "p1"), ("r2", "p2")]
+
+
 def test_late_messages_move_no_alert(feed):
     alerts = monitors.velocity_alerts(feed.job)
     feed.send(record("sets the watermark to minute 3", 13, account_id="bob"))

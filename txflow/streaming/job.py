@@ -25,7 +25,7 @@ from txflow.sources.files import Location
 from txflow.sources.inputs import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
 from txflow.sources.scratch import named_folder
 from txflow.sources.topics import EARLIEST, FolderTopic, Position, Topic, parse_position
-from txflow.streaming.sinks import Sink, parquet_sink
+from txflow.streaming.sinks import Sink, parquet_sink, upstream_of
 
 # State grows with accounts and merchants, so it is kept off the heap unless the session objects.
 _STATE_DEFAULTS = {
@@ -134,7 +134,7 @@ class Job:
 
     def run(self, *sinks: Sink) -> None:
         """Run the sinks side by side. If one fails, stop the others and raise its error."""
-        stages = [[self._decoding()], sinks] if self.decode_once else [sinks]
+        stages = [[self._decoding()] if self.decode_once else [], upstream_of(sinks), sinks]
         if self.trigger:
             with self.started(*chain(*stages)) as queries:
                 _await_end(queries, of=any, poll_seconds=1.0)

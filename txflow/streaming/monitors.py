@@ -21,10 +21,14 @@ from txflow.sources.deliveries import each_batch
 from txflow.streaming import stateful
 from txflow.streaming.bursts import burst_alerts
 from txflow.streaming.job import Job
+from txflow.streaming.refunds import RefundTriage
 from txflow.streaming.sinks import Sink, batchwise_sink, parquet_sink
 
 _SHARDS_PER_PARTITION = 16
 
+# A purchase waits for hours in each of these lanes, so they mustn't multiply with the cluster.
+_REFUND_LANES = 2
+
 
 def deduplicated(job: Job) -> Sink:
     """Each transaction once, although senders retry and resend."""
@@ -68,11 +72,12 @@ def reject_alerts(job: Job) -> Sink:
 
 def refund_pairs(job: Job) -> Sink:
     """Refunds that follow their purchase within hours, each with that purchase."""
-    # Each side is copied to all lanes of the other, so the much commoner purchases get more lanes.
+    triage = RefundTriage(job, stateful.pairable(job.transactions(["metadata"])))
     width = job.pinned("refund_width", lambda: shuffle_partitions(job.spark))
-    lanes = math.ceil(width ** (1 / 2)), math.ceil(width ** (1 / 4))
-    rows = stateful.refund_pairs(job.transactions(["metadata"]), *lanes, policy=job.policy)
-    return _table(job, "refund_pairs", rows)
+    lanes = math.ceil(math.sqrt(width)), min(width, _REFUND_LANES)
+    awaited = stateful.refund_pairs(triage.waiting(), *lanes, policy=job.policy)
+    pairs = _table(job, "refund_pairs", awaited.union(triage.settled()))
+    return pairs._replace(upstream=triage.sink())
 
 
 def converted(job: Job, read_quotes: Callable[[], DataFrame]) -> Sink:

@@ -15,7 +15,7 @@ from txflow.sources.files import Location
 from txflow.sources.inputs import RAW_TOPIC
 from txflow.sources.topics import FolderTopic, end_offsets, is_from
 from txflow.streaming.job import Job
-from txflow.streaming.sinks import Sink
+from txflow.streaming.sinks import Sink, upstream_of
 
 
 class Replay:
@@ -57,14 +57,16 @@ class Replay:
 
         ``after_each`` is then called with that part and the running queries.
         """
-        eager = [sink._replace(trigger=None) for sink in sinks]
+        upstream = upstream_of(sinks)
+        eager = [sink._replace(trigger=None) for sink in (*upstream, *sinks)]
         with replace(self.job, trigger="0 seconds").started(*eager) as queries:
             for part in self.parts:
                 self.deliver(part)
                 # The first wait can be ended by a look at the topic that preceded the delivery.
-                for query in queries * 2:
+                for query in queries:
                     query.processAllAvailable()
-                after_each(part, *queries)
+                    query.processAllAvailable()
+                after_each(part, *queries[len(upstream) :])
 
 
 def log_periods(archive: DataFrame, length: timedelta) -> dict[Delivery, Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ class Sink(NamedTuple):
 
     ``name`` names its checkpoint, ``read`` returns what it has written so far, and ``trigger``
     overrides the job's interval. ``log`` is the folder in which it lists its batches, if it does.
+    ``upstream`` is a sink whose output this one reads, and which is therefore run with it.
     """
 
     name: str
@@ -28,6 +29,12 @@ class Sink(NamedTuple):
     read: Callable[[], DataFrame]
     trigger: str | None = None
     log: str | None = None
+    upstream: Sink | None = None
+
+
+def upstream_of(sinks: Iterable[Sink]) -> list[Sink]:
+    """The sinks that must run for these to get any rows."""
+    return [sink.upstream for sink in sinks if sink.upstream]
 
 
 def parquet_sink(name: str, rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> Sink:

@@ -17,6 +17,8 @@ from txflow.operators.validation import INVALID
 from txflow.policy import DEFAULT_POLICY, Policy
 from txflow.schemas import LOG_ORDER
 
+REFUND_PERIOD = 6 * HOUR
+
 # What a refund and a purchase each bring to their pair, and under which name.
 _PAIR_COLUMNS = {
     "partition": "partition",
@@ -116,7 +118,7 @@ def refund_pairs(
     transactions: DataFrame,
     purchase_lanes: int,
     refund_lanes: int,
-    within: timedelta = 6 * HOUR,
+    within: timedelta = REFUND_PERIOD,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Each refund message with each message of the purchase it names, whichever arrives first.
@@ -128,26 +130,55 @@ def refund_pairs(
     """
     lanes = {"purchase": purchase_lanes, "refund": refund_lanes}
 
-    def side(name: str, other: str, messages: DataFrame, *keys: Column) -> DataFrame:
-        return messages.select(
-            *(F.col(column).alias(f"{name}_{short}") for column, short in _PAIR_COLUMNS.items()),
-            *keys,
-            shifted("event_ts", WATERMARK_LIFT).alias(f"{name}_ts"),
+    def side(name: str, other: str) -> DataFrame:
+        return _pair_side(
+            name,
+            transactions,
             F.pmod(F.hash("partition", "offset"), lanes[name]).alias(f"{name}_lane"),
             F.explode(F.lit(list(range(lanes[other])))).alias(f"visited_{other}_lane"),
         ).withWatermark(f"{name}_ts", interval(policy.lateness))
 
-    kind, refund_of = F.col("transaction_type"), metadata_entry("refund_of")
-    names_a_purchase = (kind == "REFUND") & (refund_of != "")
-    purchases = side("purchase", "refund", transactions.where(kind == "PURCHASE"))
-    refunds = side("refund", "purchase", transactions.where(names_a_purchase), refund_of)
+    same_cell = (F.col(f"{name}_lane") == F.col(f"visited_{name}_lane") for name in lanes)
+    return _paired(side("refund", "purchase"), side("purchase", "refund"), within, *same_cell)
+
+
+def pairs_among(batch: DataFrame, waits: Column, within: timedelta = REFUND_PERIOD) -> DataFrame:
+    """The ``refund_pairs`` within one batch, except those in which each message ``waits``."""
+    refunds, purchases = (
+        _pair_side(name, batch, waits.alias(f"{name}_waits")) for name in ("refund", "purchase")
+    )
+    return _paired(refunds, purchases, within, ~(F.col("refund_waits") & F.col("purchase_waits")))
+
+
+def pairable(transactions: DataFrame) -> DataFrame:
+    """The purchases and the refunds that name one, with no more than their pairs need."""
+    named = F.create_map(F.lit("refund_of"), metadata_entry("refund_of")).alias("metadata")
+    either = transactions.where(_is_on_side("purchase") | _is_on_side("refund"))
+    return either.select(*_PAIR_COLUMNS, "event_ts", "transaction_type", named)
+
 
+def _is_on_side(name: str) -> Column:
+    is_of_type = F.col("transaction_type") == name.upper()
+    return is_of_type & (metadata_entry("refund_of") != "") if name == "refund" else is_of_type
+
+
+def _pair_side(name: str, transactions: DataFrame, *more: Column) -> DataFrame:
+    return transactions.where(_is_on_side(name)).select(
+        *(F.col(column).alias(f"{name}_{short}") for column, short in _PAIR_COLUMNS.items()),
+        *([metadata_entry("refund_of")] if name == "refund" else []),
+        shifted("event_ts", WATERMARK_LIFT).alias(f"{name}_ts"),
+        *more,
+    )
+
+
+def _paired(
+    refunds: DataFrame, purchases: DataFrame, within: timedelta, *conditions: Column
+) -> DataFrame:
     bought_at = F.col("purchase_ts")
     belong_together = [
         F.col("refund_of") == F.col("purchase_id"),
         F.col("refund_account") == F.col("purchase_account"),
-        F.col("refund_lane") == F.col("visited_refund_lane"),
-        F.col("visited_purchase_lane") == F.col("purchase_lane"),
+        *conditions,
         F.col("refund_ts").between(bought_at, bought_at + F.lit(within)),
     ]
     return refunds.join(purchases, belong_together).select(
