@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,16 @@ def test_compaction_leaves_one_file_in_each_folder_and_every_row(spark, detail):
     assert len(list(Path(kept).rglob("*.parquet"))) == 6
 
 
+@pytest.mark.parametrize("live", [False, True])
+def test_writers_get_equal_shares_of_a_folder_with_one_large_file(spark, tmp_path, live):
+    table, row = detail_table(spark, str(tmp_path)), transactions(spark, record())
+    for copies in (900, 3, 3, 3, 3):
+        table.append(row.crossJoin(spark.range(copies)).coalesce(1))
+    size = sum((tmp_path / file).stat().st_size for file in data_files(table))
+    compact(table, target_bytes=size // 3 + 1, live=live)
+    assert [pq.read_metadata(tmp_path / file).num_rows for file in data_files(table)] == [304] * 3
+
+
 def test_compacted_files_that_differ_do_not_take_over(detail):
     before, stage = data_files(detail), Table.stage
 

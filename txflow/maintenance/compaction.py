@@ -88,10 +88,12 @@ def _rewrite(table: Table, target: Table, files_per_folder: dict[str, int], live
     originals = (
         rows.where(F.col(table.partition_by[0]).cast("string").isin(days))
         .withColumn("folder", folder_of("file_path"))
-        .join(table.spark.createDataFrame(plan), "folder")
+        .join(F.broadcast(table.spark.createDataFrame(plan)), "folder")
     )
-    file = F.col("end") - 1 - F.pmod(F.xxhash64("file_path"), "files")
-    combined = originals.repartitionById(sum(counts), file.cast("int"))
+    # Rows are dealt one by one, as whole files differ in size and could all fall to one writer.
+    file = F.col("end") - 1 - F.pmod(F.hash("file_path") + F.col("row_index"), "files")
+    dealt = originals.select(*table.schema.names, file.cast("int").alias("_file"))
+    combined = dealt.repartitionById(sum(counts), F.col("_file"))
     staged = target.stage(combined, COMPACTION) if live else target.stage(combined)
     written = _fingerprint(staged.read(with_origin=True), table)
     if written[1:] != _fingerprint(originals, table)[1:]:

@@ -101,7 +101,8 @@ def stream_compaction_under_load(spark: SparkSession, data_dir: str) -> DataFram
     stored = detail.read(with_origin=True).withColumn("folder", folder_of("file_path"))
     files = stored.groupBy("folder").agg(F.count_distinct("file_path").alias("folder_files"))
     shown = ["partition", "offset", "transaction_id", "event_ts", *DETAIL_PARTITIONS, "metadata"]
-    rows = stored.join(materialize(files), "folder")
+    # There is one count per folder. A shuffle would send each folder's rows to a single task.
+    rows = stored.join(F.broadcast(materialize(files)), "folder")
     return metadata_as_text(rows.select(*shown, "risk_score", "amount_usd", "folder_files"))
 
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from txflow.operators.frames import no_rows
 from txflow.schemas import schema_of
@@ -35,6 +35,8 @@ APPEND, COMPACTION, REWRITE = "append", "compaction", "rewrite"
 _MAX_FOLDER_TEXT_BYTES = 80
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+_ORIGIN = schema_of(file_path=StringType(), row_index=LongType())
+
 
 class Exchange(NamedTuple):
     """Files or folders that leave a table, and the staged ones that then take their place."""
@@ -63,14 +65,16 @@ class Table:
         return Location(self.spark, self.path)
 
     def read(self, folders: Sequence[str] | None = None, with_origin: bool = False) -> DataFrame:
-        """All rows, or those of some folders or files; ``with_origin`` adds their ``file_path``.
+        """All rows, or those of some folders or files.
+
+        ``with_origin`` adds their ``file_path``, and their ``row_index`` in that file.
 
         All rows include those that an interrupted swap has taken out but not yet put back. An
         empty text in a partition column reads back as null.
         """
         texts = {name: f"{name}_text" for name in self._text_partitions}
         stored = schema_of(self.schema, **dict.fromkeys(texts.values(), StringType()))
-        origin = schema_of(file_path=StringType()) if with_origin else StructType()
+        origin = _ORIGIN if with_origin else StructType()
         if not (self.folder.exists() if folders is None else folders):
             return no_rows(self.spark, schema_of(self.schema, origin))
         reader = self.spark.read.schema(stored).options(**FOLDER_OPTIONS)
