@@ -10,6 +10,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txflow.memory import release_unused
 from txflow.session import is_local
 from txflow.sources.files import Location, unique_name
 
@@ -64,6 +65,7 @@ class Scratch:
         """Compute ``rows`` once, and return them as read back."""
         path = f"{self._folder.path}/{unique_name()}"
         rows.write.parquet(path)
+        release_unused(rows.sparkSession.sparkContext)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
